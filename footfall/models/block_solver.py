@@ -1,0 +1,53 @@
+"""The step of ``linear_system.solve`` that runs inside a task: solving one block of bounded size."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_TOLERANCE = 1e-13
+_MAX_RESTARTS = 2_000
+_MAX_TRAIL_VALUES = 30_000_000
+
+
+def solve_block(unknowns: pa.Table, terms: pa.Table) -> pa.Table:
+    """Add a ``value`` to the unknowns. A neighbour that isn't among them counts as zero."""
+    names = unknowns["node"].combine_chunks()
+    indexed = pa.table(
+        {
+            "row": pc.index_in(terms["node"], names),
+            "column": pc.index_in(terms["neighbour"], names),
+            "weight": terms["weight"],
+        }
+    ).drop_null()
+    values = _fixed_point(unknowns["constant"].to_numpy(), *(c.to_numpy() for c in indexed.columns))
+    return unknowns.select(["system", "node"]).append_column("value", pa.array(values))
+
+
+def _fixed_point(
+    constant: np.ndarray, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Solve ``x = constant + W x`` by sweeps that alternate with a least-squares extrapolation.
+
+    Sweeps alone would take millions of steps for pages among which a monitor circles. The
+    extrapolation removes such a cycle at once when the trail of sweeps is longer than the cycle.
+    """
+
+    def spread(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights * vector[columns], minlength=len(constant))
+
+    values = np.zeros(len(constant))
+    sweeps = 16
+    for _ in range(_MAX_RESTARTS):
+        residual = constant + spread(values) - values
+        if np.all(np.abs(residual) <= _TOLERANCE * np.maximum(1.0, values)):
+            return np.maximum(values, 0.0)
+        trail = np.empty((2 * sweeps + 1, len(constant)))
+        trail[0] = residual
+        for sweep in range(2 * sweeps):
+            trail[sweep + 1] = spread(trail[sweep])
+        recent = trail[sweeps:-1]
+        mix = np.linalg.lstsq((recent - trail[sweeps + 1 :]).T, trail[-1])[0]
+        values += trail[:-1].sum(axis=0) + mix @ recent
+        if 2 * trail.size <= _MAX_TRAIL_VALUES:
+            sweeps *= 2
+    raise ArithmeticError(f"A block of {len(constant)} unknowns did not converge")
