@@ -8,7 +8,7 @@ share a block: a walk can only circle for long among busy pages, so few passes a
 import math
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.models import block_solver
@@ -52,13 +52,13 @@ def solve(
 
 
 def _solve_blocks(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
-    block = ["system", "block"]
-    return (
-        unknowns.select(*block, "node", "constant")
-        .groupBy(*block)
-        .cogroup(terms.select(*block, "node", "neighbour", "weight").groupBy(*block))
-        .applyInArrow(block_solver.solve_block, "system int, node string, value double")
-    )
+    def by_block(rows: DataFrame, *values: str) -> GroupedData:
+        # The aliases keep the two sides' columns apart, although they stem from the same table.
+        columns = [F.col(name).alias(name) for name in (*_NODE, "block", *values)]
+        return rows.select(columns).groupBy("system", "block")
+
+    blocks = by_block(unknowns, "constant").cogroup(by_block(terms, "neighbour", "weight"))
+    return blocks.applyInArrow(block_solver.solve_block, "system int, node string, value double")
 
 
 def _iterate(unknowns: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:

@@ -60,7 +60,9 @@ class SessionCuts:
             reached = F.try_element_at("cuts", further) <= row
             located = located.withColumn("piece", F.when(reached, further).otherwise(piece))
         is_cut = (piece > 0) & (F.get("cuts", piece - 1) == row)
-        return located.withColumn("is_cut", is_cut).drop("cuts")
+        # Filters stop at a generator. Pushed further, they would copy the search once per branch.
+        found = F.inline(F.array(F.struct(piece, is_cut.alias("is_cut"))))
+        return located.select(*rows.columns, found)
 
 
 def with_next_view(

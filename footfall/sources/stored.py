@@ -155,7 +155,7 @@ class UpsertTable(_BatchedTable):
         return stored.where(~F.col("_deleted")).select(self.columns)
 
     def _stamped(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> DataFrame:
-        deleted = F.lit(False) if delete_if is None else delete_if
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         return rows.withColumns({"_batch": F.lit(batch), "_deleted": deleted})
 
     def _compacted(self, before: int) -> DataFrame:

@@ -81,10 +81,9 @@ class StreamJob(ABC):
         with _configured(self.spark, settings):
             return writer.trigger(**trigger).start()
 
-    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Process all that has arrived since the last run, and return the result."""
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
+        """Process all that has arrived since the last run, and wait until that is done."""
         self.start(*streams, partitions=partitions).awaitTermination()
-        return self.result()
 
 
 @contextmanager

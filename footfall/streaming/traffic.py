@@ -1,5 +1,7 @@
 """Live counts that only ever rise, which Spark's own streaming aggregation can keep."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,29 +16,29 @@ from footfall.streaming.base import StreamJob, first_arrivals
 
 
 class SourceTraffic(StreamJob):
-    """Sessions per hour, source and campaign, in all and on mobile and desktop."""
+    """Sessions per hour, source and campaign, in all and on each of some kinds of device."""
 
     inputs = (SESSIONS,)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, devices: Sequence[str]) -> None:
         super().__init__(spark, folder)
+        self._counts = {"sessions": F.count("*")} | {
+            f"{device}_sessions": F.count_if(F.col(DEVICE) == device) for device in devices
+        }
         self._hours = UpsertTable(
             spark,
             f"{folder}/result",
             "hour_start timestamp_ntz, utm_source string, utm_campaign string, "
-            "sessions bigint, mobile_sessions bigint, desktop_sessions bigint",
+            + ", ".join(f"{name} bigint" for name in self._counts),
             key=["hour_start", SOURCE, CAMPAIGN],
         )
 
     def _writer(self, sessions: DataFrame) -> DataStreamWriter:
+        sessions = sessions.select(SESSION_ID, CREATED_AT, SOURCE, CAMPAIGN, DEVICE)
         counts = (
-            first_arrivals(sessions.select(SESSION_ID, CREATED_AT, SOURCE, CAMPAIGN, DEVICE), SESSION_ID)
+            first_arrivals(sessions, SESSION_ID)
             .groupBy(hour_of(CREATED_AT).alias("hour_start"), SOURCE, CAMPAIGN)
-            .agg(
-                F.count("*").alias("sessions"),
-                F.count_if(F.col(DEVICE) == "mobile").alias("mobile_sessions"),
-                F.count_if(F.col(DEVICE) == "desktop").alias("desktop_sessions"),
-            )
+            .agg(*(count.alias(name) for name, count in self._counts.items()))
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._apply)
 
@@ -52,7 +54,7 @@ class TopPages(StreamJob):
 
     inputs = (VIEWS,)
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = 7, limit: int = 10) -> None:
+    def __init__(self, spark: SparkSession, folder: str, days: int, limit: int) -> None:
         super().__init__(spark, folder)
         self._days = days
         self._limit = limit
