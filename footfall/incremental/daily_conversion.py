@@ -10,7 +10,8 @@ from footfall.sources.stored import TotalsTable
 _KEY = ["session_date", SOURCE]
 _FIGURES = ["sessions", "order_count", "revenue_cents"]
 _SCHEMA = (
-    "session_date date, utm_source string, sessions bigint, order_count bigint, revenue_cents bigint"
+    "session_date date, utm_source string, "
+    "sessions bigint, order_count bigint, revenue_cents bigint"
 )
 
 

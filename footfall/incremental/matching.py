@@ -32,7 +32,7 @@ class OrderMatcher:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._sessions = AppendTable(spark, f"{folder}/sessions", _SESSION_SCHEMA, [SESSION_ID])
-        self._orders = AppendTable(spark, f"{folder}/orders", ORDERS.schema.toDDL(), [ORDER_ID])
+        self._orders = AppendTable(spark, f"{folder}/orders", ORDERS.ddl(), [ORDER_ID])
 
     def apply(self, batch: int, sessions: DataFrame, orders: DataFrame) -> Arrivals:
         sessions = sessions.withColumnRenamed(CREATED_AT, "session_start")

@@ -19,7 +19,7 @@ class SessionSummaries:
     """Views that were counted are kept in a table of their own, so a copy never counts again."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._views = AppendTable(spark, f"{folder}/seen/views", VIEWS.schema.toDDL(), [VIEW_ID])
+        self._views = AppendTable(spark, f"{folder}/seen", VIEWS.ddl(), [VIEW_ID])
         self._summaries = UpsertTable(spark, f"{folder}/result", _SCHEMA, [SESSION_ID])
 
     def merge(self, views: DataFrame) -> None:

@@ -16,7 +16,7 @@ from footfall.sources.tables import EXPORTS, ORDERS, SESSIONS, VIEWS, Table
 
 
 def session_facts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Write ``session_facts``: each session's source, pages, funnel progress and orders in one row."""
+    """Write each session's source, pages, funnel progress and orders as one wide table."""
     site = Clickstream(spark, data)
     site.require(*EXPORTS)
     facts = sessions.session_facts(site.sessions, site.views, site.orders, shop.CHECKOUT)
@@ -24,7 +24,7 @@ def session_facts(spark: SparkSession, data: str, output: str | None = None) ->
 
 
 def approx_page_reach(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Write ``daily_reach`` sketches, and estimate from them each URL's sessions per month and ever."""
+    """Write daily sketches, and estimate from them each URL's sessions per month and overall."""
     site = Clickstream(spark, data)
     site.require(VIEWS)
     folder = f"{output or new_folder(spark, 'reach')}/daily_reach"

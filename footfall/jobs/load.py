@@ -48,7 +48,8 @@ def _load_table(site: Clickstream, table: Table, output: str) -> DataFrame:
 
 
 def _outcomes(screened: DataFrame, table: Table) -> DataFrame:
-    first_copy = F.struct(F.coalesce("fault", F.lit("loaded")).alias("outcome"), F.lit(1).alias("n"))
+    outcome = F.coalesce("fault", F.lit("loaded"))
+    first_copy = F.struct(outcome.alias("outcome"), F.lit(1).alias("n"))
     other_copies = F.struct(F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("n"))
     return (
         screened.select(CREATED_DATE, F.inline(F.array(first_copy, other_copies)))

@@ -29,9 +29,9 @@ def publish_reports(
     ``totals`` adds columns to that description: each sums the first of its listed columns that a
     report has, and is null for a report that has none.
 
-    A finished report's folder gets a marker that names the state of the ``inputs``. With ``resume``,
-    a report whose marker still matches is kept. Every other is written anew, in place of whatever an
-    earlier or interrupted run left.
+    A finished report's folder gets a marker that names the state of the ``inputs``. With
+    ``resume``, a report whose marker still matches is kept. Every other is written anew, in place
+    of whatever an earlier or interrupted run left.
     """
     site = Clickstream(spark, data)
     site.require(*inputs)

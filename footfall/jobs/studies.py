@@ -73,5 +73,5 @@ def board_review_reports(spark: SparkSession, data: str, output: str | None = No
 def run_all_reports(
     spark: SparkSession, data: str, output: str | None = None, resume: bool = True
 ) -> DataFrame:
-    """Write all 26 standing reports. Started again on the same input, it writes only those missing."""
+    """Write all 26 standing reports. Run again on the same input, it writes only those missing."""
     return publish_reports(spark, data, output, ALL_REPORTS, EXPORTS, resume=resume)

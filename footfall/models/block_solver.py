@@ -1,4 +1,4 @@
-"""The step of ``linear_system.solve`` that runs inside a task: solving one block of bounded size."""
+"""The part of ``linear_system.solve`` that runs in a task: solving one block of bounded size."""
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,10 @@ def solve_block(unknowns: pa.Table, terms: pa.Table) -> pa.Table:
             "weight": terms["weight"],
         }
     ).drop_null()
-    values = _fixed_point(unknowns["constant"].to_numpy(), *(c.to_numpy() for c in indexed.columns))
-    return unknowns.select(["system", "node"]).append_column("value", pa.array(values))
+    rows, columns, weights = (column.to_numpy() for column in indexed.columns)
+    constant, total = unknowns["constant"].to_numpy(), unknowns["total"].to_numpy()
+    values = _fixed_point(constant / total, rows, columns, weights / total[rows])
+    return unknowns.select(["system", "node", "total"]).append_column("value", pa.array(values))
 
 
 def _fixed_point(
@@ -36,8 +38,8 @@ def _fixed_point(
         return np.bincount(rows, weights * vector[columns], minlength=len(constant))
 
     values = np.zeros(len(constant))
-    sweeps = 16
-    for _ in range(_MAX_RESTARTS):
+    sweeps = 8
+    for restart in range(_MAX_RESTARTS):
         residual = constant + spread(values) - values
         if np.all(np.abs(residual) <= _TOLERANCE * np.maximum(1.0, values)):
             return np.maximum(values, 0.0)
@@ -48,6 +50,6 @@ def _fixed_point(
         recent = trail[sweeps:-1]
         mix = np.linalg.lstsq((recent - trail[sweeps + 1 :]).T, trail[-1])[0]
         values += trail[:-1].sum(axis=0) + mix @ recent
-        if 2 * trail.size <= _MAX_TRAIL_VALUES:
+        if restart >= 2 and 2 * trail.size <= _MAX_TRAIL_VALUES:
             sweeps *= 2
     raise ArithmeticError(f"A block of {len(constant)} unknowns did not converge")

@@ -14,7 +14,7 @@ PROFILE_WEEKS = 26
 
 _YEAR_WEEKS = 52
 
-# Counts are padded by so many sessions before they are divided, which tames the noise in small ones.
+# Counts are padded by so many sessions before they are divided, to tame the noise in small ones.
 _WEEKDAY_PADDING = 5
 _SEASON_PADDING = 20
 
@@ -70,7 +70,7 @@ def _sessions(condition: Column) -> Column:
 
 
 def _season(daily: DataFrame, weeks: int) -> Column:
-    """For each week ahead, how it compared with the weeks before last year; 1 if that is unknown."""
+    """How each week ahead compared with the weeks before it last year; 1 if that is unknown."""
     week = F.col("week") + _YEAR_WEEKS
     before = [_sessions(week == n) for n in range(-LEVEL_WEEKS, 0)]
     usual = sum(before) / LEVEL_WEEKS + _SEASON_PADDING

@@ -1,12 +1,10 @@
-"""Sparse equations of the form ``value(node) = constant + sum of weight * value(neighbour)``.
+"""Sparse equations: ``total * value(node) = constant + sum of weight * value(neighbour)``.
 
 The nodes are shared out among blocks of bounded size. In each pass, a join brings every node what
 its neighbours in other blocks contribute, and tasks then solve their blocks exactly. Busy nodes
 share a block: a walk can only circle for long among busy pages, so few passes are needed.
 """
 
-import math
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -15,7 +13,6 @@ from footfall.models import block_solver
 from footfall.sources.files import write_table
 from footfall.sources.scratch import materialise, new_folder
 
-BLOCK_ROWS = 1_000_000
 TOLERANCE = 1e-9
 MAX_PASSES = 1_000
 
@@ -26,19 +23,15 @@ cloudpickle.register_pickle_by_value(block_solver)
 
 
 def solve(
-    unknowns: DataFrame,
-    terms: DataFrame,
-    block_rows: int = BLOCK_ROWS,
-    tolerance: float = TOLERANCE,
+    unknowns: DataFrame, terms: DataFrame, blocks: int, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """The ``value`` of each ``system`` and ``node``. Systems are independent of each other.
+    """Each unknown's system, node and total, with its ``value``. Systems are independent.
 
-    ``unknowns`` has system, node, constant and a boolean ``busy``, true for at most a few thousand
-    nodes of a system. ``terms`` has system, node, neighbour and weight. Constants and weights must
-    not be negative, and the weights must describe a walk that ends.
+    ``unknowns`` has system, node, total, constant and a boolean ``busy``, true for at most about a
+    thousand nodes of a system. ``terms`` has system, node, neighbour and weight. No number may be
+    negative, and the weights must describe a walk that ends. Each system is split into so many
+    ``blocks``, which should be enough for each to fit a task.
     """
-    sizes = unknowns.select("system").union(terms.select("system")).groupBy("system").count()
-    blocks = math.ceil((sizes.agg(F.max("count")).first()[0] or 0) / block_rows)
     if blocks <= 1:
         whole = [rows.withColumn("block", F.lit(0)) for rows in (unknowns, terms)]
         return materialise(_solve_blocks(*whole), "solution")
@@ -57,8 +50,10 @@ def _solve_blocks(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
         columns = [F.col(name).alias(name) for name in (*_NODE, "block", *values)]
         return rows.select(columns).groupBy("system", "block")
 
-    blocks = by_block(unknowns, "constant").cogroup(by_block(terms, "neighbour", "weight"))
-    return blocks.applyInArrow(block_solver.solve_block, "system int, node string, value double")
+    blocks = by_block(unknowns, "total", "constant")
+    return blocks.cogroup(by_block(terms, "neighbour", "weight")).applyInArrow(
+        block_solver.solve_block, "system int, node string, total bigint, value double"
+    )
 
 
 def _iterate(unknowns: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
@@ -73,9 +68,9 @@ def _iterate(unknowns: DataFrame, terms: DataFrame, tolerance: float) -> DataFra
             .select(*_NODE, "block", (F.col("weight") * F.col("value")).alias("constant"))
         )
         fed = (
-            inflows.unionByName(unknowns.select(inflows.columns))
+            inflows.unionByName(unknowns, allowMissingColumns=True)
             .groupBy(*_NODE, "block")
-            .agg(F.sum("constant").alias("constant"))
+            .agg(F.sum("constant").alias("constant"), F.max("total").alias("total"))
         )
         # Two tables take turns, which cuts the lineage without filling the folder.
         previous = values

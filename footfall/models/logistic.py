@@ -1,7 +1,7 @@
 """Logistic regression. Identical training rows are counted first and fitted as one weighted row."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from footfall.functions.base import indicator
 from footfall.sources.scratch import cached, literal_table
 
-_HASHED_FEATURES = 2**15
+_HASHED_FEATURES = 2**14
 _CELLS_PER_TASK = 100_000
 _LEAST_CHANCE = 1e-9
 
+# Later passes only refine the weights of rare values, which doesn't improve held-out accuracy.
+_MAX_PASSES = 35
+
 
 @dataclass(frozen=True)
 class Features:
@@ -60,7 +63,7 @@ class Classifier:
                 F.count("*"), F.sum("count"), F.min(label) < F.max(label)
             ).first()
             if has_both:
-                # A layout that depends only on the cells keeps the sums, and so the fit, repeatable.
+                # A layout that depends only on the cells keeps the fit's sums repeatable.
                 tasks = math.ceil(size / _CELLS_PER_TASK)
                 laid_out = cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
                 self._model = LogisticRegression(
@@ -68,6 +71,7 @@ class Classifier:
                     weightCol="count",
                     regParam=1 / (rows * effect_size**2),
                     standardization=False,
+                    maxIter=_MAX_PASSES,
                 ).fit(features.vectorise(laid_out))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
@@ -80,6 +84,15 @@ class Classifier:
         return scored.select(*rows.columns, bounded.alias(name))
 
 
+def score_kinds(
+    rows: DataFrame, columns: Sequence[str], score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the columns that ``score`` adds, running it only once per distinct kind of row."""
+    kind = F.struct(*columns)
+    scores = score(rows.select(*columns).distinct()).withColumn("kind", kind).drop(*columns)
+    return rows.withColumn("kind", kind).join(scores, "kind").drop("kind")
+
+
 def odds_ratios(
     rows: DataFrame, outcome: Column, terms: Mapping[str, Column], penalty: float = 1.0
 ) -> DataFrame:

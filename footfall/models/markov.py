@@ -1,37 +1,42 @@
 """The site as a Markov chain, in which a visitor makes each move as often as real visitors did."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.columns import URL
+from footfall.functions.base import total
 from footfall.models import linear_system
 from footfall.operators.landing import entry_pages, landing_pages
-from footfall.operators.navigation import page_moves, page_visits, with_move_share
-from footfall.sources.scratch import materialise
+from footfall.operators.navigation import page_moves, page_visits
+from footfall.sources.scratch import literal_table, materialise
 
-_BUSY_SHARE = 1 / 1_000
+# About how many distinct moves one task takes on.
+BLOCK_ROWS = 1_000_000
+
+_MOST_BUSY_PAGES = 1_000
 
 
 class PageChain:
     """The moves between pages, counted once and stored, and the questions that they answer."""
 
-    def __init__(self, views: DataFrame, block_rows: int = linear_system.BLOCK_ROWS) -> None:
+    def __init__(self, views: DataFrame, block_rows: int = BLOCK_ROWS) -> None:
         self._views = views
-        self._block_rows = block_rows
-        self._moves = materialise(page_moves(views), "page-moves")
-        self._pages = self._moves.groupBy(F.col("from_url").alias("node")).agg(
-            F.sum("moves").alias("view_count")
+        self._moves = materialise(page_moves(views).toDF("node", "neighbour", "weight"), "moves")
+        self._pages = self._moves.groupBy("node").agg(
+            F.sum("weight").alias("view_count"),
+            F.sum(F.when(F.isnotnull("neighbour"), F.col("weight"))).alias("moves_on"),
         )
+        distinct_moves, self._all_views = self._moves.agg(F.count("*"), total("weight")).first()
+        self._mean_weight = self._all_views / max(1, distinct_moves)
+        self._blocks = math.ceil(distinct_moves / block_rows)
 
     def goal_chance(self, goal_url: str) -> DataFrame:
         """Per URL, its ``view_count`` and the ``chance`` of reaching the goal before leaving."""
-        return (
-            self._chances(goal_url, removed=[])
-            .join(self._pages, "node")
-            .select(F.col("node").alias(URL), "view_count", "chance")
-        )
+        chances = self._chances(goal_url, removed=[]).select("node", "total", "chance")
+        return chances.toDF(URL, "view_count", "chance")
 
     def removal_effect(self, goal_url: str, pages: int) -> DataFrame:
         """A new visitor's ``base_chance`` of the goal, and the ``chance_without`` each busy page.
@@ -41,60 +46,55 @@ class PageChain:
         others = self._pages.where(F.col("node") != goal_url)
         busiest = [row.node for row in others.orderBy(F.desc("view_count"), "node").take(pages)]
         entries = entry_pages(landing_pages(page_visits(self._views)))
-
-        # Every system has a chance for every entry page, so the weights add up to the same total.
-        def overall(system: int) -> Column:
-            weight = F.when(F.col("system") == system, F.col("sessions"))
-            return F.sum(weight * F.col("chance")) / F.sum(weight)
-
-        effects = [
-            F.struct(F.lit(url), overall(0), F.least(overall(0), overall(system)))
-            for system, url in enumerate(busiest, start=1)
-        ]
-        rows = f"array<struct<{URL}: string, base_chance: double, chance_without: double>>"
-        return (
+        chance_in_system = dict(
             self._chances(goal_url, removed=busiest)
             .join(entries, F.col("node") == F.col("landing_page"))
-            .agg(F.array(*effects).cast(rows).alias("effects"))
-            .select(F.inline("effects"))
+            .groupBy("system")
+            .agg(F.sum(F.col("sessions") * F.col("chance")) / F.sum("sessions"))
+            .collect()
         )
+        effects = [
+            (url, chance_in_system[0], min(chance_in_system[0], chance_in_system[system]))
+            for system, url in enumerate(busiest, start=1)
+        ]
+        schema = f"{URL} string, base_chance double, chance_without double"
+        return literal_table(self._views.sparkSession, effects, schema)
 
     def importance(self, damping: float = 0.85) -> DataFrame:
         """Each URL's PageRank, weighted by moves, as ``importance``.
 
-        Jumps, also those from pages without a way out, land on all pages alike. They thus change
-        only the scale of the solution, which is fixed at the end.
+        The unknown is a page's rank per move that leaves it. Jumps, also those from pages without a
+        way out, land on all pages alike, so their size sets only the scale of the solution. It is
+        chosen to keep the unknowns near 1, and the ranks are made to add up to 1 at the end.
         """
-        terms = with_move_share(self._moves.dropna()).select(
+        unknowns = self._pages.withColumns(
+            {
+                "system": F.lit(0),
+                "total": F.coalesce("moves_on", F.lit(1)),
+                "constant": F.lit(self._mean_weight),
+            }
+        )
+        terms = self._moves.dropna().select(
             F.lit(0).alias("system"),
-            F.col("to_url").alias("node"),
-            F.col("from_url").alias("neighbour"),
-            (F.col("move_share") * damping).alias("weight"),
+            F.col("neighbour").alias("node"),
+            F.col("node").alias("neighbour"),
+            (F.col("weight") * damping).alias("weight"),
         )
-        unknowns = self._pages.withColumns({"system": F.lit(0), "constant": F.lit(1.0)})
-        values = self._solve(unknowns, terms)
-        importance = F.col("value") / values.agg(F.sum("value")).scalar()
-        return values.select(F.col("node").alias(URL), importance.alias("importance"))
+        ranks = self._solve(unknowns, terms).withColumn("rank", F.col("value") * F.col("total"))
+        importance = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
+        return ranks.select(F.col("node").alias(URL), importance.alias("importance"))
 
     def _chances(self, goal_url: str, removed: Sequence[str]) -> DataFrame:
         """Each page's ``chance`` on the whole site (system 0) and without each removed page."""
         systems = F.posexplode(F.lit([goal_url, *removed])).alias("system", "dead_end")
-        terms = (
-            with_move_share(self._moves)
-            .dropna()
-            .select(
-                systems,
-                F.col("from_url").alias("node"),
-                F.col("to_url").alias("neighbour"),
-                F.col("move_share").alias("weight"),
-            )
-            .where(~F.col("node").isin(F.lit(goal_url), F.col("dead_end")))
+        moves_on = ~F.col("node").isin(F.lit(goal_url), F.col("dead_end"))
+        terms = self._moves.dropna().select("*", systems).where(moves_on)
+        arrivals = F.when(F.col("node") == goal_url, F.col("view_count")).otherwise(0.0)
+        unknowns = self._pages.select("*", systems).withColumns(
+            {"total": F.col("view_count"), "constant": arrivals}
         )
-        is_goal = (F.col("node") == goal_url).cast("double")
-        values = self._solve(self._pages.select("*", systems, is_goal.alias("constant")), terms)
-        return values.withColumn("chance", F.least("value", F.lit(1.0)))
+        return self._solve(unknowns, terms).withColumn("chance", F.least("value", F.lit(1.0)))
 
     def _solve(self, unknowns: DataFrame, terms: DataFrame) -> DataFrame:
-        all_views = self._moves.agg(F.sum("moves")).scalar()
-        unknowns = unknowns.withColumn("busy", F.col("view_count") >= all_views * _BUSY_SHARE)
-        return linear_system.solve(unknowns, terms, self._block_rows)
+        busy = F.col("view_count") >= self._all_views / _MOST_BUSY_PAGES
+        return linear_system.solve(unknowns.withColumn("busy", busy), terms, self._blocks)

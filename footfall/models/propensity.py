@@ -22,7 +22,7 @@ from footfall.functions import measures
 from footfall.functions.base import indicator
 from footfall.functions.calendar import Instant, Period, instant
 from footfall.functions.urls import host_of, section_of
-from footfall.models.logistic import Classifier, Features
+from footfall.models.logistic import Classifier, Features, score_kinds
 from footfall.operators.cohorts import per_session, unique_sessions
 from footfall.operators.conversion import with_orders
 from footfall.operators.skew import join_sessions
@@ -67,13 +67,14 @@ def _learn_and_score(
 ) -> DataFrame:
     examples = materialise(examples, "examples")
     model = Classifier(examples.where("is_training"), label, features, effect_size)
-    return model.score(examples.where(~F.col("is_training")), name)
+    later = examples.where(~F.col("is_training"))
+    return score_kinds(later, features.columns, lambda kinds: model.score(kinds, name))
 
 
 def order_propensity(
     sessions: DataFrame, views: DataFrame, orders: DataFrame, cutoff: Instant
 ) -> DataFrame:
-    """For each session from the cut-off on, whether it ``ordered`` and its ``order_probability``."""
+    """For each session from the cut-off on: whether it ``ordered``, and ``order_probability``."""
     landings = per_session(views, section_of(measures.landing_page()).alias("landing_section"))
     examples = with_orders(_visitors(sessions, cutoff).join(landings, SESSION_ID, "left"), orders)
     examples = examples.withColumn("ordered", indicator(F.col("order_count") > 0))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.models.logistic import Classifier, Features
+from footfall.models.logistic import Classifier, Features, score_kinds
 from footfall.operators.sessions import in_sample
 
 _EFFECT_SIZE = 0.2
@@ -23,17 +23,24 @@ class PageChooser:
     ``ordered``. The traits must be known before the page is served.
     """
 
-    def __init__(self, tested: DataFrame, traits: Sequence[str], old_url: str, new_url: str) -> None:
+    def __init__(
+        self, tested: DataFrame, traits: Sequence[str], old_url: str, new_url: str
+    ) -> None:
+        self._traits = traits
         self._old_url, self._new_url = old_url, new_url
         self._on_page = {
             f"{name}_on_page": F.concat_ws(" ", "landing_page", F.col(name).cast("string"))
             for name in traits
         }
         features = Features(["landing_page", *traits, *self._on_page])
-        self._model = Classifier(tested.withColumns(self._on_page), "ordered", features, _EFFECT_SIZE)
+        examples = tested.withColumns(self._on_page)
+        self._model = Classifier(examples, "ordered", features, _EFFECT_SIZE)
 
     def choose(self, visitors: DataFrame) -> DataFrame:
-        """Add ``old_page_chance`` and ``new_page_chance`` of an order, ``uplift`` and ``best_page``."""
+        """Add the chance of an order on each page, the ``uplift`` and the ``best_page``."""
+        return score_kinds(visitors, self._traits, self._compare_pages)
+
+    def _compare_pages(self, visitors: DataFrame) -> DataFrame:
         for name, url in (("old_page_chance", self._old_url), ("new_page_chance", self._new_url)):
             served = visitors.withColumn("landing_page", F.lit(url)).withColumns(self._on_page)
             visitors = self._model.score(served, name).drop("landing_page", *self._on_page)

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID, URL, VIEW_ID
+from footfall.functions.base import indicator
 from footfall.functions.ratios import PERCENT, Ratio
 from footfall.operators.cohorts import with_session
 from footfall.operators.skew import sessions_with_rows
 
 LONG_SESSION_ROWS = 5_000
 
-# A walk is folded in three passes, each over about a third of the 64 bits of its positions. No
-# group of any pass can then hold more than a few million items, however long the walk is.
+# A long session is gathered in three stages, each over about a third of the 64 bits of its view
+# ids. No group of any stage can then hold more than a few million items.
 _BLOCK_BITS = 21
 
 _STEP = ["funnel_name", "step_no"]
@@ -65,76 +66,93 @@ def ordered_funnels(
     Other views may lie between, and one view serves only one step of a funnel. The counts are
     ``reached_sessions``, and ``stopped_sessions`` for those that got no further.
     """
-    in_step_order = Window.partitionBy("funnel_name").orderBy("step_no")
-    steps = (
-        steps.select(*_STEP, URL)
-        .distinct()
-        .withColumn("depth", F.dense_rank().over(in_step_order))
-        .withColumn("length", F.max("depth").over(Window.partitionBy("funnel_name")))
-    )
-    step_views = with_session(views).select(SESSION_ID, VIEW_ID, URL).join(steps, URL, "left_semi")
-    stopped = (
-        _depth_reached(_distinct_walks(step_views, long_session_rows).join(steps, URL))
-        .groupBy("funnel_name", "depth")
-        .agg(F.sum("sessions").alias("stopped_sessions"))
+    routes = _distinct_routes(with_session(views), steps, long_session_rows)
+    stopped = _chain_blocks(_walk_funnels(routes, steps)).select(
+        "funnel_name",
+        F.get("step_numbers", F.get("outcomes", 0) - 1).alias("step_no"),
+        "sessions",
     )
     from_last_step = Window.partitionBy("funnel_name").orderBy(F.desc("step_no"))
     return (
-        steps.select(*_STEP, "depth")
-        .distinct()
-        .join(stopped, ["funnel_name", "depth"], "left")
-        .fillna({"stopped_sessions": 0})
+        stopped.union(steps.select(*_STEP, F.lit(0)))
+        .groupBy(*_STEP)
+        .agg(F.sum("sessions").alias("stopped_sessions"))
         .withColumn("reached_sessions", F.sum("stopped_sessions").over(from_last_step))
+        .where(F.isnotnull("step_no"))
         .select(*_STEP, "reached_sessions", "stopped_sessions")
     )
 
 
-def _distinct_walks(views: DataFrame, long_session_rows: int) -> DataFrame:
-    """One row per ``position`` of each ``walk``, a sequence of URLs shared by some ``sessions``.
+def _distinct_routes(views: DataFrame, steps: DataFrame, long_session_rows: int) -> DataFrame:
+    """Each ``route``, an array of step URLs in order, with the number of ``sessions`` that took it.
 
-    Short sessions with the same sequence share a walk. A long one is a walk of its own, and its
-    views are never gathered into an array.
+    A long session is not gathered whole. It has one route per ``block`` of view ids, while the
+    block of a short session is null. One session id stands for all that share a route.
     """
-    long_sessions = sessions_with_rows(views, long_session_rows)
-    shared = (
-        long_sessions.outside(views)
-        .groupBy(SESSION_ID)
-        .agg(F.sort_array(F.collect_set(F.struct(VIEW_ID, URL)))[URL].alias("urls"))
-        .groupBy("urls")
-        .agg(F.min(SESSION_ID).alias("walk"), F.count("*").alias("sessions"))
-        .select("walk", "sessions", F.posexplode("urls").alias("position", URL))
+    step_views = views.select(SESSION_ID, VIEW_ID, URL).join(steps, URL, "left_semi")
+    block = F.when(F.col("is_long"), F.shiftright(VIEW_ID, _BLOCK_BITS))
+    return (
+        sessions_with_rows(views, long_session_rows)
+        .flag(step_views, "is_long")
+        .groupBy(SESSION_ID, block.alias("block"))
+        .agg(F.sort_array(F.collect_set(F.struct(VIEW_ID, URL)))[URL].alias("route"))
+        .groupBy("route", "block", F.when(F.isnotnull("block"), F.col(SESSION_ID)).alias("owner"))
+        .agg(F.min(SESSION_ID).alias(SESSION_ID), F.count("*").alias("sessions"))
     )
-    own = long_sessions.inside(views).select(SESSION_ID, F.lit(1), VIEW_ID, URL)
-    return shared.union(own)
 
 
-def _depth_reached(hits: DataFrame) -> DataFrame:
-    """The ``depth`` that each walk reaches in each funnel, from its views that meet a step.
+def _walk_funnels(routes: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each route with each funnel that it touches, and its ``outcomes`` in that funnel.
 
-    A block of a walk is summarised by ``outcomes``: for each depth at which the walk might enter
-    the block, the depth at which it leaves. Chaining blocks gives the outcomes of a larger one.
+    For each number of steps that a session might have taken before the route, the outcomes say how
+    many it has taken afterwards. A short session has taken none, so it needs only the first.
     """
+    funnels = (
+        steps.groupBy(*_STEP)
+        .agg(F.collect_set(URL).alias("urls"))
+        .groupBy("funnel_name")
+        .agg(F.sort_array(F.collect_list(F.struct("step_no", "urls"))).alias("steps"))
+        .withColumn("funnel_urls", F.array_distinct(F.flatten("steps.urls")))
+        .withColumn(URL, F.explode("funnel_urls"))
+    )
+
+    # ``rest`` is what remains of the route after the latest step, or null once a step was missed.
+    def steps_taken(state: Column) -> Column:
+        return state["taken"] + indicator(state["rest"].isNotNull())
+
+    def take_step(state: Column, urls: Column) -> Column:
+        positions = F.transform(urls, lambda url: F.array_position(state["rest"], url))
+        first = F.array_min(F.array_remove(positions, 0)).cast("int")
+        rest = F.slice(state["rest"], first + 1, F.size("route"))
+        return F.struct(steps_taken(state).alias("taken"), rest.alias("rest"))
+
+    def outcome(taken: Column) -> Column:
+        start = F.struct((taken - 1).alias("taken"), F.col("route").alias("rest"))
+        remaining_steps = F.slice("steps.urls", taken + 1, F.size("steps"))
+        return F.aggregate(remaining_steps, start, take_step, steps_taken)
+
+    most_taken = F.when(F.isnull("block"), 0).otherwise(F.size("steps"))
+    return (
+        routes.withColumn("route_urls", F.array_distinct("route"))
+        .withColumn(URL, F.explode_outer("route_urls"))
+        .join(funnels, URL)
+        .where(F.col(URL) == F.array_min(F.array_intersect("route_urls", "funnel_urls")))
+        .withColumn("step_numbers", F.col("steps.step_no"))
+        .withColumn("outcomes", F.transform(F.sequence(F.lit(0), most_taken), outcome))
+    )
 
-    def advance(depth: Column, hit: Column) -> Column:
-        return F.when(-hit["negated_depth"] == depth + 1, depth + 1).otherwise(depth)
 
-    def pass_through(depth: Column, block: Column) -> Column:
-        return F.get(block["outcomes"], depth)
+def _chain_blocks(blocks: DataFrame) -> DataFrame:
+    """Pass through a session's blocks in order, which gives the outcomes of the whole session."""
 
-    keys = ["funnel_name", "length", "walk", "sessions"]
-    entry_depths = F.sequence(F.lit(0), "length")
+    def outcome(_: Column, taken: Column) -> Column:
+        return F.aggregate("parts", taken, lambda so_far, part: F.get(part["outcomes"], so_far))
 
-    # A view that meets several steps offers them deepest first, so it can advance only one.
-    item = F.struct(F.col("block").alias("position"), (-F.col("depth")).alias("negated_depth"))
-    blocks, follow = hits.withColumnRenamed("position", "block"), advance
-    wider = F.shiftright("block", _BLOCK_BITS)
-    for block in (wider, wider, F.lit(0)):
-        outcomes = F.transform(entry_depths, lambda depth: F.aggregate("items", depth, follow))
+    for wider_block in (F.shiftright("block", _BLOCK_BITS), F.lit(0)):
         blocks = (
-            blocks.select(*keys, block.alias("block"), item.alias("item"))
-            .groupBy(*keys, "block")
-            .agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .withColumn("outcomes", outcomes)
+            blocks.withColumns({"part": F.struct("block", "outcomes"), "block": wider_block})
+            .groupBy("funnel_name", "step_numbers", SESSION_ID, "sessions", "block")
+            .agg(F.sort_array(F.collect_list("part")).alias("parts"))
+            .withColumn("outcomes", F.transform(F.col("parts")[0]["outcomes"], outcome))
         )
-        item, follow = F.struct("block", "outcomes"), pass_through
-    return blocks.select("funnel_name", "sessions", F.get("outcomes", 0).alias("depth"))
+    return blocks

@@ -43,7 +43,10 @@ def variant_test(exposures: DataFrame, ratio: Ratio = PERCENT) -> DataFrame:
     abandoned = F.col("total_sessions") - F.col("completed_sessions")
     return (
         exposures.groupBy("variant")
-        .agg(F.count("*").alias("total_sessions"), F.sum("reached_goal").alias("completed_sessions"))
+        .agg(
+            F.count("*").alias("total_sessions"),
+            F.sum("reached_goal").alias("completed_sessions"),
+        )
         .withColumn("abandon_rate", ratio(abandoned, "total_sessions"))
     )
 

@@ -55,7 +55,8 @@ def funnel_ladder(
 
     Each row has the group's ``total_sessions``, the step's ``reached_sessions`` and ``step_rate``.
     """
-    counts = flags.groupBy(*by).agg(F.array(F.count("*"), *map(total, flag_columns)).alias("counts"))
+    ladder = F.array(F.count("*"), *map(total, flag_columns))
+    counts = flags.groupBy(*by).agg(ladder.alias("counts"))
     reached, base = F.get("counts", "step_no"), F.get("counts", F.col("step_no") - 1)
     step_numbers = F.sequence(F.lit(1), F.lit(len(flag_columns)))
     return counts.withColumn("step_no", F.explode(step_numbers)).select(

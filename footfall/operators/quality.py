@@ -16,7 +16,6 @@ from footfall.columns import (
     VIEW_ID,
 )
 from footfall.functions import measures
-from footfall.functions.base import total
 from footfall.functions.calendar import slot_of
 from footfall.operators.cohorts import per_session, unique_sessions, with_session
 from footfall.operators.conversion import order_totals, with_orders
@@ -82,7 +81,9 @@ def audit(
     )
 
 
-def _check_not_before_session(name: str, rows: DataFrame, key: str, sessions: DataFrame) -> DataFrame:
+def _check_not_before_session(
+    name: str, rows: DataFrame, key: str, sessions: DataFrame
+) -> DataFrame:
     starts = unique_sessions(sessions, F.col(CREATED_AT).alias("session_start"))
     return (
         join_sessions(rows.select(SESSION_ID, key, CREATED_AT), starts)

@@ -38,7 +38,9 @@ def page_reach(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def monthly_funnel(views: DataFrame, steps: Sequence[Step], precision: int = PRECISION) -> DataFrame:
+def monthly_funnel(
+    views: DataFrame, steps: Sequence[Step], precision: int = PRECISION
+) -> DataFrame:
     """``approx_sessions`` per month of viewing and ``step_no``, where step 0 is any view."""
     conditions = [F.lit(True), *(step.is_met() for step in steps)]
     estimates = [

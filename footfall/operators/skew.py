@@ -7,7 +7,7 @@ key, as it nearly always is here. These helpers run a small job when they are ca
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID
@@ -19,6 +19,8 @@ MAX_BROADCAST_IDS = 250_000
 
 _SAMPLES_PER_HOT_SESSION = 25
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -41,10 +43,7 @@ def hot_sessions(rows: DataFrame, min_rows: int = HOT_SESSION_ROWS) -> list[int]
 
 
 def join_sessions(
-    rows: DataFrame,
-    sessions: DataFrame,
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-    hot_rows: int = HOT_SESSION_ROWS,
+    rows: DataFrame, sessions: DataFrame, how: JoinType = "inner", hot_rows: int = HOT_SESSION_ROWS
 ) -> DataFrame:
     """Join rows to a table with one row per session, salting hot sessions and the null id.
 
@@ -73,15 +72,19 @@ class SessionSet:
         self._few_ids = pin(self._ids, max_broadcast)
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return self._filter(rows, "left_semi")
+        return self._join(rows, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return self._filter(rows, "left_anti")
+        return self._join(rows, "left_anti")
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true for the rows inside the set, and null for the others."""
+        return self._join(rows, "left", F.lit(True).alias(name))
 
-    def _filter(self, rows: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+    def _join(self, rows: DataFrame, how: JoinType, *added: Column) -> DataFrame:
         if self._few_ids is None:
-            return join_sessions(rows, self._ids, how)
-        return rows.join(F.broadcast(self._few_ids), SESSION_ID, how)
+            return join_sessions(rows, self._ids.select("*", *added), how)
+        return rows.join(F.broadcast(self._few_ids.select("*", *added)), SESSION_ID, how)
 
 
 def sessions_with_rows(rows: DataFrame, min_rows: int) -> SessionSet:

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.columns import CREATED_AT, SESSION_ID
-from footfall.functions import measures
+from footfall.columns import CREATED_AT, SESSION_ID, VIEW_ID
 from footfall.functions.calendar import seconds_between, slot_of
 from footfall.operators.cohorts import with_session
 from footfall.operators.navigation import IDLE_SECONDS
 
 
 def visit_fragments(views: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """Views reduced to ``visit_start``, ``visit_end`` and ``page_count`` per slot of time.
+    """Distinct views reduced to ``visit_start``, ``visit_end`` and ``page_count`` per slot of time.
 
     A slot is no longer than the allowed pause, so its views belong to one visit. However many views
     a session has, the calendar bounds its fragments: 17,520 a year at half an hour.
@@ -22,7 +21,7 @@ def visit_fragments(views: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
         .agg(
             F.min(CREATED_AT).alias("visit_start"),
             F.max(CREATED_AT).alias("visit_end"),
-            measures.page_count(),
+            F.count("*").alias("page_count"),
         )
         .drop("slot")
     )
@@ -47,4 +46,5 @@ def unite_visits(fragments: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Data
 
 def visits(views: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """One row per visit: a new one starts after a pause of more than ``idle_seconds``."""
-    return unite_visits(visit_fragments(views, idle_seconds), idle_seconds)
+    once = views.select(VIEW_ID, SESSION_ID, CREATED_AT).distinct()
+    return unite_visits(visit_fragments(once, idle_seconds), idle_seconds)

@@ -26,7 +26,8 @@ VISITOR_TRAITS = (DEVICE, CONTENT, "at_night")
 def _billing_exposures(views: DataFrame) -> DataFrame:
     """The test began when the new page was first served, which the data tells more exactly."""
     first_served = views.where(F.col(URL) == shop.BILLING_2).agg(F.min(VIEW_ID)).scalar()
-    running = (F.col(VIEW_ID) >= first_served) & Period(end=shop.BILLING_TEST.end).contains(CREATED_AT)
+    not_over = Period(end=shop.BILLING_TEST.end).contains(CREATED_AT)
+    running = (F.col(VIEW_ID) >= first_served) & not_over
     return experiments.variant_exposures(views, BILLING_VERSIONS, shop.THANK_YOU, running)
 
 
@@ -85,7 +86,7 @@ def lander_conversion(spark: SparkSession, data: str) -> DataFrame:
 
 
 def lander_test_revenue(spark: SparkSession, data: str) -> DataFrame:
-    """The orders and revenue that the new landing page has added since its test, at the test's lift."""
+    """The orders and revenue that the new landing page has added since its test, at that lift."""
     site = Clickstream(spark, data)
     earnings = experiments.earnings_since_test(
         _test_landings(site), _later_sessions(site), site.orders, *shop.LANDER_TEST_PAGES

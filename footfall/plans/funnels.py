@@ -23,7 +23,9 @@ SHORT_FUNNEL_MONTH = Period("2014-01-01", "2014-02-01")
 SHORT_FUNNEL = shop.CHECKOUT[:3]
 
 
-def checkout_stages(spark: SparkSession, data: str, period: Period = CHECKOUT_MONTH) -> FunnelStages:
+def checkout_stages(
+    spark: SparkSession, data: str, period: Period = CHECKOUT_MONTH
+) -> FunnelStages:
     """The stages of the six-step funnel for the paid search sessions that started in a period."""
     site = Clickstream(spark, data)
     paid = session_cohort(site.sessions, period, **shop.PAID_SEARCH)

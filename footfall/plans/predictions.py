@@ -29,7 +29,7 @@ def cart_abandonment_risk(spark: SparkSession, data: str) -> DataFrame:
 
 
 def bounce_drivers(spark: SparkSession, data: str) -> DataFrame:
-    """Each lander's odds of a bounce against the home page, for like device, campaign and source."""
+    """Each lander's odds of a bounce against the home page, other things being equal."""
     site = Clickstream(spark, data)
     landings = landing_pages(site.views, urls=[shop.HOME, shop.LANDER_1, shop.LANDER_2])
     sessions = landings.join(unique_sessions(site.sessions, DEVICE, CAMPAIGN, SOURCE), SESSION_ID)

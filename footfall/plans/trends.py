@@ -69,7 +69,7 @@ def monthly_site_cvr(spark: SparkSession, data: str) -> DataFrame:
 
 
 def conversion_cube(spark: SparkSession, data: str) -> DataFrame:
-    """Sessions, buyers, orders and revenue by month, source, campaign and device, with subtotals."""
+    """Sessions, buyers, orders and revenue by month, source, campaign, device and any subset."""
     site = Clickstream(spark, data)
     by = [month_of(CREATED_AT).alias("month"), SOURCE, CAMPAIGN, DEVICE]
     return conversion.conversion_cube(site.sessions, site.orders, by).select(

@@ -70,7 +70,7 @@ class Clickstream:
     def read(self, table: Table) -> DataFrame:
         """A table's declared columns, and also any columns that it is partitioned by."""
         if self._in_catalog:
-            declared = {field.name: F.col(field.name).cast(field.dataType) for field in table.schema}
+            declared = {each.name: F.col(each.name).cast(each.dataType) for each in table.schema}
             return self._catalog_table(table).withColumns(declared)
         path, file_format = self._find(table)
         return self.spark.read.load(path, file_format, table.schema, **FORMATS[file_format])
@@ -94,7 +94,8 @@ class Clickstream:
             digest.update(repr(sorted(self.read(table).inputFiles())).encode())
             if not self._in_catalog:
                 path, _ = self._find(table)
-                digest.update(repr(files.size_and_time(self.spark, path)).encode())
+                stamp = (files.size(self.spark, path), files.modified(self.spark, path))
+                digest.update(repr(stamp).encode())
         return digest.hexdigest()[:32]
 
     def _find(self, table: Table) -> tuple[str, str]:

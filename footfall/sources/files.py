@@ -22,13 +22,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The bytes at or below a path, and when the path itself last changed."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes at or below a path."""
     system, location = _resolve(spark, path)
-    return (
-        system.getContentSummary(location).getLength(),
-        system.getFileStatus(location).getModificationTime(),
-    )
+    return system.getContentSummary(location).getLength()
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a path last changed, in milliseconds since 1970."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
 
 
 def touch(spark: SparkSession, path: str) -> None:

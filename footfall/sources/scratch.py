@@ -39,7 +39,9 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: str | StructType
+) -> DataFrame:
     """A few rows as a table whose size the optimiser knows, and that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

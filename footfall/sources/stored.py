@@ -1,16 +1,17 @@
 """Parquet tables that are kept up to date in numbered batches, without rewriting what is there.
 
-Each batch is written to a folder of its own, and counts once Spark has marked that folder
-complete. A batch that is run again replaces its folder and sees only earlier batches, so a job that
-stops half way neither loses nor doubles anything. A table must have one writer at a time.
+Each batch is written to a folder of its own, and counts once Spark has marked that folder complete.
+A batch that is run again replaces its folder and sees only earlier batches, so a job that stops
+half way neither loses nor doubles anything. A table must have one writer at a time.
 
-Batches are grouped into generations. Each but the first starts from a compacted copy of the table,
-so a read opens a bounded number of folders. Generations before the latest two are no longer needed,
-and are left to the storage's retention rules.
+To keep small files in check, each full generation of batches is compacted once, into files sorted
+by key. Its batch folders are no longer read once the generation after it is full too, and are left
+to the storage's retention rules.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +21,33 @@ from footfall.sources import files
 from footfall.sources.scratch import cached, literal_table
 
 BATCHES_PER_GENERATION = 32
-PRUNE_ABOVE_BYTES = 256 * 2**20
 
+# Below this size, scanning a table costs less than working out which parts of it to skip.
+PRUNE_ABOVE_BYTES = 32 * 2**20
 
-def covering_ranges(ids: DataFrame) -> Column:
-    """A few ranges that cover a column of ids, as a filter with which Parquet can skip data.
+
+def covering_ranges(values: DataFrame) -> Column:
+    """A few ranges that cover a single column's values, as a filter that lets Parquet skip data.
 
     Ids rise with time, so a batch has many recent ones and a few stragglers, such as a monitor's.
-    Ranges double in width with their distance from the newest id, which makes at most 65 of them.
+    Their ranges double in width with the distance from the newest, which makes at most 65 ranges.
+    Dates and times get one range, and other types are not filtered.
     """
-    (name,) = ids.columns
-    distance = ids.agg(F.max(name)).scalar().cast("double") - F.col(name)
-    bands = ids.withColumn("band", F.floor(F.log2(distance + 1))).groupBy("band")
-    bounds = bands.agg(F.min(name), F.max(name)).collect()
-    ranges = [F.col(name).between(low, high) for _, low, high in bounds]
-    return reduce(Column.__or__, ranges, F.lit(False))
+    ((name, data_type),) = values.dtypes
+    if data_type == "bigint":
+        newest = values.agg(F.max(name)).scalar()
+        band = F.floor(F.log2(newest.cast("double") - F.col(name) + 1))
+    elif data_type in ("date", "timestamp_ntz"):
+        band = F.lit(0)
+    else:
+        return F.lit(True)
+    bounds = values.withColumn("band", band).groupBy("band").agg(F.min(name), F.max(name)).collect()
+    ranges = [
+        f"`{name}` BETWEEN CAST('{low}' AS {data_type}) AND CAST('{high}' AS {data_type})"
+        for _, low, high in bounds
+        if low is not None
+    ]
+    return F.expr(" OR ".join([f"`{name}` IS NULL", *ranges]))
 
 
 class _BatchedTable:
@@ -49,37 +62,43 @@ class _BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        return self._current(self._scan(before))
+        return self._visible(self._latest(self._read_folders(self._folders(before))))
 
-    def lookup(self, ids: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that have one of the ids. ``ids`` has one column, named as in the table."""
-        stored = self._scan(before)
-        if self._is_large():
-            stored = stored.where(covering_ranges(ids))
-        return self._current(stored.join(ids, ids.columns, "left_semi"))
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that have one of the wanted values, given as a column named as in the table."""
+        found = self._scan_near(wanted, before).join(wanted, wanted.columns, "left_semi")
+        return self._visible(self._latest(found))
 
     def next_batch(self) -> int:
         """The number after that of the last complete batch."""
-        for generation in self._generations():
-            if batches := self._complete_batches(generation):
-                return max(batches) + 1
+        for generation in reversed(self._numbered(self.path, "generation-")):
+            for batch in reversed(self._numbered(self._generation(generation), "batch-")):
+                if self._is_complete(self._batch(batch)):
+                    return batch + 1
         return 0
 
-    def _current(self, stored: DataFrame) -> DataFrame:
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that no later batch has replaced."""
+        return stored
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.select(self.columns)
 
     def _write(self, batch: int, rows: DataFrame) -> DataFrame:
-        if batch + 1 < self.next_batch():
-            raise ValueError(f"{self.path} is past batch {batch}; was a stream's checkpoint lost?")
-        generation = batch // BATCHES_PER_GENERATION
-        base = f"{self._folder(generation)}/base"
-        if generation > 0 and not self._is_complete(base):
-            so_far = self._compacted(generation * BATCHES_PER_GENERATION)
-            self._write_folder(so_far.repartitionByRange(*self.key), base)
-        return self._write_folder(rows, f"{self._folder(generation)}/batch-{batch}")
-
-    def _compacted(self, before: int) -> DataFrame:
-        return self.read(before)
+        if not 0 <= self.next_batch() - batch <= 1:
+            raise ValueError(
+                f"Batch {batch} is out of turn for {self.path}; was part of the job's folder lost?"
+            )
+        if batch > 0 and batch % BATCHES_PER_GENERATION == 0:
+            self._compact(batch // BATCHES_PER_GENERATION - 1)
+        return self._visible(self._write_folder(rows, self._batch(batch)))
+
+    def _compact(self, generation: int) -> None:
+        if not self._is_complete(self._compacted(generation)):
+            first = generation * BATCHES_PER_GENERATION
+            batches = [self._batch(first + n) for n in range(BATCHES_PER_GENERATION)]
+            rows = self._latest(self._read_folders(batches))
+            self._write_folder(rows.repartitionByRange(*self.key), self._compacted(generation))
 
     def _write_folder(self, rows: DataFrame, folder: str) -> DataFrame:
         (
@@ -88,42 +107,47 @@ class _BatchedTable:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(folder, mode="overwrite")
         )
-        return self.spark.read.schema(self._stored_schema).parquet(folder)
-
-    def _scan(self, before: int | None) -> DataFrame:
-        before = self.next_batch() if before is None else before
-        for generation in self._generations():
-            folder = self._folder(generation)
-            if batches := [n for n in self._complete_batches(generation) if n < before]:
-                parts = [f"batch-{n}" for n in batches] + (["base"] if generation > 0 else [])
-                reader = self.spark.read.schema(self._stored_schema)
-                return reader.parquet(*(f"{folder}/{part}" for part in parts))
-        return literal_table(self.spark, [], self._stored_schema)
-
-    def _folder(self, generation: int) -> str:
+        return self._read_folders([folder])
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
+
+    def _folders(self, before: int | None) -> list[str]:
+        """The compacted generations, and the batches of the generation of the last batch wanted."""
+        end = max(0, self.next_batch() if before is None else before)
+        compacted = max(0, end - 1) // BATCHES_PER_GENERATION
+        return [
+            *map(self._compacted, range(compacted)),
+            *map(self._batch, range(compacted * BATCHES_PER_GENERATION, end)),
+        ]
+
+    def _scan_near(self, values: DataFrame, before: int | None) -> DataFrame:
+        folders = self._folders(before)
+        stored, size = self._read_folders(folders), 0
+        for folder in folders:
+            size += files.size(self.spark, folder)
+            if size > PRUNE_ABOVE_BYTES:
+                return stored.where(covering_ranges(values))
+        return stored
+
+    def _generation(self, generation: int) -> str:
         return f"{self.path}/generation-{generation}"
 
-    def _numbered(self, folder: str, prefix: str) -> list[int]:
-        names = files.children(self.spark, folder)
-        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+    def _compacted(self, generation: int) -> str:
+        return f"{self._generation(generation)}/compacted"
 
-    def _generations(self) -> list[int]:
-        """The generations on disk, newest first."""
-        return sorted(self._numbered(self.path, "generation-"), reverse=True)
+    def _batch(self, batch: int) -> str:
+        return f"{self._generation(batch // BATCHES_PER_GENERATION)}/batch-{batch}"
 
-    def _complete_batches(self, generation: int) -> list[int]:
-        folder = self._folder(generation)
-        started = self._numbered(folder, "batch-")
-        return [n for n in started if self._is_complete(f"{folder}/batch-{n}")]
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        names = files.children(self.spark, folder)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
     def _is_complete(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/_SUCCESS")
 
-    def _is_large(self) -> bool:
-        """Whether skipping files saves more than it costs to work out which."""
-        newest = [self._folder(generation) for generation in self._generations()[:1]]
-        return any(files.size_and_time(self.spark, path)[0] > PRUNE_ABOVE_BYTES for path in newest)
-
 
 class AppendTable(_BatchedTable):
     """Rows that never change, each stored once under an id."""
@@ -134,15 +158,13 @@ class AppendTable(_BatchedTable):
 
     def append_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one copy of each row whose id no earlier batch had, and return those."""
-        rows = rows.select(self.columns)
-        seen = self._scan(batch)
-        if self._is_large():
-            seen = seen.where(covering_ranges(rows.select(self.key)))
-        return self.append(batch, rows.dropDuplicates(self.key).join(seen, self.key, "left_anti"))
+        seen = self._scan_near(rows.select(self.key), before=batch)
+        once = rows.select(self.columns).dropDuplicates(self.key)
+        return self.append(batch, once.join(seen, self.key, "left_anti"))
 
 
 class UpsertTable(_BatchedTable):
-    """Rows that later batches may replace or delete. Null is a key value like any other."""
+    """Rows that later batches may replace or delete."""
 
     _bookkeeping = ", _batch bigint, _deleted boolean"
 
@@ -151,24 +173,15 @@ class UpsertTable(_BatchedTable):
 
         A row that meets ``delete_if`` removes its key instead.
         """
-        stored = self._write(batch, self._stamped(rows, batch, delete_if))
-        return stored.where(~F.col("_deleted")).select(self.columns)
-
-    def _stamped(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        return rows.withColumns({"_batch": F.lit(batch), "_deleted": deleted})
-
-    def _compacted(self, before: int) -> DataFrame:
-        return self._stamped(self.read(before), before - 1)
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        values = [name for name in (*self.columns, "_deleted") if name not in self.key]
-        return (
-            stored.groupBy(*self.key)
-            .agg(*(F.max_by(name, "_batch").alias(name) for name in values))
-            .where(~F.col("_deleted"))
-            .select(self.columns)
-        )
+        return self._write(batch, rows.withColumns({"_batch": F.lit(batch), "_deleted": deleted}))
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        values = [name for name in self._stored_schema.fieldNames() if name not in self.key]
+        return stored.groupBy(*self.key).agg(*(F.max_by(v, "_batch").alias(v) for v in values))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("_deleted")).select(self.columns)
 
 
 class TotalsTable(UpsertTable):
@@ -176,15 +189,18 @@ class TotalsTable(UpsertTable):
 
     def add(
         self, batch: int, changes: DataFrame, derived: Mapping[str, Column] | None = None
-    ) -> None:
-        """Add signed amounts to the totals, and recompute the ``derived`` columns of those rows."""
+    ) -> DataFrame:
+        """Add signed amounts, recompute the ``derived`` columns, and return the changed rows."""
         amounts = [name for name in changes.columns if name not in self.key]
         sums = [F.sum(name).alias(name) for name in amounts]
-        all_zero = reduce(Column.__and__, [F.col(name) == 0 for name in amounts])
-        key = F.struct(*self.key)
+        all_zero = reduce(and_, [F.col(name) == 0 for name in amounts])
         with cached(changes.groupBy(*self.key).agg(*sums).where(~all_zero)) as net:
-            touched = net.select(key.alias("touched"))
-            stored = self._scan(batch).join(touched, key == F.col("touched"), "left_semi")
-            totals = net.unionByName(self._current(stored).select(net.columns))
-            totals = totals.groupBy(*self.key).agg(*sums).withColumns(dict(derived or {}))
-            self.upsert(batch, totals, delete_if=all_zero)
+            totals = net.union(self._so_far(net, batch)).groupBy(*self.key).agg(*sums)
+            return self.upsert(batch, totals.withColumns(dict(derived or {})), delete_if=all_zero)
+
+    def _so_far(self, net: DataFrame, batch: int) -> DataFrame:
+        # Unlike columns, structs are equal also where both are null.
+        key = F.struct(*self.key)
+        stored = self._scan_near(net.select(self.key[0]), before=batch)
+        found = stored.join(net.select(key.alias("_key")), key == F.col("_key"), "left_semi")
+        return self._visible(self._latest(found)).select(net.columns)

@@ -32,6 +32,10 @@ class Table:
         """The first column, which in an export is the id."""
         return self.columns[0]
 
+    def ddl(self, *columns: str) -> str:
+        """The declaration of the given columns, or of all."""
+        return StructType([self.schema[name] for name in columns or self.columns]).toDDL()
+
 
 def _declare(name: str, /, **columns: DataType) -> Table:
     return Table(name, StructType([StructField(*column) for column in columns.items()]))

@@ -1,5 +1,9 @@
 """Live tables, kept up to date by Structured Streaming.
 
-Every row counts once, however late or often it arrives, and a job resumes where it stopped. Each
-job keeps its checkpoint and its tables in one folder, which must be kept or dropped as a whole.
+Every row counts once, however late or often it arrives, and a job resumes where it stopped. That
+rules out watermarks, and without one Spark's stateful operators would keep every id ever seen on
+the executors. What a job must remember is therefore kept in Parquet tables, of which a batch reads
+only the ranges of ids that it touches.
+
+Each job keeps its checkpoint and its tables in one folder, to be kept or dropped as a whole.
 """

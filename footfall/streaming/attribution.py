@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.columns import CREATED_AT, ORDER_ID
 from footfall.functions.calendar import whole_seconds_between
@@ -28,16 +27,11 @@ class OrderAttribution(StreamJob):
             key=[ORDER_ID],
         )
 
-    def _writer(self, sessions: DataFrame, orders: DataFrame) -> DataStreamWriter:
-        # One query reads both streams, so that one checkpoint records how far each has got.
-        arrivals = sessions.unionByName(orders, allowMissingColumns=True)
-        return arrivals.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, arrivals: DataFrame, batch: int) -> None:
+    def _apply(self, rows: DataFrame, batch: int) -> None:
         is_order = F.isnotnull(ORDER_ID)
-        matched = self._matcher.apply(batch, arrivals.where(~is_order), arrivals.where(is_order))
+        arrivals = self._matcher.apply(batch, rows.where(~is_order), rows.where(is_order))
         delay = whole_seconds_between("session_start", CREATED_AT)
-        self._credited.append(batch, matched.matched_orders.withColumn("seconds_to_order", delay))
+        self._credited.append(batch, arrivals.matched_orders.withColumn("seconds_to_order", delay))
 
     def result(self) -> DataFrame:
         return self._credited.read()

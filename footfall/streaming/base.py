@@ -1,27 +1,12 @@
-"""What the streaming jobs share: reading arrivals, dropping repeats and starting the query."""
+"""What the streaming jobs share: reading arrivals and running a query."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.tables import Table
 
-_STORE = "spark.sql.streaming.stateStore"
-
-# State outgrows the heap, so it lives in RocksDB unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    f"{_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
@@ -33,22 +18,8 @@ def read_arrivals(
     return reader.parquet(folder).select(table.columns)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each row of a stream the first time that its id arrives.
-
-    There is no watermark, since a copy may come any time later: the state holds every id. Spark's
-    streaming ``dropDuplicates`` shuffles all copies of a row to one task, so they are thinned first.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
 class StreamJob(ABC):
-    """A result that follows one or more streams. ``inputs`` names their tables, in order."""
+    """A stored result that follows one or more streams. ``inputs`` names their tables, in order."""
 
     inputs: tuple[Table, ...]
 
@@ -58,45 +29,28 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The stored result after the last complete batch. It can be read while the job runs."""
+        """The result after the last complete batch. It can be read while the job runs."""
 
     @abstractmethod
-    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """The job's transformations and its sink."""
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        """Bring the stored tables up to date. After a stop, Spark passes the same batch again."""
 
-    def start(
-        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
-    ) -> StreamingQuery:
-        """Run a batch at every ``interval``, like ``"1 minute"``, or until caught up if it is None.
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Run a batch at every ``interval``, like ``"1 minute"``, or else until caught up.
 
-        ``partitions`` overrides the session's shuffle partitions, which Spark fixes at first start.
+        Several streams are read by one query, so that one checkpoint records how far each has got.
         """
-        settings = {
-            name: self.spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()
-        }
-        if partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        rows, *others = streams
+        for other in others:
+            rows = rows.unionByName(other, allowMissingColumns=True)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _configured(self.spark, settings):
-            return writer.trigger(**trigger).start()
-
-    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
+        return (
+            rows.writeStream.foreachBatch(self._apply)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process all that has arrived since the last run, and wait until that is done."""
-        self.start(*streams, partitions=partitions).awaitTermination()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        self.start(*streams).awaitTermination()

@@ -1,25 +1,28 @@
 """A clean table of views, appended to as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.columns import CREATED_AT, SESSION_ID, VIEW_ID
+from footfall.sources.stored import AppendTable
 from footfall.sources.tables import VIEWS
-from footfall.streaming.base import StreamJob, first_arrivals
+from footfall.streaming.base import StreamJob
 
 
 class PageviewIngest(StreamJob):
-    """Each view stored exactly once and unchanged, in a plain Parquet table."""
+    """Each view stored exactly once and unchanged."""
 
     inputs = (VIEWS,)
 
-    def _writer(self, views: DataFrame) -> DataStreamWriter:
-        writer = first_arrivals(views.select(VIEWS.columns), VIEW_ID).writeStream
-        return writer.format("parquet").option("path", f"{self.folder}/result")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._views = AppendTable(spark, f"{folder}/result", VIEWS.ddl(), [VIEW_ID])
+
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        self._views.append_unseen(batch, rows)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(VIEWS.schema).parquet(f"{self.folder}/result")
+        return self._views.read()
 
     def daily_summary(self) -> DataFrame:
         """Stored rows, sessions and the range of ids per day, for reconciling with the source."""

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.columns import CREATED_AT, SESSION_ID, URL, VIEW_ID
 from footfall.functions.base import indicator
@@ -57,12 +56,9 @@ class SessionTotalsJob(StreamJob):
         """The result's columns that are computed from its totals."""
         return {}
 
-    def _writer(self, views: DataFrame) -> DataStreamWriter:
-        return views.writeStream.foreachBatch(self._apply)
-
-    def _apply(self, views: DataFrame, batch: int) -> None:
+    def _apply(self, rows: DataFrame, batch: int) -> None:
         with (
-            cached(self._summarise(views)) as arrived,
+            cached(self._summarise(rows)) as arrived,
             cached(self._states.lookup(arrived.select(SESSION_ID), before=batch)) as old_states,
         ):
             new_states = self._states.upsert(batch, self._combine(old_states.unionByName(arrived)))

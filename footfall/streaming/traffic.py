@@ -1,18 +1,17 @@
-"""Live counts that only ever rise, which Spark's own streaming aggregation can keep."""
+"""Live counts of sessions and views."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.columns import CAMPAIGN, CREATED_AT, DEVICE, SESSION_ID, SOURCE, URL, VIEW_ID
+from footfall.functions.base import indicator
 from footfall.functions.calendar import hour_of
 from footfall.operators.ranking import top_per_group
-from footfall.sources.scratch import cached
-from footfall.sources.stored import UpsertTable
+from footfall.sources.stored import AppendTable, TotalsTable, UpsertTable
 from footfall.sources.tables import SESSIONS, VIEWS
-from footfall.streaming.base import StreamJob, first_arrivals
+from footfall.streaming.base import StreamJob
 
 
 class SourceTraffic(StreamJob):
@@ -22,10 +21,12 @@ class SourceTraffic(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, devices: Sequence[str]) -> None:
         super().__init__(spark, folder)
-        self._counts = {"sessions": F.count("*")} | {
-            f"{device}_sessions": F.count_if(F.col(DEVICE) == device) for device in devices
+        self._counts = {"sessions": F.lit(1)} | {
+            f"{device}_sessions": indicator(F.col(DEVICE) == device) for device in devices
         }
-        self._hours = UpsertTable(
+        kept = SESSIONS.ddl(SESSION_ID, CREATED_AT, SOURCE, CAMPAIGN, DEVICE)
+        self._seen = AppendTable(spark, f"{folder}/seen", kept, [SESSION_ID])
+        self._hours = TotalsTable(
             spark,
             f"{folder}/result",
             "hour_start timestamp_ntz, utm_source string, utm_campaign string, "
@@ -33,17 +34,10 @@ class SourceTraffic(StreamJob):
             key=["hour_start", SOURCE, CAMPAIGN],
         )
 
-    def _writer(self, sessions: DataFrame) -> DataStreamWriter:
-        sessions = sessions.select(SESSION_ID, CREATED_AT, SOURCE, CAMPAIGN, DEVICE)
-        counts = (
-            first_arrivals(sessions, SESSION_ID)
-            .groupBy(hour_of(CREATED_AT).alias("hour_start"), SOURCE, CAMPAIGN)
-            .agg(*(count.alias(name) for name, count in self._counts.items()))
-        )
-        return counts.writeStream.outputMode("update").foreachBatch(self._apply)
-
-    def _apply(self, changed_counts: DataFrame, batch: int) -> None:
-        self._hours.upsert(batch, changed_counts)
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        new_sessions = self._seen.append_unseen(batch, rows)
+        counted = new_sessions.withColumns({"hour_start": hour_of(CREATED_AT), **self._counts})
+        self._hours.add(batch, counted.select(self._hours.columns))
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -58,6 +52,14 @@ class TopPages(StreamJob):
         super().__init__(spark, folder)
         self._days = days
         self._limit = limit
+        kept = VIEWS.ddl(VIEW_ID, CREATED_AT, URL)
+        self._seen = AppendTable(spark, f"{folder}/seen", kept, [VIEW_ID])
+        self._daily = TotalsTable(
+            spark,
+            f"{folder}/daily",
+            "view_date date, pageview_url string, view_count bigint",
+            key=["view_date", URL],
+        )
         self._leaders = UpsertTable(
             spark,
             f"{folder}/result",
@@ -65,29 +67,25 @@ class TopPages(StreamJob):
             key=["period_start", "rank_no"],
         )
 
-    def _writer(self, views: DataFrame) -> DataStreamWriter:
-        days = views.where(F.isnotnull(URL)).select(VIEW_ID, URL, F.to_date(CREATED_AT).alias("day"))
-        starts = F.array(*(F.date_sub("day", back) for back in range(self._days)))
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        """Add to the daily counts, then rank again the periods that hold a changed day."""
+        new_views = self._seen.append_unseen(batch, rows.where(F.isnotnull(URL)))
+        counted = new_views.select(F.to_date(CREATED_AT), URL, F.lit(1)).toDF(*self._daily.columns)
+        changed_days = self._daily.add(batch, counted).select("view_date").distinct()
+
+        starts = F.sequence(F.date_sub("view_date", self._days - 1), "view_date")
+        periods = changed_days.select(F.explode(starts).alias("period_start")).distinct()
+        days = F.sequence("period_start", F.date_add("period_start", self._days - 1))
+        period_days = periods.withColumn("view_date", F.explode(days))
         counts = (
-            first_arrivals(days, VIEW_ID)
-            .withColumn("period_start", F.explode(starts))
+            self._daily.lookup(period_days.select("view_date"))
+            .join(period_days, "view_date")
             .groupBy("period_start", URL)
-            .agg(F.count("*").alias("view_count"))
+            .agg(F.sum("view_count").alias("view_count"))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._apply)
-
-    def _apply(self, changed_counts: DataFrame, batch: int) -> None:
-        """Counts only rise, so a period's new leaders are among its old ones and the changed URLs."""
-        with cached(changed_counts) as changed:
-            periods = changed.select("period_start").distinct()
-            old_leaders = self._leaders.read(before=batch).join(periods, "period_start", "left_semi")
-            contenders = (
-                changed.unionByName(old_leaders.drop("rank_no"))
-                .groupBy("period_start", URL)
-                .agg(F.max("view_count").alias("view_count"))
-            )
-            order = [F.desc("view_count"), URL]
-            self._leaders.upsert(batch, top_per_group(contenders, ["period_start"], order, self._limit))
+        # A period never loses a URL, so each of its earlier ranks is written over.
+        leaders = top_per_group(counts, ["period_start"], [F.desc("view_count"), URL], self._limit)
+        self._leaders.upsert(batch, leaders)
 
     def result(self) -> DataFrame:
         return self._leaders.read()

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.columns import CREATED_AT, SESSION_ID, VIEW_ID
 from footfall.operators.cohorts import with_session
 from footfall.operators.navigation import IDLE_SECONDS
 from footfall.operators.visits import unite_visits, visit_fragments
 from footfall.sources.scratch import cached
-from footfall.sources.stored import UpsertTable
+from footfall.sources.stored import AppendTable, UpsertTable
 from footfall.sources.tables import VIEWS
-from footfall.streaming.base import StreamJob, first_arrivals
+from footfall.streaming.base import StreamJob
 
 
 class LiveVisits(StreamJob):
@@ -26,6 +25,8 @@ class LiveVisits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, idle_seconds: int = IDLE_SECONDS) -> None:
         super().__init__(spark, folder)
         self._idle_seconds = idle_seconds
+        kept = VIEWS.ddl(VIEW_ID, SESSION_ID, CREATED_AT)
+        self._seen = AppendTable(spark, f"{folder}/seen", kept, [VIEW_ID])
         self._visits = UpsertTable(
             spark,
             f"{folder}/result",
@@ -34,16 +35,12 @@ class LiveVisits(StreamJob):
             key=[SESSION_ID, "visit_start"],
         )
 
-    def _writer(self, views: DataFrame) -> DataStreamWriter:
-        views = with_session(views).select(VIEW_ID, SESSION_ID, CREATED_AT)
-        return first_arrivals(views, VIEW_ID).writeStream.foreachBatch(self._apply)
-
-    def _apply(self, new_views: DataFrame, batch: int) -> None:
-        with (
-            cached(visit_fragments(new_views, self._idle_seconds)) as fragments,
-            cached(self._visits.lookup(fragments.select(SESSION_ID), before=batch)) as old_visits,
-        ):
-            old_counts = old_visits.select(*self._visits.key, F.col("page_count").alias("old_count"))
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        new_views = self._seen.append_unseen(batch, with_session(rows))
+        fragments = visit_fragments(new_views, self._idle_seconds)
+        touched = new_views.select(SESSION_ID).distinct()
+        with cached(self._visits.lookup(touched, before=batch)) as old_visits:
+            old_counts = old_visits.drop("visit_end").withColumnRenamed("page_count", "old_count")
             changes = (
                 unite_visits(old_visits.unionByName(fragments), self._idle_seconds)
                 .join(old_counts, self._visits.key, "full")

@@ -94,7 +94,8 @@ def tables(seed: int = 0, session_count: int = 900) -> dict[Table, list[tuple]]:
             rng.shuffle(ids)
         for view_id, url in zip(ids, route):
             views.append((~view_id if rng.random() < 0.03 else view_id, time, session, url))
-            for _ in range(rng.choice([0, 1, 1, 2]) if url == shop.THANK_YOU else rng.random() < 0.03):
+            purchases = rng.choice([0, 1, 1, 2]) if url == shop.THANK_YOU else rng.random() < 0.03
+            for _ in range(purchases):
                 placed = time + timedelta(seconds=rng.choice([-100.5, 0, 30, 900_000]))
                 orders.append((len(orders), placed, session, rng.choice([None, 0, 4999, 10**10])))
             time += timedelta(seconds=rng.choice(pauses))

@@ -5,7 +5,7 @@ import math
 from footfall.jobs.derived_tables import approx_page_reach
 from footfall.operators import sketches
 from footfall.plans import estimates
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import query, rows_of
 
 
 def assert_estimates(estimated, exact, usual, share, worst):
@@ -14,7 +14,7 @@ def assert_estimates(estimated, exact, usual, share, worst):
     assert estimated.keys() == exact.keys()
 
     def within(relative, absolute):
-        return sum(abs(estimated[key] - n) <= max(relative * n, absolute) for key, n in exact.items())
+        return sum(abs(estimated[k] - n) <= max(relative * n, absolute) for k, n in exact.items())
 
     assert within(*usual) >= share * len(exact)
     assert within(*worst) == len(exact)
@@ -84,7 +84,8 @@ def assert_heavy(reported, counts):
 def test_heavy_pages(spark, any_data):
     counts = query(
         any_data,
-        "SELECT pageview_url, count(*) FROM website_pageviews WHERE pageview_url NOTNULL GROUP BY 1",
+        """SELECT pageview_url, count(*) FROM website_pageviews
+           WHERE pageview_url NOTNULL GROUP BY ALL""",
     )
     assert_heavy(rows_of(estimates.approx_heavy_pages(spark, any_data)), dict(counts))
 

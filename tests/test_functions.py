@@ -32,15 +32,22 @@ def test_ratio_equals_decimal_arithmetic(spark, places, percent, scale):
     with localcontext(prec=60):
         quotients = [Decimal(n * (100 if percent else 1)) / d for n, d in pairs]
         expected = [float(q.quantize(Decimal(10) ** -places, ROUND_HALF_UP)) for q in quotients]
-    assert evaluate(spark, Ratio(places, percent)("n", "d"), "n bigint, d bigint", pairs) == expected
+    ratio = Ratio(places, percent)
+    assert evaluate(spark, ratio("n", "d"), "n bigint, d bigint", pairs) == expected
 
 
 @pytest.mark.parametrize(
     ("closed", "at_start", "at_end"),
-    [("both", True, True), ("left", True, False), ("right", False, True), ("neither", False, False)],
+    [
+        ("both", True, True),
+        ("left", True, False),
+        ("right", False, True),
+        ("neither", False, False),
+    ],
 )
 def test_period_bounds_are_midnights(spark, closed, at_start, at_end):
-    times = [(at(day, offset),) for day in ("2013-01-01", "2013-01-05") for offset in (-1e-6, 0, 1e-6)]
+    offsets = (-1e-6, 0, 1e-6)
+    times = [(at(day, offset),) for day in ("2013-01-01", "2013-01-05") for offset in offsets]
     inside = Period("2013-01-01", date(2013, 1, 5), closed).contains("t")
     assert evaluate(spark, inside, "t timestamp_ntz", times) == [
         *(False, at_start, True),

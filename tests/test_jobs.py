@@ -83,7 +83,7 @@ def test_loading_twice_leaves_clean_tables_and_a_quarantine_that_add_up(spark, a
         loaded = clean.read(table).withColumn("reason", F.lit("loaded"))
         kept = loaded.unionByName(spark.read.parquet(f"{tmp_path}/quarantine/{table.name}"))
         assert_same_rows(kept.select(table.columns), awkward.read(table).distinct())
-        counted = outcomes.where((F.col("table_name") == table.name) & (F.col("outcome") != "repeat"))
+        counted = outcomes.where(F.col("table_name") == table.name).where("outcome != 'repeat'")
         assert_same_rows(kept.groupBy("created_date", "reason").count(), counted.drop("table_name"))
 
     report = channels.mobile_share(spark, clean.location)
@@ -122,5 +122,6 @@ def test_a_sample_holds_about_a_tenth_of_the_sessions_whole(spark, any_data, tmp
 def test_samples_nest_and_differ_by_seed(spark):
     ids = spark.range(20_000).toDF("website_session_id")
     assert ids.where(in_sample(0.1) & ~in_sample(0.3)).isEmpty()
-    assert ids.where(in_sample(0.5) & in_sample(0.5, seed=1)).count() == pytest.approx(5_000, abs=300)
+    in_both = ids.where(in_sample(0.5) & in_sample(0.5, seed=1))
+    assert in_both.count() == pytest.approx(5_000, abs=300)
     assert [ids.where(in_sample(fraction)).count() for fraction in (0, 1)] == [0, 20_000]

@@ -92,14 +92,15 @@ def test_blocks_exchange_values_until_they_agree(spark):
     rng = random.Random(3)
     size = 40
     weights = np.zeros((2, size, size))
-    for system, node in np.ndindex(2, size):
-        weights[system, node, rng.sample(range(size), 3)] = 0.08
-    unknowns = [(system, str(n), float(n % 3), n < 4) for system, n in np.ndindex(2, size)]
-    terms = [(int(s), str(n), str(m), 0.08) for s, n, m in np.argwhere(weights)]
+    for system, n in np.ndindex(2, size):
+        weights[system, n, rng.sample(range(size), 3)] = 0.08
+    unknowns = [(system, str(n), 2, 2.0 * (n % 3), n < 4) for system, n in np.ndindex(2, size)]
+    terms = [(int(s), str(n), str(m), 0.16) for s, n, m in np.argwhere(weights)]
+    node = "system int, node string"
     values = linear_system.solve(
-        literal_table(spark, unknowns, "system int, node string, constant double, busy boolean"),
-        literal_table(spark, terms, "system int, node string, neighbour string, weight double"),
-        block_rows=50,
+        literal_table(spark, unknowns, f"{node}, total bigint, constant double, busy boolean"),
+        literal_table(spark, terms, f"{node}, neighbour string, weight double"),
+        blocks=4,
     )
     expected = np.linalg.solve(np.eye(size) - weights, np.arange(size) % 3)
     actual = {(row.system, int(row.node)): row.value for row in values.collect()}

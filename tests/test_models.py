@@ -27,7 +27,8 @@ CART_OUTCOMES = """
     WITH carts AS (SELECT website_session_id, min(website_pageview_id) AS cart FROM views
                    WHERE pageview_url = '/cart' GROUP BY ALL),
          so_far AS (SELECT website_session_id, count(*) AS n FROM views
-                    JOIN carts USING (website_session_id) WHERE website_pageview_id <= cart GROUP BY ALL)
+                    JOIN carts USING (website_session_id)
+                    WHERE website_pageview_id <= cart GROUP BY ALL)
     SELECT website_session_id, (bought = 0)::INT, n, created_at < TIMESTAMP '2013-10-01',
            coalesce(device_type = 'mobile', false)
     FROM $sessions_with_orders JOIN so_far USING (website_session_id)"""
@@ -58,14 +59,16 @@ def test_scores_beat_one_rate_per_device(spark, large_shop_data, scorer, outcome
 @pytest.mark.parametrize(("scorer", "outcomes"), SCORERS)
 def test_scores_do_not_see_the_future(spark, awkward_data, tmp_path, scorer, outcomes):
     scores = rows_of(scorer(spark, awkward_data))
-    assert [row[:-1] for row in scores] == [r[:-2] for r in query(awkward_data, outcomes) if not r[-2]]
+    later = [row[:-2] for row in query(awkward_data, outcomes) if not row[-2]]
+    assert [row[:-1] for row in scores] == later
     assert scores and all(0 < row[-1] < 1 for row in scores)
 
     tables = dict(awkward_shop.tables())
     scored = {row[0] for row in scores} & {view[2] for view in tables[VIEWS]}
     tables[ORDERS] = [order for order in tables[ORDERS] if order[2] not in scored]
     tables[VIEWS] = tables[VIEWS] + [
-        (2**63 - 1 - n, at("2014-03-01"), session, shop.THANK_YOU) for n, session in enumerate(scored)
+        (2**63 - 1 - n, at("2014-03-01"), session, shop.THANK_YOU)
+        for n, session in enumerate(scored)
     ]
     changed = rows_of(scorer(spark, write_data_set(tmp_path, tables)))
     assert [row[1] for row in changed] != [row[1] for row in scores]
@@ -116,13 +119,14 @@ def test_bounce_odds_minimise_the_penalised_loss(spark, request, data):
 def test_odds_stay_finite_when_a_term_decides_the_outcome(spark):
     is_even = F.col("id") % 2 == 0
     terms = {"even": is_even, "never": F.lit(None).cast("boolean")}
-    odds = {row[0]: row[2] for row in logistic.odds_ratios(spark.range(10**6), is_even, terms).collect()}
+    result = logistic.odds_ratios(spark.range(10**6), is_even, terms)
+    odds = {row.term: row.odds_ratio for row in result.collect()}
     assert 1e6 < odds["even"] < 1e12
     assert odds["never"] == 1
 
 
 def spread_within(points, groups):
-    return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+    return sum(points[groups == g].var(axis=0).sum() * np.sum(groups == g) for g in set(groups))
 
 
 @pytest.mark.parametrize("data", ["shop_data", "awkward_data"])
@@ -147,7 +151,9 @@ def test_segments_are_compact_and_settled(spark, request, data):
     assert spread_within(points, segment) < spread_within(points, np.digitize(depth, [2, 3, 5, 8]))
 
 
-@pytest.mark.parametrize(("durations", "used"), [([], 0), ([5] * 9, 1), ([1, 9], 2), (range(120), 5)])
+@pytest.mark.parametrize(
+    ("durations", "used"), [([], 0), ([5] * 9, 1), ([1, 9], 2), (range(120), 5)]
+)
 def test_segments_fill_up_even_if_all_sessions_are_equally_deep(spark, durations, used):
     views = [
         (2 * n + last, at("2013-01-01", last * seconds), n, "/a")
@@ -221,7 +227,8 @@ def split_test(spark):
 
 
 def test_each_kind_of_visitor_gets_its_better_page(spark, split_test):
-    visitors = literal_table(spark, [("desktop",), ("mobile",), ("watch",), (None,)], "device string")
+    devices = [("desktop",), ("mobile",), ("watch",), (None,)]
+    visitors = literal_table(spark, devices, "device string")
     chooser = uplift.PageChooser(split_test, ["device"], "/old", "/new")
     choices = {row.device: row for row in chooser.choose(visitors).collect()}
     assert (choices["desktop"].best_page, choices["mobile"].best_page) == ("/new", "/old")
@@ -242,5 +249,6 @@ def test_every_paid_session_since_the_test_gets_a_page(spark, awkward_data):
     choices = experiments.lander_uplift(spark, awkward_data)
     later = """SELECT website_session_id FROM sessions WHERE created_at > TIMESTAMP '2012-07-28'
                AND utm_source = 'gsearch' AND utm_campaign = 'nonbrand'"""
-    decided = choices.where(F.col("best_page").isin(*shop.LANDER_TEST_PAGES) & (F.abs("uplift") < 1))
+    decided = choices.where(F.col("best_page").isin(*shop.LANDER_TEST_PAGES))
+    decided = decided.where(F.abs("uplift") < 1)
     assert_same_rows(decided.select(SESSION_ID), query(awkward_data, later))

@@ -28,7 +28,8 @@ def test_every_format_reads_back_unchanged(spark, awkward, tmp_path, file_format
 def test_catalog_tables_are_read_with_the_declared_types(spark):
     orders = frame(spark, ORDERS, [(1, at("2013-01-01"), 2, 3)])
     spark.sql("CREATE DATABASE IF NOT EXISTS shop")
-    orders.withColumn("order_id", F.col("order_id").cast("int")).write.saveAsTable("shop.web_orders")
+    narrow_ids = orders.withColumn("order_id", F.col("order_id").cast("int"))
+    narrow_ids.write.saveAsTable("shop.web_orders")
     site = Clickstream(spark, "catalog:shop")
     site.require(ORDERS)
     assert site.orders.dtypes == orders.dtypes
@@ -94,8 +95,9 @@ def test_an_unfinished_batch_is_invisible_and_can_be_redone(spark, labels, tmp_p
     labels.upsert(1, literal_table(spark, [(2, "b")], SCHEMA))
     labels.upsert(1, literal_table(spark, [(3, "c")], SCHEMA))
     assert_same_rows(labels.read(), [(1, "a"), (3, "c")])
-    with pytest.raises(ValueError, match="past batch 0"):
-        labels.upsert(0, literal_table(spark, [], SCHEMA))
+    for batch in (0, 3):
+        with pytest.raises(ValueError, match=f"Batch {batch} is out of turn"):
+            labels.upsert(batch, literal_table(spark, [], SCHEMA))
 
 
 def test_generations_bound_what_a_read_opens(spark, labels, tmp_path, monkeypatch):
@@ -109,14 +111,26 @@ def test_generations_bound_what_a_read_opens(spark, labels, tmp_path, monkeypatc
     assert_same_rows(labels.read(), [(-1, "batch 4"), *own])
     assert_same_rows(labels.read(before=4), [(-1, "batch 3"), *own[:4]])
     assert_same_rows(seen.read(), [(-1, "batch 0"), *own])
-    assert all("generation-2" in path for path in labels.read().inputFiles())
+    assert {"/".join(path.split("/")[-3:-1]) for path in labels.read().inputFiles()} == {
+        "generation-0/compacted",
+        "generation-1/compacted",
+        "generation-2/batch-4",
+    }
+
+
+def test_a_deletion_survives_compaction(spark, labels, monkeypatch):
+    monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 1)
+    for batch, row in enumerate([(1, "a"), (1, "gone"), (2, "b")]):
+        labels.upsert(batch, literal_table(spark, [row], SCHEMA), F.col("label") == "gone")
+    assert_same_rows(labels.read(), [(2, "b")])
 
 
 def test_totals_vanish_when_all_is_taken_back(spark, tmp_path):
     totals = TotalsTable(spark, str(tmp_path), "day date, n bigint, twice bigint", ["day"])
     day = date(2013, 1, 1)
     for batch, changes in enumerate([[(day, 1), (day, 2), (None, 5)], [(day, -3), (None, 1)]]):
-        totals.add(batch, literal_table(spark, changes, "day date, n int"), {"twice": F.col("n") * 2})
+        changes = literal_table(spark, changes, "day date, n int")
+        totals.add(batch, changes, {"twice": F.col("n") * 2})
     assert_same_rows(totals.read(), [(None, 6, 12)])
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from footfall import catalog
 from footfall.operators.visits import visits
+from footfall.sources import stored
 from footfall.sources.tables import VIEWS
 from footfall.streaming.base import read_arrivals
 from tests import awkward_shop
@@ -40,6 +41,13 @@ EXPECTED = {
         SELECT test_name, arm, count(*) AS n, count(*) FILTER (goal) AS g,
                (20000 * g + n) // (2 * n) / 100
         FROM $page_test_arms GROUP BY 1, 2""",
+    "visits": """
+        SELECT id, min(created_at), max(created_at), count(*)
+        FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+                            OVER (PARTITION BY id ORDER BY created_at) AS visit
+              FROM (SELECT website_session_id AS id, created_at, created_at - lag(created_at)
+                               OVER (PARTITION BY id ORDER BY created_at) AS pause FROM views))
+        WHERE id NOTNULL GROUP BY id, visit""",
 }
 
 
@@ -59,23 +67,28 @@ class Feed:
     def run(self):
         job = self._new_job()
         folders = [(str(self._inbox / table.name), table) for table in job.inputs]
-        job.catch_up(*(read_arrivals(job.spark, *folder) for folder in folders), partitions=2)
+        job.catch_up(*(read_arrivals(job.spark, *folder) for folder in folders))
         return job.result()
 
 
 @pytest.mark.parametrize("name", catalog.STREAMS)
-def test_live_table_equals_one_batch_over_all_rows(awkward, tmp_path, name):
+def test_live_table_equals_one_batch_over_all_rows(awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(stored, "PRUNE_ABOVE_BYTES", 0)
+    monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 2)
     feed = Feed(name, awkward, tmp_path)
     for number in range(3):
         for table in feed.inputs:
             feed.deliver(table, awkward_shop.tables()[table][number::3])
-        if number > 0 and name != "pageview_ingest":
+        if number > 0:
             with stop_at_result(after_writing=number == 2):
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
                     feed.run()
         result = feed.run()
-    expected = visits(awkward.views) if name == "visits" else query(awkward.location, EXPECTED[name])
-    assert_same_rows(result, expected)
+    assert_same_rows(result, query(awkward.location, EXPECTED[name]))
+
+
+def test_visits_in_one_batch_equal_the_live_ones(awkward):
+    assert_same_rows(visits(awkward.views), query(awkward.location, EXPECTED["visits"]))
 
 
 def test_a_late_view_moves_a_session_and_leaves_no_trace(awkward, tmp_path):
@@ -95,9 +108,11 @@ def test_a_late_view_unites_two_visits(awkward, tmp_path):
     assert_same_rows(feed.run(), [(1, first[1], last[1], 3)])
 
 
-def test_starting_a_job_leaves_the_session_settings_alone(awkward, tmp_path):
+@pytest.mark.parametrize("name", catalog.STREAMS)
+def test_an_empty_delivery_changes_neither_result_nor_settings(awkward, tmp_path, name):
     before = awkward.spark.conf.getAll
-    feed = Feed("pageview_ingest", awkward, tmp_path)
-    feed.deliver(VIEWS, [])
+    feed = Feed(name, awkward, tmp_path)
+    for table in feed.inputs:
+        feed.deliver(table, [])
     assert feed.run().isEmpty()
     assert awkward.spark.conf.getAll == before

@@ -131,7 +131,9 @@ def test_views_tied_for_earliest_are_all_landings(spark, example):
     assert_same_rows(landings.select("landing_page"), [(shop.HOME,), (shop.CART,)])
 
 
-@pytest.mark.parametrize(("measure", "desktop_rate"), [("order_count", 1), ("buying_sessions", 0.5)])
+@pytest.mark.parametrize(
+    ("measure", "desktop_rate"), [("order_count", 1), ("buying_sessions", 0.5)]
+)
 def test_conversion_by_orders_and_by_buyers(spark, example, measure, desktop_rate):
     site = Clickstream(spark, example)
     cohort = session_cohort(site.sessions, shop.LANDER_TEST, **shop.PAID_SEARCH)
