@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.columns import CREATED_AT, CREATED_DATE, SESSION_ID
 from footfall.functions.base import ColumnOrName
 from footfall.functions.calendar import ALL_TIME, Period
+from footfall.sources.pruning import near
 
 
 def during(rows: DataFrame, period: Period) -> DataFrame:
@@ -37,6 +38,22 @@ def unique_sessions(sessions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return sessions.select(SESSION_ID, *columns).dropDuplicates([SESSION_ID])
 
 
+def narrowed(
+    views: DataFrame, cohort: DataFrame | None, period: Period = ALL_TIME
+) -> tuple[DataFrame, DataFrame | None]:
+    """Views and cohort, less most sessions that are outside the cohort or idle in the period.
+
+    The sessions that stay keep all their views. This only saves work: it spares the shuffles that
+    follow from a large table's other months.
+    """
+    if period != ALL_TIME:
+        active = near(with_session(during(views, period)).select(SESSION_ID), views)
+        return views.where(active), None if cohort is None else cohort.where(active)
+    if cohort is not None:
+        views = views.where(near(cohort.select(SESSION_ID), views))
+    return views, cohort
+
+
 def per_session(views: DataFrame, *measures: Column, cohort: DataFrame | None = None) -> DataFrame:
     """One row of measures per session that has a view, and that is in the cohort if one is given.
 

@@ -16,7 +16,7 @@ from footfall.functions.base import ColumnOrName, total
 from footfall.functions.calendar import whole_seconds_between
 from footfall.functions.ratios import PERCENT, Ratio
 from footfall.functions.steps import Step, meets_any
-from footfall.operators.cohorts import per_session, unique_sessions
+from footfall.operators.cohorts import narrowed, per_session, unique_sessions
 from footfall.operators.ranking import exact_percentiles
 
 
@@ -27,6 +27,7 @@ def funnel_flags(
     urls: Sequence[str] | None = None,
 ) -> DataFrame:
     """A 0/1 flag per step for each session with a view, or with a view of one of ``urls``."""
+    views, cohort = narrowed(views, cohort)
     if urls is not None:
         views = views.where(F.col(URL).isin(*urls))
     return per_session(views, *measures.step_flags(steps), cohort=cohort)

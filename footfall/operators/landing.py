@@ -10,13 +10,15 @@ from footfall.functions import measures
 from footfall.functions.base import ColumnOrName
 from footfall.functions.calendar import ALL_TIME, Period
 from footfall.functions.ratios import FRACTION, Ratio
-from footfall.operators.cohorts import during, per_session
+from footfall.operators.cohorts import during, narrowed, per_session
+from footfall.operators.skew import join_sessions
 
 
 def first_pageviews(
     views: DataFrame, cohort: DataFrame | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
     """Each session's ``min_pageview_id`` and ``first_seen`` time among its views in a period."""
+    views, cohort = narrowed(views, cohort, period)
     return per_session(
         during(views, period), measures.first_view_id(), measures.first_seen(), cohort=cohort
     )
@@ -33,6 +35,7 @@ def landing_pages(
     A session lands on its least-id view in the period, and ``urls`` filters only after that view
     is chosen. It bounced if it has exactly one view at all, in the period or not.
     """
+    views, cohort = narrowed(views, cohort, period)
     entry = (measures.landing_page(), measures.first_seen())
     if period == ALL_TIME:
         landings = per_session(views, *entry, measures.bounced(), cohort=cohort)
@@ -45,14 +48,13 @@ def landing_pages(
 
 def landing_pages_by_time(views: DataFrame) -> DataFrame:
     """Every view at its session's earliest time, so that tied views give several rows."""
-    earliest = per_session(views, F.min(CREATED_AT).alias(CREATED_AT))
+    earliest = per_session(views, measures.first_seen().alias("landing_time"))
     return (
-        views.select(SESSION_ID, CREATED_AT, VIEW_ID, URL)
-        .join(earliest, [SESSION_ID, CREATED_AT], "left_semi")
+        join_sessions(views, earliest)
+        .where(F.col(CREATED_AT) == F.col("landing_time"))
+        .select(SESSION_ID, "landing_time", F.col(URL).alias("landing_page"), VIEW_ID)
         .distinct()
-        .select(
-            SESSION_ID, F.col(CREATED_AT).alias("landing_time"), F.col(URL).alias("landing_page")
-        )
+        .drop(VIEW_ID)
     )
 
 

@@ -16,6 +16,9 @@ from footfall.operators.navigation import page_visits
 # HyperLogLog with 2**14 registers takes at most 16 KiB and has a standard error of about 0.8%.
 PRECISION = 14
 
+# Sketches of a whole table are merged in two steps, so that no task receives those of all others.
+_MERGING_TASKS = 1_024
+
 
 def daily_reach_sketches(views: DataFrame, precision: int = PRECISION) -> DataFrame:
     """One ``sketch`` of the distinct sessions per URL and ``view_date``."""
@@ -96,12 +99,20 @@ def heavy_pages(views: DataFrame, min_share: float) -> DataFrame:
     reported_share = 0.75 * min_share
     most_reported = F.lit(math.ceil(1 / reported_share))
     tracked = F.lit(math.ceil(16 / min_share))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
         views.where(F.isnotnull(URL))
+        .groupBy((F.spark_partition_id() % _MERGING_TASKS).alias("merging_task"))
         .agg(
-            F.call_function("approx_top_k", F.col(URL), most_reported, tracked).alias("leaders"),
+            F.call_function("approx_top_k_accumulate", F.col(URL), tracked).alias("sketch"),
             F.count("*").alias("total_views"),
         )
-        .select(F.inline("leaders").alias(URL, "approx_views"), "total_views")
+        # Without a group, a task with no rows would emit an empty sketch, which Spark cannot do.
+        .groupBy(F.lit("all").alias("everything"))
+        .agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            F.sum("total_views").alias("total_views"),
+        )
+        .select(F.inline(leaders).alias(URL, "approx_views"), "total_views")
         .where(F.col("approx_views") >= reported_share * F.col("total_views"))
     )

@@ -12,7 +12,7 @@ from footfall.functions.calendar import Period, monday_of
 from footfall.functions.ratios import FRACTION
 from footfall.operators import defined_funnels as defined
 from footfall.operators import funnels
-from footfall.operators.cohorts import per_session, session_cohort
+from footfall.operators.cohorts import narrowed, per_session, session_cohort
 from footfall.operators.conversion import with_orders
 from footfall.plans import shop
 from footfall.plans.stages import FunnelStages
@@ -76,11 +76,10 @@ def short_funnel_rates(spark: SparkSession, data: str) -> DataFrame:
 def funnel_by_landing_page(spark: SparkSession, data: str) -> DataFrame:
     """The six checkout steps and the order itself, for each page of the landing page test."""
     site = Clickstream(spark, data)
+    paid = session_cohort(site.sessions, shop.LANDER_TEST, **shop.PAID_SEARCH)
+    views, paid = narrowed(site.views, paid)
     tested = per_session(
-        site.views,
-        measures.landing_page(),
-        *measures.step_flags(shop.CHECKOUT),
-        cohort=session_cohort(site.sessions, shop.LANDER_TEST, **shop.PAID_SEARCH),
+        views, measures.landing_page(), *measures.step_flags(shop.CHECKOUT), cohort=paid
     ).where(F.col("landing_page").isin(*shop.LANDER_TEST_PAGES))
     ordered = indicator(F.col("order_count") > 0)
     ladder = funnels.funnel_ladder(

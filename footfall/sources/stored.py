@@ -18,37 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sources import files
+from footfall.sources.pruning import near
 from footfall.sources.scratch import cached, literal_table
 
 BATCHES_PER_GENERATION = 32
 
-# Below this size, scanning a table costs less than working out which parts of it to skip.
-PRUNE_ABOVE_BYTES = 32 * 2**20
-
-
-def covering_ranges(values: DataFrame) -> Column:
-    """A few ranges that cover a single column's values, as a filter that lets Parquet skip data.
-
-    Ids rise with time, so a batch has many recent ones and a few stragglers, such as a monitor's.
-    Their ranges double in width with the distance from the newest, which makes at most 65 ranges.
-    Dates and times get one range, and other types are not filtered.
-    """
-    ((name, data_type),) = values.dtypes
-    if data_type == "bigint":
-        newest = values.agg(F.max(name)).scalar()
-        band = F.floor(F.log2(newest.cast("double") - F.col(name) + 1))
-    elif data_type in ("date", "timestamp_ntz"):
-        band = F.lit(0)
-    else:
-        return F.lit(True)
-    bounds = values.withColumn("band", band).groupBy("band").agg(F.min(name), F.max(name)).collect()
-    ranges = [
-        f"`{name}` BETWEEN CAST('{low}' AS {data_type}) AND CAST('{high}' AS {data_type})"
-        for _, low, high in bounds
-        if low is not None
-    ]
-    return F.expr(" OR ".join([f"`{name}` IS NULL", *ranges]))
-
 
 class _BatchedTable:
     _bookkeeping = ""
@@ -62,7 +36,7 @@ class _BatchedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        return self._visible(self._latest(self._read_folders(self._folders(before))))
+        return self._visible(self._latest(self._scan(before)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that have one of the wanted values, given as a column named as in the table."""
@@ -114,23 +88,16 @@ class _BatchedTable:
             return literal_table(self.spark, [], self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _folders(self, before: int | None) -> list[str]:
+    def _scan(self, before: int | None) -> DataFrame:
         """The compacted generations, and the batches of the generation of the last batch wanted."""
         end = max(0, self.next_batch() if before is None else before)
         compacted = max(0, end - 1) // BATCHES_PER_GENERATION
-        return [
-            *map(self._compacted, range(compacted)),
-            *map(self._batch, range(compacted * BATCHES_PER_GENERATION, end)),
-        ]
+        batches = map(self._batch, range(compacted * BATCHES_PER_GENERATION, end))
+        return self._read_folders([*map(self._compacted, range(compacted)), *batches])
 
     def _scan_near(self, values: DataFrame, before: int | None) -> DataFrame:
-        folders = self._folders(before)
-        stored, size = self._read_folders(folders), 0
-        for folder in folders:
-            size += files.size(self.spark, folder)
-            if size > PRUNE_ABOVE_BYTES:
-                return stored.where(covering_ranges(values))
-        return stored
+        stored = self._scan(before)
+        return stored.where(near(values, stored))
 
     def _generation(self, generation: int) -> str:
         return f"{self.path}/generation-{generation}"

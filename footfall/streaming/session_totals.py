@@ -14,11 +14,12 @@ from footfall.columns import CREATED_AT, SESSION_ID, URL, VIEW_ID
 from footfall.functions.base import indicator
 from footfall.functions.ratios import FRACTION, PERCENT
 from footfall.functions.steps import Step
-from footfall.operators.cohorts import per_session, unique_sessions
+from footfall.operators.cohorts import per_session, unique_sessions, with_session
 from footfall.operators.experiments import arm_views, goal_views
 from footfall.operators.funnels import funnel_flags
+from footfall.sources.pruning import near
 from footfall.sources.scratch import cached
-from footfall.sources.stored import TotalsTable, UpsertTable, covering_ranges
+from footfall.sources.stored import TotalsTable, UpsertTable
 from footfall.sources.tables import VIEWS
 from footfall.streaming.base import StreamJob
 
@@ -128,7 +129,7 @@ class DailyFunnel(SessionTotalsJob):
         self._steps = steps
 
     def _summarise(self, views: DataFrame) -> DataFrame:
-        nearby = self._cohort.where(covering_ranges(views.select(SESSION_ID)))
+        nearby = self._cohort.where(near(with_session(views).select(SESSION_ID), self._cohort))
         dates = unique_sessions(nearby, F.to_date(CREATED_AT).alias("session_date"))
         return funnel_flags(views, self._steps).join(dates, SESSION_ID)
 

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from footfall import catalog, crosscheck
+from footfall.sources import pruning
+from footfall.sources.tables import VIEWS
 from tests.support import assert_matches_sql, physical_plan
 
 EXACT = [name for name, report in catalog.REPORTS.items() if crosscheck.has_sql(report)]
@@ -37,3 +39,34 @@ def test_report_is_sorted(spark, awkward_data, name):
     keys = list(map(SORT_ORDERS[name], catalog.REPORTS[name](spark, awkward_data).collect()))
     assert len(keys) > 1
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lander_bounce_rate",
+        "first_pageviews",
+        "entry_bounce_rate",
+        "session_funnel_flags",
+        "lander_conversion",
+    ],
+)
+def test_pruning_a_large_table_changes_nothing(spark, any_data, monkeypatch, name):
+    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
+    assert_matches_sql(catalog.REPORTS[name](spark, any_data), catalog.REPORTS[name], any_data)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("top_pages", [{"website_pageview_id", "pageview_url"}]),
+        ("funnel_counts", [{"website_session_id", "pageview_url"}]),
+        ("session_landing_pages", [set(VIEWS.columns)]),
+        ("lander_bounce_rate", [set(VIEWS.columns), {"website_pageview_id", "website_session_id"}]),
+    ],
+)
+def test_views_are_read_only_as_far_as_needed(spark, shop_data, name, columns):
+    plan = physical_plan(catalog.REPORTS[name](spark, shop_data))
+    scans = [node for node in plan.split("\n\n") if f"{VIEWS.name}.parquet" in node]
+    schemas = [scan.partition("ReadSchema: ")[2] for scan in scans]
+    assert [set(re.findall(r"(\w+):", schema)) for schema in schemas] == columns

@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import Clickstream
-from footfall.sources import scratch, stored
+from footfall.sources import pruning, scratch, stored
 from footfall.sources.clickstream import FORMATS, InputError
 from footfall.sources.scratch import literal_table
-from footfall.sources.stored import AppendTable, TotalsTable, UpsertTable, covering_ranges
+from footfall.sources.stored import AppendTable, TotalsTable, UpsertTable
 from footfall.sources.tables import ORDERS, SESSIONS, VIEWS
 from tests.support import assert_same_rows, at, frame, physical_plan, write_data_set
 
@@ -136,11 +136,11 @@ def test_totals_vanish_when_all_is_taken_back(spark, tmp_path):
 
 def test_a_straggler_does_not_widen_the_ranges_that_are_read(spark):
     ids = spark.range(990_000, 1_000_000).union(spark.range(5, 6))
-    assert spark.range(1_000_000).where(covering_ranges(ids)).count() == 10_001
+    assert spark.range(1_000_000).where(pruning.covering_ranges(ids)).count() == 10_001
 
 
 def test_lookups_in_a_large_table_push_ranges_into_the_scan(spark, labels, monkeypatch):
-    monkeypatch.setattr(stored, "PRUNE_ABOVE_BYTES", 0)
+    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
     rows = [(n, "x") for n in (-(2**63), -1, 0, 5, 2**63 - 1)]
     labels.upsert(0, literal_table(spark, rows, SCHEMA))
     wanted = [(-(2**63),), (5,), (6,), (None,), (2**63 - 1,)]

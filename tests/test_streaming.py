@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from footfall import catalog
 from footfall.operators.visits import visits
-from footfall.sources import stored
+from footfall.sources import pruning, stored
 from footfall.sources.tables import VIEWS
 from footfall.streaming.base import read_arrivals
 from tests import awkward_shop
@@ -73,7 +73,7 @@ class Feed:
 
 @pytest.mark.parametrize("name", catalog.STREAMS)
 def test_live_table_equals_one_batch_over_all_rows(awkward, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stored, "PRUNE_ABOVE_BYTES", 0)
+    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
     monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 2)
     feed = Feed(name, awkward, tmp_path)
     for number in range(3):
