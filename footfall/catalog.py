@@ -38,9 +38,12 @@ REPORTS = _by_name(
     channels.session_channels,
     channels.referrer_hosts,
     channels.monthly_channel_mix,
+    channels.ad_bid_factors,
     trends.conversion_cube,
     trends.rolling_conversion,
     trends.traffic_anomalies,
+    trends.conversion_change_causes,
+    trends.order_delays,
     experiments.billing_exposures,
     experiments.billing_revenue_lift,
     experiments.lander_test_revenue,
@@ -51,6 +54,7 @@ REPORTS = _by_name(
     experiments.page_test_progress,
     navigation.page_transitions,
     navigation.page_exits_and_dwell,
+    navigation.session_visits,
     navigation.top_paths,
     navigation.page_value,
     navigation.page_order_chance,
@@ -59,6 +63,8 @@ REPORTS = _by_name(
     quality.clickstream_audit,
     quality.order_tracking_gaps,
     quality.crawler_sessions,
+    quality.crawler_impact,
+    quality.misspelt_checkout_steps,
     estimates.approx_monthly_funnel,
     estimates.approx_session_quantiles,
     estimates.approx_heavy_pages,

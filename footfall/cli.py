@@ -40,7 +40,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Show the first rows of one report, after writing all of them if an output is given."""
-    rows = catalog.REPORTS[args.name](_spark(), args.data)
+    site = Clickstream(_spark(), args.data)
+    site.require(*site.tables_present())
+    rows = catalog.REPORTS[args.name](site.spark, args.data)
     if args.output:
         rows = write_table(rows, f"{args.output}/{args.name}")
     rows.show(args.rows, truncate=80)

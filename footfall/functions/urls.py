@@ -22,3 +22,8 @@ def host_of(url: ColumnOrName) -> Column:
 def section_of(path: ColumnOrName) -> Column:
     """A path's first segment: ``/blog`` for ``/blog/some-article``, ``/search`` for any search."""
     return F.regexp_extract(path, "^/?[^/?#]*", 0)
+
+
+def plain_path(url: ColumnOrName) -> Column:
+    """A path in lower case, without outer spaces, query string, fragment or trailing slashes."""
+    return F.regexp_replace(F.lower(F.trim(url)), r"(?s)/*(?:[?#].*)?\z", "")

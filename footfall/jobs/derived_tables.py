@@ -41,6 +41,7 @@ def sample_sessions(
     site = Clickstream(spark, data)
     site.require(*EXPORTS)
     output = f"{output or new_folder(spark, 'sample')}/sample"
+    site.require_apart_from(output)
 
     def drawn(table: Table) -> DataFrame:
         return site.read(table).select(table.columns).where(sessions.in_sample(fraction))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from footfall.columns import CREATED_AT, CREATED_DATE
 from footfall.jobs.parallel import side_by_side
 from footfall.operators.quality import screen_rows
-from footfall.operators.skew import shuffle_partitions
 from footfall.sources.clickstream import Clickstream
-from footfall.sources.files import write_table
+from footfall.sources.files import estimated_size, write_table
 from footfall.sources.scratch import cached, new_folder
 from footfall.sources.tables import EXPORTS, SESSIONS, Table
 
+BYTES_PER_WRITER = 128 * 2**20
+MAX_WRITERS = 100_000
+
 
 def load_clickstream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load the exports into tables by day, without repeats and with faulty rows set aside.
@@ -25,19 +27,22 @@ def load_clickstream(spark: SparkSession, data: str, output: str | None = None)
     site = Clickstream(spark, data)
     site.require(*EXPORTS)
     output = output or new_folder(spark, "load")
+    site.require_apart_from(f"{output}/clean")
     outcomes = side_by_side(spark, lambda table: _load_table(site, table, output), EXPORTS)
     return reduce(DataFrame.union, outcomes)
 
 
 def _load_table(site: Clickstream, table: Table, output: str) -> DataFrame:
-    known_sessions = None if table == SESSIONS else site.sessions
-    screened = screen_rows(site.read(table).select(table.columns), known_sessions)
+    raw = site.read(table).select(table.columns)
+    cores = site.spark.sparkContext.defaultParallelism
+    writers = min(max(cores, estimated_size(raw) // BYTES_PER_WRITER), MAX_WRITERS)
+    screened = screen_rows(raw, None if table == SESSIONS else site.sessions)
     with cached(screened.withColumn(CREATED_DATE, F.to_date(CREATED_AT))) as rows:
         # Ranges give each task a few whole days, and share a very busy day among several tasks.
         (
             rows.where(F.isnull("fault"))
             .select(*table.columns, CREATED_DATE)
-            .repartitionByRange(shuffle_partitions(site.spark), CREATED_DATE, table.key)
+            .repartitionByRange(writers, CREATED_DATE, table.key)
             .sortWithinPartitions(CREATED_DATE, table.key)
             .write.option("partitionOverwriteMode", "static")
             .parquet(f"{output}/clean/{table.name}.parquet", "overwrite", CREATED_DATE)

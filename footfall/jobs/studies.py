@@ -1,9 +1,15 @@
 """The standing studies: sets of reports that are delivered together."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial, update_wrapper
+
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.publish import publish_reports
+from footfall.jobs.publish import Report, publish_reports
 from footfall.plans import bounce, channels, content, experiments, funnels, trends
+from footfall.sources.clickstream import Clickstream
+from footfall.sources.scratch import cached
 from footfall.sources.tables import EXPORTS, ORDERS, SESSIONS, VIEWS
 
 PAGE_TESTS_AND_FUNNELS = (
@@ -34,16 +40,16 @@ CHANNEL_PORTFOLIO = (
     channels.channel_groups,
 )
 
-BOARD_REVIEW = (
+MONTHLY_TRENDS = (
     trends.monthly_gsearch_cvr,
     trends.monthly_campaign_cvr,
     trends.monthly_device_cvr,
     trends.monthly_source_cvr,
     trends.monthly_site_cvr,
-    experiments.lander_conversion,
-    funnels.session_funnel_flags,
 )
 
+BOARD_REVIEW = (*MONTHLY_TRENDS, experiments.lander_conversion, funnels.session_funnel_flags)
+
 ALL_REPORTS = (*PAGE_TESTS_AND_FUNNELS, *SITE_CONTENT, *CHANNEL_PORTFOLIO, *BOARD_REVIEW)
 
 
@@ -67,11 +73,25 @@ def board_review_reports(spark: SparkSession, data: str, output: str | None = No
         "session_total": ["session_count", "sessions"],
         "order_total": ["order_count", "orders"],
     }
-    return publish_reports(spark, data, output, BOARD_REVIEW, EXPORTS, totals)
+    with _sharing_totals(Clickstream(spark, data), BOARD_REVIEW) as reports:
+        return publish_reports(spark, data, output, reports, EXPORTS, totals)
 
 
 def run_all_reports(
     spark: SparkSession, data: str, output: str | None = None, resume: bool = True
 ) -> DataFrame:
     """Write all 26 standing reports. Run again on the same input, it writes only those missing."""
-    return publish_reports(spark, data, output, ALL_REPORTS, EXPORTS, resume=resume)
+    with _sharing_totals(Clickstream(spark, data), ALL_REPORTS) as reports:
+        return publish_reports(spark, data, output, reports, EXPORTS, resume=resume)
+
+
+@contextmanager
+def _sharing_totals(site: Clickstream, reports: Sequence[Report]) -> Iterator[list[Report]]:
+    """The reports, with the monthly trends drawing on totals that the first to run computes."""
+    with cached(trends.monthly_totals(site)) as totals:
+        yield [
+            update_wrapper(partial(report, totals=totals), report)
+            if report in MONTHLY_TRENDS
+            else report
+            for report in reports
+        ]

@@ -10,6 +10,7 @@ from footfall.columns import CREATED_AT, ORDER_ID, PRICE, SESSION_ID
 from footfall.functions.base import ColumnOrName, total
 from footfall.functions.ratios import FRACTION, Ratio
 from footfall.operators.cohorts import unique_sessions, with_session
+from footfall.sources.scratch import materialise
 
 TOTALS = ("sessions", "buying_sessions", "order_count", "revenue_cents")
 
@@ -91,6 +92,12 @@ def landing_conversion(
     )
 
 
+def roll_up(totals: DataFrame, by: Sequence[str], ratio: Ratio = FRACTION) -> DataFrame:
+    """Conversion for fewer keys, added up from a result of ``conversion``."""
+    sums = totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in TOTALS))
+    return sums.withColumn("cvr", ratio("order_count", "sessions"))
+
+
 def conversion_cube(
     sessions: DataFrame, orders: DataFrame, by: Sequence[ColumnOrName], ratio: Ratio = FRACTION
 ) -> DataFrame:
@@ -107,3 +114,19 @@ def conversion_cube(
         )
         .withColumn("cvr", ratio("order_count", "sessions"))
     )
+
+
+def bid_adjustments(
+    sessions: DataFrame, orders: DataFrame, by: Sequence[str], prior_buyers: float = 20.0
+) -> DataFrame:
+    """Per group, a ``bid_factor``: its share of buying sessions relative to that of all groups.
+
+    The factor is buyers over expected buyers, with ``prior_buyers`` added to both. A group too
+    small to judge thus stays near 1. Without any buyers every factor is 1.
+    """
+    groups = conversion(sessions, orders, by).select(*by, "sessions", "buying_sessions")
+    groups = materialise(groups, "bid-groups")
+    overall_rate = groups.agg(F.sum("buying_sessions") / F.sum("sessions")).scalar()
+    factor = (F.col("buying_sessions") + prior_buyers) / (F.col("expected_buyers") + prior_buyers)
+    expected = groups.withColumn("expected_buyers", F.col("sessions") * overall_rate)
+    return expected.withColumn("bid_factor", factor)

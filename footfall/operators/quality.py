@@ -17,9 +17,12 @@ from footfall.columns import (
 )
 from footfall.functions import measures
 from footfall.functions.calendar import slot_of
+from footfall.functions.ratios import FRACTION
+from footfall.functions.steps import Step
+from footfall.functions.urls import plain_path
 from footfall.operators.cohorts import per_session, unique_sessions, with_session
 from footfall.operators.conversion import order_totals, with_orders
-from footfall.operators.skew import join_sessions, sessions_with_rows
+from footfall.operators.skew import SessionSet, join_sessions, sessions_with_rows
 from footfall.operators.traffic import session_depth
 
 _SPANS_PER_SLOT = 30
@@ -162,3 +165,40 @@ def crawler_sessions(views: DataFrame, min_per_minute: int = 20, min_pages: int
         .join(variety, SESSION_ID)
         .select(SESSION_ID, "page_count", "distinct_pages", F.col("peak").alias("peak_per_minute"))
     )
+
+
+def crawler_impact(views: DataFrame, crawlers: DataFrame) -> DataFrame:
+    """Per URL that the given sessions viewed, their ``crawler_views`` and ``crawler_share``."""
+    return (
+        SessionSet(crawlers)
+        .flag(views, "by_crawler")
+        .select(VIEW_ID, URL, "by_crawler")
+        .distinct()
+        .groupBy(URL)
+        .agg(F.count("*").alias("view_count"), F.count("by_crawler").alias("crawler_views"))
+        .where(F.col("crawler_views") > 0)
+        .withColumn("crawler_share", FRACTION("crawler_views", "view_count"))
+    )
+
+
+def misspelt_steps(views: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Per step, the sessions that funnels count, and those that they miss by matching exactly.
+
+    A missed session viewed the step's page only under other spellings, such as ``/Cart/``.
+    """
+    path = F.col("path")
+    flags = per_session(
+        views.withColumn("path", plain_path(URL)),
+        *measures.step_flags(steps),
+        *(F.bool_or(path.isin(*step.urls)).alias(step.name) for step in steps),
+    )
+    counts = [
+        F.struct(
+            F.lit(number).alias("step_no"),
+            F.lit(step.url).alias(URL),
+            F.count_if(F.col(step.flag_column) == 1).alias("counted_sessions"),
+            F.count_if(F.col(step.name) & (F.col(step.flag_column) == 0)).alias("missed_sessions"),
+        )
+        for number, step in enumerate(steps, start=1)
+    ]
+    return flags.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -1,14 +1,14 @@
-"""Daily series of traffic. Windows here run over days, so the calendar bounds their size."""
+"""Series over time. Windows here run over days or months, so the calendar bounds their size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.columns import CREATED_AT
+from footfall.columns import CREATED_AT, SESSION_ID
 from footfall.functions.ratios import FRACTION
 from footfall.operators.cohorts import unique_sessions
-from footfall.operators.conversion import conversion
+from footfall.operators.conversion import conversion, order_totals
 
 DAY = "session_date"
 
@@ -75,3 +75,54 @@ def traffic_anomalies(
         .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
         .drop("history")
     )
+
+
+def monthly_change_causes(monthly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Split each month's ``change`` in orders per session into ``rate_effect`` and ``mix_effect``.
+
+    ``monthly`` is a conversion trend by month and segment. The rate effect is what changed within
+    the segments that had traffic in both months, each weighted by its mean share. The rest is due
+    to traffic moving between segments. All three are null if the month before had no sessions.
+    """
+    month_number = F.year("period") * 12 + F.month("period")
+    month_before = Window.orderBy(month_number).rangeBetween(-1, -1)
+    segment_before = month_before.partitionBy(*by)
+    rate = F.col("order_count") / F.col("sessions")
+    months = (
+        monthly.withColumn("gain", rate - F.first(rate).over(segment_before))
+        .withColumn("earlier_sessions", F.first("sessions").over(segment_before))
+        .groupBy("period")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            (F.sum("order_count") / F.sum("sessions")).alias("cvr"),
+            F.sum(F.col("gain") * F.col("sessions")).alias("gain_now"),
+            F.sum(F.col("gain") * F.col("earlier_sessions")).alias("gain_before"),
+        )
+        .fillna({"gain_now": 0.0, "gain_before": 0.0})
+    )
+    previous = F.first(F.struct("sessions", "cvr")).over(month_before)
+    gains = F.col("gain_now") / F.col("sessions") + F.col("gain_before") / previous["sessions"]
+    change = F.col("cvr") - previous["cvr"]
+    return months.select(
+        "period",
+        "sessions",
+        "cvr",
+        change.alias("change"),
+        (gains / 2).alias("rate_effect"),
+        (change - gains / 2).alias("mix_effect"),
+    )
+
+
+def order_delays(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders and revenue per ``delay_days`` from the session's date, and the ``share_so_far``.
+
+    The share is that of all orders of known sessions which had come by the end of that day.
+    """
+    daily = order_totals(orders.withColumn("day", F.to_date(CREATED_AT)), [SESSION_ID, "day"])
+    so_far = F.sum("order_count").over(Window.orderBy("delay_days"))
+    return (
+        daily.join(unique_sessions(sessions, CREATED_AT), SESSION_ID)
+        .groupBy(F.datediff("day", F.to_date(CREATED_AT)).alias("delay_days"))
+        .agg(*(F.sum(name).alias(name) for name in ("order_count", "revenue_cents")))
+        .withColumn("share_so_far", so_far / F.sum("order_count").over(Window.partitionBy()))
+    )

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.columns import CAMPAIGN, CONTENT, DEVICE, REFERRER, SOURCE
-from footfall.functions.calendar import Period, month_label, sunday_of
+from footfall.functions.calendar import ALL_TIME, Period, month_label, sunday_of
 from footfall.functions.ratios import Ratio
 from footfall.operators import channels, traffic
 from footfall.operators.cohorts import session_cohort
-from footfall.operators.conversion import conversion
+from footfall.operators.conversion import bid_adjustments, conversion
 from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
 
@@ -91,6 +91,12 @@ def device_source_buyer_rate(spark: SparkSession, data: str) -> DataFrame:
     return rates.select(DEVICE, SOURCE, buyers, "sessions", "cvr")
 
 
+def ad_bid_factors(spark: SparkSession, data: str) -> DataFrame:
+    """How far to raise or lower the bid for each nonbrand ad on each device, by its buyers."""
+    site = Clickstream(spark, data)
+    return bid_adjustments(_nonbrand(site, ALL_TIME), site.orders, [SOURCE, CONTENT, DEVICE])
+
+
 def traffic_sources(spark: SparkSession, data: str) -> DataFrame:
     """Every combination of source, campaign and referrer seen up to the review."""
     return traffic.traffic_sources(session_cohort(Clickstream(spark, data).sessions, SOURCE_REVIEW))

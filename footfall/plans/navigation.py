@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models.markov import PageChain
 from footfall.operators import navigation
+from footfall.operators.visits import visits
 from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
 
@@ -21,6 +22,11 @@ def page_exits_and_dwell(spark: SparkSession, data: str) -> DataFrame:
     return navigation.exits_and_dwell(Clickstream(spark, data).views)
 
 
+def session_visits(spark: SparkSession, data: str) -> DataFrame:
+    """Every session cut into visits at pauses of over half an hour, for the whole history."""
+    return visits(Clickstream(spark, data).views)
+
+
 def top_paths(spark: SparkSession, data: str) -> DataFrame:
     """The hundred most common routes from first page to last, and their buying sessions."""
     site = Clickstream(spark, data)

@@ -22,3 +22,14 @@ def order_tracking_gaps(spark: SparkSession, data: str) -> DataFrame:
 def crawler_sessions(spark: SparkSession, data: str) -> DataFrame:
     """Sessions with 20 views in a minute or 200 in all, which are unlikely to be people."""
     return quality.crawler_sessions(Clickstream(spark, data).views)
+
+
+def crawler_impact(spark: SparkSession, data: str) -> DataFrame:
+    """How much of each page's view count is owed to the sessions in ``crawler_sessions``."""
+    views = Clickstream(spark, data).views
+    return quality.crawler_impact(views, quality.crawler_sessions(views))
+
+
+def misspelt_checkout_steps(spark: SparkSession, data: str) -> DataFrame:
+    """The sessions that each checkout step loses to other spellings of its URL."""
+    return quality.misspelt_steps(Clickstream(spark, data).views, shop.CHECKOUT)

@@ -1,10 +1,13 @@
 """How traffic and conversion develop over months and days."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.columns import CAMPAIGN, CREATED_AT, DEVICE, SOURCE
-from footfall.functions.calendar import Period, month_label, month_of
+from footfall.functions.calendar import ALL_TIME, Period, month_label, month_of
 from footfall.functions.ratios import PERCENT, Ratio
 from footfall.operators import conversion, timeseries
 from footfall.operators.cohorts import session_cohort
@@ -15,57 +18,91 @@ FIRST_MONTHS = Period("2012-03-01", "2012-11-30")
 FINE_PERCENT = Ratio(places=4, percent=True)
 
 
-def _monthly(
-    sessions: DataFrame,
-    orders: DataFrame,
-    *by: str,
-    rate_name: str = "cvr_percent",
-    ratio: Ratio = PERCENT,
-) -> DataFrame:
-    return (
-        conversion.conversion_trend(sessions, orders, month_of, by, ratio)
-        .select(
+@dataclass(frozen=True)
+class MonthlyTrend:
+    """Which sessions a monthly conversion report covers, and how it shows them."""
+
+    tags: Mapping[str, str] = field(default_factory=dict)
+    first_months_only: bool = False
+    by: Sequence[str] = ()
+    rate_name: str = "cvr_percent"
+    ratio: Ratio = PERCENT
+
+    def report(self, spark: SparkSession, data: str, totals: DataFrame | None) -> DataFrame:
+        """The trend from ``monthly_totals`` if given, or else from only the sessions it needs."""
+        if totals is None:
+            site = Clickstream(spark, data)
+            period = FIRST_MONTHS if self.first_months_only else ALL_TIME
+            cohort = session_cohort(site.sessions, period, **self.tags)
+            trend = conversion.conversion_trend(cohort, site.orders, month_of, self.by, self.ratio)
+        else:
+            totals = totals.where("in_first_months") if self.first_months_only else totals
+            covered = session_cohort(totals, **self.tags)
+            trend = conversion.roll_up(covered, ["period", *self.by], self.ratio)
+        return trend.select(
             month_label("period").alias("years_months"),
-            *by,
+            *self.by,
             F.col("sessions").alias("session_count"),
             "order_count",
-            F.col("cvr").alias(rate_name),
-        )
-        .orderBy("years_months", *by)
-    )
+            F.col("cvr").alias(self.rate_name),
+        ).orderBy("years_months", *self.by)
+
+
+def monthly_totals(site: Clickstream) -> DataFrame:
+    """Totals fine enough for all five monthly trends, so that a study joins the exports once."""
+    by = [FIRST_MONTHS.contains(CREATED_AT).alias("in_first_months"), SOURCE, CAMPAIGN, DEVICE]
+    return conversion.conversion_trend(site.sessions, site.orders, month_of, by)
 
 
-def monthly_gsearch_cvr(spark: SparkSession, data: str) -> DataFrame:
+def monthly_gsearch_cvr(
+    spark: SparkSession, data: str, totals: DataFrame | None = None
+) -> DataFrame:
     """Sessions, orders and conversion of the main search engine, month by month."""
-    site = Clickstream(spark, data)
-    sessions = session_cohort(site.sessions, utm_source=shop.GSEARCH)
-    trend = _monthly(sessions, site.orders, rate_name="cvr", ratio=FINE_PERCENT)
-    return trend.select("session_count", "order_count", "cvr", "years_months")
+    trend = MonthlyTrend({SOURCE: shop.GSEARCH}, rate_name="cvr", ratio=FINE_PERCENT)
+    report = trend.report(spark, data, totals)
+    return report.select("session_count", "order_count", "cvr", "years_months")
 
 
-def monthly_campaign_cvr(spark: SparkSession, data: str) -> DataFrame:
+def monthly_campaign_cvr(
+    spark: SparkSession, data: str, totals: DataFrame | None = None
+) -> DataFrame:
     """The main search engine's monthly conversion per campaign: is the brand catching on?"""
-    site = Clickstream(spark, data)
-    sessions = session_cohort(site.sessions, utm_source=shop.GSEARCH)
-    return _monthly(sessions, site.orders, CAMPAIGN, rate_name="cvr", ratio=FINE_PERCENT)
+    trend = MonthlyTrend({SOURCE: shop.GSEARCH}, by=[CAMPAIGN], rate_name="cvr", ratio=FINE_PERCENT)
+    return trend.report(spark, data, totals)
 
 
-def monthly_device_cvr(spark: SparkSession, data: str) -> DataFrame:
+def monthly_device_cvr(
+    spark: SparkSession, data: str, totals: DataFrame | None = None
+) -> DataFrame:
     """Monthly conversion of paid nonbrand search on each kind of device."""
-    site = Clickstream(spark, data)
-    return _monthly(session_cohort(site.sessions, **shop.PAID_SEARCH), site.orders, DEVICE)
+    return MonthlyTrend(shop.PAID_SEARCH, by=[DEVICE]).report(spark, data, totals)
 
 
-def monthly_source_cvr(spark: SparkSession, data: str) -> DataFrame:
+def monthly_source_cvr(
+    spark: SparkSession, data: str, totals: DataFrame | None = None
+) -> DataFrame:
     """Monthly conversion of every source. Organic and direct traffic share the null source."""
-    site = Clickstream(spark, data)
-    return _monthly(site.sessions, site.orders, SOURCE).withColumnRenamed(SOURCE, "channel_type")
+    report = MonthlyTrend(by=[SOURCE]).report(spark, data, totals)
+    return report.withColumnRenamed(SOURCE, "channel_type")
 
 
-def monthly_site_cvr(spark: SparkSession, data: str) -> DataFrame:
+def monthly_site_cvr(spark: SparkSession, data: str, totals: DataFrame | None = None) -> DataFrame:
     """Monthly conversion of all traffic over the shop's first months."""
+    return MonthlyTrend(first_months_only=True).report(spark, data, totals)
+
+
+def conversion_change_causes(spark: SparkSession, data: str) -> DataFrame:
+    """Whether each month's conversion moved because the site did better or the traffic changed."""
+    site = Clickstream(spark, data)
+    monthly = conversion.conversion_trend(site.sessions, site.orders, month_of, [SOURCE, DEVICE])
+    causes = timeseries.monthly_change_causes(monthly, [SOURCE, DEVICE])
+    return causes.select(month_label("period").alias("years_months"), *causes.columns[1:])
+
+
+def order_delays(spark: SparkSession, data: str) -> DataFrame:
+    """How many days after their session orders come, and so when a day's figures are final."""
     site = Clickstream(spark, data)
-    return _monthly(session_cohort(site.sessions, FIRST_MONTHS), site.orders)
+    return timeseries.order_delays(site.sessions, site.orders)
 
 
 def conversion_cube(spark: SparkSession, data: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A data set: the input tables at one location."""
 
 import hashlib
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ FORMATS: dict[str, dict[str, str]] = {
 
 
 class InputError(ValueError):
-    """A table or column that a job needs is missing."""
+    """A job cannot run on its input, for instance because a table or column is missing."""
 
 
 class Clickstream:
@@ -87,6 +88,21 @@ class Clickstream:
                     f"Table {table.name} in {self.location} lacks columns: {', '.join(missing)}"
                 )
 
+    def require_apart_from(self, output: str) -> None:
+        """Raise ``InputError`` if writing a data set to this folder would replace the input."""
+        if self._in_catalog:
+            return
+        if files.qualified(self.spark, output) == files.qualified(self.spark, self.location):
+            raise InputError(f"Writing to {output} would replace the input")
+
+    def tables_present(self) -> list[Table]:
+        present = []
+        for table in tables.ALL:
+            with suppress(InputError):
+                self.read(table)
+                present.append(table)
+        return present
+
     def fingerprint(self, *needed: Table) -> str:
         """A digest that changes when files of these tables are added, removed or replaced."""
         digest = hashlib.sha256(self.location.encode())

@@ -9,6 +9,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that two spellings of it compare equal."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -28,6 +34,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def estimated_size(table: DataFrame) -> int:
+    """The optimiser's estimate of a table's bytes, which for files is their size."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def modified(spark: SparkSession, path: str) -> int:
     """When a path last changed, in milliseconds since 1970."""
     system, location = _resolve(spark, path)

@@ -11,6 +11,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sources.files import estimated_size
+
 # Below this size, scanning a table costs less than working out which parts of it to skip.
 PRUNE_ABOVE_BYTES = 128 * 2**20
 
@@ -25,8 +27,7 @@ def near(values: DataFrame, table: DataFrame) -> Column:
 
     For a large table, this runs a job over the values. For a small one it keeps everything.
     """
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return covering_ranges(values) if int(str(estimate)) > PRUNE_ABOVE_BYTES else F.lit(True)
+    return covering_ranges(values) if estimated_size(table) > PRUNE_ABOVE_BYTES else F.lit(True)
 
 
 def covering_ranges(values: DataFrame) -> Column:

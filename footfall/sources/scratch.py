@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +16,9 @@ from footfall.sources.files import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -60,8 +64,21 @@ def pin(rows: DataFrame, max_rows: int) -> DataFrame | None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached inside a block. Their lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    _persist_coalesced(rows)
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _persist_coalesced(rows: DataFrame) -> None:
+    """By default a cache keeps all shuffle partitions, so a small one costs thousands of tasks."""
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        chosen = settings.get(_COALESCE_CACHES, None)
+        settings.set(_COALESCE_CACHES, chosen or "true")
+        try:
+            rows.persist()
+        finally:
+            if chosen is None:
+                settings.unset(_COALESCE_CACHES)

@@ -95,3 +95,4 @@ CHANNEL_RULES = _declare(
 )
 
 EXPORTS = (SESSIONS, VIEWS, ORDERS)
+ALL = (*EXPORTS, FUNNEL_STEPS, PAGE_TESTS, CHANNEL_RULES)

@@ -18,8 +18,6 @@ from footfall.sources import tables
 from footfall.sources.scratch import literal_table
 from footfall.sources.tables import Table
 
-ALL_TABLES = (*tables.EXPORTS, tables.FUNNEL_STEPS, tables.PAGE_TESTS, tables.CHANNEL_RULES)
-
 
 def at(text: str, seconds: float = 0) -> datetime:
     return datetime.fromisoformat(text) + timedelta(seconds=seconds)
@@ -43,14 +41,14 @@ def write_rows(path: Path, table: Table, rows: Iterable[tuple]) -> None:
 
 def write_data_set(folder: Path, contents: Mapping[Table, Sequence[tuple]]) -> str:
     """Write all six tables, leaving empty those that aren't given."""
-    for table in ALL_TABLES:
+    for table in tables.ALL:
         write_rows(folder / f"{table.name}.parquet", table, contents.get(table, []))
     return str(folder)
 
 
 def duck(data: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
+        for table in tables.ALL:
             connection.sql(f"CREATE VIEW {table.name} AS FROM '{data}/{table.name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 

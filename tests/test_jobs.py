@@ -71,6 +71,15 @@ def test_a_stopped_run_finishes_only_what_is_left(spark, tmp_path):
     assert_same_rows(run(), [("steady", 3), ("flaky", 1)])
 
 
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [(load.load_clickstream, "clean"), (derived_tables.sample_sessions, "sample")],
+)
+def test_a_job_refuses_to_replace_its_input(spark, tmp_path, job, folder):
+    with pytest.raises(InputError, match="would replace the input"):
+        job(spark, write_data_set(tmp_path / folder, {}), f"file://{tmp_path}/")
+
+
 def test_load_accounts_for_every_row(spark, any_data):
     assert_matches_sql(load.load_clickstream(spark, any_data), load.load_clickstream, any_data)
 

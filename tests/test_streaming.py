@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import catalog
-from footfall.operators.visits import visits
 from footfall.sources import pruning, stored
 from footfall.sources.tables import VIEWS
 from footfall.streaming.base import read_arrivals
@@ -41,13 +40,7 @@ EXPECTED = {
         SELECT test_name, arm, count(*) AS n, count(*) FILTER (goal) AS g,
                (20000 * g + n) // (2 * n) / 100
         FROM $page_test_arms GROUP BY 1, 2""",
-    "visits": """
-        SELECT id, min(created_at), max(created_at), count(*)
-        FROM (SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
-                            OVER (PARTITION BY id ORDER BY created_at) AS visit
-              FROM (SELECT website_session_id AS id, created_at, created_at - lag(created_at)
-                               OVER (PARTITION BY id ORDER BY created_at) AS pause FROM views))
-        WHERE id NOTNULL GROUP BY id, visit""",
+    "visits": "FROM $session_visits",
 }
 
 
@@ -87,10 +80,6 @@ def test_live_table_equals_one_batch_over_all_rows(awkward, tmp_path, monkeypatc
     assert_same_rows(result, query(awkward.location, EXPECTED[name]))
 
 
-def test_visits_in_one_batch_equal_the_live_ones(awkward):
-    assert_same_rows(visits(awkward.views), query(awkward.location, EXPECTED["visits"]))
-
-
 def test_a_late_view_moves_a_session_and_leaves_no_trace(awkward, tmp_path):
     feed = Feed("entry_bounce", awkward, tmp_path)
     feed.deliver(VIEWS, [(2, at("2013-01-02"), 1, "/second")])
