@@ -14,7 +14,7 @@ from footfall.operators.navigation import page_moves, page_visits
 from footfall.sources.scratch import literal_table, materialise
 
 # About how many distinct moves one task takes on.
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 3_000_000
 
 _MOST_BUSY_PAGES = 1_000
 

@@ -2,15 +2,16 @@
 
 A site monitor or a crawler can hold a large share of all rows under one session id. Adaptive
 execution does not split such a key when the other side of the join is an aggregate on the same
-key, as it nearly always is here. These helpers run a small job when they are called.
+key, as it nearly always is here. These helpers may run a small job when they are called.
 """
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID
+from footfall.sources.files import estimated_size
 from footfall.sources.scratch import pin
 
 HOT_SESSION_ROWS = 50_000
@@ -22,8 +23,10 @@ _SAMPLES_PER_HOT_SESSION = 25
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether a table passes Spark's own size check, so that a join to it shuffles nothing."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_size(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def hot_sessions(rows: DataFrame, min_rows: int = HOT_SESSION_ROWS) -> list[int]:
@@ -50,7 +53,9 @@ def join_sessions(
     The salt is the row's input partition. Unlike a random number it is the same when a task is
     retried, and unlike a hash of the row it also spreads many copies of a single row.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    if _will_be_broadcast(sessions):
+        return rows.join(sessions, SESSION_ID, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.isnull(SESSION_ID) | F.col(SESSION_ID).isin(hot_sessions(rows, hot_rows))
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

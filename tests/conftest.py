@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall import Clickstream
+from footfall.sources import pruning
 from tests import awkward_shop
 from tests.support import write_data_set
 
@@ -63,3 +64,12 @@ def any_data(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def awkward(spark: SparkSession, awkward_data: str) -> Clickstream:
     return Clickstream(spark, awkward_data)
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small tables take the paths of large ones: pruned, and never broadcast unasked."""
+    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -14,7 +14,7 @@ from footfall.plans import funnels
 from footfall.plans import navigation as reports
 from footfall.sources.tables import FUNNEL_STEPS, ORDERS, VIEWS
 from tests.awkward_shop import MONITOR
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, walks
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, physical_plan, walks
 
 
 def test_a_long_session_is_cut_into_even_pieces_and_short_ones_stay_whole(spark):
@@ -72,18 +72,32 @@ def test_a_long_route_displaces_a_short_one_and_equal_text_is_one_route(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(awkward, how):
+def test_salted_join_equals_plain_join(awkward, as_if_large, how):
     views, sessions = awkward.views.repartition(11), unique_sessions(awkward.sessions, "utm_source")
     assert hot_sessions(views, min_rows=100)[0] == MONITOR
     salted = join_sessions(views, sessions, how, hot_rows=100)
+    assert "salt" in physical_plan(salted)
     assert_same_rows(salted, views.join(sessions, SESSION_ID, how))
 
 
-def test_a_session_set_too_large_to_broadcast_filters_alike(awkward):
+def test_salt_spreads_the_copies_of_a_single_row(spark, as_if_large):
+    copies = spark.range(64_000, numPartitions=16).select((F.col("id") * 0).alias(SESSION_ID))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_sessions(copies, spark.range(9).toDF(SESSION_ID), hot_rows=1_000)
+        per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(row["count"] for row in per_task) == 64_000
+    assert max(row["count"] for row in per_task) < 32_000
+
+
+def test_a_session_set_too_large_to_broadcast_filters_alike(awkward, as_if_large):
     buyers = with_session(awkward.orders).select(SESSION_ID).distinct()
     few, many = SessionSet(buyers), SessionSet(buyers, max_broadcast=3)
     assert_same_rows(many.inside(awkward.views), few.inside(awkward.views))
     assert_same_rows(many.outside(awkward.views), few.outside(awkward.views))
+    assert_same_rows(many.flag(awkward.views, "bought"), few.flag(awkward.views, "bought"))
 
 
 def test_peaks_that_straddle_slots_equal_brute_force(spark):

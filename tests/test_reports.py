@@ -5,7 +5,6 @@ import re
 import pytest
 
 from footfall import catalog, crosscheck
-from footfall.sources import pruning
 from footfall.sources.tables import VIEWS
 from tests.support import assert_matches_sql, physical_plan
 
@@ -49,10 +48,11 @@ def test_report_is_sorted(spark, awkward_data, name):
         "entry_bounce_rate",
         "session_funnel_flags",
         "lander_conversion",
+        "landing_by_time",
+        "clickstream_audit",
     ],
 )
-def test_pruning_a_large_table_changes_nothing(spark, any_data, monkeypatch, name):
-    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
+def test_the_plan_for_large_tables_gives_the_same_rows(spark, any_data, as_if_large, name):
     assert_matches_sql(catalog.REPORTS[name](spark, any_data), catalog.REPORTS[name], any_data)
 
 

@@ -139,8 +139,7 @@ def test_a_straggler_does_not_widen_the_ranges_that_are_read(spark):
     assert spark.range(1_000_000).where(pruning.covering_ranges(ids)).count() == 10_001
 
 
-def test_lookups_in_a_large_table_push_ranges_into_the_scan(spark, labels, monkeypatch):
-    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
+def test_lookups_in_a_large_table_push_ranges_into_the_scan(spark, labels, as_if_large):
     rows = [(n, "x") for n in (-(2**63), -1, 0, 5, 2**63 - 1)]
     labels.upsert(0, literal_table(spark, rows, SCHEMA))
     wanted = [(-(2**63),), (5,), (6,), (None,), (2**63 - 1,)]

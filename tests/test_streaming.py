@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import catalog
-from footfall.sources import pruning, stored
+from footfall.sources import stored
 from footfall.sources.tables import VIEWS
 from footfall.streaming.base import read_arrivals
 from tests import awkward_shop
@@ -65,8 +65,8 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", catalog.STREAMS)
+@pytest.mark.usefixtures("as_if_large")
 def test_live_table_equals_one_batch_over_all_rows(awkward, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(pruning, "PRUNE_ABOVE_BYTES", 0)
     monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 2)
     feed = Feed(name, awkward, tmp_path)
     for number in range(3):
