@@ -4,11 +4,10 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
 from footfall import catalog
 from footfall.incremental.daily_conversion import DailyConversion
 from footfall.incremental.session_summaries import SessionSummaries
+from footfall.session import build_session
 from footfall.sources.clickstream import Clickstream, InputError
 from footfall.sources.files import write_table
 from footfall.sources.tables import ORDERS, SESSIONS, VIEWS
@@ -25,11 +24,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _spark() -> SparkSession:
-    """Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
-    return SparkSession.builder.appName("footfall").config("spark.ui.enabled", False).getOrCreate()
-
-
 def _list(_: argparse.Namespace) -> None:
     """List the reports, jobs and streams."""
     kinds = {"report": catalog.REPORTS, "job": catalog.JOBS, "stream": catalog.STREAMS}
@@ -40,7 +34,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Show the first rows of one report, after writing all of them if an output is given."""
-    site = Clickstream(_spark(), args.data)
+    site = Clickstream(build_session(), args.data)
     site.require(*site.tables_present())
     rows = catalog.REPORTS[args.name](site.spark, args.data)
     if args.output:
@@ -50,26 +44,26 @@ def _report(args: argparse.Namespace) -> None:
 
 def _job(args: argparse.Namespace) -> None:
     """Run a job that writes tables, and show the first rows of its result."""
-    catalog.JOBS[args.name](_spark(), args.data, args.output).show(args.rows, truncate=80)
+    catalog.JOBS[args.name](build_session(), args.data, args.output).show(args.rows, truncate=80)
 
 
 def _merge_views(args: argparse.Namespace) -> None:
     """Merge a delivery of views into the stored session summaries."""
-    delivery = Clickstream(_spark(), args.data)
+    delivery = Clickstream(build_session(), args.data)
     delivery.require(VIEWS)
     SessionSummaries(delivery.spark, args.output).merge(delivery.views)
 
 
 def _refresh_days(args: argparse.Namespace) -> None:
     """Add a delivery of sessions and orders to the stored daily conversion table."""
-    delivery = Clickstream(_spark(), args.data)
+    delivery = Clickstream(build_session(), args.data)
     delivery.require(SESSIONS, ORDERS)
     DailyConversion(delivery.spark, args.output).refresh(delivery.sessions, delivery.orders)
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Keep a live table up to date with the files that arrive in an inbox."""
-    job = catalog.STREAMS[args.name](Clickstream(_spark(), args.data), args.output)
+    job = catalog.STREAMS[args.name](Clickstream(build_session(), args.data), args.output)
     streams = [
         read_arrivals(job.spark, f"{args.inbox}/{table.name}", table, args.files_per_batch)
         for table in job.inputs

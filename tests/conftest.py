@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from footfall import Clickstream
+from footfall.session import build_session
 from footfall.sources import pruning
 from tests import awkward_shop
 from tests.support import write_data_set
@@ -14,17 +15,16 @@ from tests.support import write_data_set
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone has clock changes, so that any result that depends on it goes wrong."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
