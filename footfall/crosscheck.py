@@ -1,10 +1,11 @@
 """Plain SQL statements of the reports, with which DuckDB can check Spark's results.
 
-A report's statement is the file ``sql/<report>.sql`` beside its module. It can use the tables under
-their own names, the exports without repeats as ``sessions``, ``views`` and ``purchases``, and any
-statement of ``footfall.plans`` as the subquery ``$<name>``.
+The statement of a report, job or stored table is the file ``sql/<its name>.sql`` beside its module.
+It can use the tables under their own names, the exports without repeats as ``sessions``, ``views``
+and ``purchases``, and any statement of ``footfall.plans`` as the subquery ``$<name>``.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -37,7 +38,8 @@ def _file(package: str, name: str) -> Traversable:
 
 
 def _file_of(report: Callable) -> Traversable:
-    return _file(report.__module__.rpartition(".")[0], report.__name__)
+    snake_case = re.sub("(?<=[a-z])(?=[A-Z])", "_", report.__name__).lower()
+    return _file(report.__module__.rpartition(".")[0], snake_case)
 
 
 def _as_subquery(statement: str) -> str:

@@ -14,7 +14,6 @@ from footfall.sources.scratch import cached, new_folder
 from footfall.sources.tables import EXPORTS, SESSIONS, Table
 
 BYTES_PER_WRITER = 128 * 2**20
-MAX_WRITERS = 100_000
 
 
 def load_clickstream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -34,15 +33,13 @@ def load_clickstream(spark: SparkSession, data: str, output: str | None = None)
 
 def _load_table(site: Clickstream, table: Table, output: str) -> DataFrame:
     raw = site.read(table).select(table.columns)
-    cores = site.spark.sparkContext.defaultParallelism
-    writers = min(max(cores, estimated_size(raw) // BYTES_PER_WRITER), MAX_WRITERS)
     screened = screen_rows(raw, None if table == SESSIONS else site.sessions)
     with cached(screened.withColumn(CREATED_DATE, F.to_date(CREATED_AT))) as rows:
         # Ranges give each task a few whole days, and share a very busy day among several tasks.
         (
             rows.where(F.isnull("fault"))
             .select(*table.columns, CREATED_DATE)
-            .repartitionByRange(writers, CREATED_DATE, table.key)
+            .repartitionByRange(_writers(raw), CREATED_DATE, table.key)
             .sortWithinPartitions(CREATED_DATE, table.key)
             .write.option("partitionOverwriteMode", "static")
             .parquet(f"{output}/clean/{table.name}.parquet", "overwrite", CREATED_DATE)
@@ -52,6 +49,14 @@ def _load_table(site: Clickstream, table: Table, output: str) -> DataFrame:
         return write_table(_outcomes(rows, table), f"{output}/outcomes/{table.name}")
 
 
+def _writers(raw: DataFrame) -> int:
+    """Tasks by size, but one for each core at least: even a small table has many days to create."""
+    spark = raw.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(estimated_size(raw) // BYTES_PER_WRITER, most)
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def _outcomes(screened: DataFrame, table: Table) -> DataFrame:
     outcome = F.coalesce("fault", F.lit("loaded"))
     first_copy = F.struct(outcome.alias("outcome"), F.lit(1).alias("n"))

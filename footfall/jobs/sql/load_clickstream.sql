@@ -11,7 +11,8 @@ WITH raw (table_name, id, created_at, session_id, blank) AS (
     SELECT table_name, created_at::DATE AS created_date,
            CASE WHEN row_number() OVER (PARTITION BY table_name, id) > 1 THEN 'repeat'
                 WHEN session_id IS NULL THEN 'no_session'
-                WHEN session_id NOT IN (SELECT website_session_id FROM sessions) THEN 'unknown_session'
+                WHEN session_id NOT IN (SELECT website_session_id FROM sessions)
+                    THEN 'unknown_session'
                 WHEN blank THEN 'no_url'
                 ELSE 'loaded' END AS outcome
     FROM raw

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from footfall.columns import CAMPAIGN, REFERRER, SESSION_ID, SOURCE
 from footfall.functions.calendar import month_of
 from footfall.operators.conversion import conversion_trend
+from footfall.operators.skew import broadcast_if_small
 
 ANY = "*"
 
@@ -52,10 +53,10 @@ def assign_channels(sessions: DataFrame, rules: DataFrame) -> DataFrame:
     first_rules = rules.groupBy(pattern).agg(F.min("rule_id").alias("rule_id"))
     return (
         spellings.select(SESSION_ID, pattern)
-        .join(first_rules, "pattern", "left")
+        .join(broadcast_if_small(first_rules), "pattern", "left")
         .groupBy(SESSION_ID)
         .agg(F.min("rule_id").alias("rule_id"))
-        .join(rules.select("rule_id", "channel_group"), "rule_id", "left")
+        .join(broadcast_if_small(rules.select("rule_id", "channel_group")), "rule_id", "left")
         .select(SESSION_ID, "rule_id", "channel_group")
     )
 

@@ -12,7 +12,7 @@ from footfall.columns import SESSION_ID, URL, VIEW_ID
 from footfall.functions.base import indicator
 from footfall.functions.ratios import PERCENT, Ratio
 from footfall.operators.cohorts import with_session
-from footfall.operators.skew import sessions_with_rows
+from footfall.operators.skew import broadcast_if_small, sessions_with_rows
 
 LONG_SESSION_ROWS = 5_000
 
@@ -32,7 +32,7 @@ def any_order_funnels(views: DataFrame, steps: DataFrame, ratio: Ratio = PERCENT
     step_urls = steps.select(URL, F.col(URL).alias("step_url")).distinct()
     behaviours = (
         with_session(views)
-        .join(step_urls, URL, "left")
+        .join(broadcast_if_small(step_urls), URL, "left")
         .groupBy(SESSION_ID)
         .agg(F.sort_array(F.collect_set("step_url")).alias("seen"))
         .groupBy("seen")
@@ -89,7 +89,7 @@ def _distinct_routes(views: DataFrame, steps: DataFrame, long_session_rows: int)
     A long session is not gathered whole. It has one route per ``block`` of view ids, while the
     block of a short session is null. One session id stands for all that share a route.
     """
-    step_views = views.select(SESSION_ID, VIEW_ID, URL).join(steps, URL, "left_semi")
+    step_views = views.join(broadcast_if_small(steps), URL, "left_semi")
     block = F.when(F.col("is_long"), F.shiftright(VIEW_ID, _BLOCK_BITS))
     return (
         sessions_with_rows(views, long_session_rows)
@@ -135,7 +135,7 @@ def _walk_funnels(routes: DataFrame, steps: DataFrame) -> DataFrame:
     return (
         routes.withColumn("route_urls", F.array_distinct("route"))
         .withColumn(URL, F.explode_outer("route_urls"))
-        .join(funnels, URL)
+        .join(broadcast_if_small(funnels), URL)
         .where(F.col(URL) == F.array_min(F.array_intersect("route_urls", "funnel_urls")))
         .withColumn("step_numbers", F.col("steps.step_no"))
         .withColumn("outcomes", F.transform(F.sequence(F.lit(0), most_taken), outcome))

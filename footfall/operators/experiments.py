@@ -11,6 +11,7 @@ from footfall.functions.calendar import Period
 from footfall.functions.ratios import PERCENT, Ratio
 from footfall.operators.cohorts import per_session, unique_sessions, with_session
 from footfall.operators.conversion import order_totals, with_orders
+from footfall.operators.skew import broadcast_if_small
 
 ARMS = ("control", "variant")
 
@@ -116,7 +117,7 @@ def arm_views(views: DataFrame, tests: DataFrame) -> DataFrame:
     tested_pages = tests.select("test_name", "starts_at", "ends_at", F.inline(F.array(*arms)))
     return (
         with_session(views)
-        .join(tested_pages, URL)
+        .join(broadcast_if_small(tested_pages), URL)
         .where(F.col(CREATED_AT).between(F.col("starts_at"), F.coalesce("ends_at", CREATED_AT)))
         .drop("starts_at", "ends_at")
     )
@@ -125,7 +126,7 @@ def arm_views(views: DataFrame, tests: DataFrame) -> DataFrame:
 def goal_views(views: DataFrame, tests: DataFrame) -> DataFrame:
     """The views of any test's goal page, with the URL named ``goal_url``."""
     renamed = with_session(views).withColumnRenamed(URL, "goal_url")
-    return renamed.join(tests, "goal_url", "left_semi")
+    return renamed.join(broadcast_if_small(tests), "goal_url", "left_semi")
 
 
 def _with_last_goal(entrants: DataFrame, views: DataFrame, tests: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def _with_last_goal(entrants: DataFrame, views: DataFrame, tests: DataFrame) ->
         .groupBy(SESSION_ID, "goal_url")
         .agg(F.max(VIEW_ID).alias("last_goal_id"))
     )
-    with_goal_url = entrants.join(tests.select("test_name", "goal_url"), "test_name")
-    return with_goal_url.join(last_goals, [SESSION_ID, "goal_url"], "left")
+    goal_urls = broadcast_if_small(tests.select("test_name", "goal_url"))
+    return entrants.join(goal_urls, "test_name").join(last_goals, [SESSION_ID, "goal_url"], "left")
 
 
 def _arm_counts(reached_goal: Column) -> dict[str, Column]:

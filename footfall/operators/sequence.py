@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.columns import CREATED_AT, SESSION_ID, VIEW_ID
 
-PIECE_ROWS = 25_000
+PIECE_ROWS = 10_000
 MAX_CUTS = 50_000
 
 _SAMPLES_PER_PIECE = 8

@@ -1,4 +1,4 @@
-"""Joins of views or orders to per-session rows that stay balanced when one session is huge.
+"""Joins of views or orders that stay balanced when one session or URL is huge.
 
 A site monitor or a crawler can hold a large share of all rows under one session id. Adaptive
 execution does not split such a key when the other side of the join is an aggregate on the same
@@ -14,11 +14,12 @@ from footfall.columns import SESSION_ID
 from footfall.sources.files import estimated_size
 from footfall.sources.scratch import pin
 
-HOT_SESSION_ROWS = 50_000
+HOT_SESSION_ROWS = 5_000
 MAX_HOT_SESSIONS = 1_000
 MAX_BROADCAST_IDS = 250_000
+MAX_BROADCAST_BYTES = 2**20
 
-_SAMPLES_PER_HOT_SESSION = 25
+_SAMPLES_PER_HOT_SESSION = 10
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -29,6 +30,14 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return estimated_size(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(settings: DataFrame) -> DataFrame:
+    """Broadcast a table of settings, after checking its size, even where the session never would.
+
+    Settings are joined on URLs and tags, a few of which hold most rows, so a shuffle is skewed.
+    """
+    return F.broadcast(settings) if estimated_size(settings) <= MAX_BROADCAST_BYTES else settings
+
+
 def hot_sessions(rows: DataFrame, min_rows: int = HOT_SESSION_ROWS) -> list[int]:
     """The ids of the largest sessions, judged from a sample, with about ``min_rows`` or more."""
     fraction = min(1.0, _SAMPLES_PER_HOT_SESSION / min_rows)

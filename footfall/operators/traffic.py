@@ -5,23 +5,38 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.columns import CAMPAIGN, CREATED_AT, REFERRER, SOURCE, URL, VIEW_ID
-from footfall.functions import measures
+from footfall.columns import CAMPAIGN, CREATED_AT, REFERRER, SESSION_ID, SOURCE, URL, VIEW_ID
 from footfall.functions.base import ColumnOrName
 from footfall.functions.ratios import FRACTION, Ratio
 from footfall.functions.urls import host_of
-from footfall.operators.cohorts import per_session, unique_sessions
+from footfall.operators.cohorts import unique_sessions, with_session
 from footfall.operators.conversion import conversion
 
+_BLOCK_BITS = 16
+
 
 def page_popularity(views: DataFrame) -> DataFrame:
     """The ``view_count`` of every URL."""
-    return views.groupBy(URL).agg(F.count_distinct(VIEW_ID).alias("view_count"))
+    return _count_views(views, URL, "view_count")
 
 
 def session_depth(views: DataFrame) -> DataFrame:
     """The ``page_count`` of every session that has a view."""
-    return per_session(views, measures.page_count())
+    return _count_views(with_session(views), SESSION_ID, "page_count")
+
+
+def _count_views(views: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct views per key, counted per block of ids.
+
+    Neighbouring views cross the shuffle as one set, not as a row each. A block bounds the size of
+    the set, and spreads a hot key over many tasks.
+    """
+    return (
+        views.groupBy(F.shiftright(VIEW_ID, _BLOCK_BITS), key)
+        .agg(F.size(F.collect_set(VIEW_ID)).alias(name))
+        .groupBy(key)
+        .agg(F.sum(name).alias(name))
+    )
 
 
 def segment_trend(

@@ -7,7 +7,8 @@ SELECT 'no_view' AS check_name, count(*) AS checked, count(*) FILTER (pvc IS NUL
 UNION ALL
 SELECT 'several_orders', count(*), count(*) FILTER (bought > 1) FROM s
 UNION ALL
-SELECT 'odd_device', count(*), count(*) - count(*) FILTER (device_type IN ('mobile', 'desktop')) FROM s
+SELECT 'odd_device', count(*), count(*) - count(*) FILTER (device_type IN ('mobile', 'desktop'))
+FROM s
 UNION ALL
 SELECT 'half_tagged', count(*), count(*) FILTER (list_count([utm_source, utm_campaign]) = 1) FROM s
 UNION ALL

@@ -1,6 +1,7 @@
 WITH visited AS (SELECT *, date_trunc('month', created_at) AS first_day FROM $sessions_with_orders),
-months AS (SELECT first_day, years_months, count(*) AS n, avg(bought) AS cvr FROM visited GROUP BY ALL),
-segments AS (
+months AS (
+    SELECT first_day, years_months, count(*) AS n, avg(bought) AS cvr FROM visited GROUP BY ALL
+), segments AS (
     SELECT first_day, utm_source, device_type, avg(bought) AS rate,
            count(*) / sum(count(*)) OVER (PARTITION BY first_day) AS share
     FROM visited

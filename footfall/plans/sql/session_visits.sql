@@ -1,6 +1,7 @@
 WITH starts AS (
-    SELECT *, created_at > lag(created_at) OVER (PARTITION BY website_session_id ORDER BY created_at)
-                               + INTERVAL 1800 SECOND AS is_start
+    SELECT *,
+           created_at > lag(created_at) OVER (PARTITION BY website_session_id ORDER BY created_at)
+                        + INTERVAL 1800 SECOND AS is_start
     FROM views
     WHERE website_session_id IS NOT NULL
 ), numbered AS (

@@ -21,8 +21,8 @@ _SETTINGS_LOCK = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in a single process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    """Whether the session runs on a single machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -39,7 +39,7 @@ class _BatchedTable:
         return self._visible(self._latest(self._scan(before)))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that have one of the wanted values, given as a column named as in the table."""
+        """The rows that have one of the wanted values, in a column that no batch ever updates."""
         found = self._scan_near(wanted, before).join(wanted, wanted.columns, "left_semi")
         return self._visible(self._latest(found))
 

@@ -17,6 +17,7 @@ from footfall.functions.steps import Step
 from footfall.operators.cohorts import per_session, unique_sessions, with_session
 from footfall.operators.experiments import arm_views, goal_views
 from footfall.operators.funnels import funnel_flags
+from footfall.operators.skew import broadcast_if_small
 from footfall.sources.pruning import near
 from footfall.sources.scratch import cached
 from footfall.sources.stored import TotalsTable, UpsertTable
@@ -181,7 +182,7 @@ class PageTestScoreboard(SessionTotalsJob):
         reached_goal = F.array_contains("goals", F.col("goal_url"))
         return (
             states.select(F.inline("arms"), "goals")
-            .join(self._tests, "test_name")
+            .join(broadcast_if_small(self._tests), "test_name")
             .select(
                 "test_name",
                 "arm",

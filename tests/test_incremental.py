@@ -8,7 +8,7 @@ from footfall.incremental.daily_conversion import DailyConversion
 from footfall.incremental.session_summaries import SessionSummaries
 from footfall.sources.tables import ORDERS, SESSIONS, VIEWS
 from tests import awkward_shop
-from tests.support import Stop, assert_same_rows, at, frame, query, stop_at_result
+from tests.support import Stop, assert_matches_sql, assert_same_rows, at, frame, stop_at_result
 
 
 def delivery(spark, table, number):
@@ -24,10 +24,8 @@ def test_session_summaries(spark, awkward_data, tmp_path):
         merge(0)
     for number in (1, 0, 1):
         merge(number)
-    expected = """
-        SELECT website_session_id, landing_id, landing_page, depth, min(created_at), max(created_at)
-        FROM $all_landings JOIN views USING (website_session_id) GROUP BY ALL"""
-    assert_same_rows(SessionSummaries(spark, str(tmp_path)).result(), query(awkward_data, expected))
+    result = SessionSummaries(spark, str(tmp_path)).result()
+    assert_matches_sql(result, SessionSummaries, awkward_data)
 
 
 def test_daily_conversion(spark, awkward_data, tmp_path):
@@ -41,10 +39,7 @@ def test_daily_conversion(spark, awkward_data, tmp_path):
         refresh(0)
     for number in (1, 0, 1):
         refresh(number)
-    expected = """
-        SELECT created_at::DATE, utm_source, count(*), sum(bought), sum(spent), 'unchanged'
-        FROM $sessions_with_orders GROUP BY ALL"""
-    assert_same_rows(daily.result(), query(awkward_data, expected))
+    assert_matches_sql(daily.result(), DailyConversion, awkward_data)
 
 
 def test_a_refresh_says_what_it_did_to_each_day(spark, tmp_path):

@@ -1,6 +1,7 @@
 """The page chain against dense linear algebra on moves counted in SQL."""
 
 import random
+from functools import cache
 
 import numpy as np
 import pytest
@@ -56,6 +57,7 @@ def test_removal_effect(spark, any_data):
            WHERE website_session_id NOTNULL AND pageview_url NOTNULL GROUP BY website_session_id""",
     )
 
+    @cache
     def overall(without=None):
         chances = chain.chances(without)
         return pytest.approx(np.mean([chances[url] for (url,) in entries]), abs=1e-10)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from footfall import catalog, crosscheck
+from footfall.operators import skew
 from footfall.sources.tables import VIEWS
 from tests.support import assert_matches_sql, physical_plan
 
@@ -70,3 +71,13 @@ def test_views_are_read_only_as_far_as_needed(spark, shop_data, name, columns):
     scans = [node for node in plan.split("\n\n") if f"{VIEWS.name}.parquet" in node]
     schemas = [scan.partition("ReadSchema: ")[2] for scan in scans]
     assert [set(re.findall(r"(\w+):", schema)) for schema in schemas] == columns
+
+
+@pytest.mark.parametrize("name", ["session_channels", "defined_funnels", "page_test_readout"])
+def test_settings_are_broadcast_only_while_small(awkward, as_if_large, monkeypatch, name):
+    report = catalog.REPORTS[name]
+    assert "BroadcastHashJoin" in physical_plan(report(awkward.spark, awkward.location))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    shuffled = report(awkward.spark, awkward.location)
+    assert "BroadcastHashJoin" not in physical_plan(shuffled)
+    assert_matches_sql(shuffled, report, awkward.location)

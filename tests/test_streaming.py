@@ -10,38 +10,7 @@ from footfall.sources import stored
 from footfall.sources.tables import VIEWS
 from footfall.streaming.base import read_arrivals
 from tests import awkward_shop
-from tests.support import assert_same_rows, at, query, stop_at_result, write_rows
-
-EXPECTED = {
-    "pageview_ingest": "FROM views",
-    "source_traffic": """
-        SELECT date_trunc('hour', created_at), utm_source, utm_campaign, count(*),
-               count(*) FILTER (device_type = 'mobile'), count(*) FILTER (device_type = 'desktop')
-        FROM sessions GROUP BY ALL""",
-    "weekly_top_pages": """
-        SELECT created_at::DATE - back::INT AS start,
-               row_number() OVER (PARTITION BY start ORDER BY count(*) DESC, pageview_url) AS place,
-               pageview_url, count(*)
-        FROM views, range(7) AS days (back) WHERE pageview_url NOTNULL
-        GROUP BY start, pageview_url QUALIFY place <= 10""",
-    "entry_bounce": """
-        SELECT landing_time::DATE, landing_page, count(*) AS n, count(*) FILTER (depth = 1) AS b,
-               (20000 * b + n) // (2 * n) / 10000
-        FROM $all_landings GROUP BY 1, 2""",
-    "paid_search_funnel": f"""
-        SELECT session_start::DATE, count(*),
-               {", ".join(f"count(*) FILTER ({step} IN met)" for step in range(1, 7))}
-        FROM $paid_search_steps GROUP BY ALL""",
-    "order_attribution": """
-        SELECT order_id, website_session_id, price_cents, utm_source, utm_campaign, utm_content,
-               floor((epoch_us(p.created_at) - epoch_us(s.created_at)) / 1000000)
-        FROM purchases p JOIN sessions s USING (website_session_id)""",
-    "page_test_scoreboard": """
-        SELECT test_name, arm, count(*) AS n, count(*) FILTER (goal) AS g,
-               (20000 * g + n) // (2 * n) / 100
-        FROM $page_test_arms GROUP BY 1, 2""",
-    "visits": "FROM $session_visits",
-}
+from tests.support import assert_matches_sql, assert_same_rows, at, stop_at_result, write_rows
 
 
 class Feed:
@@ -77,7 +46,7 @@ def test_live_table_equals_one_batch_over_all_rows(awkward, tmp_path, monkeypatc
                 with pytest.raises(StreamingQueryException, match="made-up crash"):
                     feed.run()
         result = feed.run()
-    assert_same_rows(result, query(awkward.location, EXPECTED[name]))
+    assert_matches_sql(result, catalog.STREAMS[name], awkward.location)
 
 
 def test_a_late_view_moves_a_session_and_leaves_no_trace(awkward, tmp_path):
