@@ -25,8 +25,6 @@ from footfall.operators.conversion import order_totals, with_orders
 from footfall.operators.skew import SessionSet, join_sessions, sessions_with_rows
 from footfall.operators.traffic import session_depth
 
-_SPANS_PER_SLOT = 30
-
 
 def screen_rows(rows: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
     """Each distinct row with its number of ``copies`` and its ``fault``, null if it has none.
@@ -118,37 +116,37 @@ def tracking_gaps(views: DataFrame, orders: DataFrame, confirmation_url: str) ->
 def peak_views(views: DataFrame, span_seconds: int) -> DataFrame:
     """Per session, its ``page_count`` and its ``peak``: the most views within any one span.
 
-    A view counts from its own time until one span later, so a running sum of arrivals and expiries
-    gives the views in the span that ends at each moment. The sum runs per slot of time, not per
-    session; a view that expires in the next slot takes part in both.
+    A view counts from its own time until one span later, so the peak is the highest point of a
+    running sum of arrivals and expiries. A stretch of time is described by its net ``change`` and
+    the ``peak`` above its starting level. Instants are folded into seconds, seconds into days and
+    days into the session, so that the clock bounds every group.
     """
-    slot_seconds = span_seconds * _SPANS_PER_SLOT
     expiry = F.col(CREATED_AT) + F.make_dt_interval(secs=F.lit(span_seconds))
-    changes = F.array(
-        F.struct(F.col(CREATED_AT).alias("time"), F.col("page_count").alias("change")),
-        F.struct(expiry.alias("time"), (-F.col("page_count")).alias("change")),
-    )
-    so_far = (
-        Window.partitionBy(SESSION_ID, "slot")
-        .orderBy("time", "change")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    is_arrival = (F.col("change") > 0) & (F.col("slot") == F.col("own_slot"))
-    slots = F.array_distinct(F.array("own_slot", slot_of(expiry, slot_seconds)))
-    return (
+    count, none = F.col("page_count"), F.lit(0).cast("bigint")
+    stretches = (
         with_session(views)
         .groupBy(SESSION_ID, CREATED_AT)
         .agg(measures.page_count())
-        .withColumn("own_slot", slot_of(CREATED_AT, slot_seconds))
-        .withColumn("slot", F.explode(slots))
-        .select(SESSION_ID, "slot", "own_slot", F.inline(changes))
-        .withColumn("in_span", F.sum("change").over(so_far))
-        .groupBy(SESSION_ID)
-        .agg(
-            F.sum(F.when(is_arrival, F.col("change"))).alias("page_count"),
-            F.max("in_span").alias("peak"),
-        )
+        .select(SESSION_ID, F.stack(F.lit(2), CREATED_AT, count, count, expiry, -count, none))
+        .toDF(SESSION_ID, "time", "change", "page_count")
+        .withColumn("peak", F.col("change"))
     )
+    for wider in (slot_of("time", seconds=1), F.to_date("time"), F.lit(0)):
+        # At one instant, expiries come before arrivals.
+        so_far = Window.partitionBy(SESSION_ID, "wider").orderBy("time", "change")
+        starting_level = F.sum("change").over(so_far) - F.col("change")
+        stretches = (
+            stretches.withColumn("wider", wider)
+            .withColumn("peak", starting_level + F.col("peak"))
+            .groupBy(SESSION_ID, "wider")
+            .agg(
+                F.min("time").alias("time"),
+                F.sum("change").alias("change"),
+                F.sum("page_count").alias("page_count"),
+                F.max("peak").alias("peak"),
+            )
+        )
+    return stretches.select(SESSION_ID, "page_count", "peak")
 
 
 def crawler_sessions(views: DataFrame, min_per_minute: int = 20, min_pages: int = 200) -> DataFrame:

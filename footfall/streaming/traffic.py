@@ -76,7 +76,8 @@ class TopPages(StreamJob):
         starts = F.sequence(F.date_sub("view_date", self._days - 1), "view_date")
         periods = changed_days.select(F.explode(starts).alias("period_start")).distinct()
         days = F.sequence("period_start", F.date_add("period_start", self._days - 1))
-        period_days = periods.withColumn("view_date", F.explode(days))
+        # The calendar bounds this table, whereas a shuffle by date would pile up a busy day.
+        period_days = F.broadcast(periods.withColumn("view_date", F.explode(days)))
         counts = (
             self._daily.lookup(period_days.select("view_date"))
             .join(period_days, "view_date")

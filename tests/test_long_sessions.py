@@ -100,7 +100,7 @@ def test_a_session_set_too_large_to_broadcast_filters_alike(awkward, as_if_large
     assert_same_rows(many.flag(awkward.views, "bought"), few.flag(awkward.views, "bought"))
 
 
-def test_peaks_that_straddle_slots_equal_brute_force(spark):
+def test_peaks_that_straddle_seconds_and_days_equal_brute_force(spark):
     rng = random.Random(1)
     seconds = {session: [rng.randrange(500) / 2 for _ in range(150)] for session in range(20)}
     timed = [(session, second) for session in seconds for second in seconds[session]]
@@ -109,7 +109,8 @@ def test_peaks_that_straddle_slots_equal_brute_force(spark):
         (session, 150, max(sum(start <= t < start + 2 for t in times) for start in times))
         for session, times in seconds.items()
     ]
-    assert_same_rows(quality.peak_views(frame(spark, VIEWS, rows * 2), span_seconds=2), expected)
+    peaks = quality.peak_views(frame(spark, VIEWS, rows * 2), span_seconds=2)
+    assert_same_rows(peaks, expected)
 
 
 def test_a_pause_of_exactly_the_limit_continues_a_visit(spark):
