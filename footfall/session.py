@@ -1,4 +1,4 @@
-"""A Spark session set up for this library. Everything also works in any other session."""
+"""A Spark session set up for this library. Everything also works in a session of your own."""
 
 from collections.abc import Mapping
 

@@ -4,6 +4,7 @@ from footfall import catalog
 from footfall.cli import main
 from footfall.incremental.daily_conversion import DailyConversion
 from footfall.incremental.session_summaries import SessionSummaries
+from footfall.session import build_session
 from footfall.sources.tables import SESSIONS, VIEWS
 from tests.support import assert_same_rows, at, walks, write_data_set, write_rows
 
@@ -51,3 +52,12 @@ def test_stream_catches_up_with_its_inbox(places, tmp_path, capsys):
 def test_missing_input_is_a_one_line_error(tmp_path, capsys):
     assert main(["report", "top_pages", "--data", str(tmp_path)]) == 1
     assert capsys.readouterr().err.startswith("footfall: Table website_pageviews is missing")
+
+
+def test_local_defaults_yield_to_chosen_settings(spark):
+    name = "spark.sql.files.openCostInBytes"
+    default = spark.conf.get(name)
+    try:
+        assert build_session({name: "3m"}).conf.get(name) == "3m"
+    finally:
+        spark.conf.set(name, default)
