@@ -20,7 +20,7 @@ WITH sessions AS (SELECT DISTINCT * FROM website_sessions),
 
 def has_sql(report: Callable) -> bool:
     """False for estimates and models, whose results SQL cannot state."""
-    return _file_of(report).is_file()
+    return "." in report.__module__ and _file_of(report).is_file()
 
 
 def sql_for(report: Callable) -> str:

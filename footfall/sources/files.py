@@ -1,5 +1,8 @@
 """File lookups through Hadoop's file systems, so that any location Spark can read will do."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +54,17 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> list[int]:
+    """Write a new file one chunk at a time, and return the offset at which each chunk ends."""
+    system, location = _resolve(spark, path)
+    ends = []
+    with closing(system.create(location, False)) as stream:
+        for chunk in chunks:
+            stream.write(bytearray(chunk))
+            ends.append(stream.getPos())
+    return ends
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a Parquet table, replacing an earlier one, and return what was written."""
     rows.write.mode("overwrite").parquet(path)
