@@ -48,8 +48,8 @@ def write_data_set(folder: Path, contents: Mapping[Table, Sequence[tuple]]) -> s
 
 def duck(data: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in tables.ALL:
-            connection.sql(f"CREATE VIEW {table.name} AS FROM '{data}/{table.name}.parquet'")
+        for path in Path(data).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
