@@ -43,7 +43,7 @@ class _Branch(NamedTuple):
 
 
 class GumbelSearch:
-    """The search for one text. Its agenda holds disjoint sets of the segmentations not yet found."""
+    """The search for one text. Its agenda holds disjoint sets of segmentations not yet found."""
 
     def __init__(self, lattice: Lattice, seed: int) -> None:
         self._lattice = lattice
@@ -63,13 +63,16 @@ class GumbelSearch:
             rest = np.zeros(len(path) + 1)
             self._lattice.log_chance.take(path)[::-1].cumsum(out=rest[-2::-1])
             found.append((path, rest.item(0)))
-            if rest.item(0) < 0:
-                self._push(_Branch(path, rest, 0), below=key)
+            first_free = 0 if branch is None else branch.step + 1
+            if rest.item(first_free) < 0:
+                self._push(_Branch(path, rest, first_free), below=key)
             if not self._agenda:
                 return [Sample(path, log_chance, 0.0) for path, log_chance in found]
             key, branch = self._pop()
         # The key is now that of the best segmentation left out, which the others had to beat.
-        return [Sample(path, log_chance, _log_survival(key - log_chance)) for path, log_chance in found]
+        return [
+            Sample(path, log_chance, _log_survival(key - log_chance)) for path, log_chance in found
+        ]
 
     def _gumbel(self) -> float:
         return -math.log(-math.log((self._random.getrandbits(52) + 0.5) / 2**52))
@@ -82,7 +85,7 @@ class GumbelSearch:
         return prefix + self._lattice.log_chance.item(branch.edge)
 
     def _push(self, branch: _Branch, below: float) -> None:
-        """Give a set its key: a Gumbel around its log mass, on condition that it is below a bound."""
+        """Give a set its key: a Gumbel around its log mass, given that it is below a bound."""
         free = self._log_mass(branch) + self._gumbel()
         key = min(free, below) - math.log1p(math.exp(-abs(free - below)))
         heapq.heappush(self._agenda, (-key, next(self._arrivals), branch))

@@ -51,7 +51,9 @@ class Lattice:
         log_chance = _conditional(alpha * vocabulary.log_chances[piece], first, target, levels)
         return cls(entry, first, piece, length, target, log_chance, _ceilings(log_chance, first))
 
-    def descend(self, nodes: np.ndarray, places: np.ndarray, noise: np.ndarray, taken: np.ndarray) -> None:
+    def descend(
+        self, nodes: np.ndarray, places: np.ndarray, noise: np.ndarray, taken: np.ndarray
+    ) -> None:
         """Walk from nodes to the ends of their words, drawing each edge by its chance.
 
         The edge that starts at a byte is written to that place of ``taken``. The draw there is a
@@ -70,7 +72,9 @@ class Lattice:
             nodes, places, noise = nodes[going], (places + self.length[edges])[going], noise[going]
 
 
-def _edges(data: np.ndarray, place: np.ndarray, room: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _edges(
+    data: np.ndarray, place: np.ndarray, room: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each node's pieces, longest first. A node at which none starts gets the piece of its byte."""
     matches = list(vocabulary.matches(data, place, room))
     degree = np.zeros(len(place), np.intp)
@@ -80,18 +84,22 @@ def _edges(data: np.ndarray, place: np.ndarray, room: np.ndarray, vocabulary: Vo
     matches.append((1, bare, vocabulary.byte_pieces[data[place[bare]]]))
 
     first = offsets_of(np.maximum(degree, 1))
-    piece, length, free = np.empty(first[-1], np.int32), np.empty(first[-1], np.int16), first[1:] - 1
+    piece, length = np.empty(first[-1], np.int32), np.empty(first[-1], np.int16)
+    free = first[1:] - 1
     for size, nodes, pieces in matches:
         edges = free[nodes]
         piece[edges], length[edges], free[nodes] = pieces, size, edges - 1
     return first, piece, length
 
 
-def _conditional(weights: np.ndarray, first: np.ndarray, target: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def _conditional(
+    weights: np.ndarray, first: np.ndarray, target: np.ndarray, levels: np.ndarray
+) -> np.ndarray:
     """The backward pass: turn log weights of edges into log chances given their node."""
     onward, degree = np.zeros(len(first)), np.diff(first)
     for low, high in pairwise(levels.tolist()):
-        edges, owner = slice(first[low], first[high]), np.repeat(np.arange(high - low), degree[low:high])
+        edges = slice(first[low], first[high])
+        owner = np.repeat(np.arange(high - low), degree[low:high])
         through = weights[edges] + onward[target[edges]]
         best = np.maximum.reduceat(through, first[low:high] - first[low])
         onward[low:high] = best + np.log(np.bincount(owner, np.exp(through - best[owner])))

@@ -6,7 +6,8 @@ decodes to exactly its text.
 
 import os
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import GOLDEN, binary_column, flat_bytes, map_texts, mix, offsets_of
-from footfall.llm.gumbel_search import GumbelSearch
+from footfall.llm.gumbel_search import GumbelSearch, Sample
 from footfall.llm.lattice import Lattice
 from footfall.llm.vocabulary import Vocabulary
 
@@ -41,12 +42,16 @@ class Sampling:
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     """Read a ``.model`` file from any place that Spark reads; by default from ``TOKENIZER_DIR``."""
-    path = path or "file://" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    path = path or (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL).absolute().as_uri()
     return Vocabulary.from_model(bytes(spark.read.format("binaryFile").load(path).first().content))
 
 
 def encode_pieces(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", sampling: Sampling = Sampling()
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    sampling: Sampling = Sampling(),
 ) -> DataFrame:
     """Add ``encodings``: distinct segmentations of the whole text, sampled without replacement.
 
@@ -60,10 +65,12 @@ def encode_pieces(
     """
 
     def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        return _encode(texts, seeds.to_numpy().view(np.uint64), vocabulary, sampling)
+        lattice, samples = _sample(texts, seeds.to_numpy().view(np.uint64), vocabulary, sampling)
+        return _encodings(texts, samples, lattice, vocabulary)
 
     seed = F.xxhash64(F.lit(sampling.seed), id_col)
-    return docs.withColumn("encodings", map_texts(encode, _ENCODINGS, F.col(text_col), seed, slice_bytes=_SLICE_BYTES))
+    encodings = map_texts(encode, _ENCODINGS, F.col(text_col), seed, slice_bytes=_SLICE_BYTES)
+    return docs.withColumn("encodings", encodings)
 
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -75,40 +82,48 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        return pc.if_else(lists.is_valid(), _decode(lists, vocabulary), None).cast(pa.binary())
+        return pc.if_else(lists.is_valid(), vocabulary.decode(lists), None).cast(pa.binary())
 
     return F.make_valid_utf8(decode(ids).cast("string"))
 
 
-def _decode(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    spelt = vocabulary.decode(ids)
-    without_prefix = pc.binary_replace_slice(spelt, 0, len(vocabulary.prefix), b"")
-    return pc.if_else(pc.starts_with(spelt, vocabulary.prefix), without_prefix, spelt)
-
-
-def _encode(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sampling: Sampling) -> pa.Array:
+def _sample(
+    texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, sampling: Sampling
+) -> tuple[Lattice, list[list[Sample]]]:
+    """The lattice of the distinct words of some texts, and each text's paths through it."""
     prefixed = pc.binary_replace_slice(texts, 0, 0, vocabulary.prefix)
     data, offsets = flat_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, prefixed))
     bounds = _word_bounds(data, offsets, vocabulary)
     words = binary_column(data, bounds).dictionary_encode()
     lattice = Lattice.build(words.dictionary, vocabulary, sampling.alpha)
 
-    entries, word_counts = lattice.entry[words.indices.to_numpy()], np.diff(np.searchsorted(bounds, offsets))
+    entries = lattice.entry[words.indices.to_numpy()]
+    word_counts = np.diff(np.searchsorted(bounds, offsets))
     draws = np.full((sampling.samples, len(data)), -1, np.int32)
     for number, draw in enumerate(draws):
-        # Taking the text's offset out of its noise makes draws independent of its place in the batch.
+        # With its offset taken out of the noise, a text's draws don't depend on its batch.
         noise = mix(mix(seeds) + number) - offsets[:-1].astype(np.uint64) * GOLDEN
         lattice.descend(entries, bounds[:-1], np.repeat(noise, word_counts), draw)
-    per_text = [
+    return lattice, [
         GumbelSearch(lattice, seed).top(draws[:, start:end])
         for seed, (start, end) in zip(seeds.tolist(), pairwise(offsets.tolist()))
     ]
 
-    counts = [len(samples) for samples in per_text]
-    paths, log_chances, log_inclusions = zip(*(sample for samples in per_text for sample in samples))
-    ids = pa.ListArray.from_arrays(offsets_of([len(path) for path in paths]), lattice.piece.take(np.concatenate(paths)))
-    lossless = pc.equal(_decode(ids, vocabulary), texts.take(np.repeat(np.arange(len(texts)), counts)))
-    fields = {"ids": ids, "log_chance": log_chances, "log_inclusion": log_inclusions, "lossless": lossless}
+
+def _encodings(
+    texts: pa.Array, samples: list[list[Sample]], lattice: Lattice, vocabulary: Vocabulary
+) -> pa.Array:
+    counts = [len(of_text) for of_text in samples]
+    paths, log_chances, log_inclusions = zip(*chain(*samples))
+    pieces = lattice.piece.take(np.concatenate(paths))
+    ids = pa.ListArray.from_arrays(offsets_of([len(path) for path in paths]), pieces)
+    originals = texts.take(np.repeat(np.arange(len(texts)), counts))
+    fields = {
+        "ids": ids,
+        "log_chance": log_chances,
+        "log_inclusion": log_inclusions,
+        "lossless": pc.equal(vocabulary.decode(ids), originals),
+    }
     return pa.ListArray.from_arrays(offsets_of(counts), pa.record_batch(fields).to_struct_array())
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from footfall.llm.batches import binary_column, flat_bytes, offsets_of
@@ -34,14 +35,31 @@ class Vocabulary:
     joined: np.ndarray
 
     @classmethod
-    def of(cls, spellings: list[bytes], log_chances: np.ndarray, byte_pieces: list[int], prefix: bytes = b" ") -> "Vocabulary":
+    def of(
+        cls,
+        spellings: list[bytes],
+        log_chances: np.ndarray,
+        byte_pieces: list[int],
+        prefix: bytes = b" ",
+    ) -> "Vocabulary":
         """Pieces with an empty spelling are never produced. ``prefix`` is put before every text."""
         fallbacks = set(byte_pieces)
-        ordinary = {spelling: piece for piece, spelling in enumerate(spellings) if spelling and piece not in fallbacks}
+        ordinary = {
+            spelling: piece
+            for piece, spelling in enumerate(spellings)
+            if spelling and piece not in fallbacks
+        }
         joined = np.zeros(2**16, bool)
         joined[[a << 8 | b for spelling in ordinary for a, b in zip(spelling, spelling[1:])]] = True
         column = pa.array(spellings, pa.large_binary())
-        return cls(column, np.asarray(log_chances, float), np.array(byte_pieces, np.int32), prefix, *_double_array(ordinary), joined)
+        return cls(
+            column,
+            np.asarray(log_chances, float),
+            np.array(byte_pieces, np.int32),
+            prefix,
+            *_double_array(ordinary),
+            joined,
+        )
 
     @classmethod
     def from_model(cls, model: bytes) -> "Vocabulary":
@@ -55,7 +73,9 @@ class Vocabulary:
         byte_pieces = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(processor.is_byte(byte_pieces)):
             raise ValueError("The SentencePiece model has no byte fallback")
-        special = np.any([processor.is_control(ids), processor.is_unknown(ids), processor.is_unused(ids)], axis=0)
+        special = np.any(
+            [processor.is_control(ids), processor.is_unknown(ids), processor.is_unused(ids)], axis=0
+        )
         spellings = [
             b"" if is_special else piece.replace(_SPACE_MARK, " ").encode()
             for piece, is_special in zip(processor.id_to_piece(ids), special)
@@ -72,7 +92,9 @@ class Vocabulary:
         adds_space = processor.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
         return cls.of(spellings, scores, byte_pieces, b" " if adds_space else b"")
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def matches(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length in turn: the length, which starts begin a piece of it, and those pieces.
 
         A piece may use ``room`` bytes from its start on.
@@ -89,9 +111,12 @@ class Vocabulary:
             alive, state = alive[going], state[going]
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that lists of ids spell, with any prefix. Special and null ids spell nothing."""
+        """The bytes that lists of ids spell, less the prefix. Special ids spell nothing."""
         data, piece_offsets = flat_bytes(self.spellings.take(ids.flatten()))
-        return binary_column(data, piece_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        counts = ids.value_lengths().fill_null(0).to_numpy()
+        spelt = binary_column(data, piece_offsets[offsets_of(counts)])
+        without_prefix = pc.binary_replace_slice(spelt, 0, len(self.prefix), b"")
+        return pc.if_else(pc.starts_with(spelt, self.prefix), without_prefix, spelt)
 
 
 def _double_array(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
