@@ -60,6 +60,13 @@ def words(texts: pa.Array) -> Bags:
     return Bags(np.add.reduceat(placed, offsets_of(reads)[:-1]), np.searchsorted(starts, offsets))
 
 
+def word_pairs(found: Bags) -> Bags:
+    """A hash of each word with the one before it. Any word that is said twice gives the same."""
+    steps = np.diff(found.values, prepend=np.uint64(0))
+    follows = ranges(0, found.sizes) > 0
+    return Bags(mix(steps[follows]), offsets_of(np.maximum(found.sizes - 1, 0)))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Per text, the sorted distinct 64-bit hashes of its runs of ``width`` words.
 

@@ -1,9 +1,11 @@
 """A quality classifier on supervised subword embeddings (after Joulin et al., 2016).
 
-Hashed words and character n-grams each have a learned vector. A document is the average of its
-vectors, and a softmax layer turns that into the chances of the two labels.
+Hashed words, word pairs and character n-grams each have a learned vector. A document is the average
+of its vectors, in which every kind of feature has the same weight, and a softmax layer turns that
+into the chances of the two labels.
 """
 
+from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import map_texts
-from footfall.llm.features import Bags, character_grams, decoded, words
+from footfall.llm.features import Bags, character_grams, decoded, word_pairs, words
 from footfall.llm.tables import lookup
 from footfall.sources.scratch import literal_table, materialise
 
 _GRAM_ORDERS = (2, 3, 4)
 
+# A vector has only a small share in an average, so vectors learn this much faster than the output.
+_EMBEDDING_BOOST = 30
+
 
 @dataclass(frozen=True)
 class Training:
@@ -50,7 +55,8 @@ class QualityModel:
 
         def chances(texts: pa.Array) -> pa.Array:
             bags = _features(texts, bits)
-            log_odds = sum(bag.totals(effects)[:, 0] for bag in bags) / sum(bag.sizes for bag in bags) + bias
+            means = [bag.totals(effects)[:, 0] / bag.sizes.clip(1) for bag in bags]
+            log_odds = np.mean(means, axis=0) + bias
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return map_texts(chances, "double", text)
@@ -71,7 +77,8 @@ def train_quality_model(
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     return _fit(_sample(texts, materialise(known, "labels"), training), training)
 
 
@@ -81,7 +88,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", least_score: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, text_col: str = "text", least_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose text has at least this score."""
     return docs.where(model.score(F.col(text_col)) >= least_score)
 
@@ -89,25 +98,29 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, text_col: str = "text
 def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Choose examples by their hashes and sizes, then fetch only the chosen texts."""
     drawn = texts.withColumn("lot", F.xxhash64(F.lit(training.seed), "text"))
-    sized = drawn.select("id", "lot", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= training.max_bytes)
-    examples = lookup(sized, labels, "id", spread="lot").select("lot", "label", "bytes").distinct()
-    first = examples.orderBy("lot", "label").limit(training.max_rows).collect()
-    totals = accumulate(row.bytes for row in first)
-    chosen = [(row.lot, row.label) for row, total in zip(first, totals) if total <= training.max_bytes]
-    wanted = F.broadcast(literal_table(texts.sparkSession, chosen, "lot bigint, label int"))
-    fetched = drawn.join(wanted, "lot").select("lot", "label", F.col("text").cast("binary")).distinct()
+    sized = drawn.withColumn("size", F.length("text")).where(F.col("size") <= training.max_bytes)
+    examples = lookup(sized, labels, "id").select("lot", "label", "size").distinct()
+    first = examples.orderBy("lot", "label").take(training.max_rows)
+    fitting = bisect_right(list(accumulate(row.size for row in first)), training.max_bytes)
+    chosen = literal_table(texts.sparkSession, first[:fitting], examples.schema)
+    fetched = drawn.join(F.broadcast(chosen), "lot").select("lot", "label", "text").distinct()
     return fetched.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
 
 
 def _features(texts: pa.Array, bits: int) -> list[Bags]:
+    """The buckets of each kind of feature."""
     found = words(texts)
-    return [Bags(found.values >> (64 - bits), found.offsets), *character_grams(decoded(texts), _GRAM_ORDERS, bits)]
+    by_word = [Bags(bag.values >> (64 - bits), bag.offsets) for bag in (found, word_pairs(found))]
+    return [*by_word, *character_grams(decoded(texts), _GRAM_ORDERS, bits)]
 
 
 def _shares(text: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A single text's distinct buckets, and each one's share of its features."""
-    buckets, counts = np.unique(np.concatenate([bag.values for bag in _features(text, bits)]), return_counts=True)
-    return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
+    """A single text's distinct buckets, and each one's share in its average."""
+    kinds = [bag.values.astype(np.int32) for bag in _features(text, bits)]
+    sizes = np.array([len(kind) for kind in kinds])
+    buckets, place = np.unique(np.concatenate(kinds), return_inverse=True)
+    shares = np.bincount(place, np.repeat(1 / (len(kinds) * sizes.clip(1)), sizes))
+    return buckets, shares.astype(np.float32)
 
 
 def _fit(examples: pa.Table, training: Training) -> QualityModel:
@@ -131,8 +144,7 @@ def _fit(examples: pa.Table, training: Training) -> QualityModel:
         logits = output @ hidden + bias
         error = np.exp(logits - np.logaddexp(*logits))
         error[labels[row]] -= 1
-        # Dividing by the squared shares moves a long document's average as far as a short one's.
-        embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), error @ output)
+        embeddings[buckets] = vectors - np.outer(shares, _EMBEDDING_BOOST * rate * error @ output)
         output -= rate * np.outer(error, hidden)
         bias -= rate * error
     return QualityModel(embeddings, output, bias)
