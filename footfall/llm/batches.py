@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2**19
 
@@ -17,7 +18,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 def map_texts(
     function: Callable[..., pa.Array],
-    returns: str,
+    returns: DataType | str,
     text: Column,
     *others: Column,
     slice_bytes: int = SLICE_BYTES,

@@ -20,7 +20,7 @@ def new_node() -> Column:
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest links that connect what the given ones do: each node, and the least that it reaches."""
+    """The fewest links that connect the same nodes: each one, and the least that it reaches."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
     left, right = np.split(ends, 2)
     root = np.arange(len(nodes))
@@ -52,7 +52,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         parents = forest.select(F.col("node").alias("root"), F.col("root").alias("above"))
         jumped = lookup(forest, parents, "root", spread="node", how="left").select(
-            "node", F.coalesce("above", "root").alias("root"), F.isnotnull("above").alias("unsettled")
+            "node",
+            F.coalesce("above", "root").alias("root"),
+            F.isnotnull("above").alias("unsettled"),
         )
         forest = materialise(jumped, "forest")
         if forest.where("unsettled").isEmpty():
@@ -60,8 +62,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, for tables with a bounded number of rows per node."""
-    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    """Add the ``root`` of each row's ``node``. A node may have only a bounded number of rows."""
+    rooted = lookup(rows, components, "node", how="left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
+def with_least(nodes: DataFrame, components: DataFrame, column: str) -> DataFrame:
+    """Replace a column of each ``node`` by its least value in the node's component."""
+    rooted = with_roots(nodes, components)
+    groups = rooted.groupBy("root").agg(F.min(column).alias("least"), F.count("*").alias("size"))
+    groups = materialise(groups.where(F.col("size") > 1), "components")
+    named = lookup(rooted, groups, "root", spread="node", how="left")
+    return named.withColumn(column, F.coalesce("least", column)).select(nodes.columns)
 
 
 def _merge_in_batches(forest: DataFrame) -> DataFrame:
@@ -80,4 +92,5 @@ def _merge_in_batches(forest: DataFrame) -> DataFrame:
             unsettled = np.full(len(nodes), (seen[1:] == seen[:-1]).any())
             yield pa.record_batch({"node": nodes, "root": roots, "unsettled": unsettled})
 
-    return forest.select("node", "root").mapInArrow(merge, "node bigint, root bigint, unsettled boolean")
+    schema = "node bigint, root bigint, unsettled boolean"
+    return forest.select("node", "root").mapInArrow(merge, schema)

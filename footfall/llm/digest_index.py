@@ -40,17 +40,17 @@ class DigestIndex:
     starts: tuple[int, ...]
 
     def probe(self, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
-        """In a task: the value of each key, or -1. A matching digest counts only if the key is equal."""
+        """In a task: each key's value, or -1. A digest matches only if the key is equal too."""
         values = np.full(len(digests), -1, np.int64)
         order = np.argsort(digests)
         rising, keys = digests[order], keys.cast(pa.large_binary())
         for start in self.starts:
             stored, stored_values, stored_keys = self._segment(start)
-            asked = order[np.searchsorted(rising, stored[0]) : np.searchsorted(rising, stored[-1], "right")]
+            asked = order[rising.searchsorted(stored[0]) : rising.searchsorted(stored[-1], "right")]
             first = np.searchsorted(stored, digests[asked])
             matches = np.searchsorted(stored, digests[asked], "right") - first
             asked, entry = np.repeat(asked, matches), ranges(first, matches)
-            same = pc.equal(keys.take(asked), stored_keys.take(entry)).to_numpy(zero_copy_only=False)
+            same = np.asarray(pc.equal(keys.take(asked), stored_keys.take(entry)))
             values[asked[same]] = stored_values[entry[same]]
         return values
 
@@ -81,6 +81,6 @@ def _pack(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("digest")
     keys, offsets = flat_bytes(entries["key"].combine_chunks())
     digests = entries["digest"].to_numpy()
-    words = np.concatenate([[len(digests)], digests, entries["value"].to_numpy(), offsets]).astype("<i8")
-    segment = words.tobytes() + keys.tobytes() + bytes(-len(keys) % _WORD)
+    words = np.concatenate([[len(digests)], digests, entries["value"].to_numpy(), offsets])
+    segment = words.astype("<i8").tobytes() + keys.tobytes() + bytes(-len(keys) % _WORD)
     return pa.table({"least": digests[:1], "segment": [segment]})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import binary_column, flat_bytes
-from footfall.llm.components import connected_components, new_node, stars, with_roots
+from footfall.llm.components import connected_components, new_node, stars, with_least
 from footfall.llm.quantiser import Quantiser, fit_quantiser, scaled
 from footfall.llm.tables import lookup
 from footfall.llm.tiles import Pairs, compare_in_buckets
@@ -44,7 +44,10 @@ class CosineSearch:
 
 
 def find_near_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", search: CosineSearch = CosineSearch()
+    vectors: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    search: CosineSearch = CosineSearch(),
 ) -> DataFrame:
     """Per input row: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -56,20 +59,20 @@ def find_near_vectors(
     """
     given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     rows = given.withColumn("fingerprint", _fingerprint(F.col("vector")))
-    distinct = rows.where(F.isnotnull("fingerprint")).groupBy("fingerprint").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    equal = rows.where(F.isnotnull("fingerprint")).groupBy("fingerprint")
+    nodes = equal.agg(
+        F.min("id").alias("least"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    nodes = materialise(distinct.select(new_node(), "*"), "vectors")
+    nodes = materialise(nodes.select(new_node(), "*"), "vectors")
 
     findings = _search(nodes, search)
-    components = connected_components(findings.where(F.col("node") != F.col("other")).select("node", "other"))
-    linked = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = with_roots(nodes.drop("vector"), components).join(linked, "node", "left")
-    names = materialise(rooted.groupBy("root").agg(F.min("id").alias("least")), "keepers")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    by_vector = lookup(rooted, names, "root", spread="node").select("fingerprint", "least", n_links.alias("links"))
-
-    judged = lookup(rows.drop("vector"), materialise(by_vector, "keepers"), "fingerprint", spread="id", how="left")
+    spanning = findings.where(F.col("node") != F.col("other")).select("node", "other")
+    named = with_least(nodes.drop("vector"), connected_components(spanning), "least")
+    linked = named.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
+    linked = materialise(linked.select("fingerprint", "least", links).where("links > 0"), "linked")
+
+    judged = lookup(rows.drop("vector"), linked, "fingerprint", spread="id", how="left")
     component = F.coalesce("least", "id")
     return judged.select(
         F.col("id").alias(id_col),
@@ -83,7 +86,8 @@ def _fingerprint(vector: Column) -> Column:
     """128 bits that equal vectors share, or null for a vector without a direction."""
     finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < float("inf"))
     usable = finite & F.exists(vector, lambda value: value != 0)
-    return F.when(usable, F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), F.reverse(vector))))
+    halves = F.xxhash64(vector), F.xxhash64(F.size(vector), F.reverse(vector))
+    return F.when(usable, F.array(*halves))
 
 
 def _search(nodes: DataFrame, search: CosineSearch) -> DataFrame:
@@ -92,12 +96,13 @@ def _search(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
         return nodes.select("node", F.col("node").alias("other"), F.col("copies").alias("links"))
-    sample = nodes.where(F.size("vector") == usual.length).orderBy("fingerprint").limit(search.sample_rows)
-    ((_, matrix),) = _by_length(sample.select("vector").toArrow()["vector"].combine_chunks())
+    sample = nodes.where(F.size("vector") == usual.length).orderBy("fingerprint")
+    sample = sample.limit(search.sample_rows).select("vector").toArrow()
+    ((_, matrix),) = _by_length(sample["vector"].combine_chunks())
     quantiser = fit_quantiser(matrix, nodes.count(), search.threshold, search.recall, search.seed)
 
-    codes = materialise(nodes.select("node", _code(F.col("vector"), quantiser).alias("code")), "codes")
-    neighbourly = materialise(_with_neighbours(codes, quantiser.tables, quantiser.radius), "neighbours")
+    codes = materialise(nodes.select("node", _code(F.col("vector"), quantiser)), "codes")
+    neighbourly = _with_neighbours(codes, quantiser.tables, quantiser.radius)
     members = neighbourly.join(nodes.select("node", "copies", "vector"), "node")
     return materialise(_rerank(members, quantiser.radius, search.threshold), "links")
 
@@ -116,9 +121,10 @@ def _code(vector: Column, quantiser: Quantiser) -> Column:
         codes = np.empty((len(vectors), quantiser.tables), _SUBSTRING)
         for rows, matrix in _by_length(vectors):
             codes[rows] = quantiser.encode(scaled(matrix))
-        return binary_column(codes.ravel(), np.arange(len(codes) + 1) * codes.strides[0]).cast(pa.binary())
+        offsets = np.arange(len(codes) + 1) * quantiser.tables * _SUBSTRING.itemsize
+        return binary_column(codes.ravel(), offsets).cast(pa.binary())
 
-    return encode(vector)
+    return encode(vector).alias("code")
 
 
 def _hamming_neighbours(batch: pa.RecordBatch, pairs: Pairs, radius: int) -> Pairs:
@@ -145,15 +151,15 @@ def _with_neighbours(codes: DataFrame, tables: int, radius: int) -> DataFrame:
             wanted[left] = wanted[right] = True
         yield batch.select(columns).filter(wanted)
 
-    return compare_in_buckets(entries, compare, entries.schema.toNullable().toDDL()).distinct()
+    found = compare_in_buckets(entries, compare, entries.schema.toNullable())
+    return materialise(found.distinct(), "neighbours")
 
 
 def _rerank(members: DataFrame, radius: int, threshold: float) -> DataFrame:
     def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
         node, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         vectors = _Vectors(batch["vector"])
-        links, row = np.zeros(len(node), np.int64), np.arange(len(node))
-        parent = row.copy()
+        links, parent = np.zeros(len(node), np.int64), np.arange(len(node))
         for left, right in _hamming_neighbours(batch, pairs, radius):
             linked = vectors.cosines(left, right) >= threshold
             left, right = left[linked], right[linked]
@@ -162,7 +168,8 @@ def _rerank(members: DataFrame, radius: int, threshold: float) -> DataFrame:
             merged, roots = stars(parent[left], parent[right])
             parent[merged] = roots
             parent = parent[parent]
-        yield pa.record_batch({"node": node, "other": node[parent], "links": links}).filter(links > 0)
+        findings = pa.record_batch({"node": node, "other": node[parent], "links": links})
+        yield findings.filter(links > 0)
 
     return compare_in_buckets(members, compare, "node bigint, other bigint, links bigint")
 
@@ -183,8 +190,10 @@ class _Vectors:
         """Zero for vectors of different lengths."""
         products = np.zeros(len(left))
         for number, matrix in enumerate(self._matrices):
-            pairs = np.flatnonzero((self._matrix_of[left] == number) & (self._matrix_of[right] == number))
-            for some in np.array_split(pairs, len(pairs) * matrix.shape[1] // _COMPONENTS_AT_ONCE + 1):
+            inside = self._matrix_of == number
+            pairs = np.flatnonzero(inside[left] & inside[right])
+            parts = len(pairs) * matrix.shape[1] // _COMPONENTS_AT_ONCE + 1
+            for some in np.array_split(pairs, parts):
                 first, second = (matrix[self._row_in_matrix[side[some]]] for side in (left, right))
                 products[some] = np.einsum("ij,ij->i", first, second)
         return products / (self._norms[left] * self._norms[right])

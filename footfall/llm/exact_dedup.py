@@ -7,7 +7,6 @@ all their bytes are equal, and no row that is shuffled is larger than a block.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,11 +37,11 @@ def find_exact_copies(
     Texts may have any length, other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, id_col, text_col, block_bytes).select(
-        F.col("owner.document.id").alias(id_col),
+        F.col("document.id").alias(id_col),
         F.col("keeper.id").alias("keep_id"),
         "group_size",
         "kept",
-        "owner.digest",
+        "digest",
     )
 
 
@@ -50,8 +49,7 @@ def drop_exact_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, unchanged. Of a repeated row, one stays."""
-    dropped = _verdicts(docs, id_col, text_col, block_bytes).where(~F.col("kept"))
-    return keep_documents(docs, dropped.select("owner.document"), id_col, text_col)
+    return keep_documents(docs, _verdicts(docs, id_col, text_col, block_bytes), id_col, text_col)
 
 
 def _verdicts(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
@@ -59,14 +57,16 @@ def _verdicts(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) ->
         return _blocks(rows, id_col, text_col, block_bytes)
 
     names = _name(blocks(docs), blocks(docs.sample(SAMPLE_SHARE, seed=0)))
-    identities = _identities(names)
-    preference = F.struct((-F.col("owner.length")).alias("shortness"), "owner.document")
-    groups = identities.groupBy("identity").agg(
-        F.sum("rows").alias("group_size"), F.min(preference)["document"].alias("keeper")
+    rows = materialise(_with_identities(names).select("owner.*", "place", "identity"), "identities")
+    preference = F.struct((-F.col("length")).alias("shortness"), "document")
+    groups = rows.groupBy("identity").agg(
+        F.count("*").alias("group_size"), F.min(preference)["document"].alias("keeper")
     )
-    judged = lookup(identities, materialise(groups, "copy-groups"), "identity", spread="owner")
-    kept = F.col("owner.document") == F.col("keeper")
-    return judged.select("*", kept.alias("kept"), F.explode(F.sequence(F.lit(1), "rows")))
+    copies = materialise(groups.where(F.col("group_size") > 1), "copy-groups")
+    judged = lookup(rows, copies, "identity", spread="place", how="left").withColumns(
+        {"keeper": F.coalesce("keeper", "document"), "group_size": F.nvl("group_size", F.lit(1))}
+    )
+    return judged.withColumn("kept", F.col("document") == F.col("keeper"))
 
 
 def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
@@ -76,17 +76,14 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Da
         F.coalesce(F.length(text_col), F.lit(0)).alias("length"),
         without_white_space(F.col(text_col)).cast("binary").alias("content"),
     )
-    owners = contents.select(
-        F.struct("document", "length", F.unhex(F.sha2("content", 256)).alias("digest")).alias("owner"),
-        (F.greatest(F.length("content") - 1, F.lit(0)) / block_bytes).cast("int").alias("last"),
-        "content",
-    )
+    owner = F.struct("document", "length", F.unhex(F.sha2("content", 256)).alias("digest"))
+    last = (F.greatest(F.length("content") - 1, F.lit(0)) / block_bytes).cast("int")
+    owners = contents.select(owner.alias("owner"), last.alias("last"), "content")
     cut = F.transform(
         F.sequence(F.lit(0), "last"),
         lambda index: F.substring("content", index * block_bytes + 1, block_bytes),
     )
-    rows = F.lit(1).cast("bigint").alias("rows")
-    return owners.select("owner", "last", rows, F.posexplode(cut).alias("position", "value"))
+    return owners.select("owner", "last", F.posexplode(cut).alias("position", "value"))
 
 
 def _name(parts: DataFrame, sample: DataFrame) -> DataFrame:
@@ -106,7 +103,7 @@ def _name(parts: DataFrame, sample: DataFrame) -> DataFrame:
     in_order = marked.repartition(*run).sortWithinPartitions(*run)
     placed = in_order.withColumn("place", F.monotonically_increasing_id())
     name = F.coalesce(-F.col("crowd"), F.min("place").over(Window.partitionBy(*run)))
-    named = placed.select("owner", "position", "last", "rows", name.alias("name"))
+    named = placed.select("owner", "position", "last", "place", name.alias("name"))
     return materialise(named, "block-names")
 
 
@@ -118,18 +115,18 @@ def _pairs(names: DataFrame) -> DataFrame:
         F.max(F.when(is_left, F.col("name"))).alias("left"),
         F.max(F.when(~is_left, F.col("name"))).alias("right"),
     )
-    rows = F.sum(F.when(is_left, F.col("rows")))
-    return names.groupBy("owner", *halved).agg(pair.alias("value"), rows.alias("rows"))
-
-
-def _identities(names: DataFrame) -> DataFrame:
-    """Each document's last name and the level at which it was reached, as its ``identity``."""
-    finished = []
-    for level in count():
-        identity = F.struct(F.lit(level).alias("level"), "name").alias("identity")
-        finished.append(names.where(F.col("last") == 0).select("owner", "rows", identity))
-        longer = names.where(F.col("last") > 0)
-        if longer.isEmpty():
-            return reduce(DataFrame.union, finished)
+    return names.groupBy("owner", *halved).agg(pair.alias("value"))
+
+
+def _with_identities(blocks: DataFrame) -> DataFrame:
+    """Each row's first block, with the document's ``identity``: its last level and name."""
+    identity = F.struct(F.coalesce("level", F.lit(0)), F.coalesce("top_name", "name"))
+    names, finished = blocks, []
+    while not (longer := names.where(F.col("last") > 0)).isEmpty() or not finished:
         sampled = F.pmod(F.xxhash64("owner"), F.lit(round(1 / SAMPLE_SHARE))) == 0
         names = _name(_pairs(longer), _pairs(longer.where(sampled)))
+        top = [F.lit(len(finished) + 1).alias("level"), F.col("name").alias("top_name")]
+        finished.append(names.where(F.col("last") == 0).select("owner", *top))
+    rows = blocks.where(F.col("position") == 0)
+    tops = lookup(rows, reduce(DataFrame.union, finished), "owner", spread="place", how="left")
+    return tops.withColumn("identity", identity)

@@ -1,45 +1,44 @@
-"""The language of web pages, from Bayesian fusion of four kinds of evidence.
+"""The language of web pages, by Bayesian fusion of their text, markup and address.
 
     P(language | page)  ∝  P(text | language) · P(declared | language) · P(language | host)
 
-The text's likelihood comes from character n-grams of labelled documents. The rest is learned from
-the pages themselves, each of which votes with what its text alone suggests: how often markup tells
-the truth, and which languages a host uses. A host's prior is smoothed towards its domain's, that
-towards its address suffix's, and that towards the whole crawl's, tilted by the suffix's country.
+The text's likelihood comes from a language model. The rest is learned from the pages themselves,
+each of which votes with what its text alone suggests: how often markup tells the truth, and which
+languages a host uses. A host's prior is smoothed towards its domain's, that towards its address
+suffix's, and that towards the whole crawl's, tilted by the suffix's country.
 """
 
-from dataclasses import dataclass
-from collections.abc import Iterator, Mapping
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import SLICE_BYTES, map_texts, slices
-from footfall.llm.features import Bags, character_grams, decoded
+from footfall.llm.language_model import LanguageModel
 from footfall.llm.tables import lookup
 from footfall.sources.scratch import materialise
 
-UNDETERMINED = "und"
-MAX_LANGUAGES = 256
-
-# The main language of some country-code suffixes.
-SUFFIX_LANGUAGES: Mapping[str, str] = {
-    "ar": "es", "at": "de", "au": "en", "br": "pt", "cl": "es", "cn": "zh", "de": "de", "es": "es",
-    "fr": "fr", "ie": "en", "it": "it", "jp": "ja", "kr": "ko", "mx": "es", "nl": "nl", "nz": "en",
-    "pl": "pl", "pt": "pt", "ru": "ru", "se": "sv", "tr": "tr", "uk": "en", "us": "en",
+# Per language, country-code suffixes where it is the main one.
+COUNTRY_SUFFIXES = {
+    "de": ("at", "de"),
+    "en": ("au", "ie", "nz", "uk", "us"),
+    "es": ("ar", "cl", "es", "mx"),
+    "fr": ("fr",),
+    "it": ("it",),
+    "ja": ("jp",),
+    "ko": ("kr",),
+    "nl": ("nl",),
+    "pl": ("pl",),
+    "pt": ("br", "pt"),
+    "ru": ("ru",),
+    "sv": ("se",),
+    "tr": ("tr",),
+    "zh": ("cn", "tw"),
 }
 
-_GRAM_ORDERS = (1, 2, 3)
-_BUCKET_BITS = 16
-_UNSEEN_SHARE = 0.01
-
-# The factor by which a country's suffix raises the odds of its language, before any page is seen.
+# What is assumed before any page is seen: the factor by which a country's suffix raises the odds
+# of its language, and how often markup is true. An assumption is worth so many votes.
 _COUNTRY_ODDS = 20.0
-# What is assumed of markup before any page is seen, and how many votes an assumption is worth.
-_ASSUMED_TRUTHFULNESS = 0.8
+_TRUTHFULNESS = 0.8
 _PRIOR_VOTES = 5.0
 
 _NOT_CONTENT = (
@@ -52,74 +51,41 @@ _DECLARATIONS = (
 _HOST = r"://(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])"
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """Per language, the log chance of each bucket of character n-grams."""
-
-    languages: tuple[str, ...]
-    log_chances: np.ndarray
-
-    def log_likelihoods(self, text: Column) -> Column:
-        """An array with one entry per language. Orders of n-grams overlap, so they are averaged."""
-        log_chances = self.log_chances
-
-        def evaluate(texts: pa.Array) -> pa.Array:
-            totals = np.mean([bag.totals(log_chances) for bag in _grams(texts)], axis=0)
-            return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(log_chances), totals.ravel())
-
-        return map_texts(evaluate, "array<double>", text)
-
-
-def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Count the n-grams of all whole texts that have a language. Null and empty ones are skipped.
-
-    Without any, the model knows only ``und``. More than ``MAX_LANGUAGES`` are refused.
-    """
-    labelled = docs.select(F.lower(lang_col).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    labelled = labelled.where((F.length("lang") > 0) & (F.length("text") > 0))
-    partial = labelled.mapInArrow(_count_grams, "lang string, bucket bigint, grams bigint")
-    counted = materialise(partial.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams")), "grams")
-    languages = sorted(row.lang for row in counted.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"Column {lang_col} has more than {MAX_LANGUAGES} languages")
-
-    table = counted.toArrow()
-    counts = np.zeros((len(languages) or 1, 2**_BUCKET_BITS))
-    language = pc.index_in(table["lang"], pa.array(languages, pa.string()))
-    counts[language.to_numpy(), table["bucket"].to_numpy()] = table["grams"].to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True).clip(1)
-    chances = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / counts.shape[1]
-    return LanguageModel(tuple(languages or [UNDETERMINED]), np.log(chances).astype(np.float32))
-
-
 def identify_languages(
-    pages: DataFrame, model: LanguageModel, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    model: LanguageModel,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """Per input row: its id, ``lang``, ``confidence``, ``text_lang``, ``declared`` and ``host``.
 
     ``confidence`` is the posterior of ``lang``, and ties go to the first language by name. Evidence
     that is null, empty or unknown to the model is left out, so a page without letters has no
     ``text_lang`` and is judged by the rest. Whole pages are read, at any length. A row's own vote
-    is left out of its priors; repeated rows vote each time. Other columns are ignored, and no rows
-    give no rows.
+    is left out of its priors; repeated rows vote each time. Ids may be null, other columns are
+    ignored, and no rows give no rows.
     """
-    evidence = materialise(_evidence(pages, model, id_col, url_col, html_col), "evidence")
-    languages = F.lit(list(model.languages))
-    crawl_votes, truthfulness = _survey(evidence, model.languages)
-
-    country = F.create_map(*(F.lit(code) for pair in SUFFIX_LANGUAGES.items() for code in pair))[F.col("suffix")]
-    odds = F.transform(languages, lambda lang: F.when(lang == country, _COUNTRY_ODDS).otherwise(1.0))
-    uniform = F.array_repeat(F.lit(1 / len(model.languages)), len(model.languages))
-    judged = evidence.withColumn("prior", _times(_smoothed(F.lit(crawl_votes), uniform), odds))
-    judged = judged.withColumn("prior", _normalised(F.col("prior")))
-    judged = lookup(judged, _host_votes(evidence, len(model.languages)), "host", spread="id", how="left")
+    languages = model.languages
+    given = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
+    evidence = materialise(_evidence(given, model), "evidence")
+    crawl_votes, truthfulness = _count_crawl(evidence, languages)
+    hosts = _host_votes(evidence, len(languages))
+    judged = lookup(evidence, hosts, "host", spread="place", how="left")
+
+    uniform = F.lit([1 / len(languages)] * len(languages))
+    in_country = [F.col("suffix").isin(*COUNTRY_SUFFIXES.get(lang, ())) for lang in languages]
+    country_odds = F.array(*(F.when(found, _COUNTRY_ODDS).otherwise(1.0) for found in in_country))
+    crawl_prior = _smoothed(F.lit(crawl_votes), uniform)
+    judged = judged.withColumn("prior", _normalised(_times(crawl_prior, country_odds)))
     for level in ("suffix", "domain", "host"):
         judged = judged.withColumn("prior", _smoothed(F.col(f"{level}_votes"), F.col("prior")))
 
-    lie = (1 - truthfulness) / max(1, len(model.languages) - 1)
-    markup = F.transform(languages, lambda lang: F.when(lang == F.col("declared"), truthfulness).otherwise(lie))
-    judged = judged.withColumn("joint", _times(_times(F.col("prior"), markup), F.coalesce("vote", uniform)))
-    return judged.select(
+    lie = (1 - truthfulness) / max(1, len(languages) - 1)
+    is_declared = [F.col("declared") == lang for lang in languages]
+    markup = F.array(*(F.when(found, truthfulness).otherwise(lie) for found in is_declared))
+    joint = _times(_times(F.col("prior"), markup), F.coalesce("vote", uniform))
+    return judged.withColumn("joint", joint).select(
         F.col("id").alias(id_col),
         _likeliest(languages, F.col("joint")).alias("lang"),
         F.array_max(_normalised(F.col("joint"))).alias("confidence"),
@@ -129,75 +95,58 @@ def identify_languages(
     )
 
 
-def _grams(texts: pa.Array) -> list[Bags]:
-    return character_grams([text.lower() for text in decoded(texts)], _GRAM_ORDERS, _BUCKET_BITS)
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            counts = sum(
-                np.bincount(bag.values, minlength=2**_BUCKET_BITS)
-                for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-                for bag in _grams(texts[rows])
-            )
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "grams": counts[seen]})
-
-
-def _evidence(pages: DataFrame, model: LanguageModel, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """What each page shows by itself. Its ``vote`` is its text's likelihoods, scaled to sum to 1."""
+def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
+    """What each page shows by itself. Its ``vote`` is the likelihoods of its text."""
 
     def found(column: str, pattern: str) -> Column:
         return F.nullif(F.lower(F.regexp_extract(column, pattern, 1)), F.lit(""))
 
-    parsed = pages.select(
-        F.col(id_col).alias("id"),
-        found(url_col, _HOST).alias("host"),
-        F.coalesce(*(found(html_col, pattern) for pattern in _DECLARATIONS)).alias("declared"),
-        F.regexp_replace(F.regexp_replace(html_col, _NOT_CONTENT, " "), r"\s\s+", " ").alias("text"),
-    )
-    scored = parsed.withColumns({"scores": model.log_likelihoods(F.col("text")), "text": F.col("text").rlike(r"\p{L}")})
-    relative = F.transform("scores", lambda score: F.exp(score - F.array_max("scores")))
-    return scored.select(
+    return pages.select(
         "id",
-        "host",
-        F.substring_index("host", ".", -1).alias("suffix"),
-        "declared",
-        F.when(F.col("text"), _normalised(relative)).alias("vote"),
+        F.monotonically_increasing_id().alias("place"),
+        found("url", _HOST).alias("host"),
+        F.substring_index(found("url", _HOST), ".", -1).alias("suffix"),
+        F.coalesce(*(found("html", pattern) for pattern in _DECLARATIONS)).alias("declared"),
+        model.likelihoods(F.regexp_replace("html", _NOT_CONTENT, " ")).alias("vote"),
     )
 
 
-def _survey(evidence: DataFrame, languages: tuple[str, ...]) -> tuple[list[float], float]:
+def _count_crawl(evidence: DataFrame, languages: Sequence[str]) -> tuple[list[float], float]:
     """The votes of the whole crawl, and the chance that markup declares the true language."""
     place = F.array_position(F.lit(list(languages)), F.col("declared")).cast("int")
     agreement = F.get("vote", place - 1)
-    votes, agreed, declared = evidence.agg(_sum_votes("vote", len(languages)), F.sum(agreement), F.count(agreement)).first()
-    truthfulness = ((agreed or 0) + _ASSUMED_TRUTHFULNESS * _PRIOR_VOTES) / (declared + _PRIOR_VOTES)
-    return votes, truthfulness
+    votes, agreed, declared = evidence.agg(
+        _sum_votes("vote", len(languages)), F.sum(agreement), F.count(agreement)
+    ).first()
+    return votes, ((agreed or 0) + _TRUTHFULNESS * _PRIOR_VOTES) / (declared + _PRIOR_VOTES)
 
 
 def _host_votes(evidence: DataFrame, languages: int) -> DataFrame:
     """Per host: its own votes, its domain's and its suffix's."""
-    hosts = evidence.where(F.isnotnull("host")).groupBy("host", "suffix")
-    hosts = hosts.agg(_sum_votes("vote", languages).alias("host_votes"))
-    table = hosts = materialise(hosts.withColumn("domain", F.substring_index("host", ".", -2)), "hosts")
+    domain = F.substring_index("host", ".", -2).alias("domain")
+    hosts = evidence.where(F.isnotnull("host")).groupBy("host", domain, "suffix")
+    hosts = materialise(hosts.agg(_sum_votes("vote", languages).alias("host_votes")), "hosts")
+    table = hosts
     for level in ("domain", "suffix"):
-        votes = hosts.groupBy(level).agg(_sum_votes("host_votes", languages).alias(f"{level}_votes"))
-        table = lookup(table, materialise(votes, f"{level}-votes"), level, spread="host")
+        votes = _sum_votes("host_votes", languages).alias(f"{level}_votes")
+        groups = materialise(hosts.groupBy(level).agg(votes), f"{level}-votes")
+        table = lookup(table, groups, level, spread="host")
     return materialise(table.drop("domain", "suffix"), "host-votes")
 
 
 def _sum_votes(column: str, languages: int) -> Column:
-    return F.array(*(F.coalesce(F.sum(F.col(column)[index]), F.lit(0.0)) for index in range(languages)))
+    sums = (F.sum(F.col(column)[index]) for index in range(languages))
+    return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
 
 
 def _smoothed(votes: Column, prior: Column) -> Column:
-    """The mean of a Dirichlet posterior, from a group's votes without the row's own."""
-    own = F.coalesce("vote", F.array().cast("array<double>"))
-    others = F.zip_with(F.coalesce(votes, own), own, lambda every, mine: F.greatest(every - F.coalesce(mine, F.lit(0.0)), F.lit(0.0)))
-    return _normalised(F.zip_with(others, prior, lambda seen, share: F.coalesce(seen, F.lit(0.0)) + _PRIOR_VOTES * share))
+    """The mean of a Dirichlet posterior, given a group's votes other than the row's own."""
+
+    def pseudo_count(share: Column, index: Column) -> Column:
+        others = votes[index] - F.coalesce(F.col("vote")[index], F.lit(0.0))
+        return F.greatest(others, F.lit(0.0)) + _PRIOR_VOTES * share
+
+    return _normalised(F.transform(prior, pseudo_count))
 
 
 def _times(left: Column, right: Column) -> Column:
@@ -205,8 +154,14 @@ def _times(left: Column, right: Column) -> Column:
 
 
 def _normalised(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, lambda total: F.transform(weights, lambda weight: weight / total))
+    return F.aggregate(
+        weights,
+        F.lit(0.0),
+        lambda total, weight: total + weight,
+        lambda total: F.transform(weights, lambda weight: weight / total),
+    )
 
 
-def _likeliest(languages: Column, weights: Column) -> Column:
-    return F.get(languages, F.array_position(weights, F.array_max(weights)).cast("int") - 1)
+def _likeliest(languages: Sequence[str], weights: Column) -> Column:
+    place = F.array_position(weights, F.array_max(weights)).cast("int")
+    return F.get(F.lit(list(languages)), place - 1)

@@ -32,7 +32,7 @@ _MAX_CHUNK_SYMBOLS = 16
 
 @dataclass(frozen=True)
 class MinHash:
-    """Texts are similar if their sets of word shingles have a Jaccard index of ``threshold`` or more.
+    """Texts are similar if the Jaccard index of their word shingles is ``threshold`` or more.
 
     Signatures are made so long that a pair exactly at the threshold lies outside the radius with a
     chance of at most ``miss_chance``. The chance falls steeply above the threshold.
@@ -45,7 +45,9 @@ class MinHash:
 
     def __post_init__(self) -> None:
         if not (0.1 <= self.threshold <= 1 and 0 < self.miss_chance < 1 and self.shingle_words > 0):
-            raise ValueError("Needs a threshold from 0.1 to 1, a chance inside (0, 1) and some words")
+            raise ValueError(
+                "Needs a threshold from 0.1 to 1, a chance inside (0, 1) and some words"
+            )
 
     @cached_property
     def chunk_symbols(self) -> int:
@@ -66,8 +68,9 @@ class MinHash:
         return 2 * self.chunks - 1
 
     def sketch(self, text: Column) -> Column:
-        """A text's ``n_shingles``, the 128-bit ``fingerprint`` of its set, and its ``signature``."""
-        return map_texts(self._sketch, "n_shingles bigint, fingerprint binary, signature binary", text)
+        """A text's ``n_shingles``, a 128-bit ``fingerprint`` of its set, and its ``signature``."""
+        fields = "n_shingles bigint, fingerprint binary, signature binary"
+        return map_texts(self._sketch, fields, text)
 
     def bucket(self, signature: Column, error_at: Column) -> Column:
         """The key of the chunk around a symbol, which stays the same if that symbol is wrong."""
@@ -76,10 +79,12 @@ class MinHash:
         return F.xxhash64(error_at, F.overlay(chunk, F.lit(bytes(width)), place * width + 1))
 
     def distance(self, left: Column, right: Column) -> Column:
+        width = _SYMBOL.itemsize
+
         def differs(start: Column) -> Column:
-            return F.substring(left, start, _SYMBOL.itemsize) != F.substring(right, start, _SYMBOL.itemsize)
+            return F.substring(left, start, width) != F.substring(right, start, width)
 
-        return F.size(F.filter(F.sequence(F.lit(1), F.length(left), F.lit(_SYMBOL.itemsize)), differs))
+        return F.size(F.filter(F.sequence(F.lit(1), F.length(left), F.lit(width)), differs))
 
     def as_matrix(self, signatures: pa.Array) -> np.ndarray:
         return flat_bytes(signatures)[0].view(_SYMBOL).reshape(-1, self.symbols)
@@ -101,8 +106,9 @@ class MinHash:
 
     def _sketch(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
-        # Multiplying by an odd number permutes the 32-bit integers.
-        factors = np.random.default_rng(self.seed).integers(2**32, size=(self.symbols, 1), dtype=np.uint32) | 1
+        rng = np.random.default_rng(self.seed)
+        # Multiplying by an odd number permutes the odd 32-bit integers.
+        factors = rng.integers(2**32, size=(self.symbols, 1), dtype=np.uint32) | 1
         minima = np.full((len(sets), self.symbols), 2**32 - 1, np.uint32)
         for least, shingles in zip(minima, sets):
             for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
@@ -117,7 +123,7 @@ class MinHash:
         return pa.record_batch(fields).to_struct_array()
 
     def _are_similar(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = list(zip(shingle_sets(left, self.shingle_words), shingle_sets(right, self.shingle_words)))
-        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in pairs])
-        union = np.array([len(a) + len(b) for a, b in pairs]) - shared
+        sides = [shingle_sets(texts, self.shingle_words) for texts in (left, right)]
+        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)])
+        union = np.array([len(a) + len(b) for a, b in zip(*sides)]) - shared
         return pa.array(self.reaches_threshold(shared, union) & (shared > 0))

@@ -44,9 +44,12 @@ class Mixture:
             raise ValueError("scale must not be negative, and max_copies must be at least 1")
 
 
-def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cycled_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """A ``weight`` per source: the cycle, repeated over sources by code point, with null last."""
-    sources, _ = numbered(docs.select(source_col).distinct(), F.isnull(source_col), F.col(source_col))
+    source = F.col(source_col)
+    sources, _ = numbered(docs.select(source).distinct(), source.isNull(), source)
     weight = F.lit([float(each) for each in cycle])[(F.col("number") % len(cycle)).cast("int")]
     return sources.select("row.*", weight.alias("weight"))
 
@@ -77,13 +80,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
 
 
 def _sized(docs: DataFrame, row: Column, mixture: Mixture) -> DataFrame:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), mixture.id_col, mixture.text_col), 12)
+    lot = F.xxhash64(F.lit(mixture.seed), mixture.id_col, mixture.text_col)
     words = F.coalesce(F.regexp_count(mixture.text_col, F.lit(WORD)), F.lit(0))
     return docs.select(
         row.alias("row"),
         _source(mixture),
         words.cast("bigint").alias("size"),
-        ((bits + 0.5) / 2.0**52).alias("draw"),
+        ((F.shiftrightunsigned(lot, 12) + 0.5) / 2.0**52).alias("draw"),
     )
 
 
@@ -101,9 +104,10 @@ def _fit(sized: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
         _exact_sum(F.col("words").cast("double") * F.col("size")).alias("curvature"),
     )
     given = weights.groupBy(_source(mixture)).agg(F.max("weight").cast("double").alias("weight"))
-    weighted = totals.join(given, "source", "left")
-    weighted = materialise(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
-    tilts = _solve_tilts(histogram, _with_targets(weighted, mixture), mixture.max_copies)
+    weight = F.greatest("weight", F.lit(0.0))
+    weighted = totals.join(given, "source", "left").withColumn("weight", weight)
+    targets = _with_targets(materialise(weighted, "sources"), mixture)
+    tilts = _solve_tilts(histogram, targets, mixture.max_copies)
     return materialise(tilts.join(_cutoffs(sized, tilts, mixture), "source", "left"), "mixture")
 
 
@@ -125,7 +129,8 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         ).first()
         raised = (mixture.scale * total - supplied) / free_weight if free_weight else level
         if raised <= level:
-            return sources.withColumn("target", F.least(F.col("weight") * level, supply.cast("double")))
+            target = F.least(F.col("weight") * level, supply.cast("double"))
+            return sources.withColumn("target", target)
         level = raised
 
 
@@ -161,10 +166,16 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
     low = F.when(gap < 0, tilt).otherwise(F.col("low"))
     high = F.when(gap > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(gap, F.col("curvature"))
-    stepped = F.when(solved, tilt).when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
+    stepped = (
+        F.when(solved, tilt)
+        .when((low < newton) & (newton < high), newton)
+        .otherwise((low + high) / 2)
+    )
     for _ in range(_SAFETY_STEPS):
         cells = lookup(histogram, state, "source", spread="size").groupBy(*state.columns)
-        sums = cells.agg((_exact_sum(taken) - target).alias("gap"), _exact_sum(slope).alias("curvature"))
+        sums = cells.agg(
+            (_exact_sum(taken) - target).alias("gap"), _exact_sum(slope).alias("curvature")
+        )
         sums = materialise(sums, "tilts")
         if sums.where(~solved).isEmpty():
             return sums.select(*fixed, "tilt")
@@ -178,10 +189,13 @@ def _with_rates(sized: DataFrame, sources: DataFrame, mixture: Mixture) -> DataF
     Turns are the ranks of Pareto sampling (Rosén, 1997): served in that order, a document is
     rounded up with a chance close to the fraction in its rate.
     """
-    rated = lookup(sized, sources, "source", spread="draw").withColumn("rate", _rate(mixture.max_copies))
     fraction, draw = F.col("rate") % 1, F.col("draw")
     against = draw * (1 - fraction)
-    return rated.withColumn("turn", F.when(fraction > 0, against / (against + fraction * (1 - draw))))
+    return (
+        lookup(sized, sources, "source", spread="draw")
+        .withColumn("rate", _rate(mixture.max_copies))
+        .withColumn("turn", F.when(fraction > 0, against / (against + fraction * (1 - draw))))
+    )
 
 
 def _cutoffs(sized: DataFrame, tilts: DataFrame, mixture: Mixture) -> DataFrame:
@@ -189,8 +203,8 @@ def _cutoffs(sized: DataFrame, tilts: DataFrame, mixture: Mixture) -> DataFrame:
 
     Turns are first summed in bands. Only the band in which a source reaches its target is sorted.
     """
-    band = F.floor(F.col("turn") * shuffle_partitions(sized))
-    rated = _with_rates(sized, tilts, mixture).withColumn("cell", F.struct("source", band.alias("band")))
+    band = F.floor(F.col("turn") * shuffle_partitions(sized)).alias("band")
+    rated = _with_rates(sized, tilts, mixture).withColumn("cell", F.struct("source", band))
     bands = rated.groupBy("cell", "target").agg(
         F.sum(F.floor("rate") * F.col("size")).alias("certain"),
         F.sum(F.when(F.isnotnull("turn"), F.col("size"))).alias("words"),
@@ -207,11 +221,17 @@ def _cutoffs(sized: DataFrame, tilts: DataFrame, mixture: Mixture) -> DataFrame:
     final = owing.groupBy("cell.source").agg(F.max(F.struct(*owing.columns)).alias("final"))
     final = materialise(final.select("final.*"), "final-bands")
 
-    turns = lookup(rated, final, "cell", spread="draw").groupBy("source", "owed", "earlier_turn", "turn")
-    turns = turns.agg(F.sum("size").alias("words"))
-    middle = F.sum("words").over(Window.partitionBy("source").orderBy("turn")) - F.col("words") / 2
-    reached = F.when(middle <= F.col("owed"), F.col("turn")).otherwise(F.col("earlier_turn"))
-    return turns.withColumn("reached", reached).groupBy("source").agg(F.max("reached").alias("cutoff"))
+    running = F.sum("words").over(Window.partitionBy("source").orderBy("turn"))
+    brings_nearer = running - F.col("words") / 2 <= F.col("owed")
+    reached = F.when(brings_nearer, F.col("turn")).otherwise(F.col("earlier_turn"))
+    return (
+        lookup(rated, final, "cell", spread="draw")
+        .groupBy("source", "owed", "earlier_turn", "turn")
+        .agg(F.sum("size").alias("words"))
+        .withColumn("reached", reached)
+        .groupBy("source")
+        .agg(F.max("reached").alias("cutoff"))
+    )
 
 
 def _with_copies(sized: DataFrame, sources: DataFrame, mixture: Mixture) -> DataFrame:

@@ -5,26 +5,26 @@ found dissimilar on their full shingle sets. Pairs that are already connected ar
 a group of near copies costs about one comparison per member:
 
 1. Texts with equal shingle sets become one node.
-2. Each node is tried against the nearest of the first nodes of its buckets.
+2. Each node is tried against the nearest of its buckets' pivots.
 3. Buckets that still span several components are searched in tiles. Each node tries its nearest
    partners first, and more of them on every pass, until none is left untried.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.components import connected_components, new_node, with_roots
+from footfall.llm.components import connected_components, new_node, with_least, with_roots
 from footfall.llm.minhash import MinHash
 from footfall.llm.tables import SAMPLE_SHARE, crowded_values, document_key, keep_documents, lookup
 from footfall.llm.tiles import Pairs, compare_in_buckets
 from footfall.sources.scratch import materialise
 
 # Partners per node in the first search of tiles, and the factor for each further search.
-FIRST_PARTNERS = 16
+FIRST_PARTNERS = 32
 _MORE_PARTNERS = 32
 
 
@@ -40,7 +40,10 @@ def find_near_copies(
     columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, id_col, text_col, minhash).select(
-        F.col("document.id").alias(id_col), "n_shingles", F.col("keeper.id").alias("component_id"), "kept"
+        F.col("document.id").alias(id_col),
+        "n_shingles",
+        F.col("keeper.id").alias("component_id"),
+        "kept",
     )
 
 
@@ -48,37 +51,40 @@ def drop_near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", minhash: MinHash = MinHash()
 ) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, unchanged. Of a repeated row, one stays."""
-    dropped = _verdicts(docs, id_col, text_col, minhash).where(~F.col("kept"))
-    return keep_documents(docs, dropped, id_col, text_col)
+    return keep_documents(docs, _verdicts(docs, id_col, text_col, minhash), id_col, text_col)
 
 
 def _verdicts(docs: DataFrame, id_col: str, text_col: str, minhash: MinHash) -> DataFrame:
-    texts = docs.select(document_key(id_col, text_col), F.col(text_col).cast("string").alias("text"))
-    sketched = texts.select("document", minhash.sketch(F.col("text")).alias("sketch"))
-    sketches = materialise(sketched.select("document", "sketch.*"), "sketches")
-    first = F.min(F.struct("document", "n_shingles", "signature")).alias("first")
-    sets = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(first)
-    nodes = materialise(sets.select(new_node(), "fingerprint", "first.*"), "shingle-sets")
-
-    components = _components(nodes, minhash, lambda pairs: _similar(pairs, nodes, texts, minhash))
-    rooted = with_roots(nodes.select("node", "fingerprint", "document"), components)
-    keepers = materialise(rooted.groupBy("root").agg(F.min("document").alias("keeper")), "keepers")
-    by_set = lookup(rooted, keepers, "root", spread="node").select("fingerprint", "keeper")
-    judged = lookup(sketches, materialise(by_set, "keepers"), "fingerprint", spread="document", how="left")
+    texts = docs.select(document_key(id_col, text_col), F.col(text_col).alias("text"))
+    sketched = texts.withColumn("sketch", minhash.sketch(F.col("text")))
+    sketches = materialise(sketched.select(new_node(), "document", "sketch.*"), "sketches")
+    first = F.min(F.struct("node", "document", "n_shingles", "signature")).alias("first")
+    sets = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
+    nodes = sets.agg(first, F.min("document").alias("keeper"))
+    nodes = materialise(nodes.select("fingerprint", "keeper", "first.*"), "shingle-sets")
+
+    components = _components(nodes, texts, minhash)
+    keepers = with_least(nodes.select("node", "fingerprint", "keeper"), components, "keeper")
+    keepers = materialise(keepers.drop("node"), "keepers")
+    judged = lookup(sketches, keepers, "fingerprint", spread="node", how="left")
     judged = judged.withColumn("keeper", F.coalesce("keeper", "document"))
     return judged.withColumn("kept", F.col("document") == F.col("keeper"))
 
 
-def _components(nodes: DataFrame, minhash: MinHash, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     members = _shared_buckets(nodes, minhash)
+    involved = nodes.join(members.select("node").distinct(), "node").select("document", "node")
+    texts = lookup(texts, materialise(involved, "involved"), "document")
+    texts = materialise(texts.select("node", "text"), "involved-texts")
+
     tried = materialise(_nearest_pivots(members, nodes, minhash), "candidates")
-    components = connected_components(similar(tried))
+    components = connected_components(_similar(tried, texts, minhash))
     partners = FIRST_PARTNERS
     while True:
-        nearest = _nearest_strangers(with_roots(members, components), nodes, minhash, partners)
-        pairs = nearest.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-        untried = materialise(pairs.distinct().join(tried, ["node", "other"], "left_anti"), "candidates")
-        if not untried.isEmpty() and not (links := similar(untried)).isEmpty():
+        nearest = _nearest_strangers(_undecided(members, components), nodes, minhash, partners)
+        pairs = nearest.select(F.greatest("node", "other"), F.least("node", "other"))
+        untried = materialise(pairs.toDF("node", "other").subtract(tried), "candidates")
+        if not untried.isEmpty() and not (links := _similar(untried, texts, minhash)).isEmpty():
             components = connected_components(components.union(links))
         if nearest.where(F.col("rank") == partners).isEmpty():
             return components
@@ -101,54 +107,69 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     crowded = crowded_values(entries(sample), "bucket", F.min("node").alias("pivot"))
     marked = entries(nodes).join(crowded, "bucket", "left")
     bucket = Window.partitionBy("bucket")
-    ordinary = marked.where(F.isnull("crowd")).select(
-        "bucket", "node", F.min("node").over(bucket).alias("pivot"), F.count("*").over(bucket).alias("size")
+    ordinary = marked.where(F.isnull("crowd")).withColumns(
+        {"pivot": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
     )
-    shared = ordinary.where(F.col("size") > 1).drop("size")
-    return materialise(shared.union(marked.where(F.isnotnull("crowd")).select(*shared.columns)), "buckets")
+    parts = ordinary.where(F.col("size") > 1), marked.where(F.isnotnull("crowd"))
+    members = DataFrame.union(*(part.select("bucket", "node", "pivot") for part in parts))
+    return materialise(members, "buckets")
 
 
 def _nearest_pivots(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Per ``node``, the ``other`` node: the nearest pivot of its buckets within the radius."""
     led = members.where(F.col("node") != F.col("pivot"))
     pairs = materialise(led.select("node", F.col("pivot").alias("other")).distinct(), "pivots")
-    both = _with_both(pairs, nodes, "signature")
-    measured = both.withColumn("distance", minhash.distance(F.col("signature"), F.col("other_signature")))
-    nearest = measured.groupBy("node").agg(F.min(F.struct("distance", "other")).alias("nearest"))
-    return nearest.where(F.col("nearest.distance") <= minhash.radius).select("node", "nearest.other")
+    distance = minhash.distance(F.col("signature"), F.col("other_signature")).alias("distance")
+    return (
+        _with_both(pairs, nodes, "signature")
+        .groupBy("node")
+        .agg(F.min(F.struct(distance, "other")).alias("nearest"))
+        .where(F.col("nearest.distance") <= minhash.radius)
+        .select("node", "nearest.other")
+    )
 
 
-def _nearest_strangers(members: DataFrame, nodes: DataFrame, minhash: MinHash, partners: int) -> DataFrame:
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their ``root``, of the buckets that span several components."""
+    rooted = with_roots(members.drop("pivot"), components)
+    spans = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
+    mixed = materialise(spans.where("mixed").select("bucket"), "mixed-buckets")
+    return materialise(lookup(rooted, mixed, "bucket", spread="node"), "undecided")
+
+
+def _nearest_strangers(
+    members: DataFrame, nodes: DataFrame, minhash: MinHash, partners: int
+) -> DataFrame:
     """Pairs within the radius from different components: per ``node``, the nearest by ``rank``."""
 
     def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
         node, root, size = (batch[name].to_numpy() for name in ("node", "root", "n_shingles"))
         signatures = minhash.as_matrix(batch["signature"])
         for left, right in pairs:
-            smaller, larger = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            possible = (root[left] != root[right]) & minhash.reaches_threshold(smaller, larger)
+            sizes = size[left], size[right]
+            alike_in_size = minhash.reaches_threshold(np.minimum(*sizes), np.maximum(*sizes))
+            possible = alike_in_size & (root[left] != root[right])
             left, right = left[possible], right[possible]
             distance = (signatures[left] != signatures[right]).sum(axis=1, dtype=np.int32)
             close = np.flatnonzero(distance <= minhash.radius)
             close = close[np.lexsort((distance[close], left[close]))]
-            close = close[np.arange(len(close)) - np.searchsorted(left[close], left[close]) < partners]
-            yield pa.record_batch({"node": node[left[close]], "other": node[right[close]], "distance": distance[close]})
+            rank = np.arange(len(close)) - np.searchsorted(left[close], left[close])
+            if len(close := close[rank < partners]):
+                columns = [node[left[close]], node[right[close]], distance[close]]
+                yield pa.record_batch(columns, ["node", "other", "distance"])
 
-    spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
-    mixed = materialise(spans.where("mixed").select("bucket"), "mixed-buckets")
-    undecided = lookup(members.drop("pivot"), mixed, "bucket", spread="node")
-    undecided = materialise(undecided, "undecided").join(nodes.select("node", "n_shingles", "signature"), "node")
-    close = compare_in_buckets(undecided, compare, "node bigint, other bigint, distance int", group="root")
+    signed = members.join(nodes.select("node", "n_shingles", "signature"), "node")
+    close = compare_in_buckets(signed, compare, "node bigint, other bigint, distance int", "root")
     rank = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
-    return materialise(close.distinct().withColumn("rank", rank).where(F.col("rank") <= partners), "nearest")
+    ranked = close.distinct().withColumn("rank", rank)
+    return materialise(ranked.where(F.col("rank") <= partners), "nearest")
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold. Only their texts are fetched."""
+def _similar(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs whose full shingle sets reach the threshold."""
     ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    wanted = materialise(nodes.join(ends, "node").select("document", "node"), "wanted")
-    fetched = lookup(texts, wanted, "document", spread="document").select("node", "text")
-    both = _with_both(pairs, materialise(fetched.distinct(), "texts"), "text")
+    needed = lookup(texts, materialise(ends, "ends"), "node").distinct()
+    both = _with_both(pairs, materialise(needed, "texts"), "text")
     confirmed = both.where(minhash.are_similar(F.col("text"), F.col("other_text")))
     return materialise(confirmed.select("node", "other"), "links")
 
@@ -156,4 +177,5 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, minhash: MinH
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of a table of nodes for ``node``, and as ``other_<column>`` for ``other``."""
     others = table.select(F.col("node").alias("other"), F.col(column).alias(f"other_{column}"))
-    return lookup(pairs, others, "other", spread="node").join(table.select("node", column), "node")
+    with_other = lookup(pairs, others, "other", spread="node")
+    return lookup(with_other, table.select("node", column), "node")

@@ -23,7 +23,7 @@ _TRIAL_PAIRS = 8000
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Codes of ``tables`` substrings of ``width`` bits. Near vectors differ in at most ``radius``."""
+    """Codes of ``tables`` substrings of ``width`` bits, in which near is within ``radius``."""
 
     centre: np.ndarray
     planes: np.ndarray
@@ -65,7 +65,9 @@ def learn_rotation(projected: np.ndarray, rng: np.random.Generator) -> np.ndarra
     return rotation
 
 
-def fit_quantiser(sample: np.ndarray, rows: int, threshold: float, recall: float, seed: int) -> Quantiser:
+def fit_quantiser(
+    sample: np.ndarray, rows: int, threshold: float, recall: float, seed: int
+) -> Quantiser:
     """Codes for an index of ``rows`` vectors that finds this share of pairs at the threshold.
 
     The share is measured on pairs made from the sample at exactly that cosine, and tables are added
@@ -102,8 +104,10 @@ def _rotations(centred: np.ndarray, rng: np.random.Generator) -> Iterator[np.nda
         yield axes @ learn_rotation(projected, rng)
 
 
-def _trial_pairs(sample: np.ndarray, cosine: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, each with a copy turned towards another one, or at random if they are alike."""
+def _trial_pairs(
+    sample: np.ndarray, cosine: float, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sample vectors, each with a copy turned towards another, or at random if they are alike."""
     first, towards = rng.choice(sample, (2, _TRIAL_PAIRS))
     towards = towards + 0.1 * unit(rng.normal(size=first.shape))
     sideways = unit(towards - first * (first * towards).sum(axis=1, keepdims=True))

@@ -1,16 +1,24 @@
 """Each corpus operator with its standing settings, over a whole table at a location."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import corpus, secret_scan
+from footfall.llm import corpus
 from footfall.llm.corpus import read_table
 from footfall.llm.embedding_dedup import find_near_vectors
 from footfall.llm.exact_dedup import find_exact_copies
-from footfall.llm.language import identify_languages, train_language_model
+from footfall.llm.language import identify_languages
+from footfall.llm.language_model import train_language_model
 from footfall.llm.mixing import cycled_weights, plan_copies
 from footfall.llm.near_dedup import find_near_copies
 from footfall.llm.quality import score_quality, train_quality_model
+from footfall.llm.secret_scan import (
+    NOVEL,
+    PATTERNS,
+    find_secrets,
+    format_spans,
+    identifier_dictionary,
+)
 from footfall.llm.sentence_pieces import encode_pieces, load_vocabulary
 from footfall.llm.sharding import assign_shards
 from footfall.llm.url_filter import compile_rules, judge_urls
@@ -36,7 +44,8 @@ def page_languages(spark: SparkSession, location: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, location: str) -> DataFrame:
     """Each document's sampled SentencePiece encodings, and whether all decode to its text."""
     encoded = encode_pieces(read_table(spark, location, "documents"), load_vocabulary(spark))
-    return encoded.select("doc_id", "encodings", F.array_min("encodings.lossless").alias("round_trip"))
+    round_trip = F.array_min("encodings.lossless").alias("round_trip")
+    return encoded.select("doc_id", "encodings", round_trip)
 
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
@@ -54,8 +63,9 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = compile_rules(literal_table(spark, corpus.URL_RULES, "action string, host string, path string"))
-    return judge_urls(read_table(spark, location, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+    rules = literal_table(spark, corpus.URL_RULES, "action string, host string, path string")
+    judged = judge_urls(read_table(spark, location, "pages"), compile_rules(rules))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
@@ -74,20 +84,21 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, location: str) -> DataFrame:
-    """Where each document holds secrets, with counts by kind and a digest of the pattern matches."""
-    docs = read_table(spark, location, "documents")
-    scanned = secret_scan.find_secrets(docs, secret_scan.identifier_dictionary(docs))
+    """Where each document holds secrets, with counts by kind and a digest of pattern matches."""
 
-    def of_kinds(*kinds: str):
+    def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    counts = {kind: F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KINDS}
-    return scanned.select(
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_table(spark, location, "documents")
+    return find_secrets(docs, identifier_dictionary(docs)).select(
         "doc_id",
-        *(counts[kind] for kind in secret_scan.PATTERNS),
-        F.sha2(secret_scan.format_spans(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
-        secret_scan.format_spans(F.col("secrets")).alias("spans"),
-        counts[secret_scan.NOVEL],
+        *map(count, PATTERNS),
+        F.sha2(format_spans(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        format_spans(F.col("secrets")).alias("spans"),
+        count(NOVEL),
     )
 
 

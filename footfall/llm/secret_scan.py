@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns, and strings that a primed compressor cannot predict.
 
-A long token soon after a word such as "key" or "bearer" is a candidate. Zstandard, primed with a
-dictionary of the corpus's identifiers, compresses the text around it with and without it. A name
-made of known words, or one that echoes its surroundings, adds few bytes. A secret adds about as
-many as the same characters would in scrambled order.
+A long token soon after a word such as "key" or "bearer" is a candidate. Zstandard is primed with a
+dictionary of the corpus's identifiers and the text around the token, and the bytes that the token
+adds to its output are counted. A name made of known words, or one that echoes its surroundings,
+adds few. A secret adds about as many as the same characters do in scrambled order.
 """
 
 import re
@@ -15,6 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.llm.batches import map_texts
 from footfall.llm.features import decoded
@@ -22,15 +23,33 @@ from footfall.llm.features import decoded
 # Per kind, in the order that breaks ties: a pattern whose last group is the secret, and the least
 # length of that group.
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
+        r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 NOVEL = "novel"
-KINDS = (*PATTERNS, NOVEL)
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_SENSITIVE = r"(?ai)key|secret|token|pass(?:w|phrase)|pwd|auth(?!ors?\b)|bearer|credential|signature|session|cookie|://[^\s/:@]+:\Z"
+
+# What makes a context sensitive: one of these words, or the user name in a URL.
+_SENSITIVE = (
+    r"(?ai)key|secret|token|pass(?:w|phrase)|pwd|auth(?!ors?\b)|bearer|credential|signature"
+    r"|session|cookie|://[^\s/:@]+:\Z"
+)
+
+_PADDING = bytes(64)
+_SHORT_MATCHES = {
+    "strategy": zstandard.STRATEGY_LAZY2,
+    "min_match": 4,
+    "search_log": 6,
+    "hash_log": 16,
+    "chain_log": 16,
+    "window_log": 17,
+}
 
 # Words common in source code, which a corpus of prose would not supply.
 _CODE_WORDS = """
@@ -57,10 +76,10 @@ class Novelty:
     reach: int = 40
     context: int = 300
     least_bytes: int = 12
-    least_share: float = 0.87
+    least_share: float = 0.88
 
 
-def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = 20_000) -> bytes:
+def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = 4_096) -> bytes:
     """Common words of source code, and the ``size`` parts of names that most documents use.
 
     All whole texts are counted. Only runs of letters that several documents share qualify.
@@ -73,7 +92,9 @@ def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = 2
     return "_".join([*(row.part for row in reversed(top)), *spellings, ""]).encode()
 
 
-def find_secrets(docs: DataFrame, dictionary: bytes, text_col: str = "text", novelty: Novelty = Novelty()) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, dictionary: bytes, text_col: str = "text", novelty: Novelty = Novelty()
+) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start`` and ``end``, ordered by start and then kind.
 
     Places count code points from 0, and the end is exclusive. Spans of different patterns may
@@ -85,22 +106,24 @@ def find_secrets(docs: DataFrame, dictionary: bytes, text_col: str = "text", nov
         scanner = _Scanner(dictionary, novelty)
         return pa.array([scanner.spans(text) for text in decoded(texts)], _SPANS)
 
-    return docs.withColumn("secrets", map_texts(scan, "array<struct<kind:string,start:bigint,end:bigint>>", F.col(text_col)))
+    return docs.withColumn("secrets", map_texts(scan, from_arrow_type(_SPANS), F.col(text_col)))
 
 
 def format_spans(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(spelt, ",")
 
 
 class _Scanner:
     def __init__(self, dictionary: bytes, novelty: Novelty) -> None:
+        self._dictionary = dictionary
         self._novelty = novelty
-        self._patterns = [(kind, re.compile(pattern), least) for kind, (pattern, least) in PATTERNS.items()]
+        self._patterns = [
+            (kind, re.compile(pattern), least) for kind, (pattern, least) in PATTERNS.items()
+        ]
         self._candidate = re.compile(rf"(?<![\w+/-])[\w+/-]{{{novelty.least_length},}}=*", re.ASCII)
         self._sensitive = re.compile(_SENSITIVE)
-        primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         found = [
@@ -121,13 +144,26 @@ class _Scanner:
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         for token in self._candidate.finditer(text):
-            if self._sensitive.search(text, max(0, token.start() - self._novelty.reach), token.start()):
-                yield token.span()
+            start, end = token.span()
+            if self._sensitive.search(text, max(0, start - self._novelty.reach), start):
+                yield start, end
 
     def _is_novel(self, text: str, start: int, end: int) -> bool:
         token, width = text[start:end], self._novelty.context
         # A secret that is pasted twice must not explain itself.
         around = (text[end : end + width] + text[max(0, start - width) : start]).replace(token, "")
         scrambled = "".join(Random(0).sample(token, len(token)))
-        without, real, control = (len(self._compressor.compress((around + added).encode())) for added in ("", token, scrambled))
-        return real - without >= max(self._novelty.least_bytes, self._novelty.least_share * (control - without))
+        cost, scrambled_cost = _marginal_bytes(self._dictionary + around.encode(), token, scrambled)
+        return cost >= max(self._novelty.least_bytes, self._novelty.least_share * scrambled_cost)
+
+
+def _marginal_bytes(primer: bytes, *tokens: str) -> list[int]:
+    """What each token adds to a frame. A run of padding pays for the headers of a block first."""
+    compressor = zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT),
+        compression_params=zstandard.ZstdCompressionParameters(**_SHORT_MATCHES),
+    )
+    empty, *sizes = (
+        len(compressor.compress(_PADDING + token.encode() + _PADDING)) for token in ("-", *tokens)
+    )
+    return [size - empty + 1 for size in sizes]

@@ -65,7 +65,7 @@ class Feistel:
 
 
 def assign_shards(rows: DataFrame, shards: int, seed: int = 0, id_col: str = "doc_id") -> DataFrame:
-    """Add ``shard`` and ``slot``. Shards differ by at most one row, and slots run from 0 without gaps.
+    """Add ``shard`` and a gapless ``slot`` from 0. Shards differ by at most one row.
 
     Rows are numbered by id, with null first and ties ordered by a hash of all columns, so the
     result doesn't depend on how the input is laid out. Every row gets a place of its own, be it

@@ -23,14 +23,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread: str | None = None, how: str = "inner"
+) -> DataFrame:
     """Join rows to a written table that has one row per key.
 
-    A table whose files are small is broadcast. Otherwise every key's rows are salted by a hash of
-    their column ``spread``, and its table row is copied to just the salts that ask for it.
+    A table whose files are small is broadcast. Otherwise, if many rows may share a key, they are
+    salted by a hash of their column ``spread``, and a table row goes to the salts that ask for it.
     """
     if estimated_size(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
+    if spread is None:
+        return rows.join(table, key, how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
     answers = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(answers, [key, "salt"], how).drop("salt")
@@ -81,8 +85,16 @@ def document_key(id_col: str, text_col: str) -> Column:
     ).alias("document")
 
 
-def keep_documents(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row, with all its columns, of each document whose key isn't among ``dropped``."""
+def keep_documents(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row, with all its columns, of each document that stays.
+
+    ``verdicts`` has the ``document`` key of every row, and whether it is ``kept``.
+    """
+    repeated, dropped = F.col("count") > 1, ~F.col("kept")
+    counted = verdicts.groupBy("document", "kept").count()
+    exceptions = materialise(counted.where(repeated | dropped), "exceptions")
     keyed = docs.select(document_key(id_col, text_col), F.struct("*").alias("row"))
-    once = keyed.dropDuplicates(["document"])
-    return once.join(dropped.select("document").distinct(), "document", "left_anti").select("row.*")
+    if not exceptions.where(repeated).isEmpty():
+        keyed = keyed.dropDuplicates(["document"])
+    judged = lookup(keyed, exceptions, "document", how="left")
+    return judged.where(F.coalesce("kept", F.lit(True))).select("row.*")

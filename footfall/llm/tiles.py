@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.llm.batches import ranges, slices
 from footfall.llm.tables import lookup
@@ -24,7 +25,9 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 Compare = Callable[[pa.RecordBatch, Pairs], Iterator[pa.RecordBatch]]
 
 
-def compare_in_buckets(members: DataFrame, compare: Compare, schema: str, group: str | None = None) -> DataFrame:
+def compare_in_buckets(
+    members: DataFrame, compare: Compare, schema: StructType | str, group: str | None = None
+) -> DataFrame:
     """Offer ``compare`` each two members (rows with ``bucket`` and ``node``) of a bucket once.
 
     It gets a batch of rows, and chunks of left and right row indexes. If members with the same
@@ -50,11 +53,13 @@ def _tiled(members: DataFrame, group: str | None) -> DataFrame:
         )
         in_largest = F.col(group) == F.col("largest")
     else:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("loose"), F.lit(0).alias("settled"))
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("loose"))
+        sizes = sizes.withColumn("settled", F.lit(0))
         in_largest = F.lit(False)
     blocks = {name: F.ceil(F.col(name) / BLOCK_ROWS).cast("int") for name in ("loose", "settled")}
     large = sizes.where(F.col("loose") + F.col("settled") > BLOCK_ROWS).withColumns(blocks)
-    placed = lookup(members, materialise(large, "large-buckets"), "bucket", spread="node", how="left")
+    large = materialise(large, "large-buckets")
+    placed = lookup(members, large, "bucket", spread="node", how="left")
 
     loose, settled = F.coalesce("loose", F.lit(1)), F.coalesce("settled", F.lit(0))
     lot = F.hash("node", "bucket")

@@ -7,7 +7,6 @@ pages are never shuffled and the cost per URL hardly depends on the number of ru
 import string
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,20 +43,27 @@ def compile_rules(rules: DataFrame) -> UrlRules:
     A null or empty path fits every path; any other must start with ``/``. Of rules that differ
     only in their action, ``block`` holds. Rules without a host are ignored.
     """
-    path = F.coalesce("path", F.lit(""))
-    given = rules.where(F.length("host") > 0).select(_lower_ascii(F.col("host")).alias("host"), path.alias("path"), "action")
-    sound = F.col("action").isin(ALLOW, BLOCK) & ~F.col("host").contains("/") & F.col("path").rlike(r"^(/|\z)")
+    host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
+    given = rules.select(host.alias("host"), path.alias("path"), "action").where("host != ''")
+    sound = (
+        F.col("action").isin(ALLOW, BLOCK)
+        & ~F.col("host").contains("/")
+        & F.col("path").rlike(r"^(/|\z)")
+    )
     if broken := given.where(~F.coalesce(sound, F.lit(False))).first():
         raise ValueError(f"Not a URL rule: {broken.asDict()}")
 
     blocks = F.max((F.col("action") == BLOCK).cast("int"))
     distinct = materialise(given.groupBy("host", "path").agg(blocks.alias("value")), "url-rules")
-    label_counts, path_lengths = distinct.agg(F.collect_set(_labels(F.col("host"))), F.collect_set(F.length("path"))).first()
+    sizes = F.collect_set(_labels(F.col("host"))), F.collect_set(F.length("path"))
+    label_counts, path_lengths = distinct.agg(*sizes).first()
     index = build_index(distinct.select(F.concat("host", "path").alias("key"), "value"))
     return UrlRules(index, tuple(sorted(label_counts)), tuple(sorted(path_lengths)))
 
 
-def judge_urls(pages: DataFrame, rules: UrlRules, url_col: str = "url", default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: UrlRules, url_col: str = "url", default: str = ALLOW
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict``. Every row stays, repeated ones too.
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest
@@ -70,19 +76,25 @@ def judge_urls(pages: DataFrame, rules: UrlRules, url_col: str = "url", default:
     @F.arrow_udf("array<bigint>")
     def probe(digests: pa.Array, keys: pa.Array) -> pa.Array:
         values = index.probe(digests.flatten().to_numpy(), keys.flatten())
-        return pa.ListArray.from_arrays(offsets_of(keys.value_lengths().to_numpy()).astype(np.int32), values)
+        return pa.ListArray.from_arrays(offsets_of(keys.value_lengths().to_numpy()), values)
 
     url = F.col(url_col).cast("string")
-    parsed = pages.select(F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path"))
+    parsed = pages.select(
+        F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path")
+    )
     asking = parsed.withColumn("keys", _possible_rules(F.col("host"), F.col("path"), rules))
     answered = asking.withColumn("blocks", probe(F.transform("keys", digest), "keys"))
 
     def ranked(key: Column, blocks: Column) -> Column:
         length, host_length = F.length(key), F.length(F.substring_index(key, "/", 1))
-        return F.when(blocks >= 0, F.struct(length, host_length, key.alias("rule"), blocks.alias("blocks")))
+        return F.when(
+            blocks >= 0, F.struct(length, host_length, key.alias("rule"), blocks.alias("blocks"))
+        )
 
     judged = answered.withColumn("best", F.array_max(F.zip_with("keys", "blocks", ranked)))
-    verdict = F.coalesce(F.lit([ALLOW, BLOCK])[F.col("best.blocks")], F.lit(default))
+    verdict = (
+        F.when(F.isnull("best"), default).when(F.col("best.blocks") > 0, BLOCK).otherwise(ALLOW)
+    )
     row = (
         F.col("row")
         .withField("host", F.col("host"))
@@ -103,11 +115,13 @@ def _labels(host: Column) -> Column:
 
 def _possible_rules(host: Column, path: Column, rules: UrlRules) -> Column:
     """Every host suffix joined with every path prefix, of the sizes that some rule has."""
-    labels = F.filter(F.lit(list(rules.label_counts)).cast("array<int>"), lambda count: count <= _labels(host))
-    lengths = F.filter(F.lit(list(rules.path_lengths)).cast("array<int>"), lambda length: length <= F.length(path))
 
-    def with_prefixes(count: Column) -> Column:
-        suffix = F.call_function("substring_index", host, F.lit("."), -count)
+    def up_to(sizes: tuple[int, ...], most: Column) -> Column:
+        return F.filter(F.lit(list(sizes)).cast("array<int>"), lambda size: size <= most)
+
+    def with_prefixes(labels: Column) -> Column:
+        suffix = F.call_function("substring_index", host, F.lit("."), -labels)
+        lengths = up_to(rules.path_lengths, F.length(path))
         return F.transform(lengths, lambda length: F.concat(suffix, F.left(path, length)))
 
-    return F.flatten(F.transform(labels, with_prefixes))
+    return F.flatten(F.transform(up_to(rules.label_counts, _labels(host)), with_prefixes))
