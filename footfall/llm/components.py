@@ -70,10 +70,10 @@ def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
 def with_least(nodes: DataFrame, components: DataFrame, column: str) -> DataFrame:
     """Replace a column of each ``node`` by its least value in the node's component."""
     rooted = with_roots(nodes, components)
-    groups = rooted.groupBy("root").agg(F.min(column).alias("least"), F.count("*").alias("size"))
+    groups = rooted.groupBy("root").agg(F.min(column).alias("minimum"), F.count("*").alias("size"))
     groups = materialise(groups.where(F.col("size") > 1), "components")
     named = lookup(rooted, groups, "root", spread="node", how="left")
-    return named.withColumn(column, F.coalesce("least", column)).select(nodes.columns)
+    return named.withColumn(column, F.coalesce("minimum", column)).select(nodes.columns)
 
 
 def _merge_in_batches(forest: DataFrame) -> DataFrame:

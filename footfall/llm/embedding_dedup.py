@@ -35,7 +35,7 @@ class CosineSearch:
 
     threshold: float = 0.95
     recall: float = 0.999
-    sample_rows: int = 5_000
+    sample_rows: int = 8_000
     seed: int = 0
 
     def __post_init__(self) -> None:

@@ -70,15 +70,17 @@ def fit_quantiser(
 ) -> Quantiser:
     """Codes for an index of ``rows`` vectors that finds this share of pairs at the threshold.
 
-    The share is measured on pairs made from the sample at exactly that cosine, and tables are added
-    until it is reached. If that takes too many, substrings are shortened, which costs time but not
-    recall; with no bits left, every two vectors are compared.
+    Half the sample trains the rotations. The share is measured on pairs made from the other half at
+    exactly that cosine, and tables are added until it is reached. If that takes too many,
+    substrings are shortened, which costs time but not recall; with no bits left, every two vectors
+    are compared.
     """
     rng = np.random.default_rng(seed)
     sample = unit(sample)
     centre = sample.sum(axis=0) / (len(sample) + sample.shape[1])
-    first, second = (side - centre for side in _trial_pairs(sample, threshold, rng))
-    rotations = _rotations(sample - centre, rng)
+    learning, held_out = np.split(sample, [len(sample) // 2])
+    first, second = (side - centre for side in _trial_pairs(held_out, threshold, rng))
+    rotations = _rotations(learning - centre, rng)
     planes, flips = np.empty((sample.shape[1], 0)), np.empty((_TRIAL_PAIRS, 0), bool)
     wanted = np.clip(round(math.log2(rows / _BUCKET_ROWS)), _WIDTHS[0], _WIDTHS[-1])
     for width in range(wanted, 0, -1):
