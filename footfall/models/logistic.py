@@ -1,7 +1,7 @@
 """Logistic regression. Identical training rows are counted first and fitted as one weighted row."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from footfall.functions.base import indicator
 from footfall.sources.scratch import cached, literal_table
 
-_HASHED_FEATURES = 2**14
+_HASHED_FEATURES = 2**15
 _CELLS_PER_TASK = 100_000
 _LEAST_CHANCE = 1e-9
 
-# Later passes only refine the weights of rare values, which doesn't improve held-out accuracy.
-_MAX_PASSES = 35
+# A fit ends when its loss settles to this tolerance. Reaching the safety limit is an error.
+TOLERANCE = 1e-7
+SAFETY_PASSES = 5_000
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,11 @@ class Classifier:
                     weightCol="count",
                     regParam=1 / (rows * effect_size**2),
                     standardization=False,
-                    maxIter=_MAX_PASSES,
+                    tol=TOLERANCE,
+                    maxIter=SAFETY_PASSES,
                 ).fit(features.vectorise(laid_out))
+                if self._model.summary.totalIterations >= SAFETY_PASSES:
+                    raise ArithmeticError(f"The model did not converge in {SAFETY_PASSES} passes")
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the chance, strictly between 0 and 1, as the column ``name``."""
@@ -84,15 +88,6 @@ class Classifier:
         return scored.select(*rows.columns, bounded.alias(name))
 
 
-def score_kinds(
-    rows: DataFrame, columns: Sequence[str], score: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add the columns that ``score`` adds, running it only once per distinct kind of row."""
-    kind = F.struct(*columns)
-    scores = score(rows.select(*columns).distinct()).withColumn("kind", kind).drop(*columns)
-    return rows.withColumn("kind", kind).join(scores, "kind").drop("kind")
-
-
 def odds_ratios(
     rows: DataFrame, outcome: Column, terms: Mapping[str, Column], penalty: float = 1.0
 ) -> DataFrame:

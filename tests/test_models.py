@@ -16,7 +16,7 @@ from footfall.plans import experiments, predictions, shop
 from footfall.sources.scratch import literal_table
 from footfall.sources.tables import ORDERS, SESSIONS, VIEWS
 from tests import awkward_shop
-from tests.support import assert_same_rows, at, frame, query, rows_of, write_data_set
+from tests.support import assert_same_rows, at, frame, physical_plan, query, rows_of, write_data_set
 
 ORDER_OUTCOMES = """
     SELECT website_session_id, (bought > 0)::INT, created_at < TIMESTAMP '2013-10-01',
@@ -95,6 +95,25 @@ def test_nothing_is_learned_without_both_outcomes(spark, empty_data, tmp_path, r
     assert report(spark, empty_data).isEmpty()
 
 
+def test_a_classifier_reaches_its_optimum_or_raises_and_scores_in_place(spark, monkeypatch):
+    tag = F.floor(F.log2(F.col("id") + 1))
+    hit = (F.pmod(F.hash("id"), F.lit(20)) <= tag).cast("int")
+    rows = spark.range(50_000).select(tag.alias("tag"), hit.alias("hit"))
+
+    def scored():
+        return logistic.Classifier(rows, "hit", logistic.Features(["tag"]), 1.0).score(rows, "p")
+
+    result = scored()
+    assert "Exchange" not in physical_plan(result)
+    # At the optimum a tag's coefficient equals its residual, which leaves just the intercept.
+    intercept = F.first(F.log(F.col("p") / (1 - F.col("p")))) - F.sum(F.col("hit") - F.col("p"))
+    assert np.ptp([row[1] for row in result.groupBy("tag").agg(intercept).collect()]) < 0.02
+
+    monkeypatch.setattr(logistic, "SAFETY_PASSES", 5)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        scored()
+
+
 @pytest.mark.parametrize("data", ["shop_data", "awkward_data"])
 def test_bounce_odds_minimise_the_penalised_loss(spark, request, data):
     data = request.getfixturevalue(data)
