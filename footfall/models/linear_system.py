@@ -1,90 +1,189 @@
-"""Sparse equations: ``total * value(node) = constant + sum of weight * value(neighbour)``.
+"""Sparse equations: ``value(node) = constant + sum of weight * value(neighbour)``.
 
-The nodes are shared out among blocks of bounded size. In each pass, a join brings every node what
-its neighbours in other blocks contribute, and tasks then solve their blocks exactly. Busy nodes
-share a block: a walk can only circle for long among busy pages, so few passes are needed.
+In each pass, a join and a sum bring every node what its neighbours contribute. Three things keep
+the passes few, whatever the size of the system:
+
+* A walk can circle for long only among busy nodes. There are at most about a thousand of them, so
+  the terms among them are solved exactly, as a matrix.
+* Long trails through quiet nodes, such as a crawler's, are first shortened by substitution.
+* Each pass starts from the best mix of the latest results (Anderson acceleration).
 """
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from collections import deque
+from collections.abc import Collection, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.models import block_solver
+from footfall.operators.lookup import shuffle_partitions
 from footfall.sources.files import write_table
-from footfall.sources.scratch import materialise, new_folder
+from footfall.sources.scratch import cached, literal_table, materialise, new_folder
 
-TOLERANCE = 1e-9
-MAX_PASSES = 1_000
+TOLERANCE = 1e-12
+SAFETY_PASSES = 1_000
 
-_NODE = ["system", "node"]
+_HISTORY = 6
+_MAX_SUBSTITUTED_TERMS = 8
 
-# The task's code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(block_solver)
+# Busy nodes have a numbered slot. A constant is a term whose neighbour, in one more slot, is 1.
+_TERM = ["node", "slot", "neighbour", "neighbour_slot"]
 
 
 def solve(
-    unknowns: DataFrame, terms: DataFrame, blocks: int, tolerance: float = TOLERANCE
+    unknowns: DataFrame, terms: DataFrame, zeroed: Sequence[Collection[str]] = ((),)
 ) -> DataFrame:
-    """Each unknown's system, node and total, with its ``value``. Systems are independent.
+    """The ``value`` of each ``node`` in each ``system``.
 
-    ``unknowns`` has system, node, total, constant and a boolean ``busy``, true for at most about a
-    thousand nodes of a system. ``terms`` has system, node, neighbour and weight. No number may be
-    negative, and the weights must describe a walk that ends. Each system is split into so many
-    ``blocks``, which should be enough for each to fit a task.
+    ``unknowns`` has node, constant and a boolean ``busy``, true for at most about a thousand nodes.
+    ``terms`` has node, neighbour and weight. No number may be negative, and the weights must
+    describe a walk that ends. System n holds the busy nodes ``zeroed[n]`` at zero.
     """
-    if blocks <= 1:
-        whole = [rows.withColumn("block", F.lit(0)) for rows in (unknowns, terms)]
-        return materialise(_solve_blocks(*whole), "solution")
-
-    block = F.when(F.col("busy"), -1).otherwise(F.pmod(F.xxhash64("node"), F.lit(blocks)))
-    unknowns = materialise(unknowns.withColumn("block", block), "unknowns")
-    homes = unknowns.select(*_NODE, "block")
-    neighbour_homes = homes.toDF("system", "neighbour", "neighbour_block")
-    terms = terms.join(homes, _NODE).join(neighbour_homes, ["system", "neighbour"])
-    return _iterate(unknowns, materialise(terms, "terms"), tolerance)
-
-
-def _solve_blocks(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
-    def by_block(rows: DataFrame, *values: str) -> GroupedData:
-        # The aliases keep the two sides' columns apart, although they stem from the same table.
-        columns = [F.col(name).alias(name) for name in (*_NODE, "block", *values)]
-        return rows.select(columns).groupBy("system", "block")
-
-    blocks = by_block(unknowns, "total", "constant")
-    return blocks.cogroup(by_block(terms, "neighbour", "weight")).applyInArrow(
-        block_solver.solve_block, "system int, node string, total bigint, value double"
+    busy = sorted(row.node for row in unknowns.where("busy").collect())
+    terms = _shorten_trails(_slotted(unknowns, terms, busy))
+    among_busy = F.isnotnull("slot") & F.coalesce(F.col("neighbour_slot") < len(busy), F.lit(False))
+    listed = terms.where(among_busy).select("slot", "neighbour_slot", "weight").toArrow()
+    slot, neighbour_slot, weight = (column.to_numpy() for column in listed.columns)
+    weights = np.zeros((len(busy), len(busy)))
+    np.add.at(weights, (slot, neighbour_slot), weight)
+    inverses = np.array([_inverse(weights, [node not in off for node in busy]) for off in zeroed])
+
+    from_busy = terms.where(F.isnotnull("neighbour_slot") & ~among_busy)
+    from_quiet = terms.where(F.isnull("neighbour_slot"))
+    from_quiet = from_quiet.repartition(shuffle_partitions(terms), "neighbour")
+    with cached(from_quiet.sortWithinPartitions("neighbour")) as from_quiet:
+        return _iterate(from_busy, from_quiet, inverses)
+
+
+def _slotted(unknowns: DataFrame, terms: DataFrame, busy: Sequence[str]) -> DataFrame:
+    slots = literal_table(terms.sparkSession, list(enumerate(busy)), "slot int, node string")
+    constants = unknowns.select("node", F.lit(len(busy)), "constant")
+    return (
+        terms.select("node", "neighbour", "weight")
+        .join(F.broadcast(slots.toDF("neighbour_slot", "neighbour")), "neighbour", "left")
+        .unionByName(constants.toDF("node", "neighbour_slot", "weight"), allowMissingColumns=True)
+        .join(F.broadcast(slots), "node", "left")
+        .select(*_TERM, "weight")
     )
 
 
-def _iterate(unknowns: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
-    is_inner = F.col("block") == F.col("neighbour_block")
-    folder = new_folder(unknowns.sparkSession, "solution")
-    values = write_table(_solve_blocks(unknowns, terms.where(is_inner)), f"{folder}/0")
-    last_change = 0.0
-    for number in range(1, MAX_PASSES):
-        inflows = (
-            terms.where(~is_inner)
-            .join(values.withColumnRenamed("node", "neighbour"), ["system", "neighbour"])
-            .select(*_NODE, "block", (F.col("weight") * F.col("value")).alias("constant"))
-        )
-        fed = (
-            inflows.unionByName(unknowns, allowMissingColumns=True)
-            .groupBy(*_NODE, "block")
-            .agg(F.sum("constant").alias("constant"), F.max("total").alias("total"))
-        )
-        # Two tables take turns, which cuts the lineage without filling the folder.
-        previous = values
-        values = write_table(_solve_blocks(fed, terms.where(is_inner)), f"{folder}/{number % 2}")
+def _shorten_trails(terms: DataFrame) -> DataFrame:
+    """Replace each term that weighs over a half by its neighbour's equation, if that is short.
 
-        # Changes shrink geometrically, so their ratio tells how much change is still to come.
-        change = _largest_change(previous, values)
-        if change * change <= tolerance * (last_change - change) or change <= tolerance / 1000:
-            return values
-        last_change = change
-    raise ArithmeticError(f"The equations did not converge in {MAX_PASSES} passes")
+    Every pass doubles how far along a trail such a term reaches.
+    """
+    while True:
+        terms = materialise(terms, "terms")
+        quiet = terms.where(F.isnull("slot")).drop("slot").withColumnRenamed("node", "via")
+        short = quiet.groupBy("via").count().where(F.col("count") <= _MAX_SUBSTITUTED_TERMS)
+        is_heavy = F.isnull("slot") & F.isnull("neighbour_slot") & (F.col("weight") > 0.5)
+        heavy = terms.where(is_heavy).join(short, F.col("neighbour") == F.col("via"), "left")
+        replaced = heavy.where(F.isnotnull("via")).withColumnRenamed("weight", "share")
+        if replaced.isEmpty():
+            return terms
+        onward = replaced.select("node", "slot", "via", "share").join(quiet, "via")
+        terms = (
+            terms.where(~is_heavy)
+            .union(heavy.where(F.isnull("via")).select(terms.columns))
+            .union(onward.select(*_TERM, F.col("share") * F.col("weight")))
+            .groupBy(*_TERM)
+            .agg(F.sum("weight").alias("weight"))
+        )
 
 
-def _largest_change(previous: DataFrame, values: DataFrame) -> float:
-    change = F.abs(F.col("value") - F.col("previous")) / F.greatest(F.lit(1.0), "value")
-    both = values.join(previous.withColumnRenamed("value", "previous"), _NODE)
-    return both.agg(F.max(change)).first()[0]
+def _inverse(weights: np.ndarray, free: Sequence[bool]) -> np.ndarray:
+    """``I + W + W² + ...`` among the free nodes. Unlike elimination, squaring keeps zeros exact."""
+    total = np.diag(np.array(free, float))
+    power = total @ weights @ total
+    while power.max(initial=0) > 1e-20:
+        total += power @ total
+        power = power @ power
+    return total
+
+
+def _iterate(from_busy: DataFrame, from_quiet: DataFrame, inverses: np.ndarray) -> DataFrame:
+    """A quiet node's ``guess`` is its value; a busy node's is what reaches it from outside."""
+    spark, systems = from_busy.sparkSession, len(inverses)
+    folder = new_folder(spark, "solution")
+    amplification = inverses.sum(axis=2).max(initial=1.0)
+    busy_results = deque([np.zeros(inverses.shape[:2])] * _HISTORY, _HISTORY)
+    known, state = _busy_values(spark, inverses, busy_results[0]), None
+    for number in range(SAFETY_PASSES):
+        # Two tables take turns, which cuts the lineage without filling the folder.
+        state = write_table(_sweep(from_busy, from_quiet, known, state), f"{folder}/{number % 2}")
+        inflows, products, error = _measure(state, inverses.shape[:2], amplification)
+        busy_results.appendleft(inflows)
+        if error <= TOLERANCE:
+            known = _busy_values(spark, inverses, inflows).toDF("system", "slot", "value")
+            value = F.greatest(F.coalesce("value", F.col("results")[0]), F.lit(0.0))
+            solved = state.join(known, ["system", "slot"], "left")
+            return solved.select("system", "node", value.alias("value"))
+
+        mixes = np.array([_best_mix(products[system], number + 1) for system in range(systems)])
+        known = _busy_values(spark, inverses, np.einsum("sh,hsn->sn", mixes, busy_results))
+        mix = literal_table(spark, list(enumerate(mixes.tolist())), "system int, mix array<double>")
+        guess = sum(F.col("mix")[n] * F.col("results")[n] for n in range(_HISTORY))
+        state = state.join(F.broadcast(mix), "system").withColumn("guess", guess)
+    raise ArithmeticError(f"The equations did not converge in {SAFETY_PASSES} passes")
+
+
+def _busy_values(spark: SparkSession, inverses: np.ndarray, inflows: np.ndarray) -> DataFrame:
+    values = np.pad(np.einsum("sij,sj->si", inverses, inflows), [(0, 0), (0, 1)], constant_values=1)
+    rows = [(*place, value) for place, value in np.ndenumerate(values)]
+    return F.broadcast(literal_table(spark, rows, "system int, neighbour_slot int, value double"))
+
+
+def _sweep(
+    from_busy: DataFrame, from_quiet: DataFrame, known: DataFrame, state: DataFrame | None
+) -> DataFrame:
+    """Each node's latest ``results``, newest first, and their ``misses`` against the guesses."""
+    parts = from_busy.join(known, "neighbour_slot")
+    if state is not None:
+        guesses = state.select("system", "node", "guess").toDF("system", "neighbour", "value")
+        parts = parts.unionByName(from_quiet.join(guesses, "neighbour"))
+    result = F.sum(F.col("weight") * F.col("value")).alias("result")
+    sums = parts.groupBy("system", "node").agg(F.max("slot").alias("slot"), result)
+    if state is None:
+        zeros = F.array_repeat(F.lit(0.0), _HISTORY)
+        sums = sums.withColumns({"guess": F.lit(0.0), "results": zeros, "misses": zeros})
+    else:
+        sums = sums.join(state.drop("slot"), ["system", "node"])
+    newest = {"results": F.col("result"), "misses": F.col("result") - F.col("guess")}
+    kept = [
+        F.slice(F.array_prepend(name, new), 1, _HISTORY).alias(name) for name, new in newest.items()
+    ]
+    return sums.select("system", "node", "slot", *kept)
+
+
+def _measure(
+    state: DataFrame, shape: tuple[int, int], amplification: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The busy nodes' results, each system's inner products of misses, and the largest miss.
+
+    Misses are relative, except that a small result needs only so much accuracy as can matter.
+    """
+    floor = F.when(F.isnull("slot"), 1.0).otherwise(1 / amplification)
+    scale = F.greatest(F.abs(F.col("results")[0]), floor)
+    scaled = state.withColumn("misses", F.transform("misses", lambda miss: miss / scale))
+    sums = ", ".join(f"sum(misses[{i}] * misses[{j}])" for i, j in np.ndindex(_HISTORY, _HISTORY))
+    groups = scaled.groupBy("system", "slot").agg(
+        F.sum(F.col("results")[0]), F.expr(f"array({sums})"), F.max(F.abs(F.col("misses")[0]))
+    )
+    inflows, products, error = np.zeros(shape), np.zeros((shape[0], _HISTORY, _HISTORY)), 0.0
+    for system, slot, result, part, miss in groups.collect():
+        products[system] += np.reshape(part, (_HISTORY, _HISTORY))
+        error = max(error, miss)
+        if slot is not None:
+            inflows[system, slot] = result
+    return inflows, products, error
+
+
+def _best_mix(products: np.ndarray, passes: int) -> np.ndarray:
+    """Weights for the latest results that add up to 1 and make their misses cancel best."""
+    mix = np.eye(_HISTORY)[0]
+    norms = np.sqrt(np.diag(products)[:passes])
+    if norms.all():
+        cosines = products[:passes, :passes] / np.outer(norms, norms)
+        weights = np.linalg.solve(cosines + 1e-10 * np.eye(len(norms)), 1 / norms) / norms
+        mix[:passes] = weights / weights.sum()
+    return mix

@@ -1,42 +1,39 @@
 """The site as a Markov chain, in which a visitor makes each move as often as real visitors did."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.columns import URL
-from footfall.functions.base import total
 from footfall.models import linear_system
 from footfall.operators.landing import entry_pages, landing_pages
+from footfall.operators.lookup import lookup
 from footfall.operators.navigation import page_moves, page_visits
 from footfall.sources.scratch import literal_table, materialise
 
-# About how many distinct moves one task takes on.
-BLOCK_ROWS = 3_000_000
-
-_MOST_BUSY_PAGES = 1_000
+# A page is busy from this share of all views on, so at most a thousand are.
+BUSY_SHARE = 0.001
 
 
 class PageChain:
     """The moves between pages, counted once and stored, and the questions that they answer."""
 
-    def __init__(self, views: DataFrame, block_rows: int = BLOCK_ROWS) -> None:
+    def __init__(self, views: DataFrame, busy_share: float = BUSY_SHARE) -> None:
         self._views = views
-        self._moves = materialise(page_moves(views).toDF("node", "neighbour", "weight"), "moves")
-        self._pages = self._moves.groupBy("node").agg(
-            F.sum("weight").alias("view_count"),
-            F.sum(F.when(F.isnotnull("neighbour"), F.col("weight"))).alias("moves_on"),
+        moves = materialise(page_moves(views).toDF("node", "neighbour", "moves"), "moves")
+        pages = moves.groupBy("node").agg(
+            F.sum("moves").alias("view_count"),
+            F.sum(F.when(F.isnotnull("neighbour"), F.col("moves"))).alias("moves_on"),
         )
-        distinct_moves, self._all_views = self._moves.agg(F.count("*"), total("weight")).first()
-        self._mean_weight = self._all_views / max(1, distinct_moves)
-        self._blocks = math.ceil(distinct_moves / block_rows)
+        busy = F.col("view_count") >= moves.agg(F.sum("moves")).scalar() * busy_share
+        self._pages = materialise(pages.withColumn("busy", busy), "pages")
+        self._moves = lookup(moves.dropna(), self._pages, "node", spread="neighbour")
 
     def goal_chance(self, goal_url: str) -> DataFrame:
         """Per URL, its ``view_count`` and the ``chance`` of reaching the goal before leaving."""
-        chances = self._chances(goal_url, removed=[]).select("node", "total", "chance")
-        return chances.toDF(URL, "view_count", "chance")
+        chances = self._chances(goal_url, removed=[]).join(self._pages, "node")
+        return chances.select(F.col("node").alias(URL), "view_count", "chance")
 
     def removal_effect(self, goal_url: str, pages: int) -> DataFrame:
         """A new visitor's ``base_chance`` of the goal, and the ``chance_without`` each busy page.
@@ -63,38 +60,30 @@ class PageChain:
     def importance(self, damping: float = 0.85) -> DataFrame:
         """Each URL's PageRank, weighted by moves, as ``importance``.
 
-        The unknown is a page's rank per move that leaves it. Jumps, also those from pages without a
-        way out, land on all pages alike, so their size sets only the scale of the solution. It is
-        chosen to keep the unknowns near 1, and the ranks are made to add up to 1 at the end.
+        Jumps, also those from pages without a way out, land on all pages alike, so their size sets
+        only the scale of the solution. The ranks are made to add up to 1 at the end.
         """
-        unknowns = self._pages.withColumns(
-            {
-                "system": F.lit(0),
-                "total": F.coalesce("moves_on", F.lit(1)),
-                "constant": F.lit(self._mean_weight),
-            }
-        )
-        terms = self._moves.dropna().select(
-            F.lit(0).alias("system"),
+        if not 0 <= damping < 1:
+            raise ValueError("damping must be at least 0 and less than 1")
+        terms = self._moves.select(
             F.col("neighbour").alias("node"),
             F.col("node").alias("neighbour"),
-            (F.col("weight") * damping).alias("weight"),
+            (damping * F.col("moves") / F.col("moves_on")).alias("weight"),
         )
-        ranks = self._solve(unknowns, terms).withColumn("rank", F.col("value") * F.col("total"))
-        importance = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
+        ranks = linear_system.solve(self._pages.withColumn("constant", F.lit(1.0)), terms)
+        importance = F.col("value") / ranks.agg(F.sum("value")).scalar()
         return ranks.select(F.col("node").alias(URL), importance.alias("importance"))
 
     def _chances(self, goal_url: str, removed: Sequence[str]) -> DataFrame:
         """Each page's ``chance`` on the whole site (system 0) and without each removed page."""
-        systems = F.posexplode(F.lit([goal_url, *removed])).alias("system", "dead_end")
-        moves_on = ~F.col("node").isin(F.lit(goal_url), F.col("dead_end"))
-        terms = self._moves.dropna().select("*", systems).where(moves_on)
-        arrivals = F.when(F.col("node") == goal_url, F.col("view_count")).otherwise(0.0)
-        unknowns = self._pages.select("*", systems).withColumns(
-            {"total": F.col("view_count"), "constant": arrivals}
+        is_goal = F.col("node") == goal_url
+        unknowns = self._pages.withColumns(
+            {
+                "constant": is_goal.cast("double"),
+                "busy": F.col("busy") | F.col("node").isin(*removed),
+            }
         )
-        return self._solve(unknowns, terms).withColumn("chance", F.least("value", F.lit(1.0)))
-
-    def _solve(self, unknowns: DataFrame, terms: DataFrame) -> DataFrame:
-        busy = F.col("view_count") >= self._all_views / _MOST_BUSY_PAGES
-        return linear_system.solve(unknowns.withColumn("busy", busy), terms, self._blocks)
+        share = F.col("moves") / F.col("view_count")
+        terms = self._moves.where(~is_goal).withColumn("weight", share)
+        values = linear_system.solve(unknowns, terms, [[], *([url] for url in removed)])
+        return values.withColumn("chance", F.least("value", F.lit(1.0)))

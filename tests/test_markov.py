@@ -84,26 +84,33 @@ def test_walks_may_circle_or_wander_for_very_long(spark):
     assert chances == pytest.approx(dict.fromkeys(chances, 1.0), abs=1e-8)
 
 
-def test_a_chain_too_large_for_one_block_gives_the_same_chances(awkward):
-    chances = PageChain(awkward.views, block_rows=40).goal_chance(shop.THANK_YOU).collect()
+def test_a_chain_without_busy_pages_gives_the_same_answers(awkward, as_if_large):
+    chances = PageChain(awkward.views, busy_share=1).goal_chance(shop.THANK_YOU).collect()
     expected = DenseChain(awkward.location).chances()
-    assert {row[0]: row[2] for row in chances} == pytest.approx(expected, abs=1e-8)
+    assert {row[0]: row[2] for row in chances} == pytest.approx(expected, abs=1e-10)
 
 
-def test_blocks_exchange_values_until_they_agree(spark):
+def test_an_unfinished_solution_raises(spark, monkeypatch):
+    monkeypatch.setattr(linear_system, "SAFETY_PASSES", 2)
+    views = frame(spark, VIEWS, walks(["/a", "/b", "/goal"], ["/b", "/a"], ["/a"]))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        PageChain(views, busy_share=1).goal_chance("/goal")
+
+
+def test_busy_and_quiet_nodes_exchange_values_until_they_agree(spark):
     rng = random.Random(3)
     size = 40
-    weights = np.zeros((2, size, size))
-    for system, n in np.ndindex(2, size):
-        weights[system, n, rng.sample(range(size), 3)] = 0.08
-    unknowns = [(system, str(n), 2, 2.0 * (n % 3), n < 4) for system, n in np.ndindex(2, size)]
-    terms = [(int(s), str(n), str(m), 0.16) for s, n, m in np.argwhere(weights)]
-    node = "system int, node string"
+    weights = np.zeros((size, size))
+    for n in range(size):
+        weights[n, rng.sample(range(size), 3)] = 0.08
+    unknowns = [(str(n), float(n % 3), n < 4) for n in range(size)]
+    terms = [(str(n), str(m), 0.08) for n, m in np.argwhere(weights)]
     values = linear_system.solve(
-        literal_table(spark, unknowns, f"{node}, total bigint, constant double, busy boolean"),
-        literal_table(spark, terms, f"{node}, neighbour string, weight double"),
-        blocks=4,
+        literal_table(spark, unknowns, "node string, constant double, busy boolean"),
+        literal_table(spark, terms, "node string, neighbour string, weight double"),
+        zeroed=[[], ["2"]],
     )
-    expected = np.linalg.solve(np.eye(size) - weights, np.arange(size) % 3)
-    actual = {(row.system, int(row.node)): row.value for row in values.collect()}
-    assert actual == pytest.approx(dict(np.ndenumerate(expected)), abs=1e-8)
+    free = np.array([np.ones(size), np.arange(size) != 2])[:, :, None]
+    expected = np.linalg.solve(np.eye(size) - free * weights, free * (np.arange(size) % 3)[:, None])
+    actual = {(row.system, int(row.node), 0): row.value for row in values.collect()}
+    assert actual == pytest.approx(dict(np.ndenumerate(expected)), abs=1e-10)
