@@ -1,6 +1,7 @@
 """Run footfall's reports, jobs and live tables from the command line."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -10,6 +11,7 @@ from footfall.incremental.session_summaries import SessionSummaries
 from footfall.session import build_session
 from footfall.sources.clickstream import Clickstream, InputError
 from footfall.sources.files import write_table
+from footfall.sources.scratch import scratch_scope
 from footfall.sources.tables import ORDERS, SESSIONS, VIEWS
 from footfall.streaming.base import read_arrivals
 
@@ -34,17 +36,20 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Show the first rows of one report, after writing all of them if an output is given."""
-    site = Clickstream(build_session(), args.data)
-    site.require(*site.tables_present())
-    rows = catalog.REPORTS[args.name](site.spark, args.data)
-    if args.output:
-        rows = write_table(rows, f"{args.output}/{args.name}")
-    rows.show(args.rows, truncate=80)
+    spark = build_session()
+    with scratch_scope(spark):
+        rows = catalog.REPORTS[args.name](spark, args.data)
+        if args.output:
+            rows = write_table(rows, f"{args.output}/{args.name}")
+        rows.show(args.rows, truncate=80)
 
 
 def _job(args: argparse.Namespace) -> None:
     """Run a job that writes tables, and show the first rows of its result."""
-    catalog.JOBS[args.name](build_session(), args.data, args.output).show(args.rows, truncate=80)
+    spark, job = build_session(), catalog.JOBS[args.name]
+    options = {"resume": args.resume} if "resume" in inspect.signature(job).parameters else {}
+    with scratch_scope(spark):
+        job(spark, args.data, args.output, **options).show(args.rows, truncate=80)
 
 
 def _merge_views(args: argparse.Namespace) -> None:
@@ -90,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("report", _report, list(catalog.REPORTS), needs_output=False)
-    command("job", _job, list(catalog.JOBS))
+    command("job", _job, list(catalog.JOBS)).add_argument(
+        "--no-resume", dest="resume", action="store_false", help="keep nothing from a stopped run"
+    )
     command("merge-views", _merge_views)
     command("refresh-days", _refresh_days)
     stream = command("stream", _stream, list(catalog.STREAMS))

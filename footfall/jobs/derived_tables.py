@@ -42,6 +42,7 @@ def sample_sessions(
     site.require(*EXPORTS)
     output = f"{output or new_folder(spark, 'sample')}/sample"
     site.require_apart_from(output)
+    site.copy_settings(output)
 
     def drawn(table: Table) -> DataFrame:
         return site.read(table).select(table.columns).where(sessions.in_sample(fraction))

@@ -27,6 +27,7 @@ def load_clickstream(spark: SparkSession, data: str, output: str | None = None)
     site.require(*EXPORTS)
     output = output or new_folder(spark, "load")
     site.require_apart_from(f"{output}/clean")
+    site.copy_settings(f"{output}/clean")
     outcomes = side_by_side(spark, lambda table: _load_table(site, table, output), EXPORTS)
     return reduce(DataFrame.union, outcomes)
 

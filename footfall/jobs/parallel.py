@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ def side_by_side(
 
     Every action runs to its end before the first failure, if any, is raised.
     """
+    task = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, task(action), item) for item in items]
     return [future.result() for future in futures]

@@ -1,6 +1,10 @@
 """Writing a set of reports, each to a folder of its name."""
 
-from collections.abc import Callable, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +18,8 @@ from footfall.sources.tables import Table
 
 Report = Callable[[SparkSession, str], DataFrame]
 
+_DELIVERED = "_DELIVERED"
+
 
 def publish_reports(
     spark: SparkSession,
@@ -29,19 +35,24 @@ def publish_reports(
     ``totals`` adds columns to that description: each sums the first of its listed columns that a
     report has, and is null for a report that has none.
 
-    A finished report's folder gets a marker that names the state of the ``inputs``. With
-    ``resume``, a report whose marker still matches is kept. Every other is written anew, in place
-    of whatever an earlier or interrupted run left.
+    With ``resume``, the reports that a stopped run had finished are kept, provided that the files
+    of the ``inputs`` and the library's code are known to be unchanged. Every other report is
+    written anew, and so are all of them once a run has reached its end.
     """
     site = Clickstream(spark, data)
     site.require(*inputs)
     output = output or new_folder(spark, "reports")
     totals = totals or {}
-    marker = f"_INPUT_{site.fingerprint(*inputs)}"
+    fingerprint = site.fingerprint(*inputs)
+    marker = f"_WRITTEN_{fingerprint}_{_code_digest()}"
+
+    def left_by_stopped_run(folder: str) -> bool:
+        finished = fingerprint is not None and files.exists(spark, f"{folder}/{marker}")
+        return finished and not files.exists(spark, f"{folder}/{_DELIVERED}")
 
     def publish(report: Report) -> tuple:
         folder = f"{output}/{report.__name__}"
-        if resume and files.exists(spark, f"{folder}/{marker}"):
+        if resume and left_by_stopped_run(folder):
             written = spark.read.parquet(folder)
         else:
             written = files.write_table(report(spark, data), folder)
@@ -52,5 +63,20 @@ def publish_reports(
         ]
         return (report.__name__, *written.agg(F.count("*"), *sums).first())
 
+    described = side_by_side(spark, publish, reports)
+    for report in reports:
+        files.touch(spark, f"{output}/{report.__name__}/{_DELIVERED}")
     schema = ", ".join(["report string", *(f"{name} bigint" for name in ("row_count", *totals))])
-    return literal_table(spark, side_by_side(spark, publish, reports), schema)
+    return literal_table(spark, described, schema)
+
+
+@cache
+def _code_digest() -> str:
+    def sources(folder: Traversable) -> Iterator[bytes]:
+        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
+            if entry.is_dir():
+                yield from sources(entry)
+            elif entry.name.endswith(".py"):
+                yield entry.read_bytes()
+
+    return hashlib.sha256(b"".join(sources(resources.files("footfall")))).hexdigest()[:16]

@@ -80,7 +80,7 @@ def board_review_reports(spark: SparkSession, data: str, output: str | None = No
 def run_all_reports(
     spark: SparkSession, data: str, output: str | None = None, resume: bool = True
 ) -> DataFrame:
-    """Write all 26 standing reports. Run again on the same input, it writes only those missing."""
+    """Write all 26 standing reports. After a stop on the same input, only the rest are written."""
     with _sharing_totals(Clickstream(spark, data), ALL_REPORTS) as reports:
         return publish_reports(spark, data, output, reports, EXPORTS, resume=resume)
 

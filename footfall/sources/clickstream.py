@@ -1,10 +1,10 @@
 """A data set: the input tables at one location."""
 
-import hashlib
+from collections.abc import Sequence
 from contextlib import suppress
-from functools import cached_property
+from functools import cached_property, lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources import files, tables
@@ -32,6 +32,10 @@ class InputError(ValueError):
     """A job cannot run on its input, for instance because a table or column is missing."""
 
 
+class MissingTable(InputError):
+    """The data set has no such table."""
+
+
 class Clickstream:
     """The tables of one site, read lazily and with their declared schemas.
 
@@ -39,10 +43,13 @@ class Clickstream:
     ``catalog:<namespace>`` for tables registered in a Spark catalog.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, session_filter: Column | None = None
+    ) -> None:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._in_catalog = self.location.startswith(CATALOG_PREFIX)
+        self._session_filter = session_filter
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -69,24 +76,34 @@ class Clickstream:
         return self.read(tables.CHANNEL_RULES)
 
     def read(self, table: Table) -> DataFrame:
-        """A table's declared columns, and also any columns that it is partitioned by."""
+        """A table's declared columns, and also any columns that it is partitioned by.
+
+        Spark would read a declared column that the files lack as null, so that is an error here.
+        """
         if self._in_catalog:
+            stored = self._catalog_table(table)
+            self._check_columns(table, stored.columns)
             declared = {each.name: F.col(each.name).cast(each.dataType) for each in table.schema}
-            return self._catalog_table(table).withColumns(declared)
-        path, file_format = self._find(table)
-        return self.spark.read.load(path, file_format, table.schema, **FORMATS[file_format])
+            rows = stored.withColumns(declared)
+        else:
+            path, file_format = self._find(table)
+            rows = self.spark.read.load(path, file_format, table.schema, **FORMATS[file_format])
+            if version := files.first_file(rows):
+                self._check_columns(table, _stored_columns(self.spark, path, file_format, version))
+        if self._session_filter is not None and table in tables.EXPORTS:
+            return rows.where(self._session_filter)
+        return rows
+
+    def where_session(self, condition: Column) -> "Clickstream":
+        """The data set with only the rows of its exports whose session id meets a condition."""
+        if self._session_filter is not None:
+            condition &= self._session_filter
+        return Clickstream(self.spark, self.location, condition)
 
     def require(self, *needed: Table) -> None:
-        """Raise ``InputError`` unless these tables exist with all their columns.
-
-        Spark reads a declared column that the files lack as null, so jobs check before they write.
-        """
+        """Raise ``InputError`` unless these tables can be read. Jobs check before they write."""
         for table in needed:
-            stored = {name.lower() for name in self._stored_columns(table)}
-            if missing := [name for name in table.columns if name not in stored]:
-                raise InputError(
-                    f"Table {table.name} in {self.location} lacks columns: {', '.join(missing)}"
-                )
+            self.read(table)
 
     def require_apart_from(self, output: str) -> None:
         """Raise ``InputError`` if writing a data set to this folder would replace the input."""
@@ -95,31 +112,27 @@ class Clickstream:
         if files.qualified(self.spark, output) == files.qualified(self.spark, self.location):
             raise InputError(f"Writing to {output} would replace the input")
 
-    def tables_present(self) -> list[Table]:
-        present = []
-        for table in tables.ALL:
-            with suppress(InputError):
-                self.read(table)
-                present.append(table)
-        return present
-
-    def fingerprint(self, *needed: Table) -> str:
-        """A digest that changes when files of these tables are added, removed or replaced."""
-        digest = hashlib.sha256(self.location.encode())
-        for table in needed:
-            digest.update(repr(sorted(self.read(table).inputFiles())).encode())
-            if not self._in_catalog:
-                path, _ = self._find(table)
-                stamp = (files.size(self.spark, path), files.modified(self.spark, path))
-                digest.update(repr(stamp).encode())
-        return digest.hexdigest()[:32]
+    def copy_settings(self, folder: str) -> None:
+        """Write the settings tables that this data set has into another."""
+        for table in tables.SETTINGS:
+            with suppress(MissingTable):
+                files.write_table(self.read(table), f"{folder}/{table.name}.parquet")
+
+    def fingerprint(self, *needed: Table) -> int | None:
+        """A number that changes with the files of these tables.
+
+        It is None for a catalog, whose tables can change without any file showing it.
+        """
+        if self._in_catalog:
+            return None
+        return files.listing_digest(self.spark, [self._find(table)[0] for table in needed])
 
     def _find(self, table: Table) -> tuple[str, str]:
         for file_format in FORMATS:
             path = f"{self.location}/{table.name}.{file_format}"
             if files.exists(self.spark, path):
                 return path, file_format
-        raise InputError(
+        raise MissingTable(
             f"Table {table.name} is missing: {self.location} has no "
             f"{table.name}.{{{','.join(FORMATS)}}}"
         )
@@ -127,11 +140,20 @@ class Clickstream:
     def _catalog_table(self, table: Table) -> DataFrame:
         name = f"{self.location.removeprefix(CATALOG_PREFIX)}.{table.name}"
         if not self.spark.catalog.tableExists(name):
-            raise InputError(f"Table {table.name} is missing: the catalog has no {name}")
+            raise MissingTable(f"Table {table.name} is missing: the catalog has no {name}")
         return self.spark.table(name)
 
-    def _stored_columns(self, table: Table) -> list[str]:
-        if self._in_catalog:
-            return self._catalog_table(table).columns
-        path, file_format = self._find(table)
-        return self.spark.read.load(path, file_format, **FORMATS[file_format]).columns
+    def _check_columns(self, table: Table, stored: Sequence[str]) -> None:
+        present = {name.lower() for name in stored}
+        if missing := [name for name in table.columns if name not in present]:
+            raise InputError(
+                f"Table {table.name} in {self.location} lacks columns: {', '.join(missing)}"
+            )
+
+
+@lru_cache(maxsize=64)
+def _stored_columns(
+    spark: SparkSession, path: str, file_format: str, version: tuple[str, int]
+) -> tuple[str, ...]:
+    """Finding the columns takes a job, so they are remembered for each version of a table."""
+    return tuple(spark.read.load(path, file_format, **FORMATS[file_format]).columns)

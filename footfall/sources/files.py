@@ -1,13 +1,15 @@
 """File lookups through Hadoop's file systems, so that any location Spark can read will do."""
 
-from collections.abc import Iterable
-from contextlib import closing
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -31,21 +33,25 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes at or below a path."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def estimated_size(table: DataFrame) -> int:
     """The optimiser's estimate of a table's bytes, which for files is their size."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """When a path last changed, in milliseconds since 1970."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def first_file(table: DataFrame) -> tuple[str, int] | None:
+    """One of the files that a table reads, and when it last changed; None if it reads none."""
+    paths = table._jdf.inputFiles()
+    if not len(paths):
+        return None
+    jvm = table.sparkSession._jvm
+    system, location = _resolve(table.sparkSession, jvm.java.net.URI(paths[0]))
+    return paths[0], system.getFileStatus(location).getModificationTime()
+
+
+def listing_digest(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes when files at or below the paths are added, removed or replaced."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -54,6 +60,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name, and delete it with its contents when the block ends."""
+    path = f"{parent}/scope-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> list[int]:
     """Write a new file one chunk at a time, and return the offset at which each chunk ends."""
     system, location = _resolve(spark, path)

@@ -6,18 +6,20 @@ import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from footfall.sources.files import write_table
+from footfall.sources.files import temporary_folder, write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SETTINGS_LOCK = threading.Lock()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -35,12 +37,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
     """An unused path below ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
+    A ``lasting`` path lies outside any ``scratch_scope``.
     """
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    scope = None if lasting else _SCOPE.get()
+    return f"{scope or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables made inside a block when it ends.
+
+    DataFrames built in the block may depend on them, so write or collect results before leaving it.
+    """
+    with temporary_folder(spark, _SCOPE.get() or _shared_folder(spark)) as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

@@ -95,4 +95,5 @@ CHANNEL_RULES = _declare(
 )
 
 EXPORTS = (SESSIONS, VIEWS, ORDERS)
-ALL = (*EXPORTS, FUNNEL_STEPS, PAGE_TESTS, CHANNEL_RULES)
+SETTINGS = (FUNNEL_STEPS, PAGE_TESTS, CHANNEL_RULES)
+ALL = (*EXPORTS, *SETTINGS)

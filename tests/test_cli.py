@@ -35,6 +35,16 @@ def test_job_writes_its_table(spark, places):
     assert spark.read.parquet(f"{places[-1]}/session_facts").first().page_count == 3
 
 
+@pytest.mark.parametrize(("flags", "shown"), [([], "true"), (["--no-resume"], "false")])
+def test_a_fresh_run_can_be_forced(places, monkeypatch, capsys, flags, shown):
+    def job(spark, data, output, resume):
+        return spark.sql("SELECT :resume AS resumed", {"resume": resume})
+
+    monkeypatch.setitem(catalog.JOBS, "run_all_reports", job)
+    assert main(["job", "run_all_reports", *places, *flags]) == 0
+    assert shown in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("command", "table"), [("merge-views", SessionSummaries), ("refresh-days", DailyConversion)]
 )

@@ -12,6 +12,7 @@ from footfall.plans import channels, content
 from footfall.sources.clickstream import InputError
 from footfall.sources.tables import EXPORTS, ORDERS, SESSIONS, VIEWS
 from tests.support import (
+    Stop,
     assert_matches_sql,
     assert_same_rows,
     physical_plan,
@@ -66,11 +67,46 @@ def test_a_stopped_run_finishes_only_what_is_left(spark, tmp_path):
         run()
     assert_same_rows(run(), [("steady", 2), ("flaky", 2)])
     assert runs == {"steady": 1, "flaky": 2}
+    run()
+    assert runs == {"steady": 2, "flaky": 3}
 
     write_data_set(tmp_path / "data", {VIEWS: walks(["/a", "/b", "/c"])})
     assert_same_rows(run(), [("steady", 3), ("flaky", 1)])
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_stopped_run_is_not_resumed_on_changed_input(spark, tmp_path, in_catalog):
+    def data_with(views):
+        if not in_catalog:
+            return write_data_set(tmp_path / "data", {VIEWS: views})
+        frame(spark, VIEWS, views).createOrReplaceGlobalTempView(VIEWS.name)
+        return "catalog:global_temp"
+
+    def stopping(spark, data):
+        raise Stop
+
+    def run(views, *more):
+        reports = [content.top_pages, *more]
+        return publish_reports(
+            spark, data_with(views), str(tmp_path), reports, [VIEWS], resume=True
+        )
+
+    with pytest.raises(Stop):
+        run(walks(["/a"]), stopping)
+    assert_same_rows(run(walks(["/a", "/b"])), [("top_pages", 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [(load.load_clickstream, "clean"), (derived_tables.sample_sessions, "sample")],
+)
+def test_a_derived_data_set_serves_the_reports_that_need_settings(awkward, tmp_path, job, folder):
+    job(awkward.spark, awkward.location, str(tmp_path))
+    names = "defined_funnels ordered_funnels session_channels page_test_readout page_test_progress"
+    for name in names.split():
+        assert catalog.REPORTS[name](awkward.spark, str(tmp_path / folder)).collect()
+
+
 @pytest.mark.parametrize(
     ("job", "folder"),
     [(load.load_clickstream, "clean"), (derived_tables.sample_sessions, "sample")],
