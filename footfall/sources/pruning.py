@@ -8,17 +8,20 @@ before any shuffle. It keeps every row that could match, so it never changes a r
 import heapq
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.sources.files import estimated_size
+from footfall.sources.scratch import cached
 
 # Below this size, scanning a table costs less than working out which parts of it to skip.
 PRUNE_ABOVE_BYTES = 128 * 2**20
 
 MAX_RANGES = 12
 
-# Ids are binned by so many leading bits. That makes under half a million bins for all 64-bit ids.
+# Ids are gathered in short runs, which are binned by the leading bits of their distance from the
+# median run. So bins are finest where most ids are, and number under half a million in any case.
+_RUN_BITS = 4
 _LEADING_BITS = 13
 
 
@@ -39,8 +42,10 @@ def covering_ranges(values: DataFrame) -> Column:
     ((name, data_type),) = values.dtypes
     if data_type not in ("bigint", "date", "timestamp_ntz"):
         return F.lit(True)
-    bin_start = _leading_bits(F.col(name)) if data_type == "bigint" else F.to_date(name)
-    found = values.groupBy(bin_start).agg(F.min(name), F.max(name)).collect()
+    if data_type == "bigint":
+        found = _id_bins(values, name)
+    else:
+        found = values.groupBy(F.to_date(name)).agg(F.min(name), F.max(name)).collect()
 
     bins = sorted((low, high) for _, low, high in found if low is not None)
     gaps = {index: bins[index][0] - bins[index - 1][1] for index in range(1, len(bins))}
@@ -54,6 +59,16 @@ def covering_ranges(values: DataFrame) -> Column:
     return F.expr(" OR ".join(ranges) or "false")
 
 
+def _id_bins(values: DataFrame, name: str) -> list[Row]:
+    runs = values.groupBy(F.shiftright(name, _RUN_BITS).alias("run"))
+    with cached(runs.agg(F.min(name).alias("low"), F.max(name).alias("high"))) as runs:
+        median = runs.agg(F.percentile_approx("run", 0.5, 100)).scalar()
+        bins = runs.withColumn("offset", F.col("run") - median).groupBy(
+            _leading_bits(F.col("offset"))
+        )
+        return bins.agg(F.min("low"), F.max("high")).collect()
+
+
 def _leading_bits(number: Column) -> Column:
     length = F.floor(F.log2(F.abs(number.cast("double")) + 1)).cast("int") + 1
     cleared = F.greatest(length - _LEADING_BITS, F.lit(0))

@@ -4,9 +4,10 @@ Each batch is written to a folder of its own, and counts once Spark has marked t
 A batch that is run again replaces its folder and sees only earlier batches, so a job that stops
 half way neither loses nor doubles anything. A table must have one writer at a time.
 
-To keep small files in check, each full generation of batches is compacted once, into files sorted
-by key. Its batch folders are no longer read once the generation after it is full too, and are left
-to the storage's retention rules.
+To keep small files and superseded rows in check, each full generation of batches is compacted into
+files sorted by key. Like the digits of a binary counter, it takes in the compacted tables before it
+that are no larger, so a million generations leave at most twenty to read. Folders that are no
+longer read are left to the storage's retention rules.
 """
 
 from collections.abc import Mapping, Sequence
@@ -71,7 +72,11 @@ class _BatchedTable:
         if not self._is_complete(self._compacted(generation)):
             first = generation * BATCHES_PER_GENERATION
             batches = [self._batch(first + n) for n in range(BATCHES_PER_GENERATION)]
-            rows = self._latest(self._read_folders(batches))
+            remaining = self._compacted_before(generation + 1)
+            absorbed = [
+                each for each in self._compacted_before(generation) if each not in remaining
+            ]
+            rows = self._latest(self._read_folders([*absorbed, *batches]))
             self._write_folder(rows.repartitionByRange(*self.key), self._compacted(generation))
 
     def _write_folder(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -93,7 +98,7 @@ class _BatchedTable:
         end = max(0, self.next_batch() if before is None else before)
         compacted = max(0, end - 1) // BATCHES_PER_GENERATION
         batches = map(self._batch, range(compacted * BATCHES_PER_GENERATION, end))
-        return self._read_folders([*map(self._compacted, range(compacted)), *batches])
+        return self._read_folders([*self._compacted_before(compacted), *batches])
 
     def _scan_near(self, values: DataFrame, before: int | None) -> DataFrame:
         stored = self._scan(before)
@@ -105,6 +110,11 @@ class _BatchedTable:
     def _compacted(self, generation: int) -> str:
         return f"{self._generation(generation)}/compacted"
 
+    def _compacted_before(self, generation: int) -> list[str]:
+        """The folders that together hold all generations before one: a folder per binary digit."""
+        digits = [digit for digit in range(generation.bit_length()) if generation >> digit & 1]
+        return [self._compacted((generation >> digit << digit) - 1) for digit in digits]
+
     def _batch(self, batch: int) -> str:
         return f"{self._generation(batch // BATCHES_PER_GENERATION)}/batch-{batch}"
 

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import Clickstream
-from footfall.sources import pruning, scratch, stored
+from footfall.jobs.parallel import side_by_side
+from footfall.plans import trends
+from footfall.sources import files, pruning, scratch, stored
 from footfall.sources.clickstream import FORMATS, InputError
 from footfall.sources.scratch import literal_table
 from footfall.sources.stored import AppendTable, TotalsTable, UpsertTable
@@ -42,10 +44,13 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="web_orders is missing"):
         Clickstream(spark, str(tmp_path)).read(ORDERS)
     site = Clickstream(spark, write_data_set(tmp_path, {}))
+    site.require(ORDERS)
     path = tmp_path / "web_orders.parquet"
     pq.write_table(pq.read_table(path).drop_columns("price_cents"), path)
     with pytest.raises(InputError, match="web_orders .* lacks columns: price_cents"):
         site.require(SESSIONS, ORDERS)
+    with pytest.raises(InputError, match="lacks columns: price_cents"):
+        trends.monthly_site_cvr(spark, site.location)
 
 
 def test_scratch_folders_are_new_and_below_the_shared_folder(spark):
@@ -54,6 +59,17 @@ def test_scratch_folders_are_new_and_below_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    def file_of_new_table(_=None):
+        return scratch.materialise(spark.range(1), "x").inputFiles()[0]
+
+    before = file_of_new_table()
+    with scratch.scratch_scope(spark):
+        inside = [file_of_new_table(), *side_by_side(spark, file_of_new_table, [1])]
+        assert all(files.exists(spark, path) for path in inside)
+    assert files.exists(spark, before) and not any(files.exists(spark, path) for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.footfall.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
@@ -112,12 +128,21 @@ def test_generations_bound_what_a_read_opens(spark, labels, tmp_path, monkeypatc
     assert_same_rows(labels.read(before=4), [(-1, "batch 3"), *own[:4]])
     assert_same_rows(seen.read(), [(-1, "batch 0"), *own])
     assert {"/".join(path.split("/")[-3:-1]) for path in labels.read().inputFiles()} == {
-        "generation-0/compacted",
         "generation-1/compacted",
         "generation-2/batch-4",
     }
 
 
+def test_old_generations_are_folded_together(spark, labels, monkeypatch):
+    monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 1)
+    for batch in range(9):
+        labels.upsert(batch, literal_table(spark, [(batch, "own"), (-1, str(batch))], SCHEMA))
+        folders = {path.rpartition("/")[0] for path in labels.read().inputFiles()}
+        assert len(folders) == batch.bit_count() + 1
+    assert_same_rows(labels.read(), [(-1, "8"), *((batch, "own") for batch in range(9))])
+    assert spark.read.parquet(*folders).where("id = -1").count() == 2
+
+
 def test_a_deletion_survives_compaction(spark, labels, monkeypatch):
     monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 1)
     for batch, row in enumerate([(1, "a"), (1, "gone"), (2, "b")]):
@@ -134,9 +159,13 @@ def test_totals_vanish_when_all_is_taken_back(spark, tmp_path):
     assert_same_rows(totals.read(), [(None, 6, 12)])
 
 
-def test_a_straggler_does_not_widen_the_ranges_that_are_read(spark):
-    ids = spark.range(990_000, 1_000_000).union(spark.range(5, 6))
-    assert spark.range(1_000_000).where(pruning.covering_ranges(ids)).count() == 10_001
+@pytest.mark.parametrize("shift", [0, 10**12, 2**62, -(2**63)])
+def test_a_straggler_does_not_widen_the_ranges_wherever_ids_start(spark, shift):
+    def ids(start, end):
+        return spark.range(start, end).select((F.col("id") + shift).alias("id"))
+
+    ranges = pruning.covering_ranges(ids(990_000, 1_000_000).union(ids(5, 6)))
+    assert ids(0, 1_000_000).where(ranges).count() == 10_001
 
 
 def test_lookups_in_a_large_table_push_ranges_into_the_scan(spark, labels, as_if_large):
