@@ -4,18 +4,23 @@ A rule names the source, campaign and referrer that a session must have. ``ANY``
 value, null included, and None matches only null. The first matching rule wins.
 """
 
+import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from footfall.columns import CAMPAIGN, REFERRER, SESSION_ID, SOURCE
 from footfall.functions.calendar import month_of
 from footfall.operators.conversion import conversion_trend
-from footfall.operators.skew import broadcast_if_small
+from footfall.sources.scratch import materialise
 
 ANY = "*"
+RULES_AT_ONCE = 2_000
 
 _ATTRIBUTES = (SOURCE, CAMPAIGN, REFERRER)
 
@@ -43,22 +48,29 @@ def classify_channel(rows: DataFrame, rules: Sequence[ChannelRule]) -> DataFrame
 def assign_channels(sessions: DataFrame, rules: DataFrame) -> DataFrame:
     """Each session's winning ``rule_id`` and ``channel_group`` from a table of rules.
 
-    A session is spelt in all eight ways that a rule could match it, with each attribute kept or
-    replaced by the wildcard. Matching is then an equi-join, whatever the number of rules.
+    The rules travel with the plan as an ordered array, and each row takes its first match, so
+    nothing is shuffled by tag. A longer table is applied ``RULES_AT_ONCE`` rules at a time.
     """
-    spellings = sessions.select(SESSION_ID, *_ATTRIBUTES)
-    for name in _ATTRIBUTES:
-        spellings = spellings.withColumn(name, F.explode(F.array(name, F.lit(ANY))))
-    pattern = F.struct(*_ATTRIBUTES).alias("pattern")
-    first_rules = rules.groupBy(pattern).agg(F.min("rule_id").alias("rule_id"))
-    return (
-        spellings.select(SESSION_ID, pattern)
-        .join(broadcast_if_small(first_rules), "pattern", "left")
-        .groupBy(SESSION_ID)
-        .agg(F.min("rule_id").alias("rule_id"))
-        .join(broadcast_if_small(rules.select("rule_id", "channel_group")), "rule_id", "left")
-        .select(SESSION_ID, "rule_id", "channel_group")
-    )
+
+    def matches(rule: Column) -> Column:
+        fits = [
+            rule[name].eqNullSafe(ANY) | rule[name].eqNullSafe(F.col(name)) for name in _ATTRIBUTES
+        ]
+        return reduce(and_, fits)
+
+    rules = rules.select("rule_id", "channel_group", *_ATTRIBUTES)
+    schema = rules.schema.toNullable()
+    judged = sessions.select(SESSION_ID, *_ATTRIBUTES, F.lit(None).cast(schema).alias("rule"))
+    while True:
+        first = [row.asDict() for row in rules.orderBy("rule_id").take(RULES_AT_ONCE)]
+        in_order = F.from_json(F.lit(json.dumps(first)), ArrayType(schema))
+        judged = judged.withColumn(
+            "rule", F.coalesce("rule", F.get(F.filter(in_order, matches), 0))
+        )
+        if len(first) < RULES_AT_ONCE:
+            return judged.select(SESSION_ID, "rule.rule_id", "rule.channel_group").distinct()
+        judged = materialise(judged, "channels")
+        rules = rules.where(F.col("rule_id") > first[-1]["rule_id"])
 
 
 def channel_mix(sessions: DataFrame, orders: DataFrame, rules: Sequence[ChannelRule]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID
+from footfall.functions.base import total
 from footfall.sources.files import estimated_size
 from footfall.sources.scratch import pin
 
@@ -34,8 +35,12 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
     """Broadcast a table of settings, after checking its size, even where the session never would.
 
     Settings are joined on URLs and tags, a few of which hold most rows, so a shuffle is skewed.
+    The optimiser takes a table without statistics to be huge, so such a table is measured.
     """
-    return F.broadcast(settings) if estimated_size(settings) <= MAX_BROADCAST_BYTES else settings
+    size = estimated_size(settings)
+    if size > MAX_BROADCAST_BYTES:
+        size = settings.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(settings) if size <= MAX_BROADCAST_BYTES else settings
 
 
 def hot_sessions(rows: DataFrame, min_rows: int = HOT_SESSION_ROWS) -> list[int]:
