@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.columns import CREATED_AT, CREATED_DATE, SESSION_ID
 from footfall.functions.base import ColumnOrName
 from footfall.functions.calendar import ALL_TIME, Period
+from footfall.sources.clickstream import Clickstream
 from footfall.sources.pruning import near
 
 
@@ -38,20 +39,21 @@ def unique_sessions(sessions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return sessions.select(SESSION_ID, *columns).dropDuplicates([SESSION_ID])
 
 
-def narrowed(
-    views: DataFrame, cohort: DataFrame | None, period: Period = ALL_TIME
-) -> tuple[DataFrame, DataFrame | None]:
-    """Views and cohort, less most sessions that are outside the cohort or idle in the period.
+def narrowed(rows: DataFrame, cohort: DataFrame | None) -> DataFrame:
+    """Views or orders, less most of those whose session is outside the cohort.
 
-    The sessions that stay keep all their views. This only saves work: it spares the shuffles that
-    follow from a large table's other months.
+    This only saves work: it spares the shuffles that follow from a large table's other months.
     """
-    if period != ALL_TIME:
-        active = near(with_session(during(views, period)).select(SESSION_ID), views)
-        return views.where(active), None if cohort is None else cohort.where(active)
-    if cohort is not None:
-        views = views.where(near(cohort.select(SESSION_ID), views))
-    return views, cohort
+    return rows if cohort is None else rows.where(near(cohort.select(SESSION_ID), rows))
+
+
+def active_during(site: Clickstream, period: Period) -> Clickstream:
+    """The data set less most sessions without a view in the period. Those that stay are whole.
+
+    Like ``narrowed`` this only saves work, and on a large data set it runs one job to do so.
+    """
+    active = with_session(during(site.views, period)).select(SESSION_ID)
+    return site.where_session(near(active, site.views))
 
 
 def per_session(views: DataFrame, *measures: Column, cohort: DataFrame | None = None) -> DataFrame:

@@ -83,11 +83,12 @@ def conversion_trend(
 def landing_conversion(
     landings: DataFrame, orders: DataFrame, by: Sequence[str] = (), ratio: Ratio = FRACTION
 ) -> DataFrame:
-    """Conversion and ``bounced_sessions`` per landing page, within each group if any."""
+    """Conversion per landing page within each group, with ``bounced_sessions`` if known."""
+    bounces = [F.count_if("bounced").alias("bounced_sessions")]
     return (
         with_orders(landings, orders)
         .groupBy(*by, "landing_page")
-        .agg(*session_totals(), F.count_if("bounced").alias("bounced_sessions"))
+        .agg(*session_totals(), *(bounces if "bounced" in landings.columns else []))
         .withColumn("cvr", ratio("order_count", "sessions"))
     )
 

@@ -27,7 +27,7 @@ def funnel_flags(
     urls: Sequence[str] | None = None,
 ) -> DataFrame:
     """A 0/1 flag per step for each session with a view, or with a view of one of ``urls``."""
-    views, cohort = narrowed(views, cohort)
+    views = narrowed(views, cohort)
     if urls is not None:
         views = views.where(F.col(URL).isin(*urls))
     return per_session(views, *measures.step_flags(steps), cohort=cohort)

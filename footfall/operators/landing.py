@@ -18,7 +18,6 @@ def first_pageviews(
     views: DataFrame, cohort: DataFrame | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
     """Each session's ``min_pageview_id`` and ``first_seen`` time among its views in a period."""
-    views, cohort = narrowed(views, cohort, period)
     return per_session(
         during(views, period), measures.first_view_id(), measures.first_seen(), cohort=cohort
     )
@@ -29,21 +28,32 @@ def landing_pages(
     cohort: DataFrame | None = None,
     period: Period = ALL_TIME,
     urls: Sequence[str] | None = None,
+    with_bounces: bool = True,
 ) -> DataFrame:
-    """Each session's ``landing_page``, ``first_seen`` time and whether it ``bounced``.
+    """Each session's ``landing_page``, ``first_seen`` time and whether it ``bounced``, in one pass.
 
     A session lands on its least-id view in the period, and ``urls`` filters only after that view
-    is chosen. It bounced if it has exactly one view at all, in the period or not.
+    is chosen. It bounced if it has exactly one view at all, in the period or not. Without that
+    column, views outside the period are dropped at the scan.
     """
-    views, cohort = narrowed(views, cohort, period)
-    entry = (measures.landing_page(), measures.first_seen())
     if period == ALL_TIME:
-        landings = per_session(views, *entry, measures.bounced(), cohort=cohort)
-    else:
-        # Outside the period only the two id columns are read, and nothing if ``bounced`` is unused.
-        landings = per_session(during(views, period), *entry, cohort=cohort)
-        landings = landings.join(per_session(views, measures.bounced()), SESSION_ID, "left")
-    return landings if urls is None else landings.where(F.col("landing_page").isin(*urls))
+        views = narrowed(views, cohort)
+    inside, listed = period.contains(CREATED_AT), F.lit(list(urls or ())).cast("array<string>")
+    # A listed URL travels as its number, which unlike text can be aggregated without sorting.
+    page = F.col(URL) if urls is None else F.array_position(listed, F.col(URL)).cast("int")
+    landings = per_session(
+        views if with_bounces else during(views, period),
+        F.min_by(page, F.when(inside, F.col(VIEW_ID))).alias("landing_page"),
+        F.min(F.when(inside, F.col(CREATED_AT))).alias("first_seen"),
+        *([measures.bounced()] if with_bounces else []),
+        cohort=cohort,
+    )
+    if period != ALL_TIME:
+        landings = landings.where(F.isnotnull("first_seen"))
+    if urls is None:
+        return landings
+    number = F.col("landing_page")
+    return landings.where(number > 0).withColumn("landing_page", F.get(listed, number - 1))
 
 
 def landing_pages_by_time(views: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from footfall.columns import SESSION_ID
 from footfall.functions.calendar import Period, monday_of
 from footfall.functions.ratios import PERCENT
 from footfall.operators import landing
-from footfall.operators.cohorts import session_cohort
+from footfall.operators.cohorts import active_during, session_cohort
 from footfall.plans import shop
 from footfall.plans.stages import BounceStages
 from footfall.sources.clickstream import Clickstream
@@ -18,7 +18,7 @@ SWITCHOVER = Period("2012-06-01", "2012-08-31")
 
 def bounce_stages(spark: SparkSession, data: str, period: Period) -> BounceStages:
     """The stages of a bounce study of paid search sessions, from their views in a period."""
-    site = Clickstream(spark, data)
+    site = active_during(Clickstream(spark, data), period)
     paid = session_cohort(site.sessions, **shop.PAID_SEARCH)
     week = {"week_start": monday_of("first_seen")}
     landings = landing.landing_pages(site.views, paid, period, shop.LANDER_TEST_PAGES)

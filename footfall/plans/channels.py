@@ -7,7 +7,7 @@ from footfall.columns import CAMPAIGN, CONTENT, DEVICE, REFERRER, SOURCE
 from footfall.functions.calendar import ALL_TIME, Period, month_label, sunday_of
 from footfall.functions.ratios import Ratio
 from footfall.operators import channels, traffic
-from footfall.operators.cohorts import session_cohort
+from footfall.operators.cohorts import narrowed, session_cohort
 from footfall.operators.conversion import bid_adjustments, conversion
 from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
@@ -24,6 +24,11 @@ def _nonbrand(site: Clickstream, period: Period) -> DataFrame:
     return session_cohort(site.sessions, period, utm_campaign=shop.NONBRAND)
 
 
+def _bid_review(site: Clickstream) -> tuple[DataFrame, DataFrame]:
+    sessions = _nonbrand(site, BID_REVIEW)
+    return sessions, narrowed(site.orders, sessions)
+
+
 def _weekly_nonbrand(site: Clickstream, period: Period, **segments: Column) -> DataFrame:
     trend = traffic.segment_trend(_nonbrand(site, period), sunday_of, segments)
     return trend.withColumnRenamed("first_date", "week_start_date")
@@ -77,16 +82,14 @@ def mobile_share(spark: SparkSession, data: str) -> DataFrame:
 
 def device_source_cvr(spark: SparkSession, data: str) -> DataFrame:
     """Orders per nonbrand session for each device and source, as a basis for bids."""
-    site = Clickstream(spark, data)
-    rates = conversion(_nonbrand(site, BID_REVIEW), site.orders, [DEVICE, SOURCE])
+    rates = conversion(*_bid_review(Clickstream(spark, data)), [DEVICE, SOURCE])
     return rates.select(DEVICE, SOURCE, "order_count", "sessions", "cvr")
 
 
 def device_source_buyer_rate(spark: SparkSession, data: str) -> DataFrame:
     """Like ``device_source_cvr``, but a session counts once however many orders it placed."""
-    site = Clickstream(spark, data)
-    sessions = _nonbrand(site, BID_REVIEW)
-    rates = conversion(sessions, site.orders, [DEVICE, SOURCE], "buying_sessions", Ratio(places=5))
+    sessions, orders = _bid_review(Clickstream(spark, data))
+    rates = conversion(sessions, orders, [DEVICE, SOURCE], "buying_sessions", Ratio(places=5))
     buyers = F.col("buying_sessions").alias("order_count")
     return rates.select(DEVICE, SOURCE, buyers, "sessions", "cvr")
 

@@ -10,7 +10,7 @@ from footfall.functions.ratios import PERCENT
 from footfall.models import bootstrap, uplift
 from footfall.models.propensity import at_night
 from footfall.operators import experiments
-from footfall.operators.cohorts import session_cohort, unique_sessions
+from footfall.operators.cohorts import active_during, session_cohort, unique_sessions
 from footfall.operators.conversion import landing_conversion, with_orders
 from footfall.operators.landing import landing_pages
 from footfall.plans import shop
@@ -48,15 +48,20 @@ def billing_ab_test(spark: SparkSession, data: str) -> DataFrame:
 
 def billing_revenue_lift(spark: SparkSession, data: str) -> DataFrame:
     """The new billing page's gain in revenue per session, and that gain over a month of traffic."""
-    site = Clickstream(spark, data)
+    both = Period(shop.BILLING_TEST.start, BILLING_REVIEW_MONTH.end)
+    site = active_during(Clickstream(spark, data), both)
     return experiments.revenue_lift(
         site.views, site.orders, *BILLING_VERSIONS, shop.BILLING_TEST, BILLING_REVIEW_MONTH
     )
 
 
+def _during_lander_test(spark: SparkSession, data: str) -> Clickstream:
+    return active_during(Clickstream(spark, data), shop.LANDER_TEST)
+
+
 def _test_landings(site: Clickstream) -> DataFrame:
     paid = session_cohort(site.sessions, **shop.PAID_SEARCH)
-    return landing_pages(site.views, paid, shop.LANDER_TEST)
+    return landing_pages(site.views, paid, shop.LANDER_TEST, with_bounces=False)
 
 
 def _later_sessions(site: Clickstream) -> DataFrame:
@@ -68,7 +73,9 @@ def _with_traits(sessions: DataFrame) -> DataFrame:
 
 
 def _tested_visitors(site: Clickstream) -> DataFrame:
-    landings = landing_pages(site.views, period=shop.LANDER_TEST, urls=shop.LANDER_TEST_PAGES)
+    landings = landing_pages(
+        site.views, period=shop.LANDER_TEST, urls=shop.LANDER_TEST_PAGES, with_bounces=False
+    )
     paid = _with_traits(session_cohort(site.sessions, **shop.PAID_SEARCH))
     ordered = indicator(F.col("order_count") > 0).alias("ordered")
     tested = with_orders(landings.join(paid, SESSION_ID), site.orders)
@@ -77,7 +84,7 @@ def _tested_visitors(site: Clickstream) -> DataFrame:
 
 def lander_conversion(spark: SparkSession, data: str) -> DataFrame:
     """Orders per 100 paid search sessions for every landing page during the landing page test."""
-    site = Clickstream(spark, data)
+    site = _during_lander_test(spark, data)
     return (
         landing_conversion(_test_landings(site), site.orders, ratio=PERCENT)
         .withColumnsRenamed({"order_count": "orders", "cvr": "cvr_percent"})
@@ -88,15 +95,16 @@ def lander_conversion(spark: SparkSession, data: str) -> DataFrame:
 def lander_test_revenue(spark: SparkSession, data: str) -> DataFrame:
     """The orders and revenue that the new landing page has added since its test, at that lift."""
     site = Clickstream(spark, data)
+    landings = _test_landings(_during_lander_test(spark, data))
     earnings = experiments.earnings_since_test(
-        _test_landings(site), _later_sessions(site), site.orders, *shop.LANDER_TEST_PAGES
+        landings, _later_sessions(site), site.orders, *shop.LANDER_TEST_PAGES
     )
     return earnings.withColumnsRenamed({"old_cvr": "home_cvr", "new_cvr": "lander_cvr"})
 
 
 def lander_lift_interval(spark: SparkSession, data: str) -> DataFrame:
     """The landing page's lift in orders per session, with a 95% interval to show how sure it is."""
-    site = Clickstream(spark, data)
+    site = _during_lander_test(spark, data)
     tested = with_orders(_test_landings(site), site.orders)
     return bootstrap.lift_interval(tested, *shop.LANDER_TEST_PAGES).withColumnsRenamed(
         {"old_sessions": "home_sessions", "new_sessions": "lander_sessions"}
@@ -108,14 +116,14 @@ def lander_uplift(spark: SparkSession, data: str) -> DataFrame:
 
     A kind of visitor is a device, an ad creative and a time of day.
     """
-    site = Clickstream(spark, data)
-    chooser = uplift.PageChooser(_tested_visitors(site), VISITOR_TRAITS, *shop.LANDER_TEST_PAGES)
-    return chooser.choose(_with_traits(_later_sessions(site)))
+    tested = _tested_visitors(_during_lander_test(spark, data))
+    chooser = uplift.PageChooser(tested, VISITOR_TRAITS, *shop.LANDER_TEST_PAGES)
+    return chooser.choose(_with_traits(_later_sessions(Clickstream(spark, data))))
 
 
 def lander_uplift_holdout(spark: SparkSession, data: str) -> DataFrame:
     """Whether to trust ``lander_uplift``: its predictions against the unseen half of the test."""
-    tested = materialise(_tested_visitors(Clickstream(spark, data)), "tested-visitors")
+    tested = materialise(_tested_visitors(_during_lander_test(spark, data)), "tested-visitors")
     return uplift.held_out_uplift(tested, VISITOR_TRAITS, *shop.LANDER_TEST_PAGES)
 
 

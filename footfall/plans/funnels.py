@@ -5,18 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.columns import CREATED_AT, DEVICE
+from footfall.columns import CREATED_AT, DEVICE, SESSION_ID
 from footfall.functions import measures
 from footfall.functions.base import indicator
 from footfall.functions.calendar import Period, monday_of
 from footfall.functions.ratios import FRACTION
 from footfall.operators import defined_funnels as defined
 from footfall.operators import funnels
-from footfall.operators.cohorts import narrowed, per_session, session_cohort
+from footfall.operators.cohorts import per_session, session_cohort
 from footfall.operators.conversion import with_orders
 from footfall.plans import shop
 from footfall.plans.stages import FunnelStages
 from footfall.sources.clickstream import Clickstream
+from footfall.sources.pruning import near
 
 CHECKOUT_MONTH = Period("2012-08-05", "2012-09-05")
 SHORT_FUNNEL_MONTH = Period("2014-01-01", "2014-02-01")
@@ -77,9 +78,9 @@ def funnel_by_landing_page(spark: SparkSession, data: str) -> DataFrame:
     """The six checkout steps and the order itself, for each page of the landing page test."""
     site = Clickstream(spark, data)
     paid = session_cohort(site.sessions, shop.LANDER_TEST, **shop.PAID_SEARCH)
-    views, paid = narrowed(site.views, paid)
+    site = site.where_session(near(paid.select(SESSION_ID), site.views))
     tested = per_session(
-        views, measures.landing_page(), *measures.step_flags(shop.CHECKOUT), cohort=paid
+        site.views, measures.landing_page(), *measures.step_flags(shop.CHECKOUT), cohort=paid
     ).where(F.col("landing_page").isin(*shop.LANDER_TEST_PAGES))
     ordered = indicator(F.col("order_count") > 0)
     ladder = funnels.funnel_ladder(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class Stages:
-    """A group of lazy DataFrames. Nothing is computed until one of them is used."""
+    """A group of lazy DataFrames, each of which is computed only if it is used."""
 
     def create_views(self, prefix: str) -> list[str]:
         """Make each stage available to SQL as the temporary view ``<prefix>_<stage>``."""

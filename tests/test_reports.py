@@ -1,12 +1,15 @@
 """Every exact report against its SQL, and the promises that SQL comparison doesn't cover."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from footfall import catalog, crosscheck
 from footfall.operators import skew
-from footfall.sources.tables import VIEWS
+from footfall.plans import bounce
+from footfall.sources import pruning
+from footfall.sources.tables import ORDERS, VIEWS
 from tests.support import assert_matches_sql, physical_plan
 
 EXACT = [name for name, report in catalog.REPORTS.items() if crosscheck.has_sql(report)]
@@ -49,6 +52,9 @@ def test_report_is_sorted(spark, awkward_data, name):
         "entry_bounce_rate",
         "session_funnel_flags",
         "lander_conversion",
+        "device_source_cvr",
+        "billing_revenue_lift",
+        "funnel_by_landing_page",
         "landing_by_time",
         "clickstream_audit",
     ],
@@ -63,7 +69,7 @@ def test_the_plan_for_large_tables_gives_the_same_rows(spark, any_data, as_if_la
         ("top_pages", [{"website_pageview_id", "pageview_url"}]),
         ("funnel_counts", [{"website_session_id", "pageview_url"}]),
         ("session_landing_pages", [set(VIEWS.columns)]),
-        ("lander_bounce_rate", [set(VIEWS.columns), {"website_pageview_id", "website_session_id"}]),
+        ("lander_bounce_rate", [set(VIEWS.columns)]),
     ],
 )
 def test_views_are_read_only_as_far_as_needed(spark, shop_data, name, columns):
@@ -73,7 +79,7 @@ def test_views_are_read_only_as_far_as_needed(spark, shop_data, name, columns):
     assert [set(re.findall(r"(\w+):", schema)) for schema in schemas] == columns
 
 
-@pytest.mark.parametrize("name", ["session_channels", "defined_funnels", "page_test_readout"])
+@pytest.mark.parametrize("name", ["defined_funnels", "page_test_readout"])
 def test_settings_are_broadcast_only_while_small(awkward, as_if_large, monkeypatch, name):
     report = catalog.REPORTS[name]
     assert "BroadcastHashJoin" in physical_plan(report(awkward.spark, awkward.location))
@@ -81,3 +87,35 @@ def test_settings_are_broadcast_only_while_small(awkward, as_if_large, monkeypat
     shuffled = report(awkward.spark, awkward.location)
     assert "BroadcastHashJoin" not in physical_plan(shuffled)
     assert_matches_sql(shuffled, report, awkward.location)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        bounce.lander_bounce_rate,
+        bounce.weekly_bounce_rate,
+        bounce.weekly_bounce_by_page,
+        bounce.first_pageviews,
+        bounce.session_landing_pages,
+        bounce.bounced_sessions,
+    ],
+)
+def test_a_bounce_report_takes_one_range_job_and_one_scan(awkward, as_if_large, report):
+    with mock.patch.object(pruning, "covering_ranges", wraps=pruning.covering_ranges) as ranges:
+        plan = physical_plan(report(awkward.spark, awkward.location))
+    assert ranges.call_count == plan.count(f"{VIEWS.name}.parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["device_source_cvr", "device_source_buyer_rate", "lander_conversion"]
+)
+def test_orders_are_narrowed_to_the_cohort_at_the_scan(awkward, as_if_large, name):
+    plan = physical_plan(catalog.REPORTS[name](awkward.spark, awkward.location))
+    (scan,) = (node for node in plan.split("\n\n") if f"{ORDERS.name}.parquet" in node)
+    assert "GreaterThanOrEqual(website_session_id," in scan
+
+
+def test_settings_without_statistics_are_measured_and_broadcast(spark, as_if_large):
+    settings = spark.sparkContext.parallelize([(1,)], 1).toDF("id bigint")
+    joined = spark.range(9).join(skew.broadcast_if_small(settings), "id")
+    assert "BroadcastHashJoin" in physical_plan(joined)
