@@ -71,7 +71,8 @@ def build_index(entries: DataFrame) -> DigestIndex:
     segments = hashed.groupBy(F.shiftright("digest", 64 - bits))
     packed = segments.applyInArrow(_pack, "least bigint, segment binary")
 
-    path = new_folder(spark, "digests")
+    # Executors that join later fetch the file too, so it must last as long as the application.
+    path = new_folder(spark, "digests", lasting=True)
     ends = write_chunks(spark, path, (row.segment for row in packed.toLocalIterator()))
     spark.sparkContext.addFile(path)
     return DigestIndex(PurePosixPath(path).name, tuple([0, *ends][:-1]))

@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import SAMPLE_SHARE, crowded_values, document_key, keep_documents, lookup
+from footfall.llm.tables import SAMPLE_SHARE, crowded_values, document_key, keep_documents
+from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
 
 BLOCK_BYTES = 1024

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tables import lookup, numbered, shuffle_partitions
+from footfall.llm.tables import numbered
+from footfall.operators.lookup import lookup, shuffle_partitions
 from footfall.sources.scratch import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"

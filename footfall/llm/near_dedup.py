@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.components import connected_components, new_node, with_least, with_roots
 from footfall.llm.minhash import MinHash
-from footfall.llm.tables import SAMPLE_SHARE, crowded_values, document_key, keep_documents, lookup
+from footfall.llm.tables import SAMPLE_SHARE, crowded_values, document_key, keep_documents
 from footfall.llm.tiles import Pairs, compare_in_buckets
+from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
 
 # Partners per node in the first search of tiles, and the factor for each further search.

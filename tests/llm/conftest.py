@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import tables, tiles
+from footfall.operators import lookup
 from tests.llm.support import ODD_ROWS, documents
 
 
@@ -26,7 +27,7 @@ def no_docs(spark: SparkSession) -> DataFrame:
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make a few rows take the paths of many: salted joins, crowds, tiles and several batches."""
-    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(tables, "CROWDED_IN_SAMPLE", 1)
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
     settings = {

@@ -1,7 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from footfall.sources.scratch import literal_table, materialise
+from footfall.sources.files import write_table
+from footfall.sources.scratch import literal_table
 from tests.llm.support import ODD_ROWS, assert_passed_through, documents, prose
 
 CLEAN = [(100 + n, prose(100 + n, 80), "abc"[n % 3]) for n in range(30)]
@@ -25,10 +26,11 @@ def written(monkeypatch):
     """What each stage of a run wrote, by the stage's name."""
     tables = {}
 
-    def record(rows, name):
-        return tables.setdefault(name, materialise(rows, name))
+    def record(rows, folder):
+        name, _ = corpus_pipeline.STAGES[len(tables)]
+        return tables.setdefault(name, write_table(rows, folder))
 
-    monkeypatch.setattr(corpus_pipeline, "materialise", record)
+    monkeypatch.setattr(corpus_pipeline, "write_table", record)
     return tables
 
 
