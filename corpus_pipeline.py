@@ -12,7 +12,8 @@ from footfall.llm.mixing import cycled_weights, mix_sources
 from footfall.llm.near_dedup import drop_near_copies
 from footfall.llm.quality import drop_low_quality, train_quality_model
 from footfall.llm.sentence_pieces import encode_pieces, load_vocabulary
-from footfall.sources.scratch import materialise
+from footfall.sources.files import write_table
+from footfall.sources.scratch import new_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads what the one before it wrote as Parquet."""
     docs = corpus.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
