@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from footfall.jobs import derived_tables, load, studies
+from footfall.jobs import derived_tables, load, studies, upkeep
 from footfall.plans import (
     bounce,
     channels,
@@ -29,12 +29,14 @@ REPORTS = _by_name(
     bounce.bounced_sessions,
     bounce.weekly_bounce_by_page,
     content.landing_scorecard,
+    content.site_search_terms,
     funnels.funnel_counts,
     funnels.funnel_by_landing_page,
     funnels.weekly_funnel_dropoff,
     funnels.funnel_step_times,
     funnels.defined_funnels,
     funnels.ordered_funnels,
+    funnels.frequent_page_sequences,
     channels.session_channels,
     channels.referrer_hosts,
     channels.monthly_channel_mix,
@@ -44,6 +46,8 @@ REPORTS = _by_name(
     trends.traffic_anomalies,
     trends.conversion_change_causes,
     trends.order_delays,
+    trends.conversion_shifts,
+    trends.concurrent_sessions,
     experiments.billing_exposures,
     experiments.billing_revenue_lift,
     experiments.lander_test_revenue,
@@ -60,6 +64,7 @@ REPORTS = _by_name(
     navigation.page_order_chance,
     navigation.page_removal_effect,
     navigation.page_importance,
+    navigation.related_pages,
     quality.clickstream_audit,
     quality.order_tracking_gaps,
     quality.crawler_sessions,
@@ -84,6 +89,8 @@ JOBS = _by_name(
     derived_tables.session_facts,
     derived_tables.approx_page_reach,
     derived_tables.sample_sessions,
+    upkeep.expire_old_views,
+    upkeep.repair_campaign_tags,
 )
 
 STREAMS = _by_name(
@@ -95,4 +102,5 @@ STREAMS = _by_name(
     live.order_attribution,
     live.page_test_scoreboard,
     live.visits,
+    live.abandoned_carts,
 )

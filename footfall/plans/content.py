@@ -9,6 +9,8 @@ from footfall.operators import landing, traffic
 from footfall.operators.cohorts import session_cohort, unique_sessions
 from footfall.operators.conversion import landing_conversion
 from footfall.operators.ranking import top_per_group
+from footfall.operators.search import search_outcomes
+from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
 
 STUDY_MONTH = Period("2014-01-01", "2014-02-01")
@@ -64,3 +66,9 @@ def landing_scorecard(spark: SparkSession, data: str) -> DataFrame:
         "order_count",
         "revenue_cents",
     )
+
+
+def site_search_terms(spark: SparkSession, data: str) -> DataFrame:
+    """What visitors search for, and how often they then leave, reword the term or order."""
+    site = Clickstream(spark, data)
+    return search_outcomes(site.views, site.orders, shop.SEARCH_PREFIX)

@@ -11,7 +11,7 @@ from footfall.functions.base import indicator
 from footfall.functions.calendar import Period, monday_of
 from footfall.functions.ratios import FRACTION
 from footfall.operators import defined_funnels as defined
-from footfall.operators import funnels
+from footfall.operators import funnels, patterns
 from footfall.operators.cohorts import per_session, session_cohort
 from footfall.operators.conversion import with_orders
 from footfall.plans import shop
@@ -120,3 +120,9 @@ def ordered_funnels(spark: SparkSession, data: str) -> DataFrame:
     """Sessions that took the steps of each funnel in the settings in sequence, skipping none."""
     site = Clickstream(spark, data)
     return defined.ordered_funnels(site.views, site.funnel_steps)
+
+
+def frequent_page_sequences(spark: SparkSession, data: str) -> DataFrame:
+    """Funnels that nobody defined: page sequences of at least 1% of sessions, and their buyers."""
+    site = Clickstream(spark, data)
+    return patterns.frequent_sequences(site.views, site.orders)

@@ -4,6 +4,7 @@ from footfall.operators.cohorts import session_cohort
 from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
 from footfall.streaming.attribution import OrderAttribution
+from footfall.streaming.carts import AbandonedCarts
 from footfall.streaming.ingest import PageviewIngest
 from footfall.streaming.session_totals import DailyFunnel, EntryBounce, PageTestScoreboard
 from footfall.streaming.traffic import SourceTraffic, TopPages
@@ -49,3 +50,8 @@ def page_test_scoreboard(site: Clickstream, folder: str) -> PageTestScoreboard:
 def visits(site: Clickstream, folder: str) -> LiveVisits:
     """Sessions cut into visits at pauses of over half an hour."""
     return LiveVisits(site.spark, folder)
+
+
+def abandoned_carts(site: Clickstream, folder: str) -> AbandonedCarts:
+    """Carts left for a day without an order, withdrawn again if the order arrives late."""
+    return AbandonedCarts(site.spark, folder, shop.CART)

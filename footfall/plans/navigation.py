@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models.markov import PageChain
-from footfall.operators import navigation
+from footfall.operators import audiences, navigation
 from footfall.operators.visits import visits
 from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
@@ -53,3 +53,8 @@ def page_removal_effect(spark: SparkSession, data: str) -> DataFrame:
 def page_importance(spark: SparkSession, data: str) -> DataFrame:
     """How central each URL is to visitors' movement, by PageRank over their moves."""
     return PageChain(Clickstream(spark, data).views).importance()
+
+
+def related_pages(spark: SparkSession, data: str) -> DataFrame:
+    """For each URL, the ten whose audiences overlap most with its own, to choose links."""
+    return audiences.related_pages(Clickstream(spark, data).views)

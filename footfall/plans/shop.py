@@ -15,6 +15,7 @@ SHIPPING = "/shipping"
 BILLING = "/billing"
 BILLING_2 = "/billing-2"
 THANK_YOU = "/thank-you-for-your-order"
+SEARCH_PREFIX = "/search?q="
 
 # The way from the product list to an order.
 CHECKOUT = (

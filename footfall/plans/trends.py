@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from footfall.columns import CAMPAIGN, CREATED_AT, DEVICE, SOURCE
 from footfall.functions.calendar import ALL_TIME, Period, month_label, month_of
 from footfall.functions.ratios import PERCENT, Ratio
-from footfall.operators import conversion, timeseries
+from footfall.models.changepoints import buyer_rate_periods
+from footfall.operators import capacity, conversion, timeseries
 from footfall.operators.cohorts import session_cohort
 from footfall.plans import shop
 from footfall.sources.clickstream import Clickstream
@@ -123,3 +124,14 @@ def rolling_conversion(spark: SparkSession, data: str) -> DataFrame:
 def traffic_anomalies(spark: SparkSession, data: str) -> DataFrame:
     """Outages and surges: days on which a source is far from its usual level for the weekday."""
     return timeseries.traffic_anomalies(Clickstream(spark, data).sessions, [SOURCE])
+
+
+def conversion_shifts(spark: SparkSession, data: str) -> DataFrame:
+    """When each source's share of buying sessions changed for good, as periods of steady rates."""
+    site = Clickstream(spark, data)
+    return buyer_rate_periods(site.sessions, site.orders, [SOURCE])
+
+
+def concurrent_sessions(spark: SparkSession, data: str) -> DataFrame:
+    """The peak and mean number of sessions on the site at once in each hour, to plan capacity."""
+    return capacity.hourly_concurrency(Clickstream(spark, data).views)
