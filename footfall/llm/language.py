@@ -9,6 +9,7 @@ suffix's, and that towards the whole crawl's, tilted by the suffix's country.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,10 +77,10 @@ def identify_languages(
     uniform = F.lit([1 / len(languages)] * len(languages))
     in_country = [F.col("suffix").isin(*COUNTRY_SUFFIXES.get(lang, ())) for lang in languages]
     country_odds = F.array(*(F.when(found, _COUNTRY_ODDS).otherwise(1.0) for found in in_country))
-    crawl_prior = _smoothed(F.lit(crawl_votes), uniform)
+    crawl_prior = _smoothed(uniform, F.lit(crawl_votes), F.coalesce("suffix_votes", "vote"))
     judged = judged.withColumn("prior", _normalised(_times(crawl_prior, country_odds)))
-    for level in ("suffix", "domain", "host"):
-        judged = judged.withColumn("prior", _smoothed(F.col(f"{level}_votes"), F.col("prior")))
+    for votes, own in pairwise(map(F.col, ["suffix_votes", "domain_votes", "host_votes", "vote"])):
+        judged = judged.withColumn("prior", _smoothed(F.col("prior"), votes, own))
 
     lie = (1 - truthfulness) / max(1, len(languages) - 1)
     is_declared = [F.col("declared") == lang for lang in languages]
@@ -122,7 +123,7 @@ def _count_crawl(evidence: DataFrame, languages: Sequence[str]) -> tuple[list[fl
 
 
 def _host_votes(evidence: DataFrame, languages: int) -> DataFrame:
-    """Per host: its own votes, its domain's and its suffix's."""
+    """Per host: its own votes, its domain's (its last two labels) and its suffix's."""
     domain = F.substring_index("host", ".", -2).alias("domain")
     hosts = evidence.where(F.isnotnull("host")).groupBy("host", domain, "suffix")
     hosts = materialise(hosts.agg(_sum_votes("vote", languages).alias("host_votes")), "hosts")
@@ -139,11 +140,14 @@ def _sum_votes(column: str, languages: int) -> Column:
     return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
 
 
-def _smoothed(votes: Column, prior: Column) -> Column:
-    """The mean of a Dirichlet posterior, given a group's votes other than the row's own."""
+def _smoothed(prior: Column, votes: Column, own: Column) -> Column:
+    """The mean of a Dirichlet posterior, given a group's votes less those of the row's own part.
+
+    Those count at the next level down, so no vote counts twice.
+    """
 
     def pseudo_count(share: Column, index: Column) -> Column:
-        others = votes[index] - F.coalesce(F.col("vote")[index], F.lit(0.0))
+        others = votes[index] - F.coalesce(own[index], F.lit(0.0))
         return F.greatest(others, F.lit(0.0)) + _PRIOR_VOTES * share
 
     return _normalised(F.transform(prior, pseudo_count))
