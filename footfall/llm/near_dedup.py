@@ -179,4 +179,4 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Add a column of a table of nodes for ``node``, and as ``other_<column>`` for ``other``."""
     others = table.select(F.col("node").alias("other"), F.col(column).alias(f"other_{column}"))
     with_other = lookup(pairs, others, "other", spread="node")
-    return lookup(with_other, table.select("node", column), "node")
+    return lookup(with_other, table.select("node", column), "node", spread="other")

@@ -106,3 +106,17 @@ def exact_copies(spark: SparkSession, location: str) -> DataFrame:
     """Each document's group of exact copies, and whether it is the one to keep."""
     found = find_exact_copies(read_table(spark, location, "documents"))
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+ALL = (
+    exact_copies,
+    near_copies,
+    near_vectors,
+    quality_scores,
+    page_languages,
+    url_verdicts,
+    secret_spans,
+    source_mix,
+    document_shards,
+    piece_encodings,
+)

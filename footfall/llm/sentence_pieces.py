@@ -42,7 +42,7 @@ class Sampling:
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
     """Read a ``.model`` file from any place that Spark reads; by default from ``TOKENIZER_DIR``."""
-    path = path or (Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL).absolute().as_uri()
+    path = path or f"file://{Path(os.environ['TOKENIZER_DIR'], DEFAULT_MODEL).absolute()}"
     return Vocabulary.from_model(bytes(spark.read.format("binaryFile").load(path).first().content))
 
 

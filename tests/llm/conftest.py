@@ -1,3 +1,4 @@
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -6,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import tables, tiles
 from footfall.operators import lookup
+from footfall.sources import files, scratch
 from tests.llm.support import ODD_ROWS, documents
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +45,14 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     yield
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def built_ins_only(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fail if an intermediate table needs Python workers."""
+
+    def checked(rows: DataFrame, path: str) -> DataFrame:
+        assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(rows))
+        return files.write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", checked)

@@ -18,7 +18,7 @@ def brute_force(rows):
         yield row[0], keeper[0], len(group), row[:2] == keeper[:2], digest
 
 
-def test_the_report_matches_its_sql(spark, corpus_data):
+def test_the_report_matches_its_sql(spark, corpus_data, built_ins_only):
     assert_matches_sql(reports.exact_copies(spark, corpus_data), reports.exact_copies, corpus_data)
 
 

@@ -23,7 +23,7 @@ def targets_by_resharing(sizes):
             del weights[name]
 
 
-def test_sources_reach_their_targets_by_exponentially_tilted_rates(spark, corpus_data):
+def test_sources_reach_their_targets_by_tilted_rates(spark, corpus_data, built_ins_only):
     docs = {row.doc_id: row for row in read_table(spark, corpus_data, "documents").collect()}
     by_source = defaultdict(list)
     for row in reports.source_mix(spark, corpus_data).collect():
@@ -77,3 +77,7 @@ def test_an_unfinished_fit_raises(spark, monkeypatch):
     docs = documents(spark, [(1, "a " * 10, "x"), (2, "a " * 500, "x"), (3, "a " * 500, "y")])
     with pytest.raises(ArithmeticError, match="did not converge"):
         plan_copies(docs, literal_table(spark, [("x", 1), ("y", 9)], "source string, weight int"))
+
+
+def test_no_rows(no_docs):
+    assert not plan_copies(no_docs, cycled_weights(no_docs, [1])).collect()

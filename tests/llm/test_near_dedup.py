@@ -60,6 +60,10 @@ def test_odd_rows_crowds_chains_and_near_misses(spark, as_if_huge, monkeypatch):
     assert_same_rows(find_near_copies(documents(spark, rows)), brute_force(rows))
 
 
+def test_no_rows(no_docs):
+    assert not find_near_copies(no_docs).collect()
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aAbÉé\x00 \t\x0b ", max_size=40), min_size=2, max_size=4))
 def test_hashed_shingles_behave_like_the_shingles(texts):

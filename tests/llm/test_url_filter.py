@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import corpus, digest_index, reports, url_filter
+from footfall.llm.__main__ import main
 from footfall.llm.url_filter import compile_rules, judge_urls
 from footfall.sources.scratch import literal_table
 from tests.llm.support import assert_passed_through, with_clashes
@@ -86,3 +87,8 @@ def test_many_segments_and_colliding_digests_change_nothing(spark, monkeypatch):
 def test_a_broken_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="Not a URL rule"):
         compiled(spark, [rule])
+
+
+def test_the_command_line_writes_the_report(spark, corpus_data, tmp_path):
+    main(["url_verdicts", "--data", corpus_data, "--output", f"{tmp_path}/out"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), reports.url_verdicts, corpus_data)
