@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import corpus
@@ -12,6 +14,7 @@ from footfall.llm.mixing import cycled_weights, mix_sources
 from footfall.llm.near_dedup import drop_near_copies
 from footfall.llm.quality import drop_low_quality, train_quality_model
 from footfall.llm.sentence_pieces import encode_pieces, load_vocabulary
+from footfall.session import build_session
 from footfall.sources.files import write_table
 from footfall.sources.scratch import new_folder, scratch_scope
 
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a folder that doesn't exist yet")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
