@@ -8,6 +8,7 @@ links, never the pairs themselves.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import binary_column, flat_bytes
 from footfall.llm.components import connected_components, new_node, stars, with_least
 from footfall.llm.quantiser import Quantiser, fit_quantiser, scaled
-from footfall.llm.tiles import Pairs, compare_in_buckets
+from footfall.llm.tiles import Pairs, Select, compare_in_tiles, screened, tiled
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
 
@@ -102,9 +103,10 @@ def _search(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     quantiser = fit_quantiser(matrix, nodes.count(), search.threshold, search.recall, search.seed)
 
     codes = materialise(nodes.select("node", _code(F.col("vector"), quantiser)), "codes")
-    neighbourly = _with_neighbours(codes, quantiser.tables, quantiser.radius)
-    members = neighbourly.join(nodes.select("node", "copies", "vector"), "node")
-    return materialise(_rerank(members, quantiser.radius, search.threshold), "links")
+    neighbours = partial(_hamming_neighbours, radius=quantiser.radius)
+    tiles = screened(tiled(_table_entries(codes, quantiser.tables)), neighbours)
+    tiles = tiles.join(nodes.select("node", "copies", "vector"), "node")
+    return materialise(_rerank(tiles, neighbours, search.threshold), "links")
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,29 +140,18 @@ def _hamming_neighbours(batch: pa.RecordBatch, pairs: Pairs, radius: int) -> Pai
         yield left[near], right[near]
 
 
-def _with_neighbours(codes: DataFrame, tables: int, radius: int) -> DataFrame:
-    """The entries of all tables that have a Hamming neighbour in their bucket."""
+def _table_entries(codes: DataFrame, tables: int) -> DataFrame:
     entries = codes.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
     substring = F.substring("code", F.col("table") * _SUBSTRING.itemsize + 1, _SUBSTRING.itemsize)
-    entries = entries.withColumn("bucket", F.xxhash64("table", substring))
-    columns = entries.columns
-
-    def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-        wanted = np.zeros(batch.num_rows, bool)
-        for left, right in _hamming_neighbours(batch, pairs, radius):
-            wanted[left] = wanted[right] = True
-        yield batch.select(columns).filter(wanted)
-
-    found = compare_in_buckets(entries, compare, entries.schema.toNullable())
-    return materialise(found.distinct(), "neighbours")
+    return entries.withColumn("bucket", F.xxhash64("table", substring))
 
 
-def _rerank(members: DataFrame, radius: int, threshold: float) -> DataFrame:
+def _rerank(tiles: DataFrame, neighbours: Select, threshold: float) -> DataFrame:
     def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
         node, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
         vectors = _Vectors(batch["vector"])
         links, parent = np.zeros(len(node), np.int64), np.arange(len(node))
-        for left, right in _hamming_neighbours(batch, pairs, radius):
+        for left, right in neighbours(batch, pairs):
             linked = vectors.cosines(left, right) >= threshold
             left, right = left[linked], right[linked]
             np.add.at(links, left, copies[right])
@@ -171,7 +162,7 @@ def _rerank(members: DataFrame, radius: int, threshold: float) -> DataFrame:
         findings = pa.record_batch({"node": node, "other": node[parent], "links": links})
         yield findings.filter(links > 0)
 
-    return compare_in_buckets(members, compare, "node bigint, other bigint, links bigint")
+    return compare_in_tiles(tiles, compare, "node bigint, other bigint, links bigint")
 
 
 class _Vectors:

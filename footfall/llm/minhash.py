@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
 from itertools import count
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import flat_bytes, map_texts, mix
 from footfall.llm.features import shingle_sets
 
+Sizes = TypeVar("Sizes", int, np.ndarray, Column)
+
 _SYMBOL = np.dtype("<u2")
 _SHINGLES_AT_ONCE = 1024
 
@@ -72,11 +75,25 @@ class MinHash:
         fields = "n_shingles bigint, fingerprint binary, signature binary"
         return map_texts(self._sketch, fields, text)
 
+    def shingles(self, text: Column) -> Column:
+        """A text's full set, as an array of 64-bit hashes."""
+        return map_texts(self._shingles, "array<bigint>", text)
+
     def bucket(self, signature: Column, error_at: Column) -> Column:
-        """The key of the chunk around a symbol, which stays the same if that symbol is wrong."""
+        """The key of the chunk around a symbol, which stays the same if that symbol is wrong.
+
+        Its remainder by the number of symbols is that symbol's place.
+        """
         width, place = _SYMBOL.itemsize, error_at % self.chunk_symbols
         chunk = F.substring(signature, (error_at - place) * width + 1, self.chunk_symbols * width)
-        return F.xxhash64(error_at, F.overlay(chunk, F.lit(bytes(width)), place * width + 1))
+        key = F.shiftright(F.xxhash64(F.overlay(chunk, F.lit(bytes(width)), place * width + 1)), 1)
+        return key - F.pmod(key, F.lit(self.symbols)) + error_at
+
+    def meet_first_in(self, buckets: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """Whether pairs, given by where their symbols differ, share no bucket before these."""
+        by_chunk = errors.reshape(-1, self.chunks, self.chunk_symbols)
+        meet = by_chunk.sum(axis=2, keepdims=True) == by_chunk
+        return meet.reshape(errors.shape).argmax(axis=1) == buckets % self.symbols
 
     def distance(self, left: Column, right: Column) -> Column:
         width = _SYMBOL.itemsize
@@ -89,13 +106,18 @@ class MinHash:
     def as_matrix(self, signatures: pa.Array) -> np.ndarray:
         return flat_bytes(signatures)[0].view(_SYMBOL).reshape(-1, self.symbols)
 
-    def are_similar(self, left: Column, right: Column) -> Column:
-        """Whether the full shingle sets of two texts reach the threshold."""
-        return map_texts(self._are_similar, "boolean", left, right.cast("binary"))
+    def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """Whether two full sets, sorted and not empty, reach the threshold."""
+        shared = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)
+        return self.reaches_threshold(shared, len(left) + len(right) - shared)
 
-    def reaches_threshold(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * ratio.denominator >= union * ratio.numerator
+    def reaches_threshold(self, shared: Sizes, union: Sizes) -> Sizes:
+        """The comparison in integers, so that a pair exactly at the threshold passes."""
+        return shared * self._fraction.denominator >= union * self._fraction.numerator
+
+    @cached_property
+    def _fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
 
     def _misses(self, chunks: int) -> float:
         symbols, error = chunks * self.chunk_symbols, 1 - self.threshold
@@ -122,8 +144,6 @@ class MinHash:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    def _are_similar(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        sides = [shingle_sets(texts, self.shingle_words) for texts in (left, right)]
-        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)])
-        union = np.array([len(a) + len(b) for a, b in zip(*sides)]) - shared
-        return pa.array(self.reaches_threshold(shared, union) & (shared > 0))
+    def _shingles(self, texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, self.shingle_words)
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.list_(pa.int64()))

@@ -1,32 +1,36 @@
 """Near-duplicate texts, by a multi-index Hamming join of MinHash signatures.
 
 Every two texts whose signatures lie within the radius either end up in one component or have been
-found dissimilar on their full shingle sets. Pairs that are already connected are never listed, so
-a group of near copies costs about one comparison per member:
+found dissimilar on their full shingle sets. Only links that join components are ever listed, and a
+group of near copies costs about one comparison per member:
 
 1. Texts with equal shingle sets become one node.
 2. Each node is tried against the nearest of its buckets' pivots.
-3. Buckets that still span several components are searched in tiles. Each node tries its nearest
-   partners first, and more of them on every pass, until none is left untried.
+3. Members of large buckets that still span several components, as a common passage causes, are
+   ruled out in linear time if too many of their shingles are their own.
+4. What is left is searched in tiles: by signature first, and then by text where that is close.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.llm import tiles
+from footfall.llm.batches import SLICE_BYTES, slices
 from footfall.llm.components import connected_components, new_node, with_least, with_roots
+from footfall.llm.features import shingle_sets
 from footfall.llm.minhash import MinHash
 from footfall.llm.tables import SAMPLE_SHARE, crowded_values, document_key, keep_documents
-from footfall.llm.tiles import Pairs, compare_in_buckets
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
 
-# Partners per node in the first search of tiles, and the factor for each further search.
-FIRST_PARTNERS = 32
-_MORE_PARTNERS = 32
+# In a tile, a text counts as one more row for each so many shingles.
+_SHINGLES_PER_ROW = 2_000
 
 
 def find_near_copies(
@@ -56,7 +60,9 @@ def drop_near_copies(
 
 
 def _verdicts(docs: DataFrame, id_col: str, text_col: str, minhash: MinHash) -> DataFrame:
-    texts = docs.select(document_key(id_col, text_col), F.col(text_col).alias("text"))
+    texts = docs.select(
+        document_key(id_col, text_col), F.col(text_col).cast("string").alias("text")
+    )
     sketched = texts.withColumn("sketch", minhash.sketch(F.col("text")))
     sketches = materialise(sketched.select(new_node(), "document", "sketch.*"), "sketches")
     first = F.min(F.struct("node", "document", "n_shingles", "signature")).alias("first")
@@ -74,22 +80,29 @@ def _verdicts(docs: DataFrame, id_col: str, text_col: str, minhash: MinHash) ->
 
 def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     members = _shared_buckets(nodes, minhash)
-    involved = nodes.join(members.select("node").distinct(), "node").select("document", "node")
-    texts = lookup(texts, materialise(involved, "involved"), "document")
+    nodes = materialise(_among(nodes, members), "involved")
+    texts = lookup(texts, nodes.select("document", "node"), "document")
     texts = materialise(texts.select("node", "text"), "involved-texts")
+    nodes = nodes.select("node", "n_shingles", "signature")
+
+    stars = materialise(_around_pivots(members, nodes, minhash), "stars")
+    links = _confirmed(tiles.tiled(stars, "side", _weight()), _across_sides, texts, minhash)
+    components = connected_components(links)
+
+    undecided = _with_prospects(_undecided(members, components), texts, minhash)
+    close = partial(_close_strangers, minhash=minhash)
+    signed = tiles.tiled(lookup(undecided, nodes, "node"), "root", _weight())
+    links = _confirmed(tiles.screened(signed, close), close, texts, minhash)
+    return components if links.isEmpty() else connected_components(components.union(links))
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``node`` occurs in another table."""
+    return lookup(rows, materialise(wanted.select("node").distinct(), "nodes"), "node")
 
-    tried = materialise(_nearest_pivots(members, nodes, minhash), "candidates")
-    components = connected_components(_similar(tried, texts, minhash))
-    partners = FIRST_PARTNERS
-    while True:
-        nearest = _nearest_strangers(_undecided(members, components), nodes, minhash, partners)
-        pairs = nearest.select(F.greatest("node", "other"), F.least("node", "other"))
-        untried = materialise(pairs.toDF("node", "other").subtract(tried), "candidates")
-        if not untried.isEmpty() and not (links := _similar(untried, texts, minhash)).isEmpty():
-            components = connected_components(components.union(links))
-        if nearest.where(F.col("rank") == partners).isEmpty():
-            return components
-        tried, partners = tried.union(untried), partners * _MORE_PARTNERS
+
+def _weight() -> Column:
+    return 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_ROW)
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -101,82 +114,129 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
     def entries(rows: DataFrame) -> DataFrame:
         error_at = F.explode(F.sequence(F.lit(0), F.lit(minhash.symbols - 1))).alias("error_at")
-        bucket = minhash.bucket(F.col("signature"), F.col("error_at")).alias("bucket")
-        return rows.select("node", "signature", error_at).select("node", bucket)
+        key = minhash.bucket(F.col("signature"), F.col("error_at")).alias("key")
+        return rows.select("node", "signature", error_at).select("node", key)
 
     sample = nodes.where(F.col("node") < int((SAMPLE_SHARE - 0.5) * 2**64))
-    crowded = crowded_values(entries(sample), "bucket", F.min("node").alias("pivot"))
-    marked = entries(nodes).join(crowded, "bucket", "left")
-    bucket = Window.partitionBy("bucket")
-    ordinary = marked.where(F.isnull("crowd")).withColumns(
-        {"pivot": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
+    crowded = crowded_values(entries(sample), "key", F.min("node").alias("pivot"))
+    in_crowd, run = F.isnotnull("crowd"), Window.partitionBy("key", "lane")
+    members = (
+        entries(nodes)
+        .join(crowded, "key", "left")
+        .select("key", "node", "pivot", F.when(in_crowd, F.col("node")).alias("lane"))
+        .withColumns({"least": F.min("node").over(run), "size": F.count("*").over(run)})
+        .where(F.isnotnull("pivot") | (F.col("size") > 1))
+        .select(F.col("key").alias("bucket"), "node", F.coalesce("pivot", "least").alias("pivot"))
     )
-    parts = ordinary.where(F.col("size") > 1), marked.where(F.isnotnull("crowd"))
-    members = DataFrame.union(*(part.select("bucket", "node", "pivot") for part in parts))
     return materialise(members, "buckets")
 
 
-def _nearest_pivots(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per ``node``, the ``other`` node: the nearest pivot of its buckets within the radius."""
-    led = members.where(F.col("node") != F.col("pivot"))
-    pairs = materialise(led.select("node", F.col("pivot").alias("other")).distinct(), "pivots")
-    distance = minhash.distance(F.col("signature"), F.col("other_signature")).alias("distance")
+def _around_pivots(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """A bucket per pivot: on one ``side`` the pivot, on the other the nodes nearest to it."""
+    pairs = members.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
+    pivots = nodes.toDF("pivot", "pivot_shingles", "pivot_signature")
+    both = lookup(lookup(materialise(pairs, "pivots"), pivots, "pivot", "node"), nodes, "node")
+    distance = minhash.distance(F.col("signature"), F.col("pivot_signature")).alias("distance")
+    ends = F.stack(F.lit(2), F.lit(0), "pivot", "pivot_shingles", F.lit(1), "node", "n_shingles")
     return (
-        _with_both(pairs, nodes, "signature")
-        .groupBy("node")
-        .agg(F.min(F.struct(distance, "other")).alias("nearest"))
-        .where(F.col("nearest.distance") <= minhash.radius)
-        .select("node", "nearest.other")
+        both.groupBy("node", "n_shingles")
+        .agg(F.min(F.struct(distance, "pivot", "pivot_shingles")).alias("nearest"))
+        .select("node", "n_shingles", "nearest.*")
+        .where(F.col("distance") <= minhash.radius)
+        .select(F.col("pivot").alias("bucket"), ends.alias("side", "node", "n_shingles"))
+        .distinct()
+        .withColumn("root", F.col("node"))
     )
 
 
+def _across_sides(batch: pa.RecordBatch, pairs: tiles.Pairs) -> tiles.Pairs:
+    side = batch["side"].to_numpy()
+    for left, right in pairs:
+        across = side[left] != side[right]
+        yield left[across], right[across]
+
+
 def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members, with their ``root``, of the buckets that span several components."""
     rooted = with_roots(members.drop("pivot"), components)
-    spans = rooted.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
-    mixed = materialise(spans.where("mixed").select("bucket"), "mixed-buckets")
+    spans = rooted.groupBy("bucket").agg(
+        (F.min("root") < F.max("root")).alias("mixed"),
+        (F.count("*") > tiles.BLOCK_ROWS).alias("large"),
+    )
+    mixed = materialise(spans.where("mixed").drop("mixed"), "mixed-buckets")
     return materialise(lookup(rooted, mixed, "bucket", spread="node"), "undecided")
 
 
-def _nearest_strangers(
-    members: DataFrame, nodes: DataFrame, minhash: MinHash, partners: int
+def _with_prospects(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members, less those of large buckets that provably have no partner there.
+
+    A shingle is private if no other member of a large bucket has it. It adds to the union of every
+    pair and to no intersection, and a partner adds at least the fewest that its bucket knows.
+    """
+    crowd = members.where("large")
+    if crowd.isEmpty():
+        return members
+    sets = _among(texts, crowd).distinct().withColumn("set", minhash.shingles(F.col("text")))
+    unshared = (
+        sets.select("node", F.size("set").cast("bigint"), F.explode_outer("set"))
+        .toDF("node", "size", "shingle")
+        .groupBy("shingle")
+        .agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+        )
+        .where(F.col("holders") == 1)
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("private"))
+    )
+    counted = lookup(crowd, materialise(unshared, "private"), "node", how="left")
+    buckets = counted.groupBy("bucket").agg(F.min(F.nvl("private", F.lit(0))).alias("fewest"))
+    size, private, fewest = map(F.col, ["size", "private", "fewest"])
+    return (
+        lookup(counted, materialise(buckets, "fewest-private"), "bucket", spread="node")
+        .where(private.isNull() | minhash.reaches_threshold(size - private, size + fewest))
+        .select(members.columns)
+        .union(members.where(~F.col("large")))
+    )
+
+
+def _close_strangers(batch: pa.RecordBatch, pairs: tiles.Pairs, minhash: MinHash) -> tiles.Pairs:
+    """The pairs from different components that lie within the radius and meet here first."""
+    bucket, root, size = (batch[name].to_numpy() for name in ("bucket", "root", "n_shingles"))
+    signatures = minhash.as_matrix(batch["signature"])
+    for left, right in pairs:
+        sizes = size[left], size[right]
+        alike_in_size = minhash.reaches_threshold(np.minimum(*sizes), np.maximum(*sizes))
+        possible = alike_in_size & (root[left] != root[right])
+        left, right = left[possible], right[possible]
+        errors = signatures[left] != signatures[right]
+        close = np.flatnonzero(errors.sum(axis=1, dtype=np.int32) <= minhash.radius)
+        close = close[minhash.meet_first_in(bucket[left[close]], errors[close])]
+        yield left[close], right[close]
+
+
+def _confirmed(
+    members: DataFrame, select: tiles.Select, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """Pairs within the radius from different components: per ``node``, the nearest by ``rank``."""
-
-    def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-        node, root, size = (batch[name].to_numpy() for name in ("node", "root", "n_shingles"))
-        signatures = minhash.as_matrix(batch["signature"])
-        for left, right in pairs:
-            sizes = size[left], size[right]
-            alike_in_size = minhash.reaches_threshold(np.minimum(*sizes), np.maximum(*sizes))
-            possible = alike_in_size & (root[left] != root[right])
-            left, right = left[possible], right[possible]
-            distance = (signatures[left] != signatures[right]).sum(axis=1, dtype=np.int32)
-            close = np.flatnonzero(distance <= minhash.radius)
-            close = close[np.lexsort((distance[close], left[close]))]
-            rank = np.arange(len(close)) - np.searchsorted(left[close], left[close])
-            if len(close := close[rank < partners]):
-                columns = [node[left[close]], node[right[close]], distance[close]]
-                yield pa.record_batch(columns, ["node", "other", "distance"])
-
-    signed = members.join(nodes.select("node", "n_shingles", "signature"), "node")
-    close = compare_in_buckets(signed, compare, "node bigint, other bigint, distance int", "root")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("distance", "other"))
-    ranked = close.distinct().withColumn("rank", rank)
-    return materialise(ranked.where(F.col("rank") <= partners), "nearest")
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    needed = lookup(texts, materialise(ends, "ends"), "node").distinct()
-    both = _with_both(pairs, materialise(needed, "texts"), "text")
-    confirmed = both.where(minhash.are_similar(F.col("text"), F.col("other_text")))
-    return materialise(confirmed.select("node", "other"), "links")
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add a column of a table of nodes for ``node``, and as ``other_<column>`` for ``other``."""
-    others = table.select(F.col("node").alias("other"), F.col(column).alias(f"other_{column}"))
-    with_other = lookup(pairs, others, "other", spread="node")
-    return lookup(with_other, table.select("node", column), "node", spread="other")
+    """Links that connect the roots of all selected pairs whose full sets reach the threshold."""
+
+    def compare(batch: pa.RecordBatch, pairs: tiles.Pairs) -> Iterator[pa.RecordBatch]:
+        parts = slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES)
+        sets = [
+            each
+            for rows in parts
+            for each in shingle_sets(batch["text"][rows], minhash.shingle_words)
+        ]
+        roots = batch["root"].to_numpy()
+        joined, links = roots.copy(), []
+        for left, right in select(batch, pairs):
+            apart = joined[left] != joined[right]
+            for one, other in zip(left[apart].tolist(), right[apart].tolist()):
+                if joined[one] != joined[other] and minhash.are_similar(sets[one], sets[other]):
+                    joined[joined == joined[other]] = joined[one]
+                    links.append((one, other))
+        if links:
+            yield pa.record_batch(list(roots[np.transpose(links)]), ["node", "other"])
+
+    with_texts = members.join(_among(texts, members).dropDuplicates(["node"]), "node")
+    links = tiles.compare_in_tiles(with_texts, compare, "node bigint, other bigint")
+    return materialise(links, "links")

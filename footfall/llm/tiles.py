@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,44 +23,33 @@ _TILE = ("bucket", "low", "high")
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 Compare = Callable[[pa.RecordBatch, Pairs], Iterator[pa.RecordBatch]]
+Select = Callable[[pa.RecordBatch, Pairs], Pairs]
 
 
-def compare_in_buckets(
-    members: DataFrame, compare: Compare, schema: StructType | str, group: str | None = None
-) -> DataFrame:
-    """Offer ``compare`` each two members (rows with ``bucket`` and ``node``) of a bucket once.
+def tiled(members: DataFrame, group: str | None = None, weight: Column | None = None) -> DataFrame:
+    """Copy members (rows with ``bucket`` and ``node``) to tiles, in which each two meet once.
 
-    It gets a batch of rows, and chunks of left and right row indexes. If members with the same
-    value of ``group`` need no comparing, a large bucket's largest group only meets the others.
+    If members with the same value of ``group`` need no comparing, a large bucket's largest group
+    only meets the others. A member that will bring much data can weigh as several rows.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_tiles(batches):
-            yield from compare(batch, _pairs(batch))
-
-    tiled = _tiled(members, group).repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
-    return tiled.mapInArrow(run, schema)
-
-
-def _tiled(members: DataFrame, group: str | None) -> DataFrame:
-    """Copy members to their tiles. Blocks of the largest group are numbered after the others."""
+    rows = F.sum(F.lit(1) if weight is None else F.least(weight, F.lit(BLOCK_ROWS)))
     if group:
-        groups = members.groupBy("bucket", group).count()
+        groups = members.groupBy("bucket", group).agg(rows.alias("rows"))
         sizes = groups.groupBy("bucket").agg(
-            (F.sum("count") - F.max("count")).alias("loose"),
-            F.max("count").alias("settled"),
-            F.max(F.struct("count", group))[group].alias("largest"),
+            (F.sum("rows") - F.max("rows")).alias("loose"),
+            F.max("rows").alias("settled"),
+            F.max(F.struct("rows", group))[group].alias("largest"),
         )
         in_largest = F.col(group) == F.col("largest")
     else:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("loose"))
-        sizes = sizes.withColumn("settled", F.lit(0))
+        sizes = members.groupBy("bucket").agg(rows.alias("loose"), F.lit(0).alias("settled"))
         in_largest = F.lit(False)
     blocks = {name: F.ceil(F.col(name) / BLOCK_ROWS).cast("int") for name in ("loose", "settled")}
     large = sizes.where(F.col("loose") + F.col("settled") > BLOCK_ROWS).withColumns(blocks)
     large = materialise(large, "large-buckets")
     placed = lookup(members, large, "bucket", spread="node", how="left")
 
+    # The blocks of the largest group are numbered after the others.
     loose, settled = F.coalesce("loose", F.lit(1)), F.coalesce("settled", F.lit(0))
     lot = F.hash("node", "bucket")
     block = F.when(in_largest, loose + F.pmod(lot, settled)).otherwise(F.pmod(lot, loose))
@@ -74,6 +63,28 @@ def _tiled(members: DataFrame, group: str | None) -> DataFrame:
     )
 
 
+def compare_in_tiles(tiles: DataFrame, compare: Compare, schema: StructType | str) -> DataFrame:
+    """Give ``compare`` batches of whole tiles, and their pairs as chunks of row indexes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_tiles(batches):
+            yield from compare(batch, _pairs(batch))
+
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block").mapInArrow(run, schema)
+
+
+def screened(tiles: DataFrame, select: Select) -> DataFrame:
+    """The rows that are in a selected pair. Only they need bring bulky data to their tile."""
+
+    def compare(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(batch.num_rows, bool)
+        for left, right in select(batch, pairs):
+            wanted[left] = wanted[right] = True
+        yield batch.filter(wanted)
+
+    return materialise(compare_in_tiles(tiles, compare, tiles.schema), "screened")
+
+
 def _run_bounds(batch: pa.RecordBatch, columns: tuple[str, ...]) -> np.ndarray:
     """Where each run of rows that agree in these columns starts, and where the last one ends."""
     keys = [batch[name].to_numpy() for name in columns]

@@ -8,12 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from footfall.llm import near_dedup, reports
+from footfall.llm import reports
 from footfall.llm.components import connected_components
 from footfall.llm.features import shingle_sets
 from footfall.llm.minhash import MinHash
 from footfall.llm.near_dedup import find_near_copies
-from footfall.llm.tiles import compare_in_buckets
+from footfall.llm.tiles import compare_in_tiles, tiled
 from footfall.sources.scratch import literal_table
 from tests.llm.support import ODD_ROWS, documents, groups_of, prose, words_of
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -44,14 +44,13 @@ def test_the_report_matches_its_sql(spark, corpus_data):
     assert_matches_sql(reports.near_copies(spark, corpus_data), reports.near_copies, corpus_data)
 
 
-def test_odd_rows_crowds_chains_and_near_misses(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(near_dedup, "FIRST_PARTNERS", 2)
+def test_odd_rows_crowds_chains_and_near_misses(spark, as_if_huge):
     line, edge = prose(1, 300).split(), prose(2, 44).split()
     texts = [
         *(edited(prose(3, 150), 1, seed) for seed in range(120)),
         *(edited(prose(4, 100), 2, seed) for seed in range(40)),
         *(" ".join(line[start : start + 60]) for start in range(0, 240, 7)),
-        *(f"{prose(5, 60)} {prose(100 + seed, 12)}" for seed in range(20)),
+        *(f"{prose(5, 60)} {prose(100 + seed, 6 + seed % 12)}" for seed in range(90)),
         # Thirty of forty shingles are enough; twenty-nine are not.
         *(" ".join(words) for words in (edge, edge[:34], edge[11:])),
     ]
@@ -102,7 +101,7 @@ def test_tiles_offer_each_pair_once_and_skip_the_largest_group(spark, as_if_huge
 
     rows = [(7, node, max(node, 49)) for node in range(90)] + [(8, 100, 1), (8, 101, 2), (9, 1, 1)]
     members = literal_table(spark, rows, "bucket bigint, node bigint, root bigint")
-    offered = compare_in_buckets(members, listing, "a bigint, b bigint", group="root").collect()
+    offered = compare_in_tiles(tiled(members, "root"), listing, "a bigint, b bigint").collect()
     expected = [pair for pair in itertools.combinations(range(90), 2) if pair[1] >= 50]
     assert sorted(tuple(sorted(pair)) for pair in offered) == [*expected, (100, 101)]
 
