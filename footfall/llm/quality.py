@@ -5,9 +5,11 @@ of its vectors, in which every kind of feature has the same weight, and a softma
 into the chances of the two labels.
 """
 
+import math
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from footfall.operators.lookup import lookup
 from footfall.sources.scratch import literal_table, materialise
 
 _GRAM_ORDERS = (2, 3, 4)
+_EXAMPLES_AT_ONCE = 1_000
 
 # A vector has only a small share in an average, so vectors learn this much faster than the output.
 _EMBEDDING_BOOST = 30
@@ -123,27 +126,37 @@ def _shares(text: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets, shares.astype(np.float32)
 
 
+def _visits(
+    examples: pa.Table, epochs: int, training: Training, rng: np.random.Generator
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each example's features and label so many times, shuffled within parts of the sample.
+
+    Features take ten times the memory of their text, so only one part's are held at a time.
+    """
+    for start in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        part = examples.slice(start, _EXAMPLES_AT_ONCE)
+        texts, labels = part["text"].combine_chunks(), part["label"].to_pylist()
+        features = {}
+        for row in chain(*(rng.permutation(len(part)) for _ in range(epochs))):
+            if row not in features:
+                features[row] = _shares(texts.slice(row, 1), training.bucket_bits)
+            yield *features[row], labels[row]
+
+
 def _fit(examples: pa.Table, training: Training) -> QualityModel:
     """Stochastic gradient descent on the cross entropy, with a linearly falling learning rate."""
     rng = np.random.default_rng(training.seed)
     embeddings = np.zeros((2**training.bucket_bits, training.dimensions), np.float32)
     output = rng.normal(0, training.dimensions**-0.5, (2, training.dimensions)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    if not examples.num_rows:
-        return QualityModel(embeddings, output, bias)
-
-    texts, labels = examples["text"].combine_chunks(), examples["label"].to_pylist()
-    documents = [_shares(texts[row : row + 1], training.bucket_bits) for row in range(len(texts))]
-    epochs = max(training.epochs, -(-training.least_steps // len(documents)))
-    order = np.concatenate([rng.permutation(len(documents)) for _ in range(epochs)])
-    for step, row in enumerate(order):
-        rate = training.learning_rate * (1 - step / len(order))
-        buckets, shares = documents[row]
+    epochs = max(training.epochs, math.ceil(training.least_steps / max(1, len(examples))))
+    for step, (buckets, shares, label) in enumerate(_visits(examples, epochs, training, rng)):
+        rate = training.learning_rate * (1 - step / (epochs * len(examples)))
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = output @ hidden + bias
         error = np.exp(logits - np.logaddexp(*logits))
-        error[labels[row]] -= 1
+        error[label] -= 1
         embeddings[buckets] = vectors - np.outer(shares, _EMBEDDING_BOOST * rate * error @ output)
         output -= rate * np.outer(error, hidden)
         bias -= rate * error
