@@ -22,8 +22,9 @@ from footfall.llm.vocabulary import Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# The words of a slice share one lattice, so larger slices repeat less work.
-_SLICE_BYTES = 2**21
+# The words of a slice share one lattice, so larger slices repeat less work. A slice needs about
+# eighty times its size in memory.
+_SLICE_BYTES = 2**20
 _ENCODINGS = "array<struct<ids:array<int>,log_chance:double,log_inclusion:double,lossless:boolean>>"
 
 
