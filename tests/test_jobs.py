@@ -11,10 +11,13 @@ from footfall.operators.sessions import in_sample
 from footfall.plans import channels, content
 from footfall.sources.clickstream import InputError
 from footfall.sources.tables import EXPORTS, ORDERS, SESSIONS, VIEWS
+from tests import awkward_shop
 from tests.support import (
     Stop,
     assert_matches_sql,
     assert_same_rows,
+    at,
+    frame,
     physical_plan,
     query,
     rows_of,
@@ -100,11 +103,13 @@ def test_a_stopped_run_is_not_resumed_on_changed_input(spark, tmp_path, in_catal
     ("job", "folder"),
     [(load.load_clickstream, "clean"), (derived_tables.sample_sessions, "sample")],
 )
-def test_a_derived_data_set_serves_the_reports_that_need_settings(awkward, tmp_path, job, folder):
-    job(awkward.spark, awkward.location, str(tmp_path))
+def test_a_derived_data_set_serves_the_reports_that_need_settings(spark, tmp_path, job, folder):
+    sessions = [(n, at("2013-01-01"), *[None] * 5) for n in range(1, 101)]
+    exports = {SESSIONS: sessions, VIEWS: walks(*[["/billing", "/cart"]] * 100)}
+    job(spark, write_data_set(tmp_path / "data", exports | awkward_shop.SETTINGS), str(tmp_path))
     names = "defined_funnels ordered_funnels session_channels page_test_readout page_test_progress"
     for name in names.split():
-        assert catalog.REPORTS[name](awkward.spark, str(tmp_path / folder)).collect()
+        assert catalog.REPORTS[name](spark, str(tmp_path / folder)).collect()
 
 
 @pytest.mark.parametrize(
