@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.columns import CREATED_AT, SESSION_ID, URL, VIEW_ID
@@ -10,8 +10,8 @@ from footfall.functions import measures
 from footfall.functions.base import ColumnOrName
 from footfall.functions.calendar import ALL_TIME, Period
 from footfall.functions.ratios import FRACTION, Ratio
-from footfall.operators.cohorts import during, narrowed, per_session
-from footfall.operators.skew import join_sessions
+from footfall.operators.cohorts import during, narrowed, per_session, with_session
+from footfall.operators.skew import HOT_SESSION_ROWS, hot_sessions
 
 
 def first_pageviews(
@@ -56,16 +56,22 @@ def landing_pages(
     return landings.where(number > 0).withColumn("landing_page", F.get(listed, number - 1))
 
 
-def landing_pages_by_time(views: DataFrame) -> DataFrame:
-    """Every view at its session's earliest time, so that tied views give several rows."""
-    earliest = per_session(views, measures.first_seen().alias("landing_time"))
-    return (
-        join_sessions(views, earliest)
-        .where(F.col(CREATED_AT) == F.col("landing_time"))
-        .select(SESSION_ID, "landing_time", F.col(URL).alias("landing_page"), VIEW_ID)
-        .distinct()
-        .drop(VIEW_ID)
-    )
+def landing_pages_by_time(views: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+    """Every view at its session's earliest time, so that tied views give several rows.
+
+    Spark applies a limit on the rank before the shuffle too, so later views stay behind. That
+    limit passes any number of ties, so the few hot sessions are filtered by their time instead.
+    """
+    views = with_session(views).select(SESSION_ID, CREATED_AT, URL, VIEW_ID)
+    is_hot = F.col(SESSION_ID).isin(hot_sessions(views, hot_rows))
+    hot, ordinary = views.where(is_hot), views.where(~is_hot)
+
+    rank = F.rank().over(Window.partitionBy(SESSION_ID).orderBy(CREATED_AT))
+    ranked = ordinary.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    earliest = per_session(hot, measures.first_seen().alias(CREATED_AT))
+    filtered = hot.join(F.broadcast(earliest), [SESSION_ID, CREATED_AT], "left_semi")
+    landings = ranked.distinct().unionByName(filtered.distinct())
+    return landings.drop(VIEW_ID).toDF(SESSION_ID, "landing_time", "landing_page")
 
 
 def entry_pages(landings: DataFrame) -> DataFrame:
