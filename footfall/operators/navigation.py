@@ -1,6 +1,6 @@
 """How visitors move from page to page."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.columns import CREATED_AT, SESSION_ID, URL, VIEW_ID
@@ -8,7 +8,13 @@ from footfall.functions.calendar import seconds_between
 from footfall.functions.ratios import FRACTION
 from footfall.operators.cohorts import per_session, with_session
 from footfall.operators.conversion import order_totals, session_totals, with_orders
-from footfall.operators.sequence import PIECE_ROWS, SessionCuts, with_later_totals, with_next_view
+from footfall.operators.sequence import (
+    PIECE_ROWS,
+    SessionCuts,
+    with_later_totals,
+    with_next_view,
+    with_positions,
+)
 from footfall.operators.skew import SessionSet
 from footfall.sources.scratch import pin
 
@@ -83,8 +89,9 @@ def page_value(views: DataFrame, orders: DataFrame, piece_rows: int = PIECE_ROWS
     first_views = visits.groupBy(SESSION_ID, URL).agg(F.min(CREATED_AT).alias(CREATED_AT))
     purchases = order_totals(orders, by=[SESSION_ID, CREATED_AT]).drop("priced_orders")
     times = [rows.select(SESSION_ID, CREATED_AT) for rows in (visits, with_session(orders))]
+    cuts = SessionCuts(times[0].union(times[1]), [CREATED_AT], piece_rows)
     return (
-        with_later_totals(first_views, purchases, SessionCuts(times[0].union(times[1]), piece_rows))
+        with_later_totals(first_views, purchases, cuts)
         .groupBy(URL)
         .agg(*session_totals())
         .drop("buying_sessions")
@@ -102,7 +109,7 @@ def top_routes(
     """The most common whole routes, by ``rank_no``, with ``sessions`` and ``buying_sessions``.
 
     No route is shortened. But a very long one, such as a monitor's, is spelt out only if it could
-    make the list: equal routes are equally long, so enough sessions must share its exact length.
+    make the list: enough sessions must share its exact length, and then a digest of its text.
     """
     steps = page_visits(views).select(SESSION_ID, VIEW_ID, URL)
 
@@ -129,10 +136,29 @@ def top_routes(
     leaders = pin(most_common(SessionSet(long_routes).outside(steps)), limit)
 
     last_place = leaders.agg(F.when(F.count("*") == limit, F.min("sessions"))).scalar()
-    contenders = long_routes.withColumn(
-        "equally_long", F.count("*").over(Window.partitionBy("length"))
-    ).where(F.col("equally_long") >= F.coalesce(last_place, F.lit(min_sessions)))
-    return _numbered(leaders.union(most_common(SessionSet(contenders).inside(steps))), limit)
+    enough = F.coalesce(last_place, F.lit(min_sessions))
+    equally_long = _alike(long_routes, "length", enough).inside(steps)
+    if equally_long.isEmpty():
+        return _numbered(leaders, limit)
+    contenders = _alike(route_digests(equally_long), "digest", enough).inside(steps)
+    return _numbered(leaders.union(most_common(contenders)), limit)
+
+
+def route_digests(steps: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """Per session, a ``digest`` of its route's text, computed without putting the text together.
+
+    A URL may itself hold the separator, so the route is hashed word by word and not URL by URL.
+    """
+    words = F.split(F.concat(URL, F.lit(ROUTE_SEPARATOR.rstrip())), " ")
+    spelt = steps.distinct().select(SESSION_ID, VIEW_ID, F.posexplode(words).alias("index", "word"))
+    placed = with_positions(spelt, [VIEW_ID, "index"], piece_rows)
+    return per_session(placed, F.bit_xor(F.xxhash64("position", "word")).alias("digest"))
+
+
+def _alike(sessions: DataFrame, trait: str, enough: Column) -> SessionSet:
+    """The sessions whose value of a trait occurs often enough."""
+    common = sessions.groupBy(trait).count().where(F.col("count") >= enough).hint("rebalance")
+    return SessionSet(sessions.join(common, trait, "left_semi"))
 
 
 def _numbered(finalists: DataFrame, limit: int) -> DataFrame:

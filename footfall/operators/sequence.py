@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.columns import CREATED_AT, SESSION_ID, VIEW_ID
+from footfall.sources.scratch import materialise
 
 PIECE_ROWS = 10_000
 MAX_CUTS = 50_000
@@ -23,31 +24,34 @@ _SAMPLES_PER_PIECE = 8
 class SessionCuts:
     """The rows at which long sessions are cut. Building it counts and samples the rows.
 
-    ``rows`` holds the session id, followed by the columns that order a session. Pieces have about
-    ``piece_rows`` rows, or more where that would take over ``MAX_CUTS`` cuts. Piece 0 is a
-    session's beginning, and piece n starts with its n-th cut.
+    ``order`` names the ids or times that order a session. Only they are broadcast; other columns,
+    such as URLs of any length, stay in a table. Pieces have about ``piece_rows`` rows, or more
+    where that would take over ``MAX_CUTS`` cuts. Piece 0 is a session's beginning, and piece n
+    starts with its n-th cut.
     """
 
-    def __init__(self, rows: DataFrame, piece_rows: int = PIECE_ROWS) -> None:
-        self._order = [name for name in rows.columns if name != SESSION_ID]
+    def __init__(self, rows: DataFrame, order: Sequence[str], piece_rows: int = PIECE_ROWS) -> None:
+        self._order = order
         fraction = _SAMPLES_PER_PIECE / max(piece_rows, rows.count() / MAX_CUTS)
-        position = F.row_number().over(Window.partitionBy(SESSION_ID).orderBy(*self._order))
-        cuts = (
+        position = F.row_number().over(Window.partitionBy(SESSION_ID).orderBy(*order))
+        chosen = (
             rows.sample(min(1.0, fraction), seed=0)
             .withColumn("starts_piece", position % _SAMPLES_PER_PIECE == 0)
             .where("starts_piece")
+            .dropDuplicates([SESSION_ID, *order])
             .limit(2 * MAX_CUTS)
-            .groupBy(SESSION_ID)
-            .agg(F.sort_array(F.collect_set(F.struct(*self._order))).alias("cuts"))
+            .select(*rows.columns, position.alias("piece"))
         )
+        self._rows = materialise(chosen, "cuts")
+        listed = F.sort_array(F.collect_list(F.struct(*order)))
+        cuts = self._rows.groupBy(SESSION_ID).agg(listed.alias("cuts"))
         table = cuts.toArrow()
         self._most_cuts = pc.max(pc.list_value_length(table["cuts"])).as_py() or 0
         self._cuts = rows.sparkSession.createDataFrame(table, cuts.schema)
 
     def rows(self) -> DataFrame:
-        """Each cut once, with the ``piece`` that it starts."""
-        listed = self._cuts.select(SESSION_ID, F.posexplode("cuts").alias("index", "cut"))
-        return listed.select(SESSION_ID, "cut.*", (F.col("index") + 1).alias("piece"))
+        """Each cut once, with all its columns and the ``piece`` that it starts."""
+        return self._rows
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``piece``, found by binary search, and whether the row ``is_cut``."""
@@ -76,7 +80,7 @@ def with_next_view(
     """
     columns = [*order, *(name for name in views.columns if name not in (SESSION_ID, *order))]
     views = views.select(SESSION_ID, *columns)
-    cuts = SessionCuts(views, piece_rows)
+    cuts = SessionCuts(views, order, piece_rows)
 
     between_cuts = cuts.locate(views).where(~F.col("is_cut")).drop("is_cut")
     members = between_cuts.unionByName(cuts.rows()).withColumn("is_member", F.lit(True))
@@ -91,6 +95,18 @@ def with_next_view(
     )
 
 
+def with_positions(
+    rows: DataFrame, order: Sequence[str], piece_rows: int = PIECE_ROWS
+) -> DataFrame:
+    """Add each row's ``position`` in its session, from 1. ``order`` must leave no ties."""
+    located = SessionCuts(rows.select(SESSION_ID, *order), order, piece_rows).locate(rows)
+    earlier = F.sum("count").over(Window.partitionBy(SESSION_ID).orderBy("piece")) - F.col("count")
+    pieces = located.groupBy(SESSION_ID, "piece").count().withColumn("earlier", earlier)
+    in_piece = F.row_number().over(Window.partitionBy(SESSION_ID, "piece").orderBy(*order))
+    position = (F.col("earlier") + in_piece).alias("position")
+    return located.join(pieces, [SESSION_ID, "piece"]).select(*rows.columns, position)
+
+
 def with_later_totals(moments: DataFrame, amounts: DataFrame, cuts: SessionCuts) -> DataFrame:
     """Add to each moment the sums of its session's amounts at the same time or later.
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID, URL, VIEW_ID
-from footfall.operators import defined_funnels, navigation, quality, visits
+from footfall.operators import defined_funnels, landing, navigation, quality, visits
 from footfall.operators.cohorts import unique_sessions, with_session
 from footfall.operators.sequence import SessionCuts, with_next_view
 from footfall.operators.skew import SessionSet, hot_sessions, join_sessions
-from footfall.plans import funnels
+from footfall.plans import content, funnels
 from footfall.plans import navigation as reports
 from footfall.sources.tables import FUNNEL_STEPS, ORDERS, VIEWS
 from tests.awkward_shop import MONITOR
@@ -20,7 +20,8 @@ from tests.support import assert_matches_sql, assert_same_rows, at, frame, physi
 def test_a_long_session_is_cut_into_even_pieces_and_short_ones_stay_whole(spark):
     session = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 10))
     views = spark.range(90_000).select(session.alias(SESSION_ID), F.col("id").alias(VIEW_ID))
-    sizes = SessionCuts(views, piece_rows=1_000).locate(views).groupBy(SESSION_ID, "piece").count()
+    located = SessionCuts(views, [VIEW_ID], piece_rows=1_000).locate(views)
+    sizes = located.groupBy(SESSION_ID, "piece").count()
     assert sizes.agg(F.max("count")).first()[0] < 3_000
     assert_same_rows(sizes.where("piece > 0").select(SESSION_ID).distinct(), [(-1,)])
 
@@ -28,11 +29,19 @@ def test_a_long_session_is_cut_into_even_pieces_and_short_ones_stay_whole(spark)
 def test_a_view_with_very_many_copies_becomes_a_cut(spark):
     rows = walks(["/a", "/b", "/c"])
     views = frame(spark, VIEWS, rows + [rows[1]] * 5_000).select(SESSION_ID, VIEW_ID, URL)
-    assert SessionCuts(views, piece_rows=500).locate(views).where("NOT is_cut").count() == 2
+    located = SessionCuts(views, [VIEW_ID], piece_rows=500).locate(views)
+    assert located.where("NOT is_cut").count() == 2
     pairs = with_next_view(views, [VIEW_ID], piece_rows=500).select(URL, f"next_{URL}")
     assert_same_rows(pairs, [("/a", "/b"), ("/b", "/c"), ("/c", None)])
 
 
+def test_finding_pieces_needs_no_urls(awkward):
+    views = with_session(awkward.views).select(SESSION_ID, VIEW_ID, URL)
+    cuts = SessionCuts(views, [VIEW_ID], piece_rows=60)
+    assert URL in cuts.rows().columns
+    assert URL not in physical_plan(cuts.locate(views.drop(URL)))
+
+
 @pytest.mark.parametrize("piece_rows", [1, 60])
 def test_results_do_not_depend_on_the_cuts(awkward, piece_rows):
     views, data = awkward.views, awkward.location
@@ -71,6 +80,23 @@ def test_a_long_route_displaces_a_short_one_and_equal_text_is_one_route(spark):
     assert_same_rows(result, [(1, "/a > /b > /c", 2, 0)])
 
 
+@pytest.mark.parametrize("piece_rows", [1, 10_000])
+def test_route_digests_agree_only_for_equal_texts(spark, piece_rows):
+    there, back = ["/a", "", "/b"] * 20, ["/b", "", "/a"] * 20
+    routes = walks(there, ["/a >  > /b"] * 20, back, there[1:] + there[:1], there)
+    steps = frame(spark, VIEWS, routes + routes[:7]).select(SESSION_ID, VIEW_ID, URL)
+    digests = [row.digest for row in sorted(navigation.route_digests(steps, piece_rows).collect())]
+    assert [digests.index(digest) for digest in digests] == [0, 0, 2, 3, 0]
+
+
+@pytest.mark.parametrize("hot_rows", [2, 100])
+def test_landings_by_time_do_not_depend_on_which_sessions_are_hot(awkward, as_if_large, hot_rows):
+    landings = landing.landing_pages_by_time(awkward.views, hot_rows)
+    assert "WindowGroupLimit" in physical_plan(landings)
+    assert "SortMergeJoin" not in physical_plan(landings)
+    assert_matches_sql(landings, content.landing_by_time, awkward.location)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(awkward, as_if_large, how):
     views, sessions = awkward.views.repartition(11), unique_sessions(awkward.sessions, "utm_source")
