@@ -1,7 +1,7 @@
-"""A set of strings as a memory-mapped file of sorted 64-bit digests.
+"""A set of strings as memory-mapped files of sorted 64-bit digests.
 
-Spark hashes, sorts and packs the strings in segments of bounded size. Every executor fetches the
-file once, and its workers share the pages, so the set may be larger than a worker's memory.
+Tasks hash, sort and write the strings in segments of bounded size. Every executor fetches the files
+once, and its workers share the pages, so the set may be larger than a worker's memory.
 """
 
 import math
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import binary_column, flat_bytes, ranges
-from footfall.sources.files import write_chunks
 from footfall.sources.scratch import new_folder
 
 SEGMENT_BYTES = 16 * 2**20
 
+# What an index may take of each executor's disk: room for about 150 million hosts.
+MAX_INDEX_BYTES = 8 * 2**30
+
 _WORD = 8
 
 
@@ -30,22 +32,21 @@ def digest(key: Column) -> Column:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The name of a file that executors have, and where each of its segments starts.
+    """The names of the files, one per segment, that executors have.
 
     A segment holds 64-bit words: its number of entries, their digests, their values and the offsets
     of their keys, and then the keys. Each segment has one range of digests, in rising order.
     """
 
-    file_name: str
-    starts: tuple[int, ...]
+    segments: tuple[str, ...]
 
     def probe(self, digests: np.ndarray, keys: pa.Array) -> np.ndarray:
         """In a task: each key's value, or -1. A digest matches only if the key is equal too."""
         values = np.full(len(digests), -1, np.int64)
         order = np.argsort(digests)
         rising, keys = digests[order], keys.cast(pa.large_binary())
-        for start in self.starts:
-            stored, stored_values, stored_keys = self._segment(start)
+        for segment in self.segments:
+            stored, stored_values, stored_keys = _mapped(segment)
             asked = order[rising.searchsorted(stored[0]) : rising.searchsorted(stored[-1], "right")]
             first = np.searchsorted(stored, digests[asked])
             matches = np.searchsorted(stored, digests[asked], "right") - first
@@ -54,34 +55,45 @@ class DigestIndex:
             values[asked[same]] = stored_values[entry[same]]
         return values
 
-    def _segment(self, start: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        words = np.memmap(SparkFiles.get(self.file_name), "<i8", "r", offset=start)
-        count = int(words[0])
-        digests, values, offsets, rest = np.split(words[1:], [count, 2 * count, 3 * count + 1])
-        return digests, values, binary_column(rest, offsets)
 
+def build_index(entries: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> DigestIndex:
+    """Index rows with a distinct string ``key`` and an integer ``value`` of 0 or more.
 
-def build_index(entries: DataFrame) -> DigestIndex:
-    """Index rows with a distinct string ``key`` and an integer ``value`` of 0 or more."""
+    Entries that would take more than ``max_bytes`` on every executor are refused.
+    """
     spark = entries.sparkSession
     size = entries.agg(F.sum(F.octet_length("key") + 3 * _WORD)).first()[0] or 1
+    if size > max_bytes:
+        raise ValueError(f"The index would take {size} bytes on each executor; at most {max_bytes}")
     bits = max(1, math.ceil(math.log2(size / SEGMENT_BYTES)))
     key, value = F.col("key"), F.col("value")
     hashed = entries.select(digest(key).alias("digest"), key.cast("binary"), value.cast("bigint"))
-    segments = hashed.groupBy(F.shiftright("digest", 64 - bits))
-    packed = segments.applyInArrow(_pack, "least bigint, segment binary")
+    packed = hashed.groupBy(F.shiftright("digest", 64 - bits)).applyInArrow(_pack, "segment binary")
 
-    # Executors that join later fetch the file too, so it must last as long as the application.
-    path = new_folder(spark, "digests", lasting=True)
-    ends = write_chunks(spark, path, (row.segment for row in packed.toLocalIterator()))
-    spark.sparkContext.addFile(path)
-    return DigestIndex(PurePosixPath(path).name, tuple([0, *ends][:-1]))
+    # Executors that join later fetch the files too, so they must last as long as the application.
+    folder = new_folder(spark, "digests", lasting=True)
+    # The text format writes a value's bytes as they are, followed by a line end.
+    plain = packed.select(F.col("segment").cast("string"))
+    plain.write.option("maxRecordsPerFile", 1).text(folder, compression="none")
+    files = spark.read.format("binaryFile").load(folder).where(F.col("length") > 0)
+    paths = sorted(path for (path,) in files.select("path").collect())
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return DigestIndex(tuple(PurePosixPath(path).name for path in paths))
 
 
 def _pack(entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("digest")
     keys, offsets = flat_bytes(entries["key"].combine_chunks())
-    digests = entries["digest"].to_numpy()
-    words = np.concatenate([[len(digests)], digests, entries["value"].to_numpy(), offsets])
-    segment = words.astype("<i8").tobytes() + keys.tobytes() + bytes(-len(keys) % _WORD)
-    return pa.table({"least": digests[:1], "segment": [segment]})
+    columns = (entries[name].to_numpy() for name in ("digest", "value"))
+    words = np.concatenate([[len(entries)], *columns, offsets])
+    return pa.table({"segment": [words.astype("<i8").tobytes() + keys.tobytes()]})
+
+
+def _mapped(segment: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """A segment's digests, values and keys. Only the pages that are touched get read."""
+    content = np.memmap(SparkFiles.get(segment), np.uint8, "r")
+    count = int(content[:_WORD].view("<i8")[0])
+    bounds = _WORD * np.cumsum([1, count, count, count + 1])
+    _, digests, values, offsets, keys = np.split(content, bounds)
+    return digests.view("<i8"), values.view("<i8"), binary_column(keys, offsets.view("<i8"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import offsets_of
-from footfall.llm.digest_index import DigestIndex, build_index, digest
+from footfall.llm.digest_index import MAX_INDEX_BYTES, DigestIndex, build_index, digest
 from footfall.sources.scratch import materialise
 
 ALLOW, BLOCK = "allow", "block"
@@ -37,11 +37,12 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^/?#]*([^?#]*)", 1)
 
 
-def compile_rules(rules: DataFrame) -> UrlRules:
+def compile_rules(rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> UrlRules:
     """Index rules with the columns ``host``, ``path`` and ``action`` (``allow`` or ``block``).
 
     A null or empty path fits every path; any other must start with ``/``. Of rules that differ
-    only in their action, ``block`` holds. Rules without a host are ignored.
+    only in their action, ``block`` holds. Rules without a host are ignored. The index goes to every
+    executor's disk, so one of more than ``max_bytes`` is refused.
     """
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     given = rules.select(host.alias("host"), path.alias("path"), "action").where("host != ''")
@@ -57,7 +58,7 @@ def compile_rules(rules: DataFrame) -> UrlRules:
     distinct = materialise(given.groupBy("host", "path").agg(blocks.alias("value")), "url-rules")
     sizes = F.collect_set(_labels(F.col("host"))), F.collect_set(F.length("path"))
     label_counts, path_lengths = distinct.agg(*sizes).first()
-    index = build_index(distinct.select(F.concat("host", "path").alias("key"), "value"))
+    index = build_index(distinct.select(F.concat("host", "path").alias("key"), "value"), max_bytes)
     return UrlRules(index, tuple(sorted(label_counts)), tuple(sorted(path_lengths)))
 
 

@@ -79,7 +79,7 @@ def test_many_segments_and_colliding_digests_change_nothing(spark, monkeypatch):
     rules = random.Random(0).sample([*itertools.product(["allow", "block"], hosts, paths)], 50)
     urls = [f"http://{host}{path}" for host in hosts for path in paths]
     index = compiled(spark, rules)
-    assert len(index.index.starts) > 2
+    assert len(index.index.segments) > 2
     assert_judged_right(judge_urls(pages(spark, urls), index), urls, rules)
 
 
@@ -89,6 +89,12 @@ def test_a_broken_rule_is_refused(spark, rule):
         compiled(spark, [rule])
 
 
+def test_an_index_too_large_for_the_executors_is_refused(spark):
+    rules = literal_table(spark, corpus.URL_RULES, "action string, host string, path string")
+    with pytest.raises(ValueError, match="on each executor"):
+        compile_rules(rules, max_bytes=100)
+
+
 def test_the_command_line_writes_the_report(spark, corpus_data, tmp_path):
     main(["url_verdicts", "--data", corpus_data, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), reports.url_verdicts, corpus_data)
