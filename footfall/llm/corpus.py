@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 SHARDS = 40
 
+# What a document takes in a shard besides its text.
+RECORD_HEADER_BYTES = 16
+
 # Sources, in order of their names, take these weights in turn.
 SOURCE_WEIGHTS = (1, 2, 3)
 

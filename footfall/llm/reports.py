@@ -49,11 +49,15 @@ def piece_encodings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
-    """Each document's shard and slot, with the size and checksum of the text that lands there."""
+    """Each document's shard and slot, with the size and checksum of the text that lands there.
+
+    A null text has no bytes, so it has the size and checksum of an empty one.
+    """
+    content = F.coalesce("text", F.lit("")).cast("binary")
     return assign_shards(read_table(spark, location, "documents"), corpus.SHARDS).select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.length(content).cast("bigint") + corpus.RECORD_HEADER_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -42,6 +44,13 @@ def test_odd_rows_each_get_a_place_whatever_the_layout(spark, odd_docs, as_if_hu
     assert found == rows_of(assign_shards(documents(spark, ODD_ROWS[::-1]), 5).select(columns))
 
 
+def test_sizes_and_checksums_are_those_of_the_bytes_and_null_has_none(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = reports.document_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32")
+    contents = [(doc_id, (text or "").encode()) for doc_id, text, _ in ODD_ROWS]
+    assert_same_rows(found, [(n, len(data) + 16, zlib.crc32(data)) for n, data in contents])
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path, as_if_huge):
     write_shards(assign_shards(spark.range(100), 3, id_col="id"), str(tmp_path / "out"))
     for shard, size in enumerate([34, 33, 33]):
