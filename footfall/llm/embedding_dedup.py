@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: learned binary codes, multi-index Hamming tables and an exact rerank.
 
-Each substring of a code keys one table. The tables are first searched with the codes alone, and
-only the members that have a Hamming neighbour in a bucket bring their vectors there. A pair is
-judged in the first table in which it meets, so it counts once. Tasks emit counts and spanning
-links, never the pairs themselves.
+Each substring of a code keys one table. More vectors need more tables and so longer codes, but an
+entry of a table holds only a prefix of fixed size. Members with close prefixes then bring their
+whole codes to the bucket, and only Hamming neighbours their vectors. A pair is judged in the first
+table in which it meets, so it counts once. Tasks emit counts and spanning links, never the pairs.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import binary_column, flat_bytes
 from footfall.llm.components import connected_components, new_node, stars, with_least
-from footfall.llm.quantiser import Quantiser, fit_quantiser, scaled
+from footfall.llm.quantiser import PREFIX_BITS, Quantiser, fit_quantiser, scaled
 from footfall.llm.tiles import Pairs, Select, compare_in_tiles, screened, tiled
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
@@ -102,9 +102,12 @@ def _search(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     ((_, matrix),) = _by_length(sample["vector"].combine_chunks())
     quantiser = fit_quantiser(matrix, nodes.count(), search.threshold, search.recall, search.seed)
 
-    codes = materialise(nodes.select("node", _code(F.col("vector"), quantiser)), "codes")
+    coded = nodes.withColumn("coded", _coded(F.col("vector"), quantiser))
+    codes = materialise(coded.select("node", "coded.*"), "codes")
+    close = partial(_close_prefixes, radius=quantiser.prefix_radius)
+    tiles = screened(tiled(_table_entries(codes, quantiser.tables)), close)
     neighbours = partial(_hamming_neighbours, radius=quantiser.radius)
-    tiles = screened(tiled(_table_entries(codes, quantiser.tables)), neighbours)
+    tiles = screened(tiles.join(codes, "node").drop("prefix"), neighbours)
     tiles = tiles.join(nodes.select("node", "copies", "vector"), "node")
     return materialise(_rerank(tiles, neighbours, search.threshold), "links")
 
@@ -117,16 +120,29 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
 
 
-def _code(vector: Column, quantiser: Quantiser) -> Column:
-    @F.arrow_udf("binary")
+def _coded(vector: Column, quantiser: Quantiser) -> Column:
+    @F.arrow_udf("code binary, prefix binary")
     def encode(vectors: pa.Array) -> pa.Array:
         codes = np.empty((len(vectors), quantiser.tables), _SUBSTRING)
+        prefixes = np.empty((len(vectors), PREFIX_BITS // 8), np.uint8)
         for rows, matrix in _by_length(vectors):
-            codes[rows] = quantiser.encode(scaled(matrix))
-        offsets = np.arange(len(codes) + 1) * quantiser.tables * _SUBSTRING.itemsize
-        return binary_column(codes.ravel(), offsets).cast(pa.binary())
+            codes[rows], prefixes[rows] = quantiser.encode(scaled(matrix))
+        fields = {"code": _as_binary(codes), "prefix": _as_binary(prefixes)}
+        return pa.record_batch(fields).to_struct_array()
 
-    return encode(vector).alias("code")
+    return encode(vector)
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1] * matrix.itemsize
+    return binary_column(matrix.ravel(), offsets).cast(pa.binary())
+
+
+def _close_prefixes(batch: pa.RecordBatch, pairs: Pairs, radius: int) -> Pairs:
+    words = flat_bytes(batch["prefix"])[0].view(np.uint64).reshape(batch.num_rows, -1).T
+    for left, right in pairs:
+        close = sum(np.bitwise_count(word[left] ^ word[right]) for word in words) <= radius
+        yield left[close], right[close]
 
 
 def _hamming_neighbours(batch: pa.RecordBatch, pairs: Pairs, radius: int) -> Pairs:
@@ -143,7 +159,7 @@ def _hamming_neighbours(batch: pa.RecordBatch, pairs: Pairs, radius: int) -> Pai
 def _table_entries(codes: DataFrame, tables: int) -> DataFrame:
     entries = codes.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
     substring = F.substring("code", F.col("table") * _SUBSTRING.itemsize + 1, _SUBSTRING.itemsize)
-    return entries.withColumn("bucket", F.xxhash64("table", substring))
+    return entries.withColumn("bucket", F.xxhash64("table", substring)).drop("code")
 
 
 def _rerank(tiles: DataFrame, neighbours: Select, threshold: float) -> DataFrame:

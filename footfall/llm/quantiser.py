@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+PREFIX_BITS = 128
+
 _MAX_AXES = 128
 _ALTERNATIONS = 50
 
@@ -23,19 +25,25 @@ _TRIAL_PAIRS = 8000
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Codes of ``tables`` substrings of ``width`` bits, in which near is within ``radius``."""
+    """Codes of ``tables`` substrings of ``width`` bits, in which near is within ``radius``.
+
+    In the first ``PREFIX_BITS`` of the codes alone, near is within ``prefix_radius``.
+    """
 
     centre: np.ndarray
     planes: np.ndarray
     tables: int
     width: int
     radius: int
+    prefix_radius: int
 
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of substrings per vector."""
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per vector, a row of substrings and a row with the bytes of its code's prefix."""
         bits = (unit(folded(vectors, len(self.centre))) - self.centre) @ self.planes > 0
         values = np.uint32(1) << np.arange(self.width, dtype=np.uint32)
-        return bits.reshape(len(vectors), self.tables, self.width) @ values
+        substrings = bits.reshape(len(vectors), self.tables, self.width) @ values
+        prefixes = np.pad(bits, ((0, 0), (0, PREFIX_BITS)))[:, :PREFIX_BITS]
+        return substrings, np.packbits(prefixes, axis=1)
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
@@ -93,10 +101,15 @@ def fit_quantiser(
                 flips = np.hstack([flips, (first @ more > 0) != (second @ more > 0)])
             found |= ~flips[:, bits - width : bits].any(axis=1)
             if found.mean() >= recall:
-                distances = flips[:, :bits].sum(axis=1)
-                radius = math.ceil(distances.max() + distances.std())
-                return Quantiser(centre, planes[:, :bits], tables, width, radius)
-    return Quantiser(centre, planes[:, :0], tables=1, width=0, radius=0)
+                radii = (_radius(flips[:, :end]) for end in (bits, min(bits, PREFIX_BITS)))
+                return Quantiser(centre, planes[:, :bits], tables, width, *radii)
+    return Quantiser(centre, planes[:, :0], tables=1, width=0, radius=0, prefix_radius=0)
+
+
+def _radius(flips: np.ndarray) -> int:
+    """A Hamming distance safely beyond that of every trial pair."""
+    distances = flips.sum(axis=1)
+    return math.ceil(distances.max() + distances.std())
 
 
 def _rotations(centred: np.ndarray, rng: np.random.Generator) -> Iterator[np.ndarray]:

@@ -69,9 +69,17 @@ def test_recall_at_the_threshold_holds_at_every_index_size(rows):
     lopsided = unit(rng.normal(0.3, np.linspace(0.3, 1.5, 32), size=(3000, 32)))
     sample, unseen = lopsided[:500], lopsided[500:]
     quantiser = fit_quantiser(sample, rows, threshold=0.95, recall=0.999, seed=0)
-    codes = quantiser.encode(unseen)
-    errors = np.bitwise_count(codes ^ quantiser.encode(turned(unseen, 0.95, rng)))
-    assert ((errors.min(axis=1) == 0) & (errors.sum(axis=1) <= quantiser.radius)).mean() > 0.99
+    codes, prefixes = quantiser.encode(unseen)
+    near_codes, near_prefixes = quantiser.encode(turned(unseen, 0.95, rng))
+    errors = np.bitwise_count(codes ^ near_codes)
+    found = (errors.min(axis=1) == 0) & (errors.sum(axis=1) <= quantiser.radius)
+
+    def close_to(others):
+        return np.bitwise_count(prefixes ^ others).sum(axis=1) <= quantiser.prefix_radius
+
+    assert (found & close_to(near_prefixes)).mean() > 0.99
+    assert close_to(near_prefixes[::-1]).mean() < 0.02
+    assert prefixes[0].nbytes == 16
     assert np.abs((codes & 1).mean(axis=0) - 0.5).max() < 0.12
 
 
