@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from footfall.llm.batches import binary_column, flat_bytes
 from footfall.llm.components import connected_components, new_node, stars, with_least
 from footfall.llm.quantiser import PREFIX_BITS, Quantiser, fit_quantiser, scaled
+from footfall.llm.tables import near_the_front
 from footfall.llm.tiles import Pairs, Select, compare_in_tiles, screened, tiled
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
@@ -97,8 +98,9 @@ def _search(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
         return nodes.select("node", F.col("node").alias("other"), F.col("copies").alias("links"))
-    sample = nodes.where(F.size("vector") == usual.length).orderBy("fingerprint")
-    sample = sample.limit(search.sample_rows).select("vector").toArrow()
+    alike = nodes.where(F.size("vector") == usual.length)
+    front = near_the_front(alike, F.col("fingerprint")[0], search.sample_rows)
+    sample = front.orderBy("fingerprint").limit(search.sample_rows).select("vector").toArrow()
     ((_, matrix),) = _by_length(sample["vector"].combine_chunks())
     quantiser = fit_quantiser(matrix, nodes.count(), search.threshold, search.recall, search.seed)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.batches import map_texts
 from footfall.llm.features import Bags, character_grams, decoded, word_pairs, words
+from footfall.llm.tables import near_the_front
 from footfall.operators.lookup import lookup
 from footfall.sources.scratch import literal_table, materialise
 
@@ -103,7 +104,8 @@ def _sample(texts: DataFrame, labels: DataFrame, training: Training) -> pa.Table
     drawn = texts.withColumn("lot", F.xxhash64(F.lit(training.seed), "text"))
     sized = drawn.withColumn("size", F.length("text")).where(F.col("size") <= training.max_bytes)
     examples = lookup(sized, labels, "id").select("lot", "label", "size").distinct()
-    first = examples.orderBy("lot", "label").take(training.max_rows)
+    front = near_the_front(materialise(examples, "examples"), F.col("lot"), training.max_rows)
+    first = front.orderBy("lot", "label").take(training.max_rows)
     fitting = bisect_right(list(accumulate(row.size for row in first)), training.max_bytes)
     chosen = literal_table(texts.sparkSession, first[:fitting], examples.schema)
     fetched = drawn.join(F.broadcast(chosen), "lot").select("lot", "label", "text").distinct()

@@ -18,17 +18,29 @@ _ROWS_PER_PARTITION_ID = 2**33
 
 
 def crowded_values(sample: DataFrame, value: str, *measures: Column) -> DataFrame:
-    """The most frequent values of a sample, numbered from 1 as ``crowd``, ready to be broadcast.
+    """The frequent values of a sample, each with its own positive ``crowd``, to be broadcast.
 
-    The list only tells which rows to spread out; results must not depend on what it holds.
+    Each must hold such a share that there are at most ``MAX_CROWDED_VALUES``. The list only tells
+    which rows to spread out; results must not depend on what it holds.
     """
     counts = sample.groupBy(value).agg(F.count("*").alias("seen"), *measures)
-    top = counts.where(F.col("seen") >= CROWDED_IN_SAMPLE).orderBy(F.desc("seen"), value)
+    frequent = materialise(counts.where(F.col("seen") >= CROWDED_IN_SAMPLE), "frequent")
+    least = frequent.agg(F.sum("seen") / MAX_CROWDED_VALUES).scalar()
     crowd = F.monotonically_increasing_id() + 1
-    listed = top.limit(MAX_CROWDED_VALUES).withColumn("crowd", crowd).drop("seen")
+    listed = frequent.where(F.col("seen") >= least).withColumn("crowd", crowd).drop("seen")
     return F.broadcast(materialise(listed, "crowded"))
 
 
+def near_the_front(rows: DataFrame, lot: Column, places: int) -> DataFrame:
+    """About twice as many rows as ``places``: those with the least ``lot``, a 64-bit hash.
+
+    Use it on a written table before ordering by lot and taking so many. A limit alone would bring
+    that many rows from every partition to a single task.
+    """
+    share = (2 * places + 100) / max(1, rows.count())
+    return rows.where(lot <= (share - 0.5) * 2.0**64)
+
+
 def numbered(rows: DataFrame, *order: Column) -> tuple[DataFrame, int]:
     """Each row as the struct ``row`` with its ``number`` from 0 in a global order, and their count.
 
