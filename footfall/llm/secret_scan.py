@@ -13,12 +13,13 @@ from random import Random
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.llm.batches import map_texts
 from footfall.llm.features import decoded
+from footfall.sources.scratch import materialise
 
 # Per kind, in the order that breaks ties: a pattern whose last group is the secret, and the least
 # length of that group.
@@ -86,7 +87,8 @@ def identifier_dictionary(docs: DataFrame, text_col: str = "text", size: int = 4
     """
     parts = F.array_distinct(F.regexp_extract_all(F.col(text_col), F.lit("[A-Za-z][a-z]{4,14}"), 0))
     counts = docs.select(F.explode_outer(parts).alias("part")).dropna().groupBy("part").count()
-    top = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "part").take(size)
+    counts = materialise(counts.where(F.col("count") > 1), "identifier-parts")
+    top = _leading(counts, size).orderBy(F.desc("count"), "part").take(size)
     spellings = [spell(word) for word in _CODE_WORDS for spell in (str.upper, str.title, str.lower)]
     # The end of a dictionary is the cheapest to refer to, so the likeliest words go last.
     return "_".join([*(row.part for row in reversed(top)), *spellings, ""]).encode()
@@ -115,6 +117,17 @@ def format_spans(spans: Column) -> Column:
     return F.array_join(spelt, ",")
 
 
+def _leading(counts: DataFrame, places: int) -> DataFrame:
+    """The rows whose ``count`` earns or ties for one of so many places.
+
+    Only the distinct counts are sorted, so that not every partition has to send its own leaders.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    ahead = F.sum("rows").over(Window.orderBy(F.desc("count"))) - F.col("rows")
+    placed = histogram.withColumn("ahead", ahead).where(F.col("ahead") < places)
+    return counts.where(F.col("count") >= placed.agg(F.min("count")).scalar())
+
+
 class _Scanner:
     def __init__(self, dictionary: bytes, novelty: Novelty) -> None:
         self._dictionary = dictionary

@@ -85,3 +85,10 @@ def test_predictable_strings_and_harmless_places_are_not(spark):
 
 def test_no_rows(no_docs):
     assert not find_secrets(no_docs, identifier_dictionary(no_docs)).collect()
+
+
+def test_the_dictionary_takes_the_commonest_parts_with_ties_by_name(spark):
+    texts = ["maple cedar birch alder", "maple cedar birch", "maple", None]
+    docs = documents(spark, list(enumerate(texts)))
+    assert identifier_dictionary(docs, size=2).startswith(b"birch_maple_ACCESS")
+    assert identifier_dictionary(docs, size=9).startswith(b"cedar_birch_maple_ACCESS")
