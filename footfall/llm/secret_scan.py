@@ -21,8 +21,8 @@ from footfall.llm.batches import map_texts
 from footfall.llm.features import decoded
 from footfall.sources.scratch import materialise
 
-# Per kind, in the order that breaks ties: a pattern whose last group is the secret, and the least
-# length of that group.
+# Per kind, in the order that breaks ties: a pattern whose whole match is the span, and the least
+# length of its last group.
 PATTERNS = {
     "assign": (
         r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
@@ -99,9 +99,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start`` and ``end``, ordered by start and then kind.
 
-    Places count code points from 0, and the end is exclusive. Spans of different patterns may
-    overlap; a ``novel`` span is added only if no other covers it. Whole texts are scanned, at any
-    length, and a null or empty one has no secrets. Every row stays, and no rows give no rows.
+    Places count code points from 0, and the end is exclusive. An ``assign`` span runs from the
+    keyword to the end of the value. Spans of different patterns may overlap; a ``novel`` span is
+    added only if no other covers it. Whole texts are scanned, at any length, and a null or empty
+    one has no secrets. Every row stays, and no rows give no rows.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -140,7 +141,7 @@ class _Scanner:
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         found = [
-            (kind, *match.span(pattern.groups))
+            (kind, *match.span())
             for kind, pattern, least in self._patterns
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= least

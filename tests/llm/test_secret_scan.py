@@ -25,7 +25,7 @@ def pattern_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     lowered = text.encode().lower().decode()
     spans = [
-        *(("assign", *m.span(2)) for m in re.finditer(assign, lowered) if len(m[2]) >= 6),
+        *(("assign", *m.span()) for m in re.finditer(assign, lowered) if len(m[2]) >= 6),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
@@ -59,6 +59,11 @@ def test_patterns_on_odd_rows(spark):
     assert all(row.secrets == pattern_spans(row.text or "") for row in found)
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark):
+    docs = documents(spark, [(1, f"é token = {HEX} password=short")])
+    assert find_secrets(docs, b"").first().secrets == [("assign", 2, 42), ("hex", 10, 42)]
+
+
 def test_random_strings_in_sensitive_places_are_reported(spark):
     rng = random.Random(0)
     places = ["Authorization: Bearer {}", "é db://admin:{}@host", "signing key {0} or key {0}"]
