@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from footfall.columns import CREATED_AT, SESSION_ID, URL, VIEW_ID
 from footfall.operators.cohorts import with_session
-from footfall.operators.lookup import lookup
 from footfall.sources.scratch import materialise
 
 
@@ -14,27 +13,33 @@ def span_end() -> Column:
     return F.col("cart_time") + F.make_dt_interval(hours=F.lit(24))
 
 
-def daily_carts(views: DataFrame, orders: DataFrame, cart_url: str) -> DataFrame:
+def daily_carts(
+    views: DataFrame, orders: DataFrame, cart_url: str, among: DataFrame | None = None
+) -> DataFrame:
     """Each session's last cart view of each ``day``, its ``last_page`` and if it was ``abandoned``.
 
     It was if neither an order nor another cart view followed within 24 hours; ``last_page`` is the
     last URL viewed in that span. No earlier cart view of the day can have been abandoned, so every
-    row is compared with at most two carts, however long its session is.
+    row is compared with at most two carts, however long its session is. ``among`` may list the
+    pairs of session and ``day`` that are wanted.
     """
     day, in_order = F.to_date(CREATED_AT), F.struct(CREATED_AT, VIEW_ID)
     carts = with_session(views).where(F.col(URL) == cart_url)
-    carts = carts.groupBy(F.struct(SESSION_ID, day.alias("day")).alias("key"))
-    carts = materialise(carts.agg(F.max(in_order).alias("cart")), "carts")
+    carts = carts.groupBy(SESSION_ID, day.alias("day")).agg(F.max(in_order).alias("cart"))
+    if among is not None:
+        carts = carts.join(among, [SESSION_ID, "day"], "left_semi")
+    # Written carts give both sides a plain shuffle, so adaptive execution can split a hot day.
+    both_days = F.explode(F.array("day", F.date_add("day", 1)))
+    spans = materialise(carts, "carts").withColumn("event_day", both_days)
 
     events = views.select(SESSION_ID, CREATED_AT, VIEW_ID, URL).unionByName(
         orders.select(SESSION_ID, CREATED_AT), allowMissingColumns=True
     )
-    keyed = with_session(events).withColumn("day", F.explode(F.array(day, F.date_sub(day, 1))))
-    keyed = keyed.withColumn("key", F.struct(SESSION_ID, "day"))
     is_order = F.isnull(VIEW_ID)
     is_later_cart = F.col(URL).eqNullSafe(cart_url) & (in_order > F.col("cart"))
     return (
-        lookup(keyed, carts, "key", spread=VIEW_ID)
+        events.withColumn("event_day", day)
+        .join(spans.hint("shuffle_hash"), [SESSION_ID, "event_day"])
         .withColumn("cart_time", F.col("cart")[CREATED_AT])
         .where(F.col(CREATED_AT).between(F.col("cart_time"), span_end()))
         .groupBy(SESSION_ID, "day", "cart_time", F.col("cart")[VIEW_ID].alias(VIEW_ID))

@@ -46,14 +46,14 @@ class AbandonedCarts(StreamJob):
         self._clock.append(batch, views.agg(F.max(CREATED_AT).alias("latest")))
         with scratch_scope(self.spark):
             touched = materialise(views.select(_KEY).union(orders.select(_KEY)).distinct(), "days")
-            affected, needed = _around(touched, -1, 0), _around(touched, -1, 1)
-            history = [
-                self._of_days(table, needed, batch + 1) for table in (self._views, self._orders)
-            ]
-            judged = daily_carts(*history, self._cart_url).join(affected, _KEY, "left_semi")
+            affected = _around(touched, -1, 0)
+            days = _around(touched.select("day").distinct(), -1, 1).distinct()
+            days = F.broadcast(materialise(days, "days"))
+            history = [table.lookup(days, batch + 1) for table in (self._views, self._orders)]
+            judged = daily_carts(*history, self._cart_url, among=affected)
 
             is_due = span_end() < self._latest(before=batch + 1)
-            ripe = self._waiting(batch).where(is_due).join(affected, _KEY, "left_anti")
+            ripe = self._waiting(batch, apart_from=affected).where(is_due)
             changes = judged.unionByName(ripe, allowMissingColumns=True).withColumn("due", is_due)
             self._carts.upsert(batch, changes, delete_if=~F.col("abandoned"))
 
@@ -63,17 +63,14 @@ class AbandonedCarts(StreamJob):
     def _latest(self, before: int) -> Column:
         return self._clock.read(before).agg(F.max("latest")).scalar()
 
-    def _waiting(self, batch: int) -> DataFrame:
+    def _waiting(self, batch: int, apart_from: DataFrame) -> DataFrame:
         """The carts that weren't due before a batch. They lie on the last two days seen by then."""
         today = self._clock.read(before=batch).agg(F.to_date(F.max("latest")).alias("day"))
-        days = today.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day"))
-        return self._carts.lookup(days, before=batch).where(~F.col("due"))
-
-    @staticmethod
-    def _of_days(table: AppendTable, keys: DataFrame, before: int) -> DataFrame:
-        return table.lookup(keys.select("day").distinct(), before).join(keys, _KEY, "left_semi")
+        days = F.broadcast(_around(today, -1, 0))
+        waiting = self._carts.lookup(days, before=batch).where(~F.col("due"))
+        return waiting.join(apart_from.join(days, "day", "left_semi"), _KEY, "left_anti")
 
 
 def _around(keys: DataFrame, first: int, last: int) -> DataFrame:
-    days = F.sequence(F.date_add("day", first), F.date_add("day", last))
-    return keys.withColumn("day", F.explode(days)).distinct()
+    days = F.array(*(F.date_add("day", offset) for offset in range(first, last + 1)))
+    return keys.withColumn("day", F.explode(days))

@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -93,6 +95,33 @@ def physical_plan(result: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffles_of(plan: str, column: str) -> list[str]:
+    """The shuffles of a physical plan that carry a column."""
+    nodes = [node.strip() for node in plan.split("\n\n")]
+    return [node for node in nodes if re.match(rf"\(\d+\) Exchange\nInput.*\b{column}#", node)]
+
+
+class Write(NamedTuple):
+    path: str
+    plan: str
+    rows: int
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[Write]]:
+    """List every table that is written inside a block, intermediate ones too."""
+    write, writes = DataFrameWriter.parquet, []
+
+    def record(writer: DataFrameWriter, path: str, *more: object, **options: object) -> None:
+        plan = physical_plan(writer._df)
+        write(writer, path, *more, **options)
+        parts = Path(path.removeprefix("file:")).rglob("part-*.parquet")
+        writes.append(Write(path, plan, sum(pq.read_metadata(part).num_rows for part in parts)))
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield writes
+
+
 class Stop(Exception):
     """Stands in for a crash."""
 

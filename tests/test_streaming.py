@@ -6,11 +6,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall import catalog
+from footfall.operators import lookup
 from footfall.sources import stored
-from footfall.sources.tables import VIEWS
+from footfall.sources.tables import ORDERS, VIEWS
 from footfall.streaming.base import read_arrivals
 from tests import awkward_shop
-from tests.support import assert_matches_sql, assert_same_rows, at, stop_at_result, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    recorded_writes,
+    shuffles_of,
+    stop_at_result,
+    write_rows,
+)
 
 
 class Feed:
@@ -74,3 +83,15 @@ def test_an_empty_delivery_changes_neither_result_nor_settings(awkward, tmp_path
         feed.deliver(table, [])
     assert feed.run().isEmpty()
     assert awkward.spark.conf.getAll == before
+
+
+def test_many_carts_are_judged_in_one_shuffle_of_views(awkward, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    steps = [(0, "/cart"), (86_400, "/next-day"), (86_401, "/too-late")]
+    feed = Feed("abandoned_carts", awkward, tmp_path)
+    feed.deliver(VIEWS, [(n, at("2013-01-01 23:00", n), 1, url) for n, url in steps])
+    feed.deliver(ORDERS, [])
+    with recorded_writes() as writes:
+        assert_same_rows(feed.run(), [(0, 1, at("2013-01-01 23:00"), "/next-day")])
+    (plan,) = (write.plan for write in writes if "/result/" in write.path)
+    assert len(shuffles_of(plan, "pageview_url")) == 1
