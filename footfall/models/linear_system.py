@@ -7,13 +7,16 @@ the passes few, whatever the size of the system:
   the terms among them are solved exactly, as a matrix.
 * Long trails through quiet nodes, such as a crawler's, are first shortened by substitution.
 * Each pass starts from the best mix of the latest results (Anderson acceleration).
+
+Two more keep each pass small. Leaves, the many nodes with hardly any neighbours, are substituted
+away beforehand and worked out once at the end. And one row holds a node's values in all systems.
 """
 
 from collections import deque
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import shuffle_partitions
@@ -25,6 +28,7 @@ SAFETY_PASSES = 1_000
 
 _HISTORY = 6
 _MAX_SUBSTITUTED_TERMS = 8
+_MAX_LEAF_TERMS = 3
 
 # Busy nodes have a numbered slot. A constant is a term whose neighbour, in one more slot, is 1.
 _TERM = ["node", "slot", "neighbour", "neighbour_slot"]
@@ -40,7 +44,7 @@ def solve(
     describe a walk that ends. System n holds the busy nodes ``zeroed[n]`` at zero.
     """
     busy = sorted(row.node for row in unknowns.where("busy").collect())
-    terms = _shorten_trails(_slotted(unknowns, terms, busy))
+    terms, leaves = _without_leaves(materialise(_slotted(unknowns, terms, busy), "terms"))
     among_busy = F.isnotnull("slot") & F.coalesce(F.col("neighbour_slot") < len(busy), F.lit(False))
     listed = terms.where(among_busy).select("slot", "neighbour_slot", "weight").toArrow()
     slot, neighbour_slot, weight = (column.to_numpy() for column in listed.columns)
@@ -48,11 +52,19 @@ def solve(
     np.add.at(weights, (slot, neighbour_slot), weight)
     inverses = np.array([_inverse(weights, [node not in off for node in busy]) for off in zeroed])
 
-    from_busy = terms.where(F.isnotnull("neighbour_slot") & ~among_busy)
-    from_quiet = terms.where(F.isnull("neighbour_slot"))
+    from_busy, from_quiet = _by_source(terms.where(~among_busy))
     from_quiet = from_quiet.repartition(shuffle_partitions(terms), "neighbour")
     with cached(from_quiet.sortWithinPartitions("neighbour")) as from_quiet:
-        return _iterate(from_busy, from_quiet, inverses)
+        known, solved = _iterate(from_busy, from_quiet, inverses)
+    of_leaves = _inflows(*_by_source(leaves), known, solved, len(zeroed))
+    values = solved.union(of_leaves.select("node", "result"))
+    values = materialise(values, "values").select("node", F.posexplode("value"))
+    return values.toDF("node", "system", "value").select("system", "node", "value")
+
+
+def _by_source(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The constants and the terms of busy neighbours, and the terms of quiet ones."""
+    return terms.where(F.isnotnull("neighbour_slot")), terms.where(F.isnull("neighbour_slot"))
 
 
 def _slotted(unknowns: DataFrame, terms: DataFrame, busy: Sequence[str]) -> DataFrame:
@@ -67,28 +79,64 @@ def _slotted(unknowns: DataFrame, terms: DataFrame, busy: Sequence[str]) -> Data
     )
 
 
+def _without_leaves(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Equations that mention no leaf, and those of the leaves.
+
+    A leaf is a quiet node with a tiny equation, none of whose neighbours has a tiny one too.
+    """
+    quiet = _sized(terms.where(F.isnull("slot")))
+    is_short = F.col("size") <= _MAX_SUBSTITUTED_TERMS
+    short = _shorten_trails(quiet.where(is_short))
+    tiny = short.where(F.col("size") <= _MAX_LEAF_TERMS)
+    linked = tiny.where(F.isnull("neighbour_slot"))
+    linked = linked.join(tiny.select(F.col("node").alias("neighbour")), "neighbour", "left_semi")
+    leaves = materialise(tiny.join(linked.select("node"), "node", "left_anti"), "leaves")
+    others = (
+        quiet.where(~is_short)
+        .unionByName(short.join(leaves, "node", "left_anti"))
+        .drop("size")
+        .unionByName(terms.where(F.isnotnull("slot")))
+    )
+    return materialise(_substituted(others, F.isnull("neighbour_slot"), leaves), "terms"), leaves
+
+
 def _shorten_trails(terms: DataFrame) -> DataFrame:
     """Replace each term that weighs over a half by its neighbour's equation, if that is short.
 
     Every pass doubles how far along a trail such a term reaches.
     """
+    is_heavy = F.isnull("neighbour_slot") & (F.col("weight") > 0.5)
     while True:
-        terms = materialise(terms, "terms")
-        quiet = terms.where(F.isnull("slot")).drop("slot").withColumnRenamed("node", "via")
-        short = quiet.groupBy("via").count().where(F.col("count") <= _MAX_SUBSTITUTED_TERMS)
-        is_heavy = F.isnull("slot") & F.isnull("neighbour_slot") & (F.col("weight") > 0.5)
-        heavy = terms.where(is_heavy).join(short, F.col("neighbour") == F.col("via"), "left")
-        replaced = heavy.where(F.isnotnull("via")).withColumnRenamed("weight", "share")
-        if replaced.isEmpty():
+        short = terms.where(F.col("size") <= _MAX_SUBSTITUTED_TERMS)
+        nodes = short.select(F.col("node").alias("neighbour"))
+        if terms.where(is_heavy).join(nodes, "neighbour", "left_semi").isEmpty():
             return terms
-        onward = replaced.select("node", "slot", "via", "share").join(quiet, "via")
-        terms = (
-            terms.where(~is_heavy)
-            .union(heavy.where(F.isnull("via")).select(terms.columns))
-            .union(onward.select(*_TERM, F.col("share") * F.col("weight")))
-            .groupBy(*_TERM)
-            .agg(F.sum("weight").alias("weight"))
-        )
+        terms = _sized(_substituted(terms, is_heavy, short))
+
+
+def _sized(terms: DataFrame) -> DataFrame:
+    """Add the ``size`` of each term's equation."""
+    size = F.count("*").over(Window.partitionBy("node"))
+    return materialise(terms.withColumn("size", size), "terms")
+
+
+def _substituted(terms: DataFrame, chosen: Column, equations: DataFrame) -> DataFrame:
+    """Replace each chosen term by its neighbour's equation, if that is among those given."""
+    onward = equations.select("node", F.struct("neighbour", "neighbour_slot", "weight"))
+    itself = F.struct("neighbour", "neighbour_slot", F.lit(1.0).alias("weight"))
+    replaced = (
+        terms.where(chosen)
+        .join(onward.toDF("neighbour", "onward"), "neighbour", "left")
+        .select("node", "slot", F.col("weight").alias("share"), F.nvl("onward", itself).alias("to"))
+        .select("node", "slot", "share", "to.*")
+    )
+    return (
+        terms.where(~chosen)
+        .select(*_TERM, "weight")
+        .union(replaced.select(*_TERM, F.col("share") * F.col("weight")))
+        .groupBy(*_TERM)
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _inverse(weights: np.ndarray, free: Sequence[bool]) -> np.ndarray:
@@ -101,58 +149,90 @@ def _inverse(weights: np.ndarray, free: Sequence[bool]) -> np.ndarray:
     return total
 
 
-def _iterate(from_busy: DataFrame, from_quiet: DataFrame, inverses: np.ndarray) -> DataFrame:
-    """A quiet node's ``guess`` is its value; a busy node's is what reaches it from outside."""
+def _iterate(
+    from_busy: DataFrame, from_quiet: DataFrame, inverses: np.ndarray
+) -> tuple[DataFrame, DataFrame]:
+    """The values of the slots, and those of all nodes, as arrays with an entry per system.
+
+    A quiet node's ``guess`` is its value; a busy node's is what reaches it from outside.
+    """
     spark, systems = from_busy.sparkSession, len(inverses)
     folder = new_folder(spark, "solution")
     amplification = inverses.sum(axis=2).max(initial=1.0)
     busy_results = deque([np.zeros(inverses.shape[:2])] * _HISTORY, _HISTORY)
     known, state = _busy_values(spark, inverses, busy_results[0]), None
     for number in range(SAFETY_PASSES):
+        swept = _sweep(from_busy, from_quiet, known, state, systems)
         # Two tables take turns, which cuts the lineage without filling the folder.
-        state = write_table(_sweep(from_busy, from_quiet, known, state), f"{folder}/{number % 2}")
+        state = write_table(swept, f"{folder}/{number % 2}")
         inflows, products, error = _measure(state, inverses.shape[:2], amplification)
         busy_results.appendleft(inflows)
         if error <= TOLERANCE:
-            known = _busy_values(spark, inverses, inflows).toDF("system", "slot", "value")
-            value = F.greatest(F.coalesce("value", F.col("results")[0]), F.lit(0.0))
-            solved = state.join(known, ["system", "slot"], "left")
-            return solved.select("system", "node", value.alias("value"))
+            known = _busy_values(spark, inverses, inflows)
+            values = F.coalesce("value", F.slice("results", 1, systems))
+            values = F.transform(values, lambda value: F.greatest(value, F.lit(0.0)))
+            solved = state.join(known.toDF("slot", "value"), "slot", "left")
+            return known, solved.select("node", values.alias("value"))
 
         mixes = np.array([_best_mix(products[system], number + 1) for system in range(systems)])
         known = _busy_values(spark, inverses, np.einsum("sh,hsn->sn", mixes, busy_results))
-        mix = literal_table(spark, list(enumerate(mixes.tolist())), "system int, mix array<double>")
-        guess = sum(F.col("mix")[n] * F.col("results")[n] for n in range(_HISTORY))
-        state = state.join(F.broadcast(mix), "system").withColumn("guess", guess)
+        guess = _array(
+            " + ".join(f"{share}D * results[{n * systems + system}]" for n, share in enumerate(mix))
+            for system, mix in enumerate(mixes.tolist())
+        )
+        state = state.withColumn("guess", guess)
     raise ArithmeticError(f"The equations did not converge in {SAFETY_PASSES} passes")
 
 
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def _busy_values(spark: SparkSession, inverses: np.ndarray, inflows: np.ndarray) -> DataFrame:
     values = np.pad(np.einsum("sij,sj->si", inverses, inflows), [(0, 0), (0, 1)], constant_values=1)
-    rows = [(*place, value) for place, value in np.ndenumerate(values)]
-    return F.broadcast(literal_table(spark, rows, "system int, neighbour_slot int, value double"))
+    rows = list(enumerate(values.T.tolist()))
+    return F.broadcast(literal_table(spark, rows, "neighbour_slot int, value array<double>"))
 
 
-def _sweep(
-    from_busy: DataFrame, from_quiet: DataFrame, known: DataFrame, state: DataFrame | None
+def _inflows(
+    from_busy: DataFrame,
+    from_quiet: DataFrame,
+    known: DataFrame,
+    values: DataFrame | None,
+    systems: int,
 ) -> DataFrame:
-    """Each node's latest ``results``, newest first, and their ``misses`` against the guesses."""
+    """Each node's ``result`` in each system, given the values of the slots and of quiet nodes."""
     parts = from_busy.join(known, "neighbour_slot")
-    if state is not None:
-        guesses = state.select("system", "node", "guess").toDF("system", "neighbour", "value")
-        parts = parts.unionByName(from_quiet.join(guesses, "neighbour"))
-    result = F.sum(F.col("weight") * F.col("value")).alias("result")
-    sums = parts.groupBy("system", "node").agg(F.max("slot").alias("slot"), result)
+    if values is not None:
+        parts = parts.unionByName(from_quiet.join(values.toDF("neighbour", "value"), "neighbour"))
+    result = _array(f"sum(weight * value[{system}])" for system in range(systems))
+    return parts.groupBy("node").agg(F.max("slot").alias("slot"), result.alias("result"))
+
+
+def _sweep(
+    from_busy: DataFrame,
+    from_quiet: DataFrame,
+    known: DataFrame,
+    state: DataFrame | None,
+    systems: int,
+) -> DataFrame:
+    """Each node's latest ``results``, and their ``misses`` against the guesses.
+
+    Both list all systems of the newest pass, then all of the one before, and so on.
+    """
+    guesses = None if state is None else state.select("node", "guess")
+    sums = _inflows(from_busy, from_quiet, known, guesses, systems)
     if state is None:
-        zeros = F.array_repeat(F.lit(0.0), _HISTORY)
-        sums = sums.withColumns({"guess": F.lit(0.0), "results": zeros, "misses": zeros})
+        zeros = F.array_repeat(F.lit(0.0), _HISTORY * systems)
+        sums = sums.withColumns({"guess": zeros, "results": zeros, "misses": zeros})
     else:
-        sums = sums.join(state.drop("slot"), ["system", "node"])
-    newest = {"results": F.col("result"), "misses": F.col("result") - F.col("guess")}
+        sums = sums.join(state.drop("slot"), "node")
+    miss = _array(f"result[{system}] - guess[{system}]" for system in range(systems))
     kept = [
-        F.slice(F.array_prepend(name, new), 1, _HISTORY).alias(name) for name, new in newest.items()
+        F.slice(F.concat(new, name), 1, _HISTORY * systems).alias(name)
+        for name, new in {"results": F.col("result"), "misses": miss}.items()
     ]
-    return sums.select("system", "node", "slot", *kept)
+    return sums.select("node", "slot", *kept)
 
 
 def _measure(
@@ -162,13 +242,17 @@ def _measure(
 
     Misses are relative, except that a small result needs only so much accuracy as can matter.
     """
+    systems = shape[0]
     floor = F.when(F.isnull("slot"), 1.0).otherwise(1 / amplification)
-    scale = F.greatest(F.abs(F.col("results")[0]), floor)
-    scaled = state.withColumn("misses", F.transform("misses", lambda miss: miss / scale))
-    sums = ", ".join(f"sum(misses[{i}] * misses[{j}])" for i, j in np.ndindex(_HISTORY, _HISTORY))
-    groups = scaled.groupBy("system", "slot").agg(
-        F.sum(F.col("results")[0]), F.expr(f"array({sums})"), F.max(F.abs(F.col("misses")[0]))
+    newest = F.posexplode(F.slice("results", 1, systems)).alias("system", "result")
+    misses = [f"misses[{n * systems} + system] / scale AS miss_{n}" for n in range(_HISTORY)]
+    scaled = (
+        state.select("slot", "misses", newest)
+        .withColumn("scale", F.greatest(F.abs("result"), floor))
+        .selectExpr("system", "slot", "result", *misses)
     )
+    sums = _array(f"sum(miss_{i} * miss_{j})" for i, j in np.ndindex(_HISTORY, _HISTORY))
+    groups = scaled.groupBy("system", "slot").agg(F.sum("result"), sums, F.max(F.abs("miss_0")))
     inflows, products, error = np.zeros(shape), np.zeros((shape[0], _HISTORY, _HISTORY)), 0.0
     for system, slot, result, part, miss in groups.collect():
         products[system] += np.reshape(part, (_HISTORY, _HISTORY))

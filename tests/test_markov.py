@@ -11,7 +11,7 @@ from footfall.models.markov import PageChain
 from footfall.plans import navigation, shop
 from footfall.sources.scratch import literal_table
 from footfall.sources.tables import VIEWS
-from tests.support import frame, query, rows_of, walks
+from tests.support import frame, query, recorded_writes, rows_of, walks
 
 
 class DenseChain:
@@ -114,3 +114,13 @@ def test_busy_and_quiet_nodes_exchange_values_until_they_agree(spark):
     expected = np.linalg.solve(np.eye(size) - free * weights, free * (np.arange(size) % 3)[:, None])
     actual = {(row.system, int(row.node), 0): row.value for row in values.collect()}
     assert actual == pytest.approx(dict(np.ndenumerate(expected)), abs=1e-10)
+
+
+def test_passes_hold_one_row_per_page_and_none_for_rare_pages(spark):
+    routes = [["/a", f"/rare/{n}", "/b", "/goal"][: 3 + n % 2] for n in range(200)]
+    chain = PageChain(frame(spark, VIEWS, walks(*routes)), busy_share=0.1)
+    with recorded_writes() as writes:
+        effects = rows_of(chain.removal_effect("/goal", 3))
+    expected = [("/a", 0.5, 0), ("/b", 0.5, 0), ("/rare/0", 0.5, 0.4975)]
+    assert effects == [pytest.approx(row, abs=1e-10) for row in expected]
+    assert {write.rows for write in writes if "/solution-" in write.path} == {4}
