@@ -1,14 +1,16 @@
 """Sequences of pages that many sessions pass through, grown a page at a time as in PrefixSpan.
 
-A match is a sequence, a session and the earliest view at which the session completes it. Spark's
-own PrefixSpan needs each session as one array, which a monitor's would not fit.
+Of a short session, only the rest of its route after a sequence matters, so all sessions with the
+same rest share a row. Spark's own PrefixSpan needs each session as one array, which a monitor's
+would not fit. A long session stays a table of views, and has a match for each of its sequences:
+the earliest view at which it completes it.
 """
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID, URL, VIEW_ID
@@ -16,7 +18,7 @@ from footfall.operators.cohorts import per_session, with_session
 from footfall.operators.lookup import lookup
 from footfall.operators.navigation import page_visits
 from footfall.operators.skew import sessions_with_rows
-from footfall.sources.scratch import materialise
+from footfall.sources.scratch import literal_table, materialise
 
 LONG_SESSION_VIEWS = 1_000
 
@@ -34,56 +36,93 @@ def frequent_sequences(
     everyone = steps.select(SESSION_ID).distinct().count()
     least = max(min_sessions, math.ceil(everyone * Fraction(str(min_share))))
     audiences = steps.groupBy(URL).agg(F.count_distinct(SESSION_ID).alias("sessions"))
-    common = materialise(audiences.where(F.col("sessions") >= least).select(URL), "common-pages")
-    steps = materialise(_distinct_routes(lookup(steps, common, URL, VIEW_ID), orders), "routes")
+    common = audiences.where(F.col("sessions") >= least).select(URL, _numbered("page"))
+    common = materialise(common, "common-pages")
+    rests, long_steps = _routes(lookup(steps, common, URL, VIEW_ID).drop(URL), orders)
 
-    pages = F.array(URL).alias("pages")
-    matches = steps.groupBy(pages, SESSION_ID, *_COUNTS).agg(F.min("place").alias("end"))
+    empty = F.lit(0).cast("bigint").alias("prefix")
+    prefixes = literal_table(views.sparkSession, [(0, [])], "prefix bigint, pages array<string>")
+    rests = rests.select(empty, "*")
+    matches = long_steps.groupBy("page", SESSION_ID, *_COUNTS).agg(F.min("place").alias("end"))
+    matches = materialise(matches.select(empty, "*"), "matches")
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
     found = []
     while True:
-        longer = materialise(_extended(matches, steps), "matches")
-        counts = longer.groupBy("pages").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        found.append(materialise(counts.where(F.col("sessions") >= least), "sequences"))
-        if found[-1].isEmpty():
+        onward = rests.withColumn("page", F.explode(F.array_distinct("rest")))
+        counts = onward.unionByName(matches, allowMissingColumns=True).groupBy("prefix", "page")
+        frequent = _spelt(counts.agg(*sums).where(F.col("sessions") >= least), prefixes, common)
+        found.append(frequent.select("pages", *_COUNTS).where(F.size("pages") > 1))
+        if frequent.isEmpty():
             share = F.try_divide("sessions", F.lit(everyone))
             return reduce(DataFrame.union, found).withColumn("session_share", share)
-        matches = lookup(longer, found[-1].select("pages"), "pages", spread=SESSION_ID)
 
+        prefixes = frequent.select(F.col("id").alias("prefix"), "pages")
+        after = F.array_position("rest", F.col("page")).cast("int") + 1
+        rests = _advanced(onward, frequent, spread="rest").where(after <= F.size("rest"))
+        rests = rests.groupBy("prefix", F.slice("rest", after, F.size("rest")).alias("rest"))
+        rests = materialise(rests.agg(*sums), "rests")
+        matches = _advanced(matches, frequent, spread=SESSION_ID).drop("page")
+        matches = materialise(_extended(matches, long_steps), "matches")
 
-def _distinct_routes(steps: DataFrame, orders: DataFrame) -> DataFrame:
-    """Views with their ``place`` in order. One short session stands for all with its route."""
+
+def _numbered(name: str) -> Column:
+    """A number of its own for each row of a table that is about to be written."""
+    return F.monotonically_increasing_id().alias(name)
+
+
+def _routes(steps: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each route of short sessions once, as ``rest``, and long sessions' views by ``place``."""
     buyers = with_session(orders).select(SESSION_ID, F.lit(1).alias("bought")).distinct()
     long_sessions = sessions_with_rows(steps, LONG_SESSION_VIEWS)
-    route = F.sort_array(F.collect_set(F.struct(VIEW_ID, URL)))[URL].alias("route")
+    route = F.sort_array(F.collect_set(F.struct(VIEW_ID, "page")))["page"].alias("rest")
     short = (
-        per_session(long_sessions.outside(steps), route)
+        per_session(long_sessions.outside(steps).repartition(SESSION_ID), route)
         .join(buyers, SESSION_ID, "left")
-        .groupBy("route")
-        .agg(F.min(SESSION_ID), F.count("*"), F.count("bought"))
-        .toDF("route", SESSION_ID, *_COUNTS)
-        .select(SESSION_ID, *_COUNTS, F.posexplode("route").alias("place", URL))
+        .groupBy("rest")
+        .agg(F.count("*"), F.count("bought"))
+        .toDF("rest", *_COUNTS)
     )
     long_buyers = materialise(long_sessions.inside(buyers), "buyers")
-    long = lookup(long_sessions.inside(steps), long_buyers, SESSION_ID, VIEW_ID, how="left")
-    return short.union(long.select(SESSION_ID, F.lit(1), F.nvl("bought", F.lit(0)), VIEW_ID, URL))
+    long = (
+        lookup(long_sessions.inside(steps), long_buyers, SESSION_ID, VIEW_ID, how="left")
+        .select(SESSION_ID, F.lit(1), F.nvl("bought", F.lit(0)), VIEW_ID, "page")
+        .toDF(SESSION_ID, *_COUNTS, "place", "page")
+    )
+    return materialise(short, "routes"), materialise(long, "long-routes")
+
+
+def _spelt(counts: DataFrame, prefixes: DataFrame, common: DataFrame) -> DataFrame:
+    """Give each ``step`` from a prefix to a page an ``id``, and the URLs of all its ``pages``."""
+    named = lookup(lookup(counts, prefixes, "prefix"), common, "page")
+    pages = F.array_append("pages", F.col(URL)).alias("pages")
+    step = F.struct("prefix", "page").alias("step")
+    return materialise(named.select(step, _numbered("id"), pages, *_COUNTS), "sequences")
+
+
+def _advanced(rows: DataFrame, frequent: DataFrame, spread: str) -> DataFrame:
+    """The rows whose prefix and page make a frequent sequence, which becomes their prefix."""
+    rows = rows.withColumn("step", F.struct("prefix", "page")).drop("prefix")
+    ids = frequent.select("step", F.col("id").alias("prefix"))
+    return lookup(rows, ids, "step", spread).drop("step")
 
 
 def _extended(matches: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each match followed by the first later view of each URL.
+    """Each match followed by the first later view of each page.
 
-    A session's views are first reduced to the first of each URL between two ends of its matches,
+    A session's views are first reduced to the first of each page between two ends of its matches,
     so that its length doesn't multiply with the number of sequences.
     """
-    ends = materialise(per_session(matches, F.collect_set("end").alias("ends")), "ends")
-    stretch = F.array_max(F.filter("ends", lambda end: end < F.col("place"))).alias("after")
+    ends = per_session(matches, F.collect_set("end").alias("ends"), F.max("end").alias("last_end"))
+    latest = F.array_max(F.filter("ends", lambda end: end < F.col("place")))
+    stretch = F.when(F.col("last_end") < F.col("place"), F.col("last_end")).otherwise(latest)
     firsts = (
-        lookup(steps, ends, SESSION_ID, spread="place")
-        .groupBy(SESSION_ID, stretch, URL)
+        lookup(steps, materialise(ends, "ends"), SESSION_ID, spread="place")
+        .groupBy(SESSION_ID, stretch.alias("after"), "page")
         .agg(F.min("place").alias("place"))
     )
     return (
         matches.join(firsts, SESSION_ID)
         .where(F.col("place") > F.col("end"))
-        .groupBy(F.array_append("pages", F.col(URL)).alias("pages"), SESSION_ID, *_COUNTS)
+        .groupBy("prefix", "page", SESSION_ID, *_COUNTS)
         .agg(F.min("place").alias("end"))
     )
