@@ -15,6 +15,9 @@ from footfall.sources.tables import EXPORTS, SESSIONS, Table
 
 BYTES_PER_WRITER = 128 * 2**20
 
+# Rows that are being sorted take about this many times their size in compressed files.
+_EXPANSION = 8
+
 
 def load_clickstream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load the exports into tables by day, without repeats and with faulty rows set aside.
@@ -34,19 +37,23 @@ def load_clickstream(spark: SparkSession, data: str, output: str | None = None)
 
 def _load_table(site: Clickstream, table: Table, output: str) -> DataFrame:
     raw = site.read(table).select(table.columns)
-    screened = screen_rows(raw, None if table == SESSIONS else site.sessions)
-    with cached(screened.withColumn(CREATED_DATE, F.to_date(CREATED_AT))) as rows:
+    screened = screen_rows(
+        raw.withColumn(CREATED_DATE, F.to_date(CREATED_AT)),
+        None if table == SESSIONS else site.sessions,
         # Ranges give each task a few whole days, and share a very busy day among several tasks.
+        arrange=lambda rows: rows.repartitionByRange(_writers(raw), CREATED_DATE, table.key),
+    )
+    with cached(screened) as rows:
         (
             rows.where(F.isnull("fault"))
             .select(*table.columns, CREATED_DATE)
-            .repartitionByRange(_writers(raw), CREATED_DATE, table.key)
             .sortWithinPartitions(CREATED_DATE, table.key)
             .write.option("partitionOverwriteMode", "static")
             .parquet(f"{output}/clean/{table.name}.parquet", "overwrite", CREATED_DATE)
         )
         faulty = rows.where(F.isnotnull("fault")).withColumnRenamed("fault", "reason")
-        write_table(faulty.drop("copies"), f"{output}/quarantine/{table.name}")
+        faulty = faulty.select(*table.columns, "reason", CREATED_DATE)
+        write_table(faulty, f"{output}/quarantine/{table.name}")
         return write_table(_outcomes(rows, table), f"{output}/outcomes/{table.name}")
 
 
@@ -54,7 +61,7 @@ def _writers(raw: DataFrame) -> int:
     """Tasks by size, but one for each core at least: even a small table has many days to create."""
     spark = raw.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_size = min(estimated_size(raw) // BYTES_PER_WRITER, most)
+    by_size = min(estimated_size(raw) * _EXPANSION // BYTES_PER_WRITER, most)
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 

@@ -1,6 +1,6 @@
 """Checks on the exports: rows to set aside, broken assumptions, tracking gaps and crawlers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,26 +22,48 @@ from footfall.functions.steps import Step
 from footfall.functions.urls import plain_path
 from footfall.operators.cohorts import per_session, unique_sessions, with_session
 from footfall.operators.conversion import order_totals, with_orders
-from footfall.operators.skew import SessionSet, join_sessions, sessions_with_rows
+from footfall.operators.skew import (
+    SessionSet,
+    flag_rare_sessions,
+    join_sessions,
+    merge_hot_copies,
+    sessions_with_rows,
+)
 from footfall.operators.traffic import session_depth
+from footfall.sources.scratch import materialise
 
 
-def screen_rows(rows: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+def screen_rows(
+    rows: DataFrame,
+    sessions: DataFrame | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Each distinct row with its number of ``copies`` and its ``fault``, null if it has none.
 
     Given the sessions, views and orders can have the fault ``no_session`` or ``unknown_session``.
-    Failing those, a view with a null or empty URL has the fault ``no_url``.
+    Failing those, a view with a null or empty URL has the fault ``no_url``. The first column is the
+    id. ``arrange`` may partition the rows by some columns, which is then their one shuffle.
     """
     columns = rows.columns
+    judged = merge_hot_copies(rows, columns[0])
     faults = []
     if sessions is not None:
-        rows = join_sessions(rows, unique_sessions(sessions, F.lit(True).alias("known")), "left")
+        named = unique_sessions(with_session(rows))
+        unknown = named.join(unique_sessions(sessions), SESSION_ID, "left_anti")
+        judged = flag_rare_sessions(judged, materialise(unknown, "unknown-sessions"), "unknown")
         faults.append(F.when(F.isnull(SESSION_ID), "no_session"))
-        faults.append(F.when(F.isnull("known"), "unknown_session"))
+        faults.append(F.when(F.col("unknown"), "unknown_session"))
     if URL in columns:
         faults.append(F.when(F.isnull(URL) | (F.col(URL) == ""), "no_url"))
     fault = F.coalesce(*faults, F.lit(None).cast("string"))
-    return rows.groupBy(*columns, fault.alias("fault")).agg(F.count("*").alias("copies"))
+    alike = Window.partitionBy(*columns).orderBy("copies")
+    all_alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        arrange(judged)
+        .withColumns({"copy": F.row_number().over(alike), "total": F.sum("copies").over(all_alike)})
+        .where(F.col("copy") == 1)
+        .select(*columns, fault.alias("fault"), F.col("total").alias("copies"))
+    )
 
 
 def audit(

@@ -45,18 +45,32 @@ def broadcast_if_small(settings: DataFrame) -> DataFrame:
 
 def hot_sessions(rows: DataFrame, min_rows: int = HOT_SESSION_ROWS) -> list[int]:
     """The ids of the largest sessions, judged from a sample, with about ``min_rows`` or more."""
+    return _hot_ids(rows, SESSION_ID, min_rows)
+
+
+def _hot_ids(rows: DataFrame, column: str, min_rows: int) -> list[int]:
     fraction = min(1.0, _SAMPLES_PER_HOT_SESSION / min_rows)
     largest = (
-        rows.select(SESSION_ID)
+        rows.select(column)
         .dropna()
         .sample(fraction, seed=0)
-        .groupBy(SESSION_ID)
+        .groupBy(column)
         .count()
         .where(F.col("count") >= min_rows * fraction)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_SESSIONS)
     )
-    return [row[SESSION_ID] for row in largest.collect()]
+    return [row[column] for row in largest.collect()]
+
+
+def merge_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Add how many ``copies`` each row stands for, merging only rows whose id is very frequent.
+
+    Other repeats stay. This spares a later shuffle by id a hot key, without shuffling all rows.
+    """
+    is_hot = F.isnotnull(key) & F.col(key).isin(_hot_ids(rows, key, HOT_SESSION_ROWS))
+    merged = rows.where(is_hot).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return merged.unionByName(rows.where(~is_hot).withColumn("copies", F.lit(1)))
 
 
 def join_sessions(
@@ -80,6 +94,23 @@ def join_sessions(
     )
 
 
+def flag_rare_sessions(rows: DataFrame, sessions: DataFrame, name: str) -> DataFrame:
+    """Add a column that is true for the rows in a written table of distinct ids, and else null.
+
+    The ids may be too many to broadcast. A bitmap of their hashes, of bounded size, clears most
+    other rows where they are, and only the remainder is joined.
+    """
+    code = F.xxhash64(SESSION_ID)
+    word = F.pmod(F.shiftright(code, 6), F.lit(MAX_BROADCAST_IDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = sessions.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_clear = F.nvl("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    clear, remainder = (probed.where(side).select(rows.columns) for side in (is_clear, ~is_clear))
+    joined = join_sessions(remainder, sessions.withColumn(name, F.lit(True)), "left")
+    return clear.unionByName(joined, allowMissingColumns=True)
+
+
 class SessionSet:
     """A set of sessions that is expected to be small, for filtering views or orders.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from footfall import Clickstream, catalog
 from footfall.jobs import derived_tables, load, studies
 from footfall.jobs.publish import publish_reports
+from footfall.operators import skew
 from footfall.operators.sessions import in_sample
 from footfall.plans import channels, content
 from footfall.sources.clickstream import InputError
@@ -20,7 +21,9 @@ from tests.support import (
     frame,
     physical_plan,
     query,
+    recorded_writes,
     rows_of,
+    shuffles_of,
     walks,
     write_data_set,
 )
@@ -125,6 +128,21 @@ def test_load_accounts_for_every_row(spark, any_data):
     assert_matches_sql(load.load_clickstream(spark, any_data), load.load_clickstream, any_data)
 
 
+def test_loading_shuffles_the_views_once(spark, awkward_data):
+    with recorded_writes() as writes:
+        load.load_clickstream(spark, awkward_data)
+    (plan,) = (write.plan for write in writes if f"/clean/{VIEWS.name}" in write.path)
+    assert len(shuffles_of(plan, "pageview_url")) == 1
+
+
+def test_loading_counts_hot_copies_and_trusts_no_hash(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", 1)
+    sessions = [(n, at("2013-01-01"), *[None] * 5) for n in range(1, 101)]
+    views = walks(*[["/a"]] * 300)
+    data = write_data_set(tmp_path, {SESSIONS: sessions, VIEWS: views + views[:1] * 20_000})
+    assert_matches_sql(load.load_clickstream(spark, data), load.load_clickstream, data)
+
+
 def test_loading_twice_leaves_clean_tables_and_a_quarantine_that_add_up(spark, awkward, tmp_path):
     load.load_clickstream(spark, awkward.location, str(tmp_path))
     outcomes = load.load_clickstream(spark, awkward.location, str(tmp_path))
