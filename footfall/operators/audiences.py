@@ -4,59 +4,87 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.columns import SESSION_ID, URL
+from footfall.operators.cohorts import per_session
 from footfall.operators.lookup import lookup
 from footfall.operators.navigation import page_visits
-from footfall.operators.skew import join_sessions
-from footfall.sources.scratch import materialise
+from footfall.operators.skew import join_sessions, sessions_with_rows
+from footfall.sources.scratch import literal_table, materialise
 
 URLS_PER_LANE = 200
+LONG_SESSION_VIEWS = 1_000
 
-_PAIR = [URL, "related_url"]
+_PAIR = ["page", "related"]
+_MASK_BITS = 63
 
 
 def related_pages(views: DataFrame, limit: int = 10, min_shared: int = 5) -> DataFrame:
     """Per URL, by ``rank_no``, the ``related_url`` with the greatest Jaccard index of sessions.
 
-    Two URLs must have ``min_shared`` sessions in common. So each can set aside one fewer of its
-    widest sessions, and they still meet in another. That keeps a crawler's rare pages from being
-    paired with one another; the sessions set aside are counted afterwards, for the pairs found.
+    Two URLs must have ``min_shared`` sessions in common. So each can set aside one fewer of the
+    site's widest sessions, and they still meet in another. That keeps a crawler's rare pages from
+    being paired with one another; for the pairs found, bit masks count the sessions set aside.
     """
-    seen = materialise(page_visits(views).select(SESSION_ID, URL).distinct(), "audiences")
-    widths = seen.groupBy(SESSION_ID).agg(F.count("*").alias("width"))
-    seen = materialise(join_sessions(seen, widths), "audiences")
-    widest_first = Window.partitionBy(URL).orderBy(F.desc("width"), SESSION_ID)
-    aside = seen.withColumn("place", F.row_number().over(widest_first))
-    aside = materialise(aside.where(F.col("place") < min_shared).select(SESSION_ID, URL), "aside")
-
-    met = materialise(_meetings(seen.join(aside, [SESSION_ID, URL], "left_anti")), "pairs")
-    shared = (
-        met.union(_meetings_aside(met, aside, seen))
-        .groupBy(*_PAIR)
-        .agg(F.sum("count").alias("shared_sessions"))
-        .where(F.col("shared_sessions") >= min_shared)
+    seen = materialise(_distinct_sets(page_visits(views).select(SESSION_ID, URL)), "audiences")
+    seen = seen.join(F.broadcast(_widest(seen)), SESSION_ID, "left").fillna({"bit": 0})
+    pages = materialise(_pages(seen, min_shared), "audience-sizes")
+    kept = lookup(seen, pages, URL, spread=SESSION_ID).where("(bit & aside) = 0")
+    kept = materialise(kept.drop(URL, "audience", "bit"), "audiences")
+    shared = _meetings(kept).where(F.col("shared_sessions") >= min_shared)
+    return _ranked(materialise(_both_ways(shared), "related"), pages, limit)
+
+
+def _distinct_sets(visits: DataFrame) -> DataFrame:
+    """Each session's ``width`` URLs. A short one stands for all ``sessions`` with the same URLs."""
+    long_sessions = sessions_with_rows(visits, LONG_SESSION_VIEWS)
+    urls = F.sort_array(F.collect_set(URL)).alias("urls")
+    short = (
+        per_session(long_sessions.outside(visits).repartition(SESSION_ID), urls)
+        .groupBy("urls")
+        .agg(F.min(SESSION_ID).alias(SESSION_ID), F.count("*").alias("sessions"))
+        .select(SESSION_ID, F.explode("urls").alias(URL), F.size("urls").alias("width"), "sessions")
     )
-    return _ranked(materialise(_both_ways(shared), "related"), seen, limit)
+    long = materialise(long_sessions.inside(visits).distinct(), "audiences")
+    long = join_sessions(long, long.groupBy(SESSION_ID).agg(F.count("*").alias("width")))
+    return short.unionByName(long.withColumn("sessions", F.lit(1)))
 
 
-def _meetings(seen: DataFrame) -> DataFrame:
-    """The sessions per pair of URLs. A wide session's pairs are made in several lanes."""
-    lanes = F.ceil(F.col("width") / URLS_PER_LANE)
-    left = seen.select(SESSION_ID, URL, F.pmod(F.xxhash64(URL), lanes).alias("lane"))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
-    right = seen.select(SESSION_ID, F.col(URL).alias("related_url"), every_lane)
-    pairs = left.join(right, [SESSION_ID, "lane"]).where(F.col(URL) < F.col("related_url"))
-    return pairs.groupBy(*_PAIR).count()
+def _widest(seen: DataFrame) -> DataFrame:
+    """A ``bit`` for each of the widest sessions that stand only for themselves, widest lowest."""
+    single = seen.where(F.col("sessions") == 1).select(SESSION_ID, "width").distinct()
+    widest = single.orderBy(F.desc("width"), SESSION_ID).take(_MASK_BITS)
+    bits = [(row[SESSION_ID], 1 << place) for place, row in enumerate(widest)]
+    return literal_table(seen.sparkSession, bits, f"{SESSION_ID} bigint, bit bigint")
+
+
+def _pages(seen: DataFrame, min_shared: int) -> DataFrame:
+    """The URLs whose ``audience`` is large enough, each with a number as ``page``.
+
+    ``seen_by`` has the bits of the widest sessions that viewed it, and ``aside`` their lowest.
+    """
+    turns = F.array_repeat(F.lit(0), min(min_shared - 1, _MASK_BITS))
+    others = F.aggregate(turns, "seen_by", lambda bits, _: bits.bitwiseAND(bits - 1))
+    return (
+        seen.groupBy(URL)
+        .agg(F.sum("sessions").alias("audience"), F.bit_or("bit").alias("seen_by"))
+        .where(F.col("audience") >= min_shared)
+        .withColumn("aside", F.col("seen_by") - others)
+        .withColumn("page", F.monotonically_increasing_id())
+    )
 
 
-def _meetings_aside(pairs: DataFrame, aside: DataFrame, seen: DataFrame) -> DataFrame:
-    """The shared sessions per pair that either of its URLs had set aside."""
-    listed = materialise(aside.groupBy(URL).agg(F.collect_list(SESSION_ID).alias("ids")), "aside")
+def _meetings(kept: DataFrame) -> DataFrame:
+    """The ``shared_sessions`` of pages that meet. A wide session is paired in several lanes."""
+    lanes = F.ceil(F.col("width") / URLS_PER_LANE)
+    left = kept.withColumn("lane", F.pmod(F.xxhash64("page"), lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    right = kept.select(SESSION_ID, every_lane, "page", "seen_by", "aside")
+    right = right.toDF(SESSION_ID, "lane", "related", "related_seen_by", "related_aside")
+    set_aside = F.expr("bit_count((aside | related_aside) & seen_by & related_seen_by)")
     return (
-        lookup(_both_ways(pairs), listed, URL, spread="related_url")
-        .withColumn(SESSION_ID, F.explode("ids"))
-        .join(seen.withColumnRenamed(URL, "related_url"), [SESSION_ID, "related_url"], "left_semi")
-        .groupBy(F.least(*_PAIR), F.greatest(*_PAIR))
-        .agg(F.count_distinct(SESSION_ID))
+        left.join(right, [SESSION_ID, "lane"])
+        .where(F.col("page") < F.col("related"))
+        .groupBy(*_PAIR)
+        .agg((F.sum("sessions") + F.max(set_aside)).alias("shared_sessions"))
     )
 
 
@@ -65,10 +93,10 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(turned, *pairs.columns[2:])
 
 
-def _ranked(pairs: DataFrame, seen: DataFrame, limit: int) -> DataFrame:
-    sizes = materialise(seen.groupBy(URL).count(), "audience-sizes")
-    for side, other in (_PAIR, reversed(_PAIR)):
-        pairs = lookup(pairs, sizes.toDF(side, f"{side}_sessions"), side, spread=other)
+def _ranked(pairs: DataFrame, pages: DataFrame, limit: int) -> DataFrame:
+    sizes = pages.select("page", URL, "audience")
+    for side, other, url in ((*_PAIR, URL), (*reversed(_PAIR), "related_url")):
+        pairs = lookup(pairs, sizes.toDF(side, url, f"{side}_sessions"), side, spread=other)
     either = sum(F.col(f"{side}_sessions") for side in _PAIR) - F.col("shared_sessions")
     best_first = Window.partitionBy(URL).orderBy(F.desc("similarity"), "related_url")
     return (
