@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.columns import SESSION_ID, VIEW_ID
-from footfall.functions import measures
-from footfall.operators.cohorts import per_session, with_session
+from footfall.columns import CREATED_AT, SESSION_ID, URL, VIEW_ID
+from footfall.operators.cohorts import with_session
 from footfall.sources.stored import AppendTable, UpsertTable
 from footfall.sources.tables import VIEWS
 
@@ -27,16 +26,10 @@ class SessionSummaries:
         # The result is written last, so after a stop this number comes up again and all is redone.
         batch = self._summaries.next_batch()
         new_views = self._views.append_unseen(batch, with_session(views))
-        additions = per_session(
-            new_views,
-            measures.first_view_id(),
-            measures.landing_page(),
-            F.count("*").alias("page_count"),
-            measures.first_seen(),
-            measures.last_seen(),
-        )
+        known = self._summaries.lookup(new_views.select(SESSION_ID).distinct())
+        one_view_each = new_views.select(SESSION_ID, VIEW_ID, URL, F.lit(1), CREATED_AT, CREATED_AT)
         merged = (
-            additions.unionByName(self._summaries.lookup(additions.select(SESSION_ID)))
+            known.union(one_view_each)
             .groupBy(SESSION_ID)
             .agg(
                 F.min("min_pageview_id").alias("min_pageview_id"),

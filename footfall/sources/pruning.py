@@ -24,6 +24,9 @@ MAX_RANGES = 12
 _RUN_BITS = 4
 _LEADING_BITS = 13
 
+# The median is that of so many runs, drawn by hash so that a frequent id counts only once.
+_DRAWN_RUNS = 1_024
+
 
 def near(values: DataFrame, table: DataFrame) -> Column:
     """A filter for the table that keeps the values of a single column, and little else.
@@ -60,13 +63,14 @@ def covering_ranges(values: DataFrame) -> Column:
 
 
 def _id_bins(values: DataFrame, name: str) -> list[Row]:
-    runs = values.groupBy(F.shiftright(name, _RUN_BITS).alias("run"))
-    with cached(runs.agg(F.min(name).alias("low"), F.max(name).alias("high"))) as runs:
-        median = runs.agg(F.percentile_approx("run", 0.5, 100)).scalar()
-        bins = runs.withColumn("offset", F.col("run") - median).groupBy(
+    with cached(values.withColumn("run", F.shiftright(name, _RUN_BITS))) as ids:
+        code = F.xxhash64("run")
+        drawn = ids.groupBy(F.pmod(code, _DRAWN_RUNS)).agg(F.min_by("run", code).alias("run"))
+        median = drawn.agg(F.percentile_approx("run", 0.5, 100)).scalar()
+        bins = ids.withColumn("offset", F.col("run") - median).groupBy(
             _leading_bits(F.col("offset"))
         )
-        return bins.agg(F.min("low"), F.max("high")).collect()
+        return bins.agg(F.min(name), F.max(name)).collect()
 
 
 def _leading_bits(number: Column) -> Column:

@@ -14,16 +14,20 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from footfall.operators.skew import merge_hot_copies
 from footfall.sources import files
 from footfall.sources.pruning import near
 from footfall.sources.scratch import cached, literal_table
 
 BATCHES_PER_GENERATION = 32
 
+# Ids that differ only in so many last bits form a block, which one task checks and stores.
+_BLOCK_BITS = 20
+
 
 class _BatchedTable:
     _bookkeeping = ""
@@ -134,10 +138,26 @@ class AppendTable(_BatchedTable):
         return self._write(batch, rows)
 
     def append_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store one copy of each row whose id no earlier batch had, and return those."""
-        seen = self._scan_near(rows.select(self.key), before=batch)
-        once = rows.select(self.columns).dropDuplicates(self.key)
-        return self.append(batch, once.join(seen, self.key, "left_anti"))
+        """Store one copy of each row whose id no earlier batch had, and return those.
+
+        Neighbouring ids stay together, so they compress well and can be summed before a shuffle.
+        """
+        (key,) = self.key
+        seen = self._scan_near(rows.select(key), before=batch).select(key).dropna()
+        arrived = merge_hot_copies(rows.select(self.columns), key).drop("copies")
+        is_number = isinstance(self._stored_schema[key].dataType, IntegralType)
+        seen_first = Window.partitionBy("_block").orderBy(key, F.desc("_seen"))
+        is_first = (F.row_number().over(seen_first) == 1) | (
+            F.lag(key).over(seen_first) != F.col(key)
+        )
+        unseen = (
+            arrived.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_block", F.shiftright(key, _BLOCK_BITS) if is_number else F.col(key))
+            .repartition("_block")
+            .withColumn("_first", is_first)
+            .where(F.col("_first") & F.isnull("_seen"))
+        )
+        return self.append(batch, unseen.select(self.columns))
 
 
 class UpsertTable(_BatchedTable):

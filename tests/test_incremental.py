@@ -2,13 +2,24 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.incremental.daily_conversion import DailyConversion
 from footfall.incremental.session_summaries import SessionSummaries
 from footfall.sources.tables import ORDERS, SESSIONS, VIEWS
 from tests import awkward_shop
-from tests.support import Stop, assert_matches_sql, assert_same_rows, at, frame, stop_at_result
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    recorded_writes,
+    shuffles_of,
+    stop_at_result,
+    walks,
+)
 
 
 def delivery(spark, table, number):
@@ -28,6 +39,22 @@ def test_session_summaries(spark, awkward_data, tmp_path):
     assert_matches_sql(result, SessionSummaries, awkward_data)
 
 
+def test_neighbouring_views_stay_together_and_are_summed_in_one_step(spark, tmp_path):
+    views = walks(["/a"] * 100, ["/b"] * 100)
+    summaries = SessionSummaries(spark, str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with recorded_writes() as writes:
+            summaries.merge(frame(spark, VIEWS, views + views[:1] * 20_000))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [pq.read_metadata(part).num_rows for part in (tmp_path / "seen").rglob("part-*")]
+    assert [size for size in sizes if size] == [200]
+    assert len(shuffles_of(writes[-1].plan, "website_session_id")) == 1
+    result = summaries.result().select("landing_page", "page_count")
+    assert_same_rows(result, [("/a", 100), ("/b", 100)])
+
+
 def test_daily_conversion(spark, awkward_data, tmp_path):
     daily = DailyConversion(spark, str(tmp_path))
 
