@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.lookup import shuffle_partitions
-from footfall.sources.files import write_table
+from footfall.sources.files import estimated_size, write_table
 from footfall.sources.scratch import cached, literal_table, materialise, new_folder
 
 TOLERANCE = 1e-12
@@ -29,6 +29,7 @@ SAFETY_PASSES = 1_000
 _HISTORY = 6
 _MAX_SUBSTITUTED_TERMS = 8
 _MAX_LEAF_TERMS = 3
+_BYTES_PER_TASK = 8 * 2**20
 
 # Busy nodes have a numbered slot. A constant is a term whose neighbour, in one more slot, is 1.
 _TERM = ["node", "slot", "neighbour", "neighbour_slot"]
@@ -53,7 +54,7 @@ def solve(
     inverses = np.array([_inverse(weights, [node not in off for node in busy]) for off in zeroed])
 
     from_busy, from_quiet = _by_source(terms.where(~among_busy))
-    from_quiet = from_quiet.repartition(shuffle_partitions(terms), "neighbour")
+    from_quiet = from_quiet.repartition(_tasks(terms), "neighbour")
     with cached(from_quiet.sortWithinPartitions("neighbour")) as from_quiet:
         known, solved = _iterate(from_busy, from_quiet, inverses)
     of_leaves = _inflows(*_by_source(leaves), known, solved, len(zeroed))
@@ -62,6 +63,12 @@ def solve(
     return values.toDF("node", "system", "value").select("system", "node", "value")
 
 
+def _tasks(terms: DataFrame) -> int:
+    """Tasks for a pass. The session's own number suits its input, which may be far larger."""
+    cores = terms.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_size(terms) // _BYTES_PER_TASK, cores), shuffle_partitions(terms))
+
+
 def _by_source(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The constants and the terms of busy neighbours, and the terms of quiet ones."""
     return terms.where(F.isnotnull("neighbour_slot")), terms.where(F.isnull("neighbour_slot"))

@@ -124,3 +124,18 @@ def test_passes_hold_one_row_per_page_and_none_for_rare_pages(spark):
     expected = [("/a", 0.5, 0), ("/b", 0.5, 0), ("/rare/0", 0.5, 0.4975)]
     assert effects == [pytest.approx(row, abs=1e-10) for row in expected]
     assert {write.rows for write in writes if "/solution-" in write.path} == {4}
+
+
+def test_a_small_graph_is_ranked_in_few_tasks_however_large_the_input_was(spark):
+    views = frame(spark, VIEWS, walks(["/a", "/b", "/a"]))
+    chain = PageChain(views, busy_share=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "601")
+    try:
+        with recorded_writes() as writes:
+            ranks = dict(chain.importance().collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert ranks == pytest.approx({"/a": 0.5, "/b": 0.5})
+    plans = "".join(write.plan for write in writes if "/solution-" in write.path)
+    assert f", {spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plans
