@@ -1,8 +1,10 @@
 """Running independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,3 +27,14 @@ def side_by_side(
     with ThreadPoolExecutor(MAX_CONCURRENT) as pool:
         futures = [pool.submit(copy_context().run, task(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """The action, run by its first caller only. Other threads wait, and get the same result."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

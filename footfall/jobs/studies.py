@@ -1,15 +1,17 @@
 """The standing studies: sets of reports that are delivered together."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, update_wrapper
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs.parallel import once
 from footfall.jobs.publish import Report, publish_reports
+from footfall.operators.cohorts import during_any
 from footfall.plans import bounce, channels, content, experiments, funnels, trends
 from footfall.sources.clickstream import Clickstream
-from footfall.sources.scratch import cached
+from footfall.sources.scratch import cached, materialise, new_folder, scratch_scope
 from footfall.sources.tables import EXPORTS, ORDERS, SESSIONS, VIEWS
 
 PAGE_TESTS_AND_FUNNELS = (
@@ -81,7 +83,11 @@ def run_all_reports(
     spark: SparkSession, data: str, output: str | None = None, resume: bool = True
 ) -> DataFrame:
     """Write all 26 standing reports. After a stop on the same input, only the rest are written."""
-    with _sharing_totals(Clickstream(spark, data), ALL_REPORTS) as reports:
+    site = Clickstream(spark, data)
+    # Named outside the scope, so that the reports outlive the tables that they share.
+    output = output or new_folder(spark, "reports")
+    with _sharing_totals(site, ALL_REPORTS) as reports, scratch_scope(spark):
+        reports = _sharing_scans(site, reports)
         return publish_reports(spark, data, output, reports, EXPORTS, resume=resume)
 
 
@@ -95,3 +101,49 @@ def _sharing_totals(site: Clickstream, reports: Sequence[Report]) -> Iterator[li
             else report
             for report in reports
         ]
+
+
+def _sharing_scans(site: Clickstream, reports: Sequence[Report]) -> list[Report]:
+    """The reports, with those that would repeat each other's work drawing on a common table.
+
+    The first report to need a table writes it, so a resumed run makes only those that it needs.
+    Each holds totals, or rows of the fixed periods that are studied.
+    """
+    spark, data = site.spark, site.location
+    periods = (*channels.STUDIED_PERIODS, *funnels.STUDIED_PERIODS, content.STUDY_MONTH)
+
+    def shared(name: str, rows: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return once(lambda: materialise(rows(), name))
+
+    sessions = shared("studied-sessions", lambda: during_any(site.sessions, periods))
+    paid_views = shared("paid-views", lambda: bounce.paid_search_views(site))
+    flagged = shared("flagged-sessions", lambda: funnels.flagged_sessions(site.views, sessions()))
+    short_funnel = shared(
+        "short-funnel", lambda: funnels.short_funnel_stages(spark, data, flagged=flagged()).counts
+    )
+    entries = shared("entry-totals", lambda: content.entry_totals(site.views, sessions()))
+    bids = shared("bid-totals", lambda: channels.bid_totals(spark, data, sessions()))
+    sources = shared("sources", lambda: channels.reviewed_sources(sessions()))
+    tables = {
+        bounce.lander_bounce_rate: paid_views,
+        bounce.weekly_bounce_rate: paid_views,
+        experiments.lander_conversion: paid_views,
+        funnels.funnel_clickthrough: flagged,
+        funnels.session_funnel_flags: flagged,
+        funnels.short_funnel_counts: short_funnel,
+        funnels.short_funnel_rates: short_funnel,
+        content.top_entry_pages: entries,
+        content.entry_bounce_rate: entries,
+        channels.weekly_source_sessions: sessions,
+        channels.weekly_device_source_sessions: sessions,
+        channels.mobile_share: sessions,
+        channels.device_source_cvr: bids,
+        channels.device_source_buyer_rate: bids,
+        channels.traffic_sources: sources,
+        channels.channel_groups: sources,
+    }
+
+    def drawing_on_table(report: Report) -> Report:
+        return update_wrapper(lambda spark, data: report(spark, data, tables[report]()), report)
+
+    return [drawing_on_table(report) if report in tables else report for report in reports]

@@ -1,5 +1,9 @@
 """Choosing sessions, and reducing rows to one per session."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,13 @@ def during(rows: DataFrame, period: Period) -> DataFrame:
     return rows.where(period.contains(CREATED_AT))
 
 
+def during_any(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Like ``during``, for the rows created in any of one or more periods."""
+    if CREATED_DATE in rows.columns:
+        rows = rows.where(reduce(or_, [period.touches(CREATED_DATE) for period in periods]))
+    return rows.where(reduce(or_, [period.contains(CREATED_AT) for period in periods]))
+
+
 def session_cohort(
     sessions: DataFrame, period: Period = ALL_TIME, **attributes: str | None
 ) -> DataFrame:

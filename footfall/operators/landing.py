@@ -12,6 +12,7 @@ from footfall.functions.calendar import ALL_TIME, Period
 from footfall.functions.ratios import FRACTION, Ratio
 from footfall.operators.cohorts import during, narrowed, per_session, with_session
 from footfall.operators.skew import HOT_SESSION_ROWS, hot_sessions
+from footfall.sources.scratch import materialise
 
 
 def first_pageviews(
@@ -56,6 +57,24 @@ def landing_pages(
     return landings.where(number > 0).withColumn("landing_page", F.get(listed, number - 1))
 
 
+def landing_excerpt(views: DataFrame, cohort: DataFrame, period: Period) -> DataFrame:
+    """A small stand-in for a cohort's views, with the same ``landing_pages`` within a period.
+
+    It holds the views in the period. Whether their sessions bounced depends on other views too,
+    so each session's least and greatest view id are added, as rows without a time or URL.
+    """
+    active = F.bool_or(period.contains(CREATED_AT)).alias("active")
+    ends = F.array(F.min(VIEW_ID), F.max(VIEW_ID)).alias("ends")
+    sessions = per_session(views, ends, active, cohort=cohort).where("active")
+    # Written sessions give both sides a plain shuffle, so adaptive execution can split a hot one.
+    sessions = materialise(sessions, "active-sessions")
+    inside = during(views, period).join(sessions, SESSION_ID, "left_semi")
+    end_ids = sessions.select(SESSION_ID, F.explode("ends").alias(VIEW_ID))
+    return inside.select(SESSION_ID, VIEW_ID, CREATED_AT, URL).unionByName(
+        end_ids, allowMissingColumns=True
+    )
+
+
 def landing_pages_by_time(views: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
     """Every view at its session's earliest time, so that tied views give several rows.
 
@@ -74,9 +93,10 @@ def landing_pages_by_time(views: DataFrame, hot_rows: int = HOT_SESSION_ROWS) ->
     return landings.drop(VIEW_ID).toDF(SESSION_ID, "landing_time", "landing_page")
 
 
-def entry_pages(landings: DataFrame) -> DataFrame:
-    """The number of ``sessions`` per landing page."""
-    return landings.groupBy("landing_page").agg(F.count("*").alias("sessions"))
+def entry_pages(landings: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number of ``sessions`` per landing page. A row counts once, or with its ``weight``."""
+    sessions = F.count("*") if weight is None else F.sum(weight)
+    return landings.groupBy("landing_page").agg(sessions.alias("sessions"))
 
 
 def bounced_sessions(landings: DataFrame) -> DataFrame:

@@ -16,14 +16,30 @@ from footfall.sources.clickstream import Clickstream
 SWITCHOVER = Period("2012-06-01", "2012-08-31")
 
 
-def bounce_stages(spark: SparkSession, data: str, period: Period) -> BounceStages:
-    """The stages of a bounce study of paid search sessions, from their views in a period."""
-    site = active_during(Clickstream(spark, data), period)
+def paid_search_views(site: Clickstream) -> DataFrame:
+    """The views that decide paid search landings, in the landing page test and the switchover."""
+    test = shop.LANDER_TEST
+    both = Period(min(test.start, SWITCHOVER.start), max(test.end, SWITCHOVER.end))
+    site = active_during(site, both)
     paid = session_cohort(site.sessions, **shop.PAID_SEARCH)
+    return landing.landing_excerpt(site.views, paid, both)
+
+
+def bounce_stages(
+    spark: SparkSession, data: str, period: Period, views: DataFrame | None = None
+) -> BounceStages:
+    """The stages of a bounce study of paid search sessions, from their views in a period.
+
+    If ``views`` from ``paid_search_views`` are given, the exports are not read.
+    """
+    paid = None
+    if views is None:
+        site = active_during(Clickstream(spark, data), period)
+        views, paid = site.views, session_cohort(site.sessions, **shop.PAID_SEARCH)
     week = {"week_start": monday_of("first_seen")}
-    landings = landing.landing_pages(site.views, paid, period, shop.LANDER_TEST_PAGES)
+    landings = landing.landing_pages(views, paid, period, shop.LANDER_TEST_PAGES)
     return BounceStages(
-        first_views=landing.first_pageviews(site.views, paid, period).withColumns(week),
+        first_views=landing.first_pageviews(views, paid, period).withColumns(week),
         landing_pages=landings.withColumns(week),
         bounced_sessions=landing.bounced_sessions(landings).withColumns(week),
     )
@@ -35,9 +51,9 @@ def _bounce_report(stages: BounceStages, *by: str) -> DataFrame:
     )
 
 
-def lander_bounce_rate(spark: SparkSession, data: str) -> DataFrame:
+def lander_bounce_rate(spark: SparkSession, data: str, views: DataFrame | None = None) -> DataFrame:
     """Bounce rate of the home page and the new landing page during their test, worst first."""
-    report = _bounce_report(bounce_stages(spark, data, shop.LANDER_TEST), "landing_page")
+    report = _bounce_report(bounce_stages(spark, data, shop.LANDER_TEST, views), "landing_page")
     return report.orderBy(F.desc("bounce_rate_percent"), "landing_page")
 
 
@@ -59,9 +75,9 @@ def first_pageviews(spark: SparkSession, data: str) -> DataFrame:
     return first_views.select(SESSION_ID, "min_pageview_id", "week_start")
 
 
-def weekly_bounce_rate(spark: SparkSession, data: str) -> DataFrame:
+def weekly_bounce_rate(spark: SparkSession, data: str, views: DataFrame | None = None) -> DataFrame:
     """Weekly bounce rate of both landing pages together, to show what the switchover did."""
-    report = _bounce_report(bounce_stages(spark, data, SWITCHOVER), "week_start")
+    report = _bounce_report(bounce_stages(spark, data, SWITCHOVER, views), "week_start")
     return report.orderBy("week_start")
 
 

@@ -1,4 +1,8 @@
-"""Which channels bring traffic, on which devices, and how well it converts."""
+"""Which channels bring traffic, on which devices, and how well it converts.
+
+A report's optional last argument is a table that a study has already worked out. ``sessions`` must
+hold at least those of the ``STUDIED_PERIODS``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +22,24 @@ DEVICE_COMPARISON = Period("2012-08-22", "2012-11-30", closed="neither")
 BID_REVIEW = Period("2012-08-22", "2012-09-18")
 BID_HISTORY = Period.before("2012-11-04")
 SOURCE_REVIEW = Period.before("2012-12-23")
+STUDIED_PERIODS = (ENGINE_COMPARISON, DEVICE_COMPARISON, BID_REVIEW, BID_HISTORY, SOURCE_REVIEW)
+
 
+def _sessions(spark: SparkSession, data: str, given: DataFrame | None) -> DataFrame:
+    return Clickstream(spark, data).sessions if given is None else given
 
-def _nonbrand(site: Clickstream, period: Period) -> DataFrame:
-    return session_cohort(site.sessions, period, utm_campaign=shop.NONBRAND)
 
+def _nonbrand(sessions: DataFrame, period: Period) -> DataFrame:
+    return session_cohort(sessions, period, utm_campaign=shop.NONBRAND)
 
-def _bid_review(site: Clickstream) -> tuple[DataFrame, DataFrame]:
-    sessions = _nonbrand(site, BID_REVIEW)
-    return sessions, narrowed(site.orders, sessions)
 
+def _bid_review(sessions: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    reviewed = _nonbrand(sessions, BID_REVIEW)
+    return reviewed, narrowed(orders, reviewed)
 
-def _weekly_nonbrand(site: Clickstream, period: Period, **segments: Column) -> DataFrame:
-    trend = traffic.segment_trend(_nonbrand(site, period), sunday_of, segments)
+
+def _weekly_nonbrand(sessions: DataFrame, period: Period, **segments: Column) -> DataFrame:
+    trend = traffic.segment_trend(_nonbrand(sessions, period), sunday_of, segments)
     return trend.withColumnRenamed("first_date", "week_start_date")
 
 
@@ -45,24 +54,28 @@ def ad_content_conversion(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def weekly_source_sessions(spark: SparkSession, data: str) -> DataFrame:
+def weekly_source_sessions(
+    spark: SparkSession, data: str, sessions: DataFrame | None = None
+) -> DataFrame:
     """Weekly nonbrand sessions of the two search engines, once both carried ads."""
     return _weekly_nonbrand(
-        Clickstream(spark, data),
+        _sessions(spark, data, sessions),
         ENGINE_COMPARISON,
         gsearch=F.col(SOURCE) == shop.GSEARCH,
         bsearch=F.col(SOURCE) == shop.BSEARCH,
     )
 
 
-def weekly_device_source_sessions(spark: SparkSession, data: str) -> DataFrame:
+def weekly_device_source_sessions(
+    spark: SparkSession, data: str, sessions: DataFrame | None = None
+) -> DataFrame:
     """Weekly nonbrand sessions per search engine and device, in which bid changes show."""
 
     def came_by(source: str, device: str) -> Column:
         return (F.col(SOURCE) == source) & (F.col(DEVICE) == device)
 
     return _weekly_nonbrand(
-        Clickstream(spark, data),
+        _sessions(spark, data, sessions),
         BID_HISTORY,
         gm_session=came_by(shop.GSEARCH, shop.MOBILE),
         bm_session=came_by(shop.BSEARCH, shop.MOBILE),
@@ -71,25 +84,33 @@ def weekly_device_source_sessions(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def mobile_share(spark: SparkSession, data: str) -> DataFrame:
+def mobile_share(spark: SparkSession, data: str, sessions: DataFrame | None = None) -> DataFrame:
     """The fraction of each source's nonbrand sessions that came from a phone."""
-    sessions = _nonbrand(Clickstream(spark, data), DEVICE_COMPARISON)
+    sessions = _nonbrand(_sessions(spark, data, sessions), DEVICE_COMPARISON)
     shares = traffic.segment_share(sessions, [SOURCE], F.col(DEVICE) == shop.MOBILE)
     return shares.withColumnsRenamed(
         {"sessions": "web", "segment_sessions": "mobile_session", "share": "pct_mobile"}
     )
 
 
-def device_source_cvr(spark: SparkSession, data: str) -> DataFrame:
+def bid_totals(spark: SparkSession, data: str, sessions: DataFrame | None = None) -> DataFrame:
+    """Conversion per device and source in the bid review: ``totals`` for both of its reports."""
+    review = _bid_review(_sessions(spark, data, sessions), Clickstream(spark, data).orders)
+    return conversion(*review, [DEVICE, SOURCE])
+
+
+def device_source_cvr(spark: SparkSession, data: str, totals: DataFrame | None = None) -> DataFrame:
     """Orders per nonbrand session for each device and source, as a basis for bids."""
-    rates = conversion(*_bid_review(Clickstream(spark, data)), [DEVICE, SOURCE])
+    rates = bid_totals(spark, data) if totals is None else totals
     return rates.select(DEVICE, SOURCE, "order_count", "sessions", "cvr")
 
 
-def device_source_buyer_rate(spark: SparkSession, data: str) -> DataFrame:
+def device_source_buyer_rate(
+    spark: SparkSession, data: str, totals: DataFrame | None = None
+) -> DataFrame:
     """Like ``device_source_cvr``, but a session counts once however many orders it placed."""
-    sessions, orders = _bid_review(Clickstream(spark, data))
-    rates = conversion(sessions, orders, [DEVICE, SOURCE], "buying_sessions", Ratio(places=5))
+    rates = bid_totals(spark, data) if totals is None else totals
+    rates = rates.withColumn("cvr", Ratio(places=5)("buying_sessions", "sessions"))
     buyers = F.col("buying_sessions").alias("order_count")
     return rates.select(DEVICE, SOURCE, buyers, "sessions", "cvr")
 
@@ -97,17 +118,24 @@ def device_source_buyer_rate(spark: SparkSession, data: str) -> DataFrame:
 def ad_bid_factors(spark: SparkSession, data: str) -> DataFrame:
     """How far to raise or lower the bid for each nonbrand ad on each device, by its buyers."""
     site = Clickstream(spark, data)
-    return bid_adjustments(_nonbrand(site, ALL_TIME), site.orders, [SOURCE, CONTENT, DEVICE])
+    nonbrand = _nonbrand(site.sessions, ALL_TIME)
+    return bid_adjustments(nonbrand, site.orders, [SOURCE, CONTENT, DEVICE])
+
+
+def reviewed_sources(sessions: DataFrame) -> DataFrame:
+    """The ``sources`` behind both ``traffic_sources`` and ``channel_groups``."""
+    return traffic.traffic_sources(session_cohort(sessions, SOURCE_REVIEW))
 
 
-def traffic_sources(spark: SparkSession, data: str) -> DataFrame:
+def traffic_sources(spark: SparkSession, data: str, sources: DataFrame | None = None) -> DataFrame:
     """Every combination of source, campaign and referrer seen up to the review."""
-    return traffic.traffic_sources(session_cohort(Clickstream(spark, data).sessions, SOURCE_REVIEW))
+    return reviewed_sources(Clickstream(spark, data).sessions) if sources is None else sources
 
 
-def channel_groups(spark: SparkSession, data: str) -> DataFrame:
+def channel_groups(spark: SparkSession, data: str, sources: DataFrame | None = None) -> DataFrame:
     """The standard channel group, if any, of each combination in ``traffic_sources``."""
-    classified = channels.classify_channel(traffic_sources(spark, data), shop.CHANNEL_RULES)
+    sources = traffic_sources(spark, data, sources)
+    classified = channels.classify_channel(sources, shop.CHANNEL_RULES)
     return classified.select("channel_group", SOURCE, CAMPAIGN, REFERRER)
 
 

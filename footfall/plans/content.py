@@ -35,17 +35,31 @@ def landing_by_time(spark: SparkSession, data: str) -> DataFrame:
     return landing.landing_pages_by_time(Clickstream(spark, data).views)
 
 
-def top_entry_pages(spark: SparkSession, data: str) -> DataFrame:
+def entry_totals(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Bounce rates inside and outside the study month: ``totals`` for both entry page reports."""
+    month = unique_sessions(session_cohort(sessions, STUDY_MONTH))
+    month = month.withColumn("in_study_month", F.lit(True))
+    landings = landing.landing_pages(views).join(month, SESSION_ID, "left")
+    return landing.bounce_rate(landings, ["in_study_month", "landing_page"])
+
+
+def top_entry_pages(spark: SparkSession, data: str, totals: DataFrame | None = None) -> DataFrame:
     """How many sessions began on each page."""
-    entries = landing.entry_pages(landing.landing_pages(Clickstream(spark, data).views))
+    if totals is None:
+        entries = landing.entry_pages(landing.landing_pages(Clickstream(spark, data).views))
+    else:
+        entries = landing.entry_pages(totals, weight="sessions")
     return entries.select(F.col("sessions").alias("hit_count"), "landing_page")
 
 
-def entry_bounce_rate(spark: SparkSession, data: str) -> DataFrame:
+def entry_bounce_rate(spark: SparkSession, data: str, totals: DataFrame | None = None) -> DataFrame:
     """Bounce rate of every landing page over one month of all traffic, busiest first."""
-    site = Clickstream(spark, data)
-    landings = landing.landing_pages(site.views, session_cohort(site.sessions, STUDY_MONTH))
-    rates = landing.bounce_rate(landings, ["landing_page"])
+    if totals is None:
+        site = Clickstream(spark, data)
+        landings = landing.landing_pages(site.views, session_cohort(site.sessions, STUDY_MONTH))
+        rates = landing.bounce_rate(landings, ["landing_page"])
+    else:
+        rates = totals.where("in_study_month").drop("in_study_month")
     return rates.orderBy(F.desc("sessions"), "landing_page")
 
 

@@ -10,7 +10,7 @@ from footfall.functions.ratios import PERCENT
 from footfall.models import bootstrap, uplift
 from footfall.models.propensity import at_night
 from footfall.operators import experiments
-from footfall.operators.cohorts import active_during, session_cohort, unique_sessions
+from footfall.operators.cohorts import active_during, narrowed, session_cohort, unique_sessions
 from footfall.operators.conversion import landing_conversion, with_orders
 from footfall.operators.landing import landing_pages
 from footfall.plans import shop
@@ -59,9 +59,11 @@ def _during_lander_test(spark: SparkSession, data: str) -> Clickstream:
     return active_during(Clickstream(spark, data), shop.LANDER_TEST)
 
 
-def _test_landings(site: Clickstream) -> DataFrame:
-    paid = session_cohort(site.sessions, **shop.PAID_SEARCH)
-    return landing_pages(site.views, paid, shop.LANDER_TEST, with_bounces=False)
+def _test_landings(site: Clickstream, views: DataFrame | None = None) -> DataFrame:
+    paid = None
+    if views is None:
+        views, paid = site.views, session_cohort(site.sessions, **shop.PAID_SEARCH)
+    return landing_pages(views, paid, shop.LANDER_TEST, with_bounces=False)
 
 
 def _later_sessions(site: Clickstream) -> DataFrame:
@@ -82,11 +84,14 @@ def _tested_visitors(site: Clickstream) -> DataFrame:
     return tested.select(SESSION_ID, *VISITOR_TRAITS, "landing_page", ordered)
 
 
-def lander_conversion(spark: SparkSession, data: str) -> DataFrame:
-    """Orders per 100 paid search sessions for every landing page during the landing page test."""
-    site = _during_lander_test(spark, data)
+def lander_conversion(spark: SparkSession, data: str, views: DataFrame | None = None) -> DataFrame:
+    """Orders per 100 paid search sessions for every landing page during the landing page test.
+
+    A study can pass the ``views`` from ``bounce.paid_search_views``.
+    """
+    site = _during_lander_test(spark, data) if views is None else Clickstream(spark, data)
     return (
-        landing_conversion(_test_landings(site), site.orders, ratio=PERCENT)
+        landing_conversion(_test_landings(site, views), narrowed(site.orders, views), ratio=PERCENT)
         .withColumnsRenamed({"order_count": "orders", "cvr": "cvr_percent"})
         .select("landing_page", "sessions", "orders", "cvr_percent")
     )

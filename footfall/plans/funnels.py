@@ -1,5 +1,6 @@
 """How far sessions get on the way to an order, and where they stop."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,16 @@ from footfall.functions import measures
 from footfall.functions.base import indicator
 from footfall.functions.calendar import Period, monday_of
 from footfall.functions.ratios import FRACTION
+from footfall.functions.steps import Step
 from footfall.operators import defined_funnels as defined
 from footfall.operators import funnels, patterns
-from footfall.operators.cohorts import per_session, session_cohort
+from footfall.operators.cohorts import (
+    during_any,
+    narrowed,
+    per_session,
+    session_cohort,
+    unique_sessions,
+)
 from footfall.operators.conversion import with_orders
 from footfall.plans import shop
 from footfall.plans.stages import FunnelStages
@@ -22,26 +30,58 @@ from footfall.sources.pruning import near
 CHECKOUT_MONTH = Period("2012-08-05", "2012-09-05")
 SHORT_FUNNEL_MONTH = Period("2014-01-01", "2014-02-01")
 SHORT_FUNNEL = shop.CHECKOUT[:3]
+STUDIED_PERIODS = (CHECKOUT_MONTH, SHORT_FUNNEL_MONTH, shop.LANDER_TEST)
+
+_SECOND_LANDER = Step("second_lander", shop.LANDER_2)
+
+
+def flagged_sessions(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions of the ``STUDIED_PERIODS`` that have a view, with their tags and step flags.
+
+    Given this as ``flagged``, the fixed funnels of those periods don't read the exports.
+    """
+    studied = during_any(sessions, STUDIED_PERIODS)
+    flags = funnels.funnel_flags(narrowed(views, studied), (_SECOND_LANDER, *shop.CHECKOUT))
+    tags = studied.select(SESSION_ID, CREATED_AT, *shop.PAID_SEARCH).distinct()
+    # Hashing the studied sessions of a partition spares sorting the flags of all the others.
+    return tags.hint("shuffle_hash").join(flags, SESSION_ID)
+
+
+def _flags_of(flagged: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    return unique_sessions(flagged, *(step.flag_column for step in steps))
 
 
 def checkout_stages(
-    spark: SparkSession, data: str, period: Period = CHECKOUT_MONTH
+    spark: SparkSession,
+    data: str,
+    period: Period = CHECKOUT_MONTH,
+    flagged: DataFrame | None = None,
 ) -> FunnelStages:
     """The stages of the six-step funnel for the paid search sessions that started in a period."""
-    site = Clickstream(spark, data)
-    paid = session_cohort(site.sessions, period, **shop.PAID_SEARCH)
-    flags = funnels.funnel_flags(site.views, shop.CHECKOUT, paid)
+    if flagged is None:
+        site = Clickstream(spark, data)
+        paid = session_cohort(site.sessions, period, **shop.PAID_SEARCH)
+        flags = funnels.funnel_flags(site.views, shop.CHECKOUT, paid)
+    else:
+        flags = _flags_of(session_cohort(flagged, period, **shop.PAID_SEARCH), shop.CHECKOUT)
     return FunnelStages(flags, funnels.funnel_counts(flags, shop.CHECKOUT))
 
 
 def short_funnel_stages(
-    spark: SparkSession, data: str, period: Period = SHORT_FUNNEL_MONTH
+    spark: SparkSession,
+    data: str,
+    period: Period = SHORT_FUNNEL_MONTH,
+    flagged: DataFrame | None = None,
 ) -> FunnelStages:
     """The stages of the funnel up to the cart, for sessions that saw it or the second lander."""
-    site = Clickstream(spark, data)
-    pages = [shop.LANDER_2, *(step.url for step in SHORT_FUNNEL)]
-    cohort = session_cohort(site.sessions, period)
-    flags = funnels.funnel_flags(site.views, SHORT_FUNNEL, cohort, pages)
+    pages = (_SECOND_LANDER, *SHORT_FUNNEL)
+    if flagged is None:
+        site = Clickstream(spark, data)
+        cohort = session_cohort(site.sessions, period)
+        flags = funnels.funnel_flags(site.views, SHORT_FUNNEL, cohort, [page.url for page in pages])
+    else:
+        saw_any = F.greatest(*(page.flag_column for page in pages)) == 1
+        flags = _flags_of(session_cohort(flagged, period).where(saw_any), SHORT_FUNNEL)
     return FunnelStages(flags, funnels.funnel_counts(flags, SHORT_FUNNEL))
 
 
@@ -50,26 +90,39 @@ def funnel_counts(spark: SparkSession, data: str) -> DataFrame:
     return checkout_stages(spark, data).counts
 
 
-def funnel_clickthrough(spark: SparkSession, data: str) -> DataFrame:
+def funnel_clickthrough(
+    spark: SparkSession, data: str, flagged: DataFrame | None = None
+) -> DataFrame:
     """Each checkout step's sessions as a percentage of the step before, to find the weakest."""
-    rates = funnels.funnel_rates(checkout_stages(spark, data).counts, shop.CHECKOUT)
+    counts = checkout_stages(spark, data, flagged=flagged).counts
+    rates = funnels.funnel_rates(counts, shop.CHECKOUT)
     return rates.select(*(step.rate_column for step in shop.CHECKOUT))
 
 
-def session_funnel_flags(spark: SparkSession, data: str) -> DataFrame:
+def session_funnel_flags(
+    spark: SparkSession, data: str, flagged: DataFrame | None = None
+) -> DataFrame:
     """The checkout steps reached by each paid search session of the landing page test."""
-    flags = checkout_stages(spark, data, shop.LANDER_TEST).flags
+    flags = checkout_stages(spark, data, shop.LANDER_TEST, flagged).flags
     return flags.withColumnRenamed("products_made_it", "product_made_it")
 
 
-def short_funnel_counts(spark: SparkSession, data: str) -> DataFrame:
+def short_funnel_counts(
+    spark: SparkSession, data: str, counts: DataFrame | None = None
+) -> DataFrame:
     """How many of one month's sessions reached the product list, the main product and the cart."""
-    return short_funnel_stages(spark, data).counts.withColumnRenamed("total_sessions", "sessions")
+    if counts is None:
+        counts = short_funnel_stages(spark, data).counts
+    return counts.withColumnRenamed("total_sessions", "sessions")
 
 
-def short_funnel_rates(spark: SparkSession, data: str) -> DataFrame:
+def short_funnel_rates(
+    spark: SparkSession, data: str, counts: DataFrame | None = None
+) -> DataFrame:
     """The funnel up to the cart, with each step's count followed by its rate."""
-    rates = funnels.funnel_rates(short_funnel_stages(spark, data).counts, SHORT_FUNNEL, FRACTION)
+    if counts is None:
+        counts = short_funnel_stages(spark, data).counts
+    rates = funnels.funnel_rates(counts, SHORT_FUNNEL, FRACTION)
     per_step = [name for step in SHORT_FUNNEL for name in (step.count_column, step.rate_column)]
     return rates.select(F.col("total_sessions").alias("sessions"), *per_step)
 

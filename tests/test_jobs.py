@@ -1,5 +1,7 @@
 import math
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall import Clickstream, catalog
 from footfall.jobs import derived_tables, load, studies
 from footfall.jobs.publish import publish_reports
-from footfall.operators import skew
+from footfall.operators import skew, traffic
 from footfall.operators.sessions import in_sample
 from footfall.plans import channels, content
 from footfall.sources.clickstream import InputError
@@ -47,6 +49,62 @@ def test_a_study_writes_and_describes_its_reports(spark, request, tmp_path, stud
         assert_matches_sql(spark.read.parquet(str(folder)), catalog.REPORTS[folder.name], data)
 
 
+def test_reports_share_their_scans_and_equal_those_run_alone(spark, tmp_path, as_if_large):
+    # Made-up rows, with nulls and with repeated session ids whose values disagree.
+    paid, untagged = ("gsearch", "nonbrand", "ad", "mobile", None), (None, None, "ad", None, None)
+    starts = {1: "2012-07-01", 2: "2012-08-25", 3: "2014-01-05", 4: "2014-01-06", 5: "2013-05-01"}
+    sessions = [(n, at(day), *paid) for n, day in starts.items()]
+    sessions += [(6, at("2012-07-02"), *paid), (6, at("2012-07-30"), *paid)]
+    sessions += [(7, at("2012-07-02"), *untagged), (8, None, *paid)]
+    seen = [
+        ("2012-07-01", 1, "/home"),
+        ("2013-01-01", 1, "/cart"),
+        ("2012-08-25", 2, "/lander-1"),
+        ("2014-01-05", 3, "/lander-2"),
+        ("2014-01-06", 4, "/shipping"),
+        ("2012-07-03", 5, "/home"),
+        ("2012-07-02", 6, None),
+        ("2012-07-02", 7, "/home"),
+        (None, 8, "/products"),
+        ("2012-07-04", 8, "/lander-1"),
+        ("2012-07-02", None, "/home"),
+    ]
+    views = [(n, day and at(day), session, url) for n, (day, session, url) in enumerate(seen)]
+    orders = [(n, at("2012-09-01"), session, None) for n, session in enumerate([1, 2, 2, 6, None])]
+    exports = {SESSIONS: sessions * 2, VIEWS: views * 2, ORDERS: orders * 2}
+    data, output = write_data_set(tmp_path / "data", exports), str(tmp_path / "out")
+    with recorded_writes() as writes:
+        studies.run_all_reports(spark, data, output)
+
+    def readers(table):
+        scan = re.compile(rf"Location: .*/{table.name}\.parquet")
+        return [w for w in writes if scan.search(w.plan) and "InMemoryRelation" not in w.plan]
+
+    assert [len(readers(table)) for table in (VIEWS, SESSIONS, ORDERS)] == [8, 3, 3]
+    shared = [write.path for write in writes if not write.path.startswith(output)]
+    assert not any(Path(path.removeprefix("file:")).exists() for path in shared)
+    for report in studies.ALL_REPORTS:
+        written, alone = spark.read.parquet(f"{output}/{report.__name__}"), report(spark, data)
+        assert written.dtypes == alone.dtypes
+        assert_same_rows(written, alone)
+
+
+def test_a_resumed_run_makes_only_the_shared_tables_it_needs(
+    spark, empty_data, tmp_path, monkeypatch
+):
+    def stopping(*arguments):
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(traffic, "segment_share", stopping)
+        studies.run_all_reports(spark, empty_data, str(tmp_path))
+    with recorded_writes() as writes:
+        summary = studies.run_all_reports(spark, empty_data, str(tmp_path))
+    names = [Path(write.path).name.rsplit("-", 1)[0] for write in writes]
+    assert names == ["studied-sessions", "mobile_share"]
+    assert_matches_sql(summary, studies.run_all_reports, empty_data)
+
+
 def test_nothing_is_written_if_a_table_is_missing(spark, tmp_path):
     with pytest.raises(InputError, match="website_sessions"):
         studies.run_all_reports(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
