stream_abandoned_carts: hold less per task when dropping repeats

Symptom: The tasks that drop repeated views held far more memory than any others, more with every batch, and spilled when memory was short.
Evidence: On 9.0M views they peaked at 92, 117 and 168 MB in the three batches; rows sat in two sorts and a window buffer, and blocks of a million ids fell unevenly on tasks.
Fix: The window covers one id instead of a block, one sort serves both it and the stored order, and blocks are 16,384 ids; the other tables that drop repeats share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1599 -> 1485 s, shuffle 8.43 -> 8.54 GB, spill 0.11 -> 0.00 GB, read 15.26 -> 15.03 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 973 -> 570 MB; at 6 GB of input CPU 7088 -> 6893 s, shuffle 49.98 -> 52.31 GB, spill 0.65 -> 0.00 GB, read 93.72 -> 94.79 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1107 -> 537 MB; with hot keys, at 1 GB of input CPU 1559 -> 1626 s, shuffle 8.05 -> 8.35 GB, spill 0.13 -> 0.00 GB, read 14.90 -> 15.02 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 973 -> 705 MB.

@@ -25,8 +25,9 @@ from footfall.sources.scratch import cached, literal_table
 
 BATCHES_PER_GENERATION = 32
 
-# Ids that differ only in so many last bits form a block, which one task checks and stores.
-_BLOCK_BITS = 20
+# Ids that differ only in so many last bits form a block, which one task checks and stores. Blocks
+# are far smaller than a task's share, so that hashing deals them out evenly.
+_BLOCK_BITS = 14
 
 
 class _BatchedTable:
@@ -146,16 +147,15 @@ class AppendTable(_BatchedTable):
         seen = self._scan_near(rows.select(key), before=batch).select(key).dropna()
         arrived = merge_hot_copies(rows.select(self.columns), key).drop("copies")
         is_number = isinstance(self._stored_schema[key].dataType, IntegralType)
-        seen_first = Window.partitionBy("_block").orderBy(key, F.desc("_seen"))
-        is_first = (F.row_number().over(seen_first) == 1) | (
-            F.lag(key).over(seen_first) != F.col(key)
-        )
+        # The id leads, so one sort serves both the window and the stored order. Naming the block
+        # too lets the window use the shuffle by block.
+        seen_first = Window.partitionBy(key, "_block").orderBy(F.desc("_seen"))
         unseen = (
             arrived.unionByName(seen.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
             .withColumn("_block", F.shiftright(key, _BLOCK_BITS) if is_number else F.col(key))
             .repartition("_block")
-            .withColumn("_first", is_first)
-            .where(F.col("_first") & F.isnull("_seen"))
+            .withColumn("_copy", F.row_number().over(seen_first))
+            .where((F.col("_copy") == 1) & F.isnull("_seen"))
         )
         return self.append(batch, unseen.select(self.columns))
 

@@ -133,6 +133,28 @@ def test_generations_bound_what_a_read_opens(spark, labels, tmp_path, monkeypatc
     }
 
 
+@pytest.mark.parametrize("key", ["id", "label"])
+def test_a_row_is_stored_once_and_a_null_id_once_per_batch(spark, tmp_path, key):
+    seen = AppendTable(spark, str(tmp_path), SCHEMA, [key])
+    first, later = [(-(2**63), ""), (0, "a")], [(2**63 - 1, "b")]
+    for batch, (rows, new) in enumerate([(first, first), (first + later, later), ([], [])]):
+        arrived = literal_table(spark, [*rows, (None, None)] * 2, SCHEMA)
+        assert_same_rows(seen.append_unseen(batch, arrived), [*new, (None, None)])
+
+
+def test_a_run_of_ids_is_spread_over_tasks_and_stored_in_order(spark, tmp_path):
+    rows = spark.range(1_000_000, 0, -1).withColumn("label", F.lit("a"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = AppendTable(spark, str(tmp_path), SCHEMA, ["id"]).append_unseen(0, rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [spark.read.parquet(path).toArrow()["id"].to_pylist() for path in written.inputFiles()]
+    assert sum(map(len, parts)) == 1_000_000
+    assert max(map(len, parts)) < 300_000
+    assert all(ids == sorted(ids) for ids in parts)
+
+
 def test_old_generations_are_folded_together(spark, labels, monkeypatch):
     monkeypatch.setattr(stored, "BATCHES_PER_GENERATION", 1)
     for batch in range(9):

@@ -1,5 +1,6 @@
 """Live tables, fed out of order across restarts and crashes, against SQL over all the rows."""
 
+import re
 from datetime import date
 
 import pytest
@@ -85,6 +86,17 @@ def test_an_empty_delivery_changes_neither_result_nor_settings(awkward, tmp_path
     assert awkward.spark.conf.getAll == before
 
 
+def test_arriving_views_and_orders_are_sorted_once(awkward, tmp_path):
+    feed = Feed("abandoned_carts", awkward, tmp_path)
+    feed.deliver(VIEWS, [(2, at("2013-01-03"), 2, None), (1, at("2013-01-01"), 1, "/cart")] * 2)
+    feed.deliver(ORDERS, [(1, at("2013-01-01"), None, None)])
+    with recorded_writes() as writes:
+        assert_same_rows(feed.run(), [(1, 1, at("2013-01-01"), "/cart")])
+    for table in feed.inputs:
+        (plan,) = (write.plan for write in writes if f"/{table.name}/" in write.path)
+        assert len(re.findall(r"^\(\d+\) Sort$", plan, re.MULTILINE)) == 1
+
+
 def test_many_carts_are_judged_in_one_shuffle_of_views(awkward, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     steps = [(0, "/cart"), (86_400, "/next-day"), (86_401, "/too-late")]
